@@ -76,19 +76,25 @@ def on_days(time: str, days: Collection[date]) -> Column:
     return reduce(or_, map(within, starts, ends), F.lit(False))
 
 
-def days_of(rows: DataFrame) -> DataFrame:
-    """The distinct `load_day` of a table's `data_hora`. One row marks its whole day."""
-    return rows.select(F.to_date("data_hora").alias("load_day")).dropna().distinct()
+def days_between(first_day: date, last_day: date) -> list[date]:
+    """The days of an inclusive range."""
+    return [first_day + offset * _ONE_DAY for offset in range((last_day - first_day).days + 1)]
+
+
+def loaded_days(rows: DataFrame, among: Collection[date]) -> DataFrame:
+    """Each `load_day` of those given on which the rows have a `data_hora`. One row marks its whole day."""
+    return rows.where(on_days("data_hora", among)).select(F.to_date("data_hora").alias("load_day")).distinct()
 
 
 def days_absent_from(tables: Sequence[DataFrame], first_day: date, last_day: date) -> DataFrame:
-    """Each `load_day` of the inclusive range on which none of the tables has a `data_hora`."""
-    count = max((last_day - first_day).days + 1, 0)
-    in_range = on_days("data_hora", [first_day + timedelta(days=offset) for offset in range(count)])
+    """Each `load_day` of the inclusive range that none of the tables has loaded."""
+    days = days_between(first_day, last_day)
     times = reduce(DataFrame.unionByName, (table.select("data_hora") for table in tables))
-    calendar = times.sparkSession.range(count, numPartitions=1)
-    days = calendar.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("load_day"))
-    return days.join(days_of(times.where(in_range)), "load_day", "left_anti")
+    return (
+        times.sparkSession.range(len(days), numPartitions=1)
+        .select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("load_day"))
+        .join(loaded_days(times, days), "load_day", "left_anti")
+    )
 
 
 def missing_days(

@@ -37,7 +37,8 @@ class PartitionedTable:
         self.schema = schema
         self.column = list(schema)[-1]
         self._root = Folder(spark, path)
-        self._format = {"format": file_format, **(options or {})}
+        self._format = file_format
+        self._options = options or {}
 
     def partitions(self) -> list[PartitionValue]:
         """The published partitions in ascending order. Each has at least one row."""
@@ -49,8 +50,8 @@ class PartitionedTable:
         values = [value for value in self.partitions() if partitions is None or value in partitions]
         if not values:
             return self.spark.range(0).select(*(F.lit(None).cast(k).alias(n) for n, k in self.schema.items()))
-        paths = [f"{self._root.path}/{self._name(value)}" for value in values]
-        return self.spark.read.load(paths, schema=schemas.ddl(self.schema), basePath=self._root.path, **self._format)
+        reader = self.spark.read.schema(schemas.ddl(self.schema)).options(basePath=self._root.path, **self._options)
+        return reader.load([f"{self._root.path}/{self._name(value)}" for value in values], self._format)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A new partition appears at once; an existing one gains its new files one by one."""
@@ -86,7 +87,7 @@ class PartitionedTable:
         """
         partitions = distinct_values(groups, self.column)
         others = self.read(partitions).join(groups, groups.columns, "left_anti")
-        self.replace(others.unionByName(rows.select(*self.schema)), partitions)
+        self.replace(clustered(others.unionByName(rows.select(*self.schema)), self.column), partitions)
 
     def publish(self, staged: Folder, value: PartitionValue) -> None:
         """Make one completely written partition visible."""
@@ -94,7 +95,8 @@ class PartitionedTable:
 
     def _stage(self, rows: DataFrame) -> OwnFolder:
         staged = OwnFolder(self._root / "_pending", "write")
-        rows.select(*self.schema).write.save(staged.path, mode="append", partitionBy=self.column, **self._format)
+        writer = rows.select(*self.schema).write.options(**self._options).partitionBy(self.column)
+        writer.save(staged.path, self._format, mode="append")
         return staged
 
     def _finish_interrupted_swap(self) -> None:

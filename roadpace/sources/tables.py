@@ -19,6 +19,10 @@ class Tables:
             self._opened[name] = self._read(name)
         return self._opened[name]
 
+    def replacing(self, **tables: DataFrame) -> "Tables":
+        """The same tables, except for those given."""
+        return Tables(lambda name: tables[name] if name in tables else self[name])
+
 
 def table_path(data_dir: str, name: str) -> str:
     """A table is the Parquet file or folder `<name>.parquet` in the data folder."""
