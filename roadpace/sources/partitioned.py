@@ -40,6 +40,9 @@ class PartitionedTable:
         self._format = file_format
         self._options = options or {}
 
+    def __contains__(self, value: PartitionValue) -> bool:
+        return (self._root / self._name(value)).exists()
+
     def partitions(self) -> list[PartitionValue]:
         """The published partitions in ascending order. Each has at least one row."""
         self._finish_interrupted_swap()
