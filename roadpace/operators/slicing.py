@@ -8,14 +8,14 @@ spread, never a result.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
 
 # Session setting for the smallest slice worth a task. Groups below twice this size are never cut.
 MIN_SLICE_ROWS_SETTING = "spark.roadpace.minSliceRows"
-MIN_SLICE_ROWS = 25_000
+MIN_SLICE_ROWS = 50_000
 # A large input is cut more coarsely: a slice is this fraction of an average shuffle partition.
 SLICES_PER_PARTITION = 4
 # The bound on the number of cut points, which are collected and broadcast.
@@ -39,47 +39,48 @@ def split_oversized(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
     This reads `rows` once for the sample. Give it a scan or a materialized table, not the output of a shuffle.
     """
+    spark = rows.sparkSession
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    max_slices = min(SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    spacing = min(_SAMPLED_PER_SLICE, min_rows)
     position = F.struct(*order[:_CUT_COLUMNS])
-    cuts, longest, estimated_rows = _sample_cuts(rows.select(*keys, position.alias("_cut")), keys)
-    if not longest:
+
+    sample = rows.select(*keys, position.alias("_cut")).sample(spacing / min_rows, seed=1).persist()
+    try:
+        sampled = sample.count()
+        thinned = sample.sample(min(1.0, max_slices * spacing / max(sampled, 1)), seed=2)
+        cuts = _every_nth(thinned, keys, spacing).toArrow() if sampled >= 2 * spacing else None
+    finally:
+        sample.unpersist()
+
+    estimated_rows = sampled * min_rows // spacing
+    if not cuts:
         return Split(rows, None, estimated_rows)
+    fixed = spark.createDataFrame(cuts, _every_nth(sample, keys, spacing).schema)
     if keys:
-        whole = rows.join(F.broadcast(cuts.select(*keys)), list(keys), "left_anti")
-        sliced = rows.join(F.broadcast(cuts), list(keys))
+        whole = rows.join(F.broadcast(fixed.select(*keys)), list(keys), "left_anti")
+        oversized = rows.join(F.broadcast(fixed), list(keys))
     else:
-        whole, sliced = rows.limit(0), rows.withColumn("_cuts", cuts.scalar())
+        whole, oversized = rows.limit(0), rows.withColumn("_cuts", fixed.scalar())
+    return Split(whole, _with_slice(oversized, position, max(map(len, cuts["_cuts"]))), estimated_rows)
 
-    # A binary search for the number of cuts at or before the row, one projection per bit.
-    sliced = sliced.withColumns({"_position": position, SLICE: F.lit(0)})
-    for bit in reversed(range(longest.bit_length())):
-        further = F.col(SLICE) + 2**bit
-        reached = F.get("_cuts", further - 1) <= F.col("_position")
-        sliced = sliced.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
-    return Split(whole, sliced.drop("_cuts", "_position"), estimated_rows)
 
+def _every_nth(sample: DataFrame, keys: Sequence[str], spacing: int) -> DataFrame:
+    """The sorted `_cuts` of each group that fills at least two slices."""
+    return (
+        sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
+        .where(F.col("_rank") % spacing == 0)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        .where(F.size("_cuts") >= 2)
+    )
 
-def _sample_cuts(positions: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int, int]:
-    """The sorted `_cuts` of each oversized group, the length of the longest list, and the estimated row count."""
-    spark = positions.sparkSession
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    slices = min(SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-    rate = min(1.0, _SAMPLED_PER_SLICE / min_rows)
-    spacing = min(_SAMPLED_PER_SLICE, min_rows)
 
-    sample = positions.sample(rate, seed=1).persist()
-    try:
-        sampled = sample.count()
-        in_order = Window.partitionBy(*keys).orderBy("_cut")
-        cuts = (
-            sample.sample(min(1.0, slices * spacing / max(sampled, 1)), seed=2)
-            .withColumn("_rank", F.row_number().over(in_order))
-            .where(F.col("_rank") % spacing == 0)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-            .where(F.size("_cuts") >= 2)
-        )
-        fixed = cuts.toArrow()
-    finally:
-        sample.unpersist()
-    longest = max((len(group_cuts) for group_cuts in fixed["_cuts"]), default=0)
-    return spark.createDataFrame(fixed, cuts.schema), longest, int(sampled / rate)
+def _with_slice(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
+    """Count the `_cuts` at or before each row by binary search, one projection per bit."""
+    rows = rows.withColumns({"_position": position, SLICE: F.lit(0)})
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = F.col(SLICE) + 2**bit
+        reached = F.get("_cuts", further - 1) <= F.col("_position")
+        rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
+    return rows.drop("_cuts", "_position")

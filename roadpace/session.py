@@ -10,6 +10,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting the join of a dominant plate is worth an extra shuffle after it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A year of daily partitions is listed sooner directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
+    # A job consists of many small, similar plans in one session; these three cut the fixed cost of each.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -21,6 +21,10 @@ class Folder:
         """Whether there is anything at the path."""
         return self._files.exists(self._path)
 
+    def modified(self) -> int:
+        """When the path was last changed, in milliseconds since the epoch; 0 if there is nothing."""
+        return self._files.getFileStatus(self._path).getModificationTime() if self.exists() else 0
+
     def names(self) -> list[str]:
         """The entries of the folder; none if it does not exist."""
         if not self.exists():

@@ -1,10 +1,13 @@
 """The radar tables by name, wherever they are stored."""
 
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from roadpace.sources import schemas
+from roadpace.sources.folders import Folder
 
 
 class Tables:
@@ -31,7 +34,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, in its declared schema."""
-    return schemas.conform(spark.read.parquet(table_path(data_dir, name)), schemas.TABLES[name], name)
+    path = table_path(data_dir, name)
+    stored = _stored_schema(spark, path, Folder(spark, path).modified())
+    return schemas.conform(spark.read.schema(stored).parquet(path), schemas.TABLES[name], name)
 
 
 def parquet_tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -41,3 +46,9 @@ def parquet_tables(spark: SparkSession, data_dir: str) -> Tables:
     `spark.sql.autoBroadcastJoinThreshold` and falls back to a shuffle join for a table that outgrows it.
     """
     return Tables(lambda name: read_table(spark, data_dir, name))
+
+
+@lru_cache(maxsize=64)
+def _stored_schema(spark: SparkSession, path: str, modified: int) -> StructType:
+    """Reading a footer takes a Spark job, so it is done once for as long as the path's `modified` time holds."""
+    return spark.read.parquet(path).schema
