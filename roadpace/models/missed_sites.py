@@ -1,7 +1,7 @@
 """Reconstruct the radars that a vehicle passed unread.
 
 If many vehicles are seen at A, B and C in turn, and B fails to read one plate in eight, then some vehicles must
-appear to go straight from A to C. Comparing that expected number with the legs actually seen from A to C gives the
+appear to go straight from A to C. Comparing that expected number with the other legs seen from A to C gives the
 chance that such a leg went by B. The same holds for two radars missed in a row.
 """
 
@@ -24,6 +24,8 @@ MIN_WITNESSES = 2
 MAX_DETOUR = 2.0
 
 _SEGMENT = ["from_site", "to_site"]
+# The legs that are put down to a road without radars even where missed radars explain all the others.
+_DIRECT_ROAD_PRIOR = 0.25
 
 
 def unread_odds(readings: DataFrame) -> DataFrame:
@@ -73,16 +75,20 @@ def witnessed_routes(steps: DataFrame, tables: Tables) -> DataFrame:
 def likeliest_routes(routes: DataFrame, driven: DataFrame, odds: DataFrame) -> DataFrame:
     """For each segment, the sites of the route that best explains its legs, and the `confidence` in that route."""
     route, segment = Window.partitionBy(*_SEGMENT, "via"), Window.partitionBy(*_SEGMENT)
-    explained = F.sum(F.when(F.col("position") == 0, F.col("expected_legs"))).over(segment)
-    return (
+    best = materialize(
         routes.join(odds, "site_id")
-        .join(driven.groupBy(*_SEGMENT).agg(F.count("*").alias("seen_legs")), _SEGMENT)
-        .withColumn("expected_legs", F.col("times_driven") * F.product("odds").over(route))
-        .withColumn("confidence", F.col("expected_legs") / F.greatest("seen_legs", explained))
-        .withColumn("rank", F.dense_rank().over(segment.orderBy(F.desc("expected_legs"), "via")))
+        .join(driven.groupBy(*_SEGMENT).agg(F.count("*").alias("seen")), _SEGMENT)
+        .withColumn("expected", F.col("times_driven") * F.product("odds").over(route))
+        .withColumn("explained", F.sum(F.when(F.col("position") == 0, F.col("expected"))).over(segment))
+        .withColumn("rank", F.dense_rank().over(segment.orderBy(F.desc("expected"), "via")))
         .where(F.col("rank") == 1)
-        .select(*_SEGMENT, "position", "site_id", "time_share", "witnesses", "confidence")
     )
+    # Radars also let vehicles by without leaving a row. How many shows in the surplus on a typical busy route.
+    surplus = best.agg(F.percentile(F.col("seen") / F.col("explained"), 0.5, F.col("times_driven"))).scalar()
+    scale = F.greatest(surplus, F.lit(1))
+    on_direct_road = F.greatest(F.col("seen") - 1 - scale * F.col("explained"), F.lit(0)) + _DIRECT_ROAD_PRIOR
+    confidence = scale * F.col("expected") / (scale * F.col("explained") + on_direct_road)
+    return best.select(*_SEGMENT, "position", "site_id", "time_share", "witnesses", confidence.alias("confidence"))
 
 
 def infer_missed_sites(readings: DataFrame, tables: Tables, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -47,3 +48,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             pairs = zip(actual.to_pylist(), expected.to_pylist(), strict=True)
             ours, theirs = next(pair for pair in pairs if pair[0][name] != pair[1][name])
             raise AssertionError(f"first difference in {name}:\n  actual   {ours}\n  expected {theirs}")
+
+
+def defined_rows(name: str, data_dir: str) -> pd.DataFrame:
+    """The result of a SQL definition, as input for a brute-force check."""
+    return run_sql(definition(name), data_dir).to_pandas()

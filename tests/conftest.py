@@ -49,3 +49,8 @@ def tiny_slices(spark: SparkSession) -> Iterator[None]:
         patch.setattr(slicing, "SLICES_PER_PARTITION", 1000)
         yield
     spark.conf.unset(slicing.MIN_SLICE_ROWS_SETTING)
+
+
+@pytest.fixture(params=["medium_dir", "awkward_dir"])
+def either_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
