@@ -44,7 +44,7 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "stop on non-numeric coordinates"},
     "--ignore-history": {"action": "store_true", "help": "plan from the target alone"},
     "--days": {"nargs": "+", "type": date.fromisoformat, "help": "only these days"},
-    "--load-time": {"type": time.fromisoformat, "default": late_arrivals.LOAD_TIME, "help": "when the nightly load runs"},
+    "--load-time": {"type": time.fromisoformat, "default": late_arrivals.LOAD_TIME, "help": "of the nightly load"},
     "--every": {"help": 'keep running at this interval, such as "5 minutes"; without it, stop once caught up'},
     "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
     "--set": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "parameters of the query"},

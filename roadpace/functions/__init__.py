@@ -9,3 +9,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column by name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def clipped(value: Column, low: float, high: float) -> Column:
+    """A non-null value, limited to the range."""
+    return F.greatest(F.least(value, F.lit(high)), F.lit(low))

@@ -2,5 +2,5 @@
 
 from datetime import date
 
-# Models learn from before this day, and are judged on the days from it on.
+# Models learn from before this day, and are scored on the days from it on.
 HOLD_OUT_FROM = date(2023, 5, 1)

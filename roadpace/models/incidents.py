@@ -12,7 +12,7 @@ from math import log
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpace.functions import clock
+from roadpace.functions import clipped, clock
 from roadpace.models.learners import AdditiveEffects
 from roadpace.models.travel_time import with_features
 from roadpace.operators.components import connected_components
@@ -62,7 +62,7 @@ def excess_slowness(readings: DataFrame, tables: Tables) -> DataFrame:
         }
     )
     normal = AdditiveEffects.fit(observations, "slowness", "unremarkable", _CONTEXTS, _MAX_EXCESS, shrinkage=5)
-    excess = F.greatest(F.least(F.col("slowness") - F.col("prediction"), F.lit(_MAX_EXCESS)), F.lit(-_MAX_EXCESS))
+    excess = clipped(F.col("slowness") - F.col("prediction"), -_MAX_EXCESS, _MAX_EXCESS)
     return normal.predict(observations).select("plate", "seen_at", "site_id", excess.alias("excess"))
 
 

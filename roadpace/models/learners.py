@@ -10,6 +10,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpace.functions import clipped
 from roadpace.sources.scratch import materialize
 
 # The columns that one table of a model is keyed by.
@@ -25,7 +26,7 @@ class AdditiveEffects:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, target: str, guess: str, contexts: Sequence[Context], clip: float, shrinkage: float = 2
+        cls, examples: DataFrame, target: str, guess: str, contexts: Sequence[Context], clip: float, shrinkage: float
     ) -> Self:
         """Fit the contexts in turn, each to what the earlier ones leave unexplained.
 
@@ -33,7 +34,7 @@ class AdditiveEffects:
         if `shrinkage` further examples had none. Put a context with a large table last: it is then never joined.
         """
         model = cls(guess, [])
-        residual = F.greatest(F.least(F.col(target) - F.col("prediction"), F.lit(clip)), F.lit(-clip))
+        residual = clipped(F.col(target) - F.col("prediction"), -clip, clip)
         effect = (F.sum(residual) / (F.count("*") + shrinkage)).alias("_effect")
         for context in contexts:
             table = materialize(model.predict(examples).groupBy(*context).agg(effect))

@@ -46,7 +46,7 @@ def witnessed_routes(steps: DataFrame, tables: Tables) -> DataFrame:
 
     start = F.col("legs")[0]
     return (
-        steps.select("plate", "to_time", "to_site", F.explode(F.array(*map(last_legs, range(2, MAX_MISSED + 2)))).alias("legs"))
+        steps.withColumn("legs", F.explode(F.array(*map(last_legs, range(2, MAX_MISSED + 2)))))
         .withColumns(
             {
                 "from_site": start.from_site,

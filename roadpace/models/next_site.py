@@ -27,7 +27,8 @@ def legs_with_approach(readings: DataFrame) -> DataFrame:
         .scan(came_from=previous(approach))
         .rows()
         .where(is_leg())
-        .select("plate", "from_time", "from_site", "to_site", "came_from", (F.hour("from_time") >= 12).alias("afternoon"))
+        .select("plate", "from_time", "from_site", "to_site", "came_from")
+        .withColumn("afternoon", F.hour("from_time") >= 12)
     )
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpace.functions import clock
+from roadpace.functions import clipped, clock
 from roadpace.models import HOLD_OUT_FROM
 from roadpace.models.evaluation import Evaluation, evaluate, mean_absolute_error
 from roadpace.models.learners import AdditiveEffects
@@ -47,7 +47,7 @@ def evaluate_travel_times(driven: DataFrame, tables: Tables, hold_out_from: date
     examples = materialize(with_features(driven, tables))
     is_training = F.col("from_time") < clock.moment(hold_out_from)
     training = examples.where(is_training)
-    model = AdditiveEffects.fit(training, "log_seconds", "log_expected", _CONTEXTS, _MAX_LOG_RESIDUAL)
+    model = AdditiveEffects.fit(training, "log_seconds", "log_expected", _CONTEXTS, _MAX_LOG_RESIDUAL, shrinkage=2)
     median_speed = training.agg(F.percentile_approx(F.col("metres") / F.col("travel_seconds"), 0.5)).scalar()
     predictions = model.predict(examples.where(~is_training)).select(
         "plate",
@@ -56,7 +56,7 @@ def evaluate_travel_times(driven: DataFrame, tables: Tables, hold_out_from: date
         "to_site",
         "metres",
         "travel_seconds",
-        F.greatest(F.least(F.exp("prediction"), F.lit(MAX_GAP_SECONDS)), F.lit(MIN_LEG_SECONDS)).alias("predicted_seconds"),
+        clipped(F.exp("prediction"), MIN_LEG_SECONDS, MAX_GAP_SECONDS).alias("predicted_seconds"),
         (F.col("metres") / median_speed).alias("baseline"),
     )
     return evaluate(predictions, "travel_seconds", "predicted_seconds", mean_absolute_error)

@@ -53,8 +53,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
         KMeans(k=clusters, maxIter=50, tol=1e-3, seed=1, predictionCol="cluster_id"),
     ]
     clustered = Pipeline(stages=stages).fit(profiles).transform(profiles).drop("raw", "features")
-    centres = clustered.groupBy("cluster_id").agg(F.count("*"), F.struct(*(F.avg(name).alias(name) for name in FEATURES)))
-    for cluster_id, size, centre in sorted(centres.collect()):
+    means = F.struct(*(F.avg(name).alias(name) for name in FEATURES))
+    for cluster_id, size, centre in sorted(clustered.groupBy("cluster_id").agg(F.count("*"), means).collect()):
         log.info("cluster %d: %d vehicles around %s", cluster_id, size, centre.asDict())
     return clustered
 

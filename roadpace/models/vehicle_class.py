@@ -25,7 +25,9 @@ def classed_sightings(readings: DataFrame, vehicle_classes: DataFrame) -> DataFr
     )
 
 
-def evaluate_classes(readings: DataFrame, vehicle_classes: DataFrame, hold_out_from: date = HOLD_OUT_FROM) -> Evaluation:
+def evaluate_classes(
+    readings: DataFrame, vehicle_classes: DataFrame, hold_out_from: date = HOLD_OUT_FROM
+) -> Evaluation:
     """Predict the class code of each later sighting. The baseline always names the commonest code."""
     examples = classed_sightings(readings, vehicle_classes).withColumn("vehicle", plates.tidied("plate"))
     is_earlier = F.col("seen_at") < clock.moment(hold_out_from)

@@ -37,7 +37,8 @@ def forecast_volumes(volumes: DataFrame, first_day: date, days: int = FORECAST_D
         .agg(F.sum("weighted").alias("weighted"))
         .withColumn("forecast_day", F.explode(F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days - 1)))))
         .join(city, F.weekday("forecast_day") == F.col("weekday"), "left")
-        .select("site_id", "forecast_day", F.coalesce(share * F.col("city_volume"), F.lit(0.0)).alias("forecast_volume"))
+        .select("site_id", "forecast_day", (share * F.col("city_volume")).alias("forecast_volume"))
+        .fillna(0)
     )
 
 

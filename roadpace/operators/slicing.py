@@ -83,4 +83,6 @@ def _with_slice(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
         further = F.col(SLICE) + 2**bit
         reached = F.get("_cuts", further - 1) <= F.col("_position")
         rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
-    return rows.drop("_cuts", "_position")
+    # Catalyst traces join keys by inlining projections, which would triple the expression with every bit. It does
+    # not look through a generator.
+    return rows.drop("_cuts", "_position").withColumn(SLICE, F.explode(F.array(SLICE)))

@@ -41,7 +41,7 @@ def with_metres(rows: DataFrame, roads: DataFrame, origin: Column, destination:
 def with_road(rows: DataFrame, sites: DataFrame, site_distances: DataFrame) -> DataFrame:
     """Add the `metres` and `expected_seconds` from `from_site` to `to_site`; null if unknown.
 
-    Joining table by table lets Spark judge each lookup by the size of its files.
+    Joining table by table lets Spark decide on each broadcast by the size of that table's files.
     """
     places = site_places(sites)
     return (

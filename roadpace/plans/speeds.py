@@ -54,7 +54,7 @@ def measure_original(sequence: DataFrame, site_distances: DataFrame) -> DataFram
     return (
         sequence.transform(with_metres, roads, _here(), F.col("after"), "forward_metres")
         .transform(with_metres, roads, _here(), F.col("before"), "backward_metres")
-        .transform(_judged, F.coalesce(since_before, until_after))
+        .transform(_with_outcome, F.coalesce(since_before, until_after))
     )
 
 
@@ -67,12 +67,12 @@ def measure_aligned(sequence: DataFrame, site_distances: DataFrame) -> DataFrame
     return (
         sequence.transform(with_metres, roads, F.col("before"), _here(), "forward_metres")
         .transform(with_metres, roads, _here(), F.col("before"), "backward_metres")
-        .transform(_judged, clock.whole_seconds_between("before.data_hora", "data_hora"))
+        .transform(_with_outcome, clock.whole_seconds_between("before.data_hora", "data_hora"))
     )
 
 
-def _judged(rows: DataFrame, tempo: Column) -> DataFrame:
-    """Rows are judged only after sequencing, so rejected ones have served as neighbours and count in `contador`."""
+def _with_outcome(rows: DataFrame, tempo: Column) -> DataFrame:
+    """Rows are rejected only after sequencing, so they have served as neighbours and count in `contador`."""
     reason = (
         F.when(F.col("contador") == 1, "seen_once")
         .when(F.col("metres").isNull(), "no_distance")

@@ -13,7 +13,7 @@ MAX_SILENT_HOURS = 6.0
 HEAVY_SHARE = 0.015
 BASELINE_WEEKS = 4
 
-_READ_GRADES = ("blank", "placeholder", "well_formed", "repairable", "malformed")
+_GRADES = ("blank", "placeholder", "well_formed", "repairable", "malformed")
 
 
 def _by_device(passages: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def grade_reads(passages: DataFrame) -> DataFrame:
         .dropna(subset="seen_at")
         .withColumn("grade", grade)
         .groupBy("device_id", clock.month_of("seen_at").alias("month_start"))
-        .agg(F.count("*").alias("row_count"), *(F.count_if(F.col("grade") == name).alias(name) for name in _READ_GRADES))
+        .agg(F.count("*").alias("row_count"), *(F.count_if(F.col("grade") == name).alias(name) for name in _GRADES))
         .withColumn("read_rate", F.col("well_formed") / F.col("row_count"))
     )
 

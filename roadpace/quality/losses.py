@@ -57,9 +57,8 @@ def count_funnel(tables: Tables) -> DataFrame:
 
 def count_nulls(extracted: DataFrame) -> DataFrame:
     """Per `passage_day` and column of an extract, its nulls, and the rows where it is the only null."""
-    flags = extracted.select(
-        F.to_date("datahorapassagem").alias("passage_day"), *((~is_filled(name)).alias(name) for name in EXTRACT_COLUMNS)
-    )
+    day = F.to_date("datahorapassagem").alias("passage_day")
+    flags = extracted.select(day, *((~is_filled(name)).alias(name) for name in EXTRACT_COLUMNS))
     alone = reduce(add, (F.col(name).cast("int") for name in EXTRACT_COLUMNS)) == 1
 
     def rows_where(condition: Column) -> Column:
@@ -84,8 +83,9 @@ def find_orphans(tables: Tables) -> DataFrame:
     """Each null or unknown id by `link_name`, with the number and time span of the passages that depend on it."""
     rows = (
         tables["passages"]
+        .withColumnRenamed("datahorapassagem", "time")
         .groupBy(*(key for _, key, _, follows in _LINKS if follows is None))
-        .agg(F.count("*").alias("rows"), F.min("datahorapassagem").alias("first"), F.max("datahorapassagem").alias("last"))
+        .agg(F.count("*").alias("rows"), F.min("time").alias("first"), F.max("time").alias("last"))
     )
     checks = []
     for name, key, table, follows in _LINKS:

@@ -56,5 +56,5 @@ def batch_boundary_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speed_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the original speeds differ from the aligned ones in each region, to judge a switch of method."""
+    """How far the original speeds differ from the aligned ones in each region, before switching method."""
     return compare_methods(parquet_tables(spark, data_dir))

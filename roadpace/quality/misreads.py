@@ -40,12 +40,15 @@ def match_misreads(readings: DataFrame, reach_seconds: int = MISREAD_REACH_SECON
     Plates meet only if they agree once a position is cut out, so the alphabet bounds a suspect's partners.
     """
     rows = readings.where(F.length("plate") == PLATE_LENGTH).withColumn("day", F.to_date("seen_at"))
-    sighting = F.struct("seen_at", "site_id")
     plate_days = materialize(
-        rows.groupBy("day", "plate").agg(F.min(sighting).alias("first"), (F.min(sighting) == F.max(sighting)).alias("once"))
+        rows.groupBy("day", "plate").agg(
+            ((F.min("seen_at") == F.max("seen_at")) & (F.min("site_id") == F.max("site_id"))).alias("once"),
+            F.min("seen_at").alias("seen_at"),
+            F.min("site_id").alias("site_id"),
+        )
     )
     masked = plate_days.select("*", F.posexplode(_without_each_character("plate")).alias("position", "rest"))
-    suspects = masked.where("once").select("day", "position", "rest", "plate", "first.*")
+    suspects = masked.where("once").select("day", "position", "rest", "plate", "seen_at", "site_id")
     regulars = masked.where(~F.col("once")).select("day", "position", "rest", F.col("plate").alias("candidate"))
 
     bucket = clock.bucket_of("seen_at", reach_seconds)

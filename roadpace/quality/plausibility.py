@@ -32,7 +32,7 @@ _WALKED = (
 )
 
 
-def judge_sightings(readings: DataFrame, roads: DataFrame, max_kmh: float = MAX_AVERAGE) -> DataFrame:
+def screen_sightings(readings: DataFrame, roads: DataFrame, max_kmh: float = MAX_AVERAGE) -> DataFrame:
     """Each sighting with `accepted` and its anchor. A plate's first of the day is accepted and has none.
 
     `roads` are the `site_roads`. A sighting at an unknown distance from its anchor is accepted.
@@ -73,10 +73,10 @@ def _with_inherited(sightings: DataFrame, slices: DataFrame) -> DataFrame:
 
 
 def _walk(pieces: DataFrame, roads: DataFrame, bundles: int, max_kmh: float) -> DataFrame:
-    """Judge every piece of track. Each bundle is sent the roads that leave its sites; nothing is broadcast."""
+    """Walk every piece of track. Each bundle is sent the roads that leave its sites; nothing is broadcast."""
     columns = [*_PIECE, *_SIGHTING, "inherited"]
 
-    def judge(bundle: pa.Table, bundle_roads: pa.Table) -> pa.Table:
+    def walk_bundle(bundle: pa.Table, bundle_roads: pa.Table) -> pa.Table:
         def values(table: pa.Table, *names: str) -> list[list]:
             return [table[name].to_numpy().tolist() for name in names]
 
@@ -101,10 +101,10 @@ def _walk(pieces: DataFrame, roads: DataFrame, bundles: int, max_kmh: float) ->
     bundled = pieces.withColumn("bundle", F.pmod(F.xxhash64(*_PIECE), F.lit(bundles)))
     needed = bundled.select(F.col("bundle").alias("for_bundle"), F.col("site_id").alias("from_site")).distinct()
     bundle_roads = needed.join(roads, "from_site").groupBy("for_bundle")
-    return bundled.groupBy("bundle").cogroup(bundle_roads).applyInArrow(judge, _WALKED)
+    return bundled.groupBy("bundle").cogroup(bundle_roads).applyInArrow(walk_bundle, _WALKED)
 
 
 def implausible_sighting_filter(spark: SparkSession, data_dir: str, max_kmh: float = MAX_AVERAGE) -> DataFrame:
     """Clean each plate's daily track by rejecting the sightings it could not have reached in time."""
     roads = site_roads(read_table(spark, data_dir, "sites"), read_table(spark, data_dir, "site_distances"))
-    return judge_sightings(with_plate(read_readings(spark, data_dir)), roads, max_kmh)
+    return screen_sightings(with_plate(read_readings(spark, data_dir)), roads, max_kmh)

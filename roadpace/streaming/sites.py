@@ -13,7 +13,13 @@ from roadpace.streaming.jobs import TimelyPassageJob, add_unseen
 WINDOW_LENGTH = "15 minutes"
 WINDOW_STEP = "5 minutes"
 
-_DETECTIONS = {"site_id": "bigint", "seen_at": "timestamp_ntz", "plate": "string", "lane_id": "bigint", "speed": "double"}
+_DETECTIONS = {
+    "site_id": "bigint",
+    "seen_at": "timestamp_ntz",
+    "plate": "string",
+    "lane_id": "bigint",
+    "speed": "double",
+}
 _WINDOWS = {
     "site_id": "bigint",
     "window_start": "timestamp_ntz",

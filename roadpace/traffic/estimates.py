@@ -71,7 +71,7 @@ def approx_distinct_vehicles(spark: SparkSession, data_dir: str, summary_path: s
 
 
 def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median, 85th and 95th percentile of spot speed per site and month, to review speed limits."""
+    """Estimate the median, 85th and 95th percentile of spot speed per site and month, to set speed limits by."""
     return monthly_percentiles(read_readings(spark, data_dir))
 
 

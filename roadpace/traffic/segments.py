@@ -19,7 +19,10 @@ _SEGMENT = ["from_site", "to_site"]
 def travel_time_profile(driven: DataFrame) -> DataFrame:
     """The distribution of the legs' durations per segment, kind of day and hour of departure."""
     durations = driven.select(
-        *_SEGMENT, clock.is_weekend("from_time").alias("weekend"), F.hour("from_time").alias("start_hour"), "travel_seconds"
+        *_SEGMENT,
+        clock.is_weekend("from_time").alias("weekend"),
+        F.hour("from_time").alias("start_hour"),
+        "travel_seconds",
     )
     return (
         ranked_values(materialize(durations), [*_SEGMENT, "weekend", "start_hour"], "travel_seconds")

@@ -76,9 +76,8 @@ def peak_hours(readings: DataFrame) -> DataFrame:
     site_day = Window.partitionBy("site_id", "passage_day")
     return (
         detections(readings)
-        .groupBy(
-            "site_id", F.to_date("seen_at").alias("passage_day"), F.floor(clock.minute_of_day("seen_at") / 15).alias("quarter")
-        )
+        .withColumns({"passage_day": F.to_date("seen_at"), "quarter": F.floor(clock.minute_of_day("seen_at") / 15)})
+        .groupBy("site_id", "passage_day", "quarter")
         .count()
         .withColumn("day_volume", F.sum("count").over(site_day))
         .withColumn("start", F.explode(F.sequence(F.greatest(F.col("quarter") - 3, F.lit(0)), latest_start)))
@@ -99,7 +98,8 @@ def peak_hours(readings: DataFrame) -> DataFrame:
 
 def daily_volumes(readings: DataFrame) -> DataFrame:
     """The `volume` of detections for each site and `passage_day` that has any."""
-    return detections(readings).groupBy("site_id", F.to_date("seen_at").alias("passage_day")).agg(F.count("*").alias("volume"))
+    day = F.to_date("seen_at").alias("passage_day")
+    return detections(readings).groupBy("site_id", day).agg(F.count("*").alias("volume"))
 
 
 def unusual_days(readings: DataFrame, first_day: date = FIRST_CHECKED_DAY, last_day: date = LAST_DAY) -> DataFrame:
@@ -137,7 +137,8 @@ def headway_profile(passages: DataFrame, lanes: DataFrame, close_seconds: float
         .scan(before=previous("seen_at"))
         .rows()
         .dropna(subset="before")
-        .select("lane_id", F.hour("seen_at").alias("hour_of_day"), clock.seconds_between("before", "seen_at").alias("gap"))
+        .withColumns({"hour_of_day": F.hour("seen_at"), "gap": clock.seconds_between("before", "seen_at")})
+        .select("lane_id", "hour_of_day", "gap")
     )
     return ranked_values(materialize(gaps), ["lane_id", "hour_of_day"], "gap").aggregate(
         [],

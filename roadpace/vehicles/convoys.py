@@ -113,7 +113,9 @@ def _meetings_among(members: DataFrame, seconds: float) -> DataFrame:
     return _as_meetings(members.where("leads").join(_as_others(members), _CELL).where(_comes_first()), seconds)
 
 
-def _meetings_around_crowds(members: DataFrame, crowds: DataFrame, along: str, needed: int, seconds: float) -> DataFrame:
+def _meetings_around_crowds(
+    members: DataFrame, crowds: DataFrame, along: str, needed: int, seconds: float
+) -> DataFrame:
     """All meetings of the pairs that meet in `needed` values of the column `along`, and some of other pairs."""
     pressure = crowds.groupBy(along).agg(F.sum(F.pow("count", 2)).alias("pressure"))
     marked = members.join(materialize(crowds.join(pressure, along).select(*_CELL, "pressure")), _CELL, "left")

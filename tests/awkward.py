@@ -9,7 +9,8 @@ from roadpace.sources.snapshot_lines import HEADER
 from tests.city import at, matrix_rows, place, speed_row
 
 # The two wide letters sort one way by code point and the other way in UTF-16.
-PLATES = ["AAA1111", "AAA1112", "BBB2C22", "aaa-1111", " AAA1111", "ＡAA1111", "𝐀AA1111", 'A;"B\\', "A\r\nB", "\t", "AAA1111\n"]
+ODD_PLATES = ["aaa-1111", " AAA1111", "ＡAA1111", "𝐀AA1111", 'A;"B\\', "A\r\nB", "\t", "AAA1111\n"]
+PLATES = ["AAA1111", "AAA1112", "BBB2C22", *ODD_PLATES]
 NO_PLATES = [None, "", "  "]
 # Around noon, midnight, a month's end, the last second of a day and a change to daylight saving time.
 STARTS = [
@@ -109,7 +110,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     ids = [1, 2, 2, 3, 3, 3, 4, 7, 7, 9, 9, *range(10, 60), 5_000_000_000, 5_000_000_000]
     times = ["2023-02-10 08:00:00", "2023-02-11 23:58:00", "2023-02-12 00:03:00", "2023-03-12 02:30:00"]
     speeds = [36.0] * 6 + [35.999, 36.001, 37.0, 900.0]
-    loaded = [speed_row(row_id, pick.choice(times), pick.choice(["OLD0001", *PLATES]), pick.choice(speeds)) for row_id in ids]
+    plates = ["OLD0001", *PLATES]
+    loaded = [speed_row(row_id, pick.choice(times), pick.choice(plates), pick.choice(speeds)) for row_id in ids]
     lines = [None, "", HEADER, *OK_LINES, *BAD_LINES]
     return {
         "passages": awkward_passages(seed),
@@ -130,9 +132,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             (20, 99, "-17,910", "+31"),
         ],
         "city_regions": [(1, "Sul"), (2, "sul "), (3, None)],
-        "vehicle_classes": [(1, 5, "Automóvel"), (2, 5, "AUTOMÓVEL"), (3, 9, "Caminhão; 3"), (4, None, "?"), (5, 1, None)],
+        "vehicle_classes": [(1, 5, "Ônibus"), (2, 5, "ÔNIBUS"), (3, 9, "Caminhão; 3"), (4, None, "?"), (5, 1, None)],
         "site_distances": [*matrix_rows([*roads, (1, 2, 1000), (1, 2, 1100), (5, 5, 40), (2, 5, -10)]), nowhere],
         "loaded_speeds": [*loaded, *loaded[:3], speed_row(70, times[0])],
         "load_history": [(None,), (at(times[0]),), (at("2023-03-03 23:59:59.9"),), (at("2022-12-31 00:00:00"),)],
-        "snapshot_lines": [(3 * number, pick.choice(["a.csv", "b.csv", None]), text) for number, text in enumerate(lines)],
+        "snapshot_lines": [(3 * n, pick.choice(["a.csv", "b.csv", None]), text) for n, text in enumerate(lines)],
     }

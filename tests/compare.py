@@ -50,6 +50,10 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             raise AssertionError(f"first difference in {name}:\n  actual   {ours}\n  expected {theirs}")
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    return [tuple(row.values()) for row in run_sql(statement, data_dir).to_pylist()]
+
+
 def defined_rows(name: str, data_dir: str) -> pd.DataFrame:
     """The result of a SQL definition, as input for a brute-force check."""
     return run_sql(definition(name), data_dir).to_pandas()

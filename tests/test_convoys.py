@@ -7,8 +7,10 @@ from roadpace.vehicles.convoys import Partnership, convoy_pairs, find_partners
 from tests.city import A, B, C, at, passage, write_tables
 from tests.compare import assert_same_rows
 
+RULES = [Partnership(), Partnership(seconds=7, sites=1), Partnership(seconds=0, sites=2, days=1)]
 
-@pytest.mark.parametrize("rule", [Partnership(), Partnership(seconds=7, sites=1), Partnership(seconds=0, sites=2, days=1)])
+
+@pytest.mark.parametrize("rule", RULES)
 def test_sitting_out_crowds_loses_no_meeting(spark, awkward_dir, rule):
     readings = of_vehicles(read_readings(spark, awkward_dir))
     direct = find_partners(readings, rule)

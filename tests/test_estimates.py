@@ -8,7 +8,7 @@ import pytest
 from roadpace.definitions import definition
 from roadpace.quality.devices import approx_heavy_plates, heavy_plates
 from roadpace.traffic import estimates
-from tests.compare import defined_rows, run_sql
+from tests.compare import defined_rows, sql_rows
 
 
 def test_distinct_vehicles_per_region_day_and_overall(spark, either_dir):
@@ -18,7 +18,7 @@ def test_distinct_vehicles_per_region_day_and_overall(spark, either_dir):
         WHERE trim(plate, ' ') <> '' AND regiao_id IS NOT NULL
         GROUP BY CUBE (1, 2)
     """
-    exact = {(region, day): counts for region, day, *counts in map(dict.values, run_sql(statement, either_dir).to_pylist())}
+    exact = {(region, day): counts for region, day, *counts in sql_rows(statement, either_dir)}
     found = estimates.approx_distinct_vehicles(spark, either_dir).collect()
     assert len(found) == len(exact)
     for region, day, row_count, vehicles in found:
@@ -42,7 +42,8 @@ def test_speed_percentiles_are_speeds_near_their_ranks(spark, either_dir):
 
 def test_site_overlap_covers_every_pair(spark, either_dir):
     plates = defined_rows("vehicle_sightings", either_dir).groupby("site_id").plate.agg(set).to_dict()
-    exact = [(a, b, len(plates[a] & plates[b]) / len(plates[a] | plates[b])) for a, b in combinations(sorted(plates), 2)]
+    pairs = combinations(sorted(plates), 2)
+    exact = [(a, b, len(plates[a] & plates[b]) / len(plates[a] | plates[b])) for a, b in pairs]
     np.testing.assert_allclose(sorted(estimates.approx_site_overlap(spark, either_dir).collect()), exact, atol=0.02)
 
 
@@ -58,7 +59,7 @@ def test_heavy_plates_keep_their_bounds(spark, either_dir):
         FROM passages WHERE equipamento_id IS NOT NULL AND trim(placaveiculo, ' ') <> '' GROUP BY 1, 2
     """
     found = {(device, plate): figures for device, plate, *figures in approx_heavy_plates(spark, either_dir).collect()}
-    for device, plate, count, total in map(dict.values, run_sql(statement, either_dir).to_pylist()):
+    for device, plate, count, total in sql_rows(statement, either_dir):
         if figures := found.pop((device, plate), None):
             assert count >= 0.01 * total
             assert figures == [total, pytest.approx(count, abs=0.01 * total)]

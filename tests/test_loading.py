@@ -36,7 +36,7 @@ PASSAGES = [
 LOADED = {"loaded_speeds": [speed_row(41, "2023-06-02 23:00:00")], "load_history": [(at("2023-06-04 01:00:00"),)]}
 
 
-class Site:
+class Deployment:
     """A data folder with a target and a snapshot folder of its own."""
 
     def __init__(self, spark, folder, **tables):
@@ -47,7 +47,8 @@ class Site:
         self.target.adopt(self.tables["loaded_speeds"])
 
     def load(self, options=JUNE):
-        return load_missing_days(lambda _: self.tables, self.target, self.snapshots, options, self.tables["load_history"])
+        history = self.tables["load_history"]
+        return load_missing_days(lambda _: self.tables, self.target, self.snapshots, options, history)
 
     def files(self, days="*"):
         return set(self.folder.glob(f"target/day={days}/*.parquet"))
@@ -55,9 +56,9 @@ class Site:
 
 @pytest.fixture(scope="module")
 def loaded(spark, tmp_path_factory):
-    site = Site(spark, tmp_path_factory.mktemp("loaded"), **LOADED)
-    site.reports = site.load()
-    return site
+    city = Deployment(spark, tmp_path_factory.mktemp("loaded"), **LOADED)
+    city.reports = city.load()
+    return city
 
 
 def test_missing_days_are_appended_with_the_next_ids(loaded):
@@ -83,46 +84,47 @@ def test_a_rerun_appends_nothing(loaded):
 
 
 def test_an_empty_target_starts_at_one(spark, tmp_path):
-    site = Site(spark, tmp_path)
-    site.load()
-    assert sorted(row.id for row in site.target.read().collect()) == list(range(1, 21))
+    city = Deployment(spark, tmp_path)
+    city.load()
+    assert sorted(row.id for row in city.target.read().collect()) == list(range(1, 21))
 
 
 def test_loading_in_passes_gives_the_same_rows(spark, tmp_path, loaded):
-    site = Site(spark, tmp_path, **LOADED)
-    site.load(replace(JUNE, days_per_pass=2))
-    assert_same_rows(site.target.read(), loaded.target.read())
+    city = Deployment(spark, tmp_path, **LOADED)
+    city.load(replace(JUNE, days_per_pass=2))
+    assert_same_rows(city.target.read(), loaded.target.read())
 
 
 @pytest.mark.parametrize(("table", "partition"), [("snapshots", 2), ("target", 1), ("target", 3)])
 def test_a_stopped_load_resumes_to_the_same_state(spark, tmp_path, loaded, table, partition):
-    site = Site(spark, tmp_path, **LOADED)
+    city = Deployment(spark, tmp_path, **LOADED)
     with stopping_at_publish(partition, table), pytest.raises(Stopped):
-        site.load()
-    finished = site.files()
-    assert date(2023, 6, 5) not in site.target.days()
+        city.load()
+    finished = city.files()
+    assert date(2023, 6, 5) not in city.target.days()
 
-    site.load()
-    assert finished <= site.files()
-    assert_same_rows(site.target.read(), loaded.target.read())
-    assert_same_rows(site.snapshots.read(), loaded.snapshots.read())
+    city.load()
+    assert finished <= city.files()
+    assert_same_rows(city.target.read(), loaded.target.read())
+    assert_same_rows(city.snapshots.read(), loaded.snapshots.read())
 
 
 def test_a_strict_load_stops_on_non_numeric_coordinates_of_repeated_plates(spark, tmp_path):
     sites = [*dimensions([A, B])["sites"], (C, 1, "n/d", "-31,93"), (D, 1, "abc", "abc")]
-    site = Site(spark, tmp_path, sites=sites, passages=[*PASSAGES, passage("P1", "09:00:00", C), passage("P9", "09:00:00", D)])
+    passages = [*PASSAGES, passage("P1", "09:00:00", C), passage("P9", "09:00:00", D)]
+    city = Deployment(spark, tmp_path, sites=sites, passages=passages)
     with pytest.raises(NonNumericCoordinatesError, match="n/d"):
-        site.load(replace(JUNE, strict=True))
-    assert not site.files()
-    assert not site.snapshots.labels()
-    assert site.load()[0] == BatchReport(at("00:00:00"), 6, 1, 1, 4, [["n/d", "-31.93"]])
+        city.load(replace(JUNE, strict=True))
+    assert not city.files()
+    assert not city.snapshots.labels()
+    assert city.load()[0] == BatchReport(at("00:00:00"), 6, 1, 1, 4, [["n/d", "-31.93"]])
 
 
 def test_rows_are_recovered_from_the_snapshots_of_a_failed_append(spark, tmp_path, loaded):
-    site = Site(spark, tmp_path, **LOADED)
+    city = Deployment(spark, tmp_path, **LOADED)
     for _ in range(2):
-        recover_rows(read_lines(spark, str(loaded.folder / "snapshots")), site.target, str(tmp_path / "quarantine"))
-        assert_same_rows(site.target.read(), loaded.target.read())
+        recover_rows(read_lines(spark, str(loaded.folder / "snapshots")), city.target, str(tmp_path / "quarantine"))
+        assert_same_rows(city.target.read(), loaded.target.read())
 
 
 def test_an_import_writes_a_typed_table_and_a_quarantine(spark, awkward_dir, tmp_path):
@@ -133,21 +135,21 @@ def test_an_import_writes_a_typed_table_and_a_quarantine(spark, awkward_dir, tmp
 
 
 def test_a_reload_leaves_other_days_untouched(spark, tmp_path):
-    site = Site(spark, tmp_path, loaded_speeds=[speed_row(day, f"2023-06-0{day} 23:00:00") for day in (1, 2, 6)])
-    others = site.files("2023-06-0[16]")
-    assert reload_days(site.tables, site.target, [date(2023, 6, day) for day in (2, 3, 6)]) == {date(2023, 6, 2)}
-    assert sorted(row.id for row in site.target.read().collect()) == [1, 6, 7, 8, 9, 10]
-    assert site.files("2023-06-0[16]") == others
+    city = Deployment(spark, tmp_path, loaded_speeds=[speed_row(day, f"2023-06-0{day} 23:00:00") for day in (1, 2, 6)])
+    others = city.files("2023-06-0[16]")
+    assert reload_days(city.tables, city.target, [date(2023, 6, day) for day in (2, 3, 6)]) == {date(2023, 6, 2)}
+    assert sorted(row.id for row in city.target.read().collect()) == [1, 6, 7, 8, 9, 10]
+    assert city.files("2023-06-0[16]") == others
 
 
 def test_removing_copies_rewrites_only_their_days(spark, tmp_path):
     copies = [speed_row(row_id, "08:00:00") for row_id in (5, 3, 3)]
-    site = Site(spark, tmp_path, loaded_speeds=[*copies, speed_row(3, "2023-06-02 08:00:00")])
-    others = site.files("2023-06-02")
-    assert remove_copies(site.target) == {date(2023, 6, 1): 2}
-    assert remove_copies(site.target) == {}
-    assert [row.id for row in site.target.read().collect()] == [3, 3]
-    assert site.files("2023-06-02") == others
+    city = Deployment(spark, tmp_path, loaded_speeds=[*copies, speed_row(3, "2023-06-02 08:00:00")])
+    others = city.files("2023-06-02")
+    assert remove_copies(city.target) == {date(2023, 6, 1): 2}
+    assert remove_copies(city.target) == {}
+    assert [row.id for row in city.target.read().collect()] == [3, 3]
+    assert city.files("2023-06-02") == others
 
 
 def test_syncing_the_history_twice_adds_nothing_more(spark, tmp_path, loaded):

@@ -162,9 +162,9 @@ def test_hidden_sightings_are_inferred(spark, medium_dir, tmp_path):
     pq.write_table(passages, tmp_path / "passages.parquet")
 
     legs = vehicle_legs(medium_dir)
-    onward = legs.rename(columns={"from_time": "seen_at", "from_site": "site_id"})[["plate", "seen_at", "site_id", "to_time"]]
-    inward = legs.rename(columns={"to_time": "seen_at", "to_site": "site_id"})[["plate", "from_time", "seen_at", "site_id"]]
     leg = ["plate", "from_time", "to_time"]
+    inward = legs[[*leg, "to_site"]].rename(columns={"to_time": "seen_at", "to_site": "site_id"})
+    onward = legs[[*leg, "from_site"]].rename(columns={"from_time": "seen_at", "from_site": "site_id"})
     hidden = inward.merge(onward).merge(vehicle_legs(str(tmp_path))[leg])
     found = frame(missed_site_inference(spark, str(tmp_path)))
     assert found.estimated_time.between(found.from_time, found.to_time).all()

@@ -3,7 +3,6 @@
 from itertools import combinations, product
 
 import numpy as np
-import pytest
 
 from roadpace.quality.matrix import distance_gap_fill
 from roadpace.traffic.network import flow_matrix_balancing, site_flow_rank, traffic_zones

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from roadpace.operators import scans
+from roadpace.operators import scans, slicing
 from roadpace.operators.components import connected_components
 from roadpace.operators.numbering import number_rows
 from roadpace.operators.ordered import ordered_groups
@@ -68,15 +68,22 @@ class TestInSlices:
 
     def test_ids_are_dense_while_positions_keep_their_gaps(self, spark):
         rows = spark.range(200).selectExpr("id AS n", "least(id div 20, 3) AS day")
-        numbered = number_rows(rows, "day", ["n"], last_id=5_000_000_000, keep=(F.col("n") % 3 > 0) & (F.col("day") != 1))
+        numbered = number_rows(rows, "day", ["n"], last_id=5_000_000_000, keep=F.expr("n % 3 > 0 AND day <> 1"))
         kept = [n for n in range(200) if n % 3 and n // 20 != 1]
         assert sorted(numbered.select("n", "position", "id").collect()) == [
             (n, n - 20 * min(n // 20, 3), row_id) for row_id, n in enumerate(kept, start=5_000_000_001)
         ]
 
+    def test_as_many_slices_as_on_a_large_cluster(self, spark, monkeypatch):
+        monkeypatch.setattr(slicing, "SLICES_PER_PARTITION", slicing.MAX_SLICES)
+        groups = ordered_groups(spark.range(400_000).selectExpr("id div 399000 AS key", "id"), ["key"], ["id"])
+        assert groups.split.sliced.agg(F.max(SLICE)).first()[0] > 100_000
+        numbered = groups.scan(place=scans.running_sum(F.lit(1))).rows()
+        assert numbered.where("place = id % 399000 + 1").count() == 400_000
+
 
 def test_a_dominant_key_is_cut_evenly_even_where_its_times_bunch(spark):
-    rows = spark.range(1_500_000).selectExpr("if(id % 3 = 0, -1, id % 9973) AS key", "if(id % 2 = 0, 0, id) AS time", "id")
+    rows = spark.range(1_500_000).selectExpr("if(id % 3 = 0, -1, id % 9973) AS key", "id % 2 * id AS time", "id")
     split = split_oversized(rows, ["key"], ["time", "id"])
     sizes = [size for _, size in split.sliced.groupBy(SLICE).count().collect()]
     assert sum(sizes) == 500_000

@@ -7,16 +7,13 @@ import pytest
 from roadpace.definitions import definition
 from roadpace.quality.plausibility import implausible_sighting_filter
 from tests.city import A, B, at, matrix_rows, passage, write_tables
-from tests.compare import run_sql
+from tests.compare import sql_rows
 
 
 def assert_equals_sequential_walk(spark, data_dir):
-    def rows_of(name):
-        return [tuple(row.values()) for row in run_sql(definition(name), data_dir).to_pylist()]
-
-    metres = {(a, b): distance for a, b, distance, _ in rows_of("site_roads")}
+    metres = {(a, b): distance for a, b, distance, _ in sql_rows(definition("site_roads"), data_dir)}
     anchors, expected = {}, []
-    for plate, time, site in sorted(rows_of("sightings")):
+    for plate, time, site in sorted(sql_rows(definition("sightings"), data_dir)):
         anchor_time, anchor_site = anchors.get((plate, time.date()), (None, None))
         distance = metres.get((anchor_site, site))
         accepted = distance is None or timedelta(milliseconds=18 * distance) <= time - anchor_time

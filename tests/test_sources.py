@@ -68,7 +68,7 @@ def test_a_stopped_append_leaves_only_whole_earlier_partitions(spark, table):
 
 
 def test_a_failed_write_changes_nothing(spark, table):
-    failing = rows(spark, "new", 1, 2).withColumn("value", F.when(F.col("part") == 2, F.raise_error("lost")).otherwise("x"))
+    failing = rows(spark, "new", 1, 2).withColumn("value", F.expr("if(part = 2, raise_error('lost'), value)"))
     with pytest.raises(Exception, match="lost"):
         table.replace(failing)
     assert content(table) == [(1, "old"), (2, "old"), (3, "old")]

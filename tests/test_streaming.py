@@ -69,9 +69,9 @@ def test_result_is_independent_of_batches_and_stops(streamed, awkward_dir, name)
 
 
 def test_late_passages_reach_the_side_output_once(streamed):
-    late = [row for row in awkward_tables()["passages"] if row[0] and row[-1] and row[-1] - row[0] > timedelta(hours=72)]
+    delays = [arrival - time for time, *_, arrival in awkward_tables()["passages"] if time and arrival]
     counts = {job.late.read().count() for job in streamed.values() if isinstance(job, TimelyPassageJob)}
-    assert counts == {len(late)}
+    assert counts == {sum(delay > timedelta(hours=72) for delay in delays)}
 
 
 def test_each_snapshot_line_is_stored_or_quarantined_once(streamed):
@@ -82,7 +82,8 @@ def test_each_snapshot_line_is_stored_or_quarantined_once(streamed):
 
 def test_an_alert_is_withdrawn_when_a_delayed_sighting_splits_its_leg(spark, tmp_path):
     write_tables(tmp_path / "data", passages=[passage("P", "23:59:45", A), passage("P", "2023-06-02 00:00:15", B)])
-    assert [row.speed_kmh for row in run(spark, "section_speeding", tmp_path).result().collect()] == pytest.approx([120])
+    (alert,) = run(spark, "section_speeding", tmp_path).result().collect()
+    assert alert.speed_kmh == pytest.approx(120)
     add_file(tmp_path / "data", "passages", [passage("P", "2023-06-02 00:00:05", C)])
     assert run(spark, "section_speeding", tmp_path).result().isEmpty()
 
