@@ -13,11 +13,10 @@ from roadpace.catalog import QUERIES, STREAM_JOBS
 from roadpace.loading import archive, late_arrivals, maintenance
 from roadpace.loading.between_databases import load_between_databases
 from roadpace.loading.incremental import LoadOptions, NonNumericCoordinatesError, load_missing_days
-from roadpace.plans.batches import Batching
+from roadpace.plans.batches import CLOSED_DAYS, Batching, days_between, on_days
 from roadpace.session import build_session
 from roadpace.sources import schemas
 from roadpace.sources.database import Database
-from roadpace.sources.partitioned import daily_table
 from roadpace.sources.snapshot_lines import read_lines
 from roadpace.sources.snapshots import SnapshotFolder
 from roadpace.sources.tables import parquet_tables, read_table
@@ -34,7 +33,6 @@ _ARGUMENTS = {
     "--snapshots": {"required": True, "help": "folder of the CSV snapshots"},
     "--quarantine": {"required": True, "help": "table that damaged lines are appended to"},
     "--history": {"required": True, "help": "Parquet folder of the load history"},
-    "--speeds": {"required": True, "help": "folder of a day-partitioned speed table without ids"},
     "--folder": {"required": True, "help": "folder of the job's tables and checkpoint"},
     "--connections": {"required": True, "help": 'JSON file with the "source" and "warehouse" database settings'},
     "--first-day": {"required": True, "type": date.fromisoformat},
@@ -116,11 +114,12 @@ def sync_history(args: Namespace) -> None:
 
 
 def merge_late(args: Namespace) -> None:
-    """Merge the passages that missed their nightly load into a speed table."""
+    """Merge into the target the passages of a range of days that missed their nightly load."""
     spark = build_session()
-    speeds, is_late = daily_table(spark, args.speeds, schemas.SPEEDS), late_arrivals.missed_its_load(args.load_time)
-    changes = late_arrivals.merge_late_passages(speeds, parquet_tables(spark, args.data), is_late)
-    log.info("%d rows changed", changes.count())
+    in_range = on_days("datahorapassagem", days_between(args.first_day, args.last_day))
+    is_late = in_range & late_arrivals.missed_its_load(args.load_time)
+    target, tables = ParquetTarget(spark, args.target), parquet_tables(spark, args.data)
+    log.info("%d rows changed", late_arrivals.merge_late_into_target(target, tables, is_late).count())
 
 
 def stream(args: Namespace) -> None:
@@ -141,7 +140,7 @@ _COMMANDS = {
     "deduplicate": (deduplicate, ("--target",)),
     "recover": (recover, ("--snapshots", "--target", "--quarantine")),
     "sync-history": (sync_history, ("--history", "--target")),
-    "merge-late": (merge_late, ("--data", "--speeds", "--load-time")),
+    "merge-late": (merge_late, ("--data", "--target", "--first-day", "--last-day", "--load-time")),
     "stream": (stream, ("job", "--data", "--folder", "--every")),
 }
 
@@ -166,7 +165,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _load_options(args: Namespace) -> LoadOptions:
-    batching = Batching(args.batch_hours) if args.batch_hours else Batching(closed_day=True)
+    batching = Batching(args.batch_hours) if args.batch_hours else CLOSED_DAYS
     return LoadOptions(args.first_day, args.last_day, batching, args.strict, args.days_per_pass)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadpace.operators.numbering import number_rows
 from roadpace.sources import schemas
+from roadpace.sources.folders import Folder
 from roadpace.sources.partitioned import distinct_values, with_day
 from roadpace.sources.scratch import materialize, materialized, work_folder
 from roadpace.sources.snapshot_lines import bad_lines, ok_rows, parse_lines
@@ -28,13 +29,19 @@ def recover_rows(lines: DataFrame, target: ParquetTarget, quarantine_path: str)
     A snapshot's ids are positions in a batch, so rows are compared on the other 15 columns.
     """
     with materialized(parse_lines(lines)) as parsed:
-        bad_lines(parsed).write.parquet(quarantine_path, mode="append")
+        _quarantine(bad_lines(parsed), quarantine_path)
         archived = with_day(ok_rows(parsed).select(*schemas.SPEEDS))
         loaded = target.read(distinct_values(archived)).select(*schemas.SPEEDS)
         with materialized(archived.distinct().join(loaded.distinct(), list(schemas.SPEEDS), "left_anti")) as absent:
             target.append(number_rows(absent, "day", _RECOVERY_ORDER, target.last_id()))
 
 
+def _quarantine(lines: DataFrame, path: str) -> None:
+    """Append the lines that no earlier run has set aside."""
+    Folder(lines.sparkSession, path).create()
+    lines.subtract(lines.sparkSession.read.schema(lines.schema).parquet(path)).write.parquet(path, mode="append")
+
+
 def reconcile(snapshot_rows: DataFrame, target_rows: DataFrame) -> DataFrame:
     """Per `load_day`, the rows on each side and how many of them pair off, ids aside. Repeats count."""
 

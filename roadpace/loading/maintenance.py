@@ -39,8 +39,7 @@ def reload_days(tables: Tables, target: ParquetTarget, days: Collection[date] |
 
     Considers all loaded days, or those among `days`. A day for which the source yields no speed stays as it is.
     """
-    chosen = target.days() if days is None else target.days().intersection(days)
-    passages = tables["passages"].where(on_days("datahorapassagem", chosen))
+    passages = tables["passages"].where(on_days("datahorapassagem", target.days(days)))
     with materialized(with_day(speed_rows(measured_passages(passages, tables)))) as fresh:
         target.replace(number_rows(fresh, "day", ID_ORDER, target.last_id()))
         return distinct_values(fresh)

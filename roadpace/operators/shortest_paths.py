@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from roadpace.sources.scratch import materialize
 
+_SOURCES_PER_TASK = 32
+
 
 def shortest_paths(links: DataFrame, node_count: int) -> DataFrame:
     """For each `source` and other reachable `target`, the least total `length` and the fewest `links` giving it.
@@ -17,7 +19,7 @@ def shortest_paths(links: DataFrame, node_count: int) -> DataFrame:
     radix = 2 * node_count + 1
     cost, link_count = (F.col("length") * radix + 1).alias("cost"), F.col("cost") % radix
     no_loop = F.col("source") != F.col("target")
-    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")), node_count // _SOURCES_PER_TASK + 1)
 
     best = materialize(links.where(no_loop).select("source", "target", cost))
     reach = 1

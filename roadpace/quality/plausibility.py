@@ -6,7 +6,7 @@ Slices whose guess proves wrong are walked again. A walk forgets its start as so
 the true walk accepts too, so two passes usually settle everything; at worst each pass settles one more slice.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -20,7 +20,7 @@ from roadpace.plans.readings import read_readings, with_plate
 from roadpace.sources.scratch import materialize
 from roadpace.sources.tables import read_table
 
-# Tracks are handed to Python in bundles of about this many sightings.
+# Tracks are shuffled in bundles of about this many sightings, which share one copy of the roads.
 _BUNDLE_ROWS = 200_000
 
 _TRACK = ["plate", "day"]
@@ -28,8 +28,9 @@ _PIECE = [*_TRACK, SLICE]
 _SIGHTING = ["seen_at", "site_id"]
 _WALKED = (
     f"plate string, day date, {SLICE} int, seen_at timestamp_ntz, site_id bigint, inherited boolean, "
-    "accepted boolean, anchor_time timestamp_ntz, anchor_site bigint"
+    "verdict struct<accepted:boolean, anchor_time:timestamp_ntz, anchor_site:bigint>"
 )
+_VERDICT = pa.struct([("accepted", pa.bool_()), ("anchor_time", pa.timestamp("us")), ("anchor_site", pa.int64())])
 
 
 def screen_sightings(readings: DataFrame, roads: DataFrame, max_kmh: float = MAX_AVERAGE) -> DataFrame:
@@ -73,35 +74,47 @@ def _with_inherited(sightings: DataFrame, slices: DataFrame) -> DataFrame:
 
 
 def _walk(pieces: DataFrame, roads: DataFrame, bundles: int, max_kmh: float) -> DataFrame:
-    """Walk every piece of track. Each bundle is sent the roads that leave its sites; nothing is broadcast."""
-    columns = [*_PIECE, *_SIGHTING, "inherited"]
-
-    def walk_bundle(bundle: pa.Table, bundle_roads: pa.Table) -> pa.Table:
-        def values(table: pa.Table, *names: str) -> list[list]:
-            return [table[name].to_numpy().tolist() for name in names]
-
-        metres = {(a, b): m for a, b, m in zip(*values(bundle_roads, "from_site", "to_site", "metres"), strict=True)}
-        rows = bundle.group_by(columns).aggregate([]).sort_by([(name, "ascending") for name in columns])
-        piece_of = list(zip(*values(rows, *_PIECE), strict=True))
-        (sites,), micros = values(rows, "site_id"), rows["seen_at"].cast("int64").to_numpy().tolist()
-
-        accepted, anchors, anchor = [], [], None
-        for at, piece in enumerate(piece_of):
-            if anchor is not None and piece_of[anchor] != piece:
-                anchor = None
-            distance = 0 if anchor is None else metres.get((sites[anchor], sites[at]), 0)
-            accepted.append(distance <= 0 or distance * 3_600_000 <= max_kmh * (micros[at] - micros[anchor]))
-            anchors.append(anchor)
-            anchor = at if accepted[-1] else anchor
-
-        anchor_rows = rows.select(["seen_at", "site_id"]).take(pa.array(anchors, pa.int64()))
-        verdicts = [pa.array(accepted, pa.bool_()), *anchor_rows.columns]
-        return pa.table([*rows.columns, *verdicts], [*columns, "accepted", "anchor_time", "anchor_site"])
+    """Walk every piece of track.
+
+    Spark sorts each bundle behind the roads that leave its sites, and a task streams through both. So nothing is
+    broadcast, and a task holds one batch and one anchor however long a track is.
+    """
+
+    # Defined here so that it is shipped by value, and executors need not have this package installed.
+    def walk_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows_of(*columns: pa.Array) -> Iterator[tuple]:
+            return zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns), strict=True)
+
+        metres, walking, anchor_micros, anchor_site = {}, None, None, None
+        for batch in batches:
+            known = batch.select(["site_id", "to_site", "metres"]).drop_null()
+            metres.update(((origin, end), length) for origin, end, length in rows_of(*known.columns))
+            seen = batch.select([*_PIECE, *_SIGHTING, "inherited"]).drop_null()
+            stops = rows_of(seen["seen_at"].cast("int64"), seen["site_id"])
+            verdicts = []
+            for piece, (micros, site) in zip(rows_of(*seen.select(_PIECE).columns), stops, strict=True):
+                if piece != walking:
+                    walking, anchor_micros, anchor_site = piece, None, None
+                distance = metres.get((anchor_site, site), 0)
+                accepted = distance <= 0 or distance * 3_600_000 <= max_kmh * (micros - anchor_micros)
+                verdicts.append((accepted, anchor_micros, anchor_site))
+                if accepted:
+                    anchor_micros, anchor_site = micros, site
+            yield seen.append_column("verdict", pa.array(verdicts, _VERDICT))
 
     bundled = pieces.withColumn("bundle", F.pmod(F.xxhash64(*_PIECE), F.lit(bundles)))
-    needed = bundled.select(F.col("bundle").alias("for_bundle"), F.col("site_id").alias("from_site")).distinct()
-    bundle_roads = needed.join(roads, "from_site").groupBy("for_bundle")
-    return bundled.groupBy("bundle").cogroup(bundle_roads).applyInArrow(walk_bundle, _WALKED)
+    leaving = roads.withColumnRenamed("from_site", "site_id")
+    return (
+        bundled.select("bundle", "site_id")
+        .distinct()
+        .join(leaving, "site_id")
+        .unionByName(bundled, allowMissingColumns=True)
+        .repartition("bundle")
+        .distinct()
+        .sortWithinPartitions("bundle", *_PIECE, *_SIGHTING)
+        .mapInArrow(walk_sorted, _WALKED)
+        .select(*_PIECE, *_SIGHTING, "inherited", "verdict.*")
+    )
 
 
 def implausible_sighting_filter(spark: SparkSession, data_dir: str, max_kmh: float = MAX_AVERAGE) -> DataFrame:

@@ -28,9 +28,11 @@ def plate_summaries(readings: DataFrame, sites: DataFrame) -> DataFrame:
 
 def combine_summaries(summaries: DataFrame) -> DataFrame:
     """Rows and distinct `vehicles` per region and day, and, under a null key, over all regions or days given."""
-    return summaries.cube("region_id", "passage_day").agg(
-        F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("vehicles")
-    )
+    keys = ["region_id", "passage_day"]
+    rows = F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count")
+    vehicles = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("vehicles")
+    parts = summaries.groupingSets([keys, keys[:1], keys[1:]], *keys).agg(rows, vehicles)
+    return parts.unionByName(summaries.agg(rows, vehicles), allowMissingColumns=True)
 
 
 def monthly_percentiles(readings: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from roadpace.catalog import QUERIES
 from roadpace.cli import main
-from tests.city import A, B, passage, speed_row, write_tables
+from tests.city import A, B, add_file, at, passage, speed_row, write_tables
 
 
 @pytest.fixture
@@ -30,7 +30,8 @@ def test_a_target_through_its_life(spark, run, tmp_path):
     def ids():
         return sorted(row.id for row in spark.read.parquet(str(tmp_path / "target")).collect())
 
-    run("adopt --data ~/data --target ~/target")
+    for _ in range(2):
+        run("adopt --data ~/data --target ~/target")
     run("load --data ~/data --target ~/target --snapshots ~/snapshots --first-day 2023-05-31 --last-day 2023-06-02")
     assert ids() == [7, 7, 8, 9]
     run("deduplicate --target ~/target")
@@ -39,9 +40,11 @@ def test_a_target_through_its_life(spark, run, tmp_path):
     assert ids() == [7, 10, 11]
     run("sync-history --history ~/data/load_history.parquet --target ~/target")
     assert spark.read.parquet(str(tmp_path / "data/load_history.parquet")).count() == 3
+    add_file(tmp_path / "data", "passages", [passage("P", "07:59:00", B, arrival=at("2023-06-03 00:00:00"))])
+    run("merge-late --data ~/data --target ~/target --first-day 2023-06-01 --last-day 2023-06-01")
+    assert ids() == [7, 10, 11, 12]
 
 
 def test_a_stream_stops_once_it_has_caught_up(spark, run, tmp_path):
     run("stream average_speed --data ~/data --folder ~/live")
-    run("merge-late --data ~/data --speeds ~/live/speeds")
     assert spark.read.parquet(str(tmp_path / "live/speeds")).count() == 2

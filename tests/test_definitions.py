@@ -54,5 +54,7 @@ class TestNoData:
     def test_invents_no_rows(self, name, results, data_dir):
         if has_definition(name):
             assert_same_table(results[name].result(), run_sql(definition(name), data_dir))
+        elif name == "approx_distinct_vehicles":
+            assert [tuple(row.values()) for row in results[name].result().to_pylist()] == [(None, None, 0, 0)]
         else:
             assert results[name].result().num_rows == 0

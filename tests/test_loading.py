@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadpace.loading.archive import recover_rows, snapshot_import
 from roadpace.loading.incremental import BatchReport, LoadOptions, NonNumericCoordinatesError, load_missing_days
-from roadpace.loading.late_arrivals import merge_late_passages, missed_its_load
+from roadpace.loading.late_arrivals import merge_late_into_target, merge_late_passages, missed_its_load
 from roadpace.loading.maintenance import reload_days, remove_copies, sync_history, times_missing_from
 from roadpace.plans.speeds import average_speed_daily, measured_passages, speed_rows
 from roadpace.sources import schemas
@@ -127,6 +127,18 @@ def test_rows_are_recovered_from_the_snapshots_of_a_failed_append(spark, tmp_pat
         assert_same_rows(city.target.read(), loaded.target.read())
 
 
+def test_a_repeated_recovery_quarantines_each_line_once(spark, awkward_dir, tmp_path):
+    lines, quarantine = parquet_tables(spark, awkward_dir)["snapshot_lines"], str(tmp_path / "quarantine")
+    for _ in range(2):
+        recover_rows(lines, ParquetTarget(spark, str(tmp_path / "target")), quarantine)
+    assert spark.read.parquet(quarantine).count() == len(BAD_LINES)
+
+
+def test_the_last_id_need_not_be_on_the_latest_day(spark, tmp_path):
+    rows = [speed_row(9, "08:00:00"), speed_row(3, "2023-06-02 08:00:00")]
+    assert Deployment(spark, tmp_path, loaded_speeds=rows).target.last_id() == 9
+
+
 def test_an_import_writes_a_typed_table_and_a_quarantine(spark, awkward_dir, tmp_path):
     snapshot_import(spark, awkward_dir, str(tmp_path))
     assert spark.read.parquet(str(tmp_path / "rows")).count() == len(OK_LINES)
@@ -189,3 +201,17 @@ def test_late_passages_correct_their_neighbours_and_no_other_day(spark, tmp_path
     assert other_days < files
     assert merge_late_passages(speeds, tables, missed_its_load()).isEmpty()
     assert set(tmp_path.glob("speeds/day=*/*.parquet")) == files
+
+
+def test_a_merge_into_the_target_keeps_ids_and_starts_no_new_day(spark, tmp_path):
+    city = Deployment(spark, tmp_path)
+    city.load(replace(JUNE, last_day=JUNE.first_day))
+    late = [passage("P1", f"2023-06-0{day} 08:00:30", A, arrival=at("2023-06-09 00:00:00")) for day in (1, 2)]
+    tables = parquet_tables(spark, write_tables(tmp_path / "later", passages=PASSAGES + late))
+    merge_late_into_target(city.target, tables, missed_its_load())
+    assert sorted(city.target.read().select("id", "placa_veiculo", "data_hora", "contador").collect()) == [
+        (2, "P1", at("08:01:00.5"), 3),
+        (3, "P2", at("08:00:00"), 2),
+        (4, "P2", at("08:01:00.5"), 2),
+        (5, "P1", at("08:00:30"), 3),
+    ]
