@@ -87,9 +87,11 @@ class OrderedGroups:
         )
 
 
-def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+def ordered_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
+) -> OrderedGroups:
     """Group by the non-null columns `keys`, or treat all rows as one group, and order ascending by `order`.
 
-    This samples `rows` at once, so give it a scan or a materialized table, not the output of a shuffle.
+    This samples `rows`, or the cheaper rows `like` them, at once; see `split_oversized`.
     """
-    return OrderedGroups(keys, order, split_oversized(rows, keys, order))
+    return OrderedGroups(keys, order, split_oversized(rows, keys, order, like))

@@ -5,31 +5,56 @@ from pyspark.sql import functions as F
 
 from roadpace.sources.scratch import materialize
 
-_STEPS_PER_PLAN = 12
+_STRIDES_PER_PLAN = 5
+# A small graph spends its time starting stages, so its walk takes 2**_DOUBLINGS steps per stage. That fills in the
+# matrix of chances, which costs the cube of the node count and pays only up to about this many nodes.
+_MAX_NODES_TO_DOUBLE = 400
+_DOUBLINGS = 4
+_DOUBLING_TASKS = 8
 
 
-def visit_shares(edges: DataFrame, damping: float, tolerance: float = 1e-9) -> DataFrame:
+def visit_shares(edges: DataFrame, damping: float, tolerance: float = 1e-12) -> DataFrame:
     """Each `node` with its `score`; the scores add up to 1.
 
     The walker follows an edge (`source`, `target`, `weight`) with probability `damping` and otherwise, or from a
-    dead end, jumps to any node. Jumps are uniform, so those from dead ends only scale the solution, and one final
-    normalisation accounts for them. Iteration ends when no score changes by more than the relative `tolerance`.
-    `edges` should be materialized.
+    dead end, jumps to any node. Jumps are uniform, so a score is proportional to the visits of walks that start
+    once at every node and end at their first jump. Iteration ends when the scores' total error is provably below
+    `tolerance`. `edges` should be materialized.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    chances = edges.join(leaving, "source").select("source", "target", F.col("weight") / F.col("leaving"))
-    # A loop that is never taken keeps nodes without incoming edges in every step.
-    moves = materialize(chances.union(nodes.select("node", "node", F.lit(0.0))).toDF("node", "target", "chance"))
-    arriving = (1 - damping + damping * F.sum(F.col("score") * F.col("chance"))).alias("score")
-
-    scores, change = materialize(nodes.withColumn("score", F.lit(1.0))), float("inf")
-    while change > tolerance:
-        earlier = scores.withColumnRenamed("score", "earlier")
-        for _ in range(_STEPS_PER_PLAN):
-            scores = scores.join(moves, "node").groupBy(F.col("target").alias("node")).agg(arriving)
-        scores = materialize(scores)
-        change = scores.join(earlier, "node").agg(F.max(F.abs(F.col("earlier") / F.col("score") - 1))).first()[0] or 0
-    return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
+    chance = (damping * F.col("weight") / F.col("leaving")).alias("chance")
+    stride = materialize(edges.join(leaving, "source").select("source", "target", chance))
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    early_visits, steps = materialize(nodes.withColumn("visits", F.lit(1.0))), 1
+
+    for _ in range(_DOUBLINGS if early_visits.count() <= _MAX_NODES_TO_DOUBLE else 0):
+        early_visits = materialize(_advance(early_visits, stride, early_visits))
+        stride, steps = materialize(_twice(stride)), 2 * steps
+
+    # Walks of more than n steps account for at most damping**n of all visits.
+    visits, strides = early_visits, 1
+    while 2 * damping ** (strides * steps) > tolerance:
+        visits, strides = _advance(visits, stride, early_visits), strides + 1
+        if strides % _STRIDES_PER_PLAN == 0:
+            visits = materialize(visits)
+    visits = materialize(visits)
+    return visits.select("node", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("score"))
+
+
+def _advance(visits: DataFrame, stride: DataFrame, early_visits: DataFrame) -> DataFrame:
+    """The visits of walks that are one stride longer, given those made during the first stride."""
+    moved = visits.join(stride, F.col("node") == F.col("source")).select("target", F.col("visits") * F.col("chance"))
+    return early_visits.union(moved).groupBy("node").agg(F.sum("visits").alias("visits"))
+
+
+def _twice(stride: DataFrame) -> DataFrame:
+    """The chances of two strides in a row. The join multiplies rows, so it gets more tasks than its input would."""
+    return (
+        stride.toDF("source", "via", "first")
+        .repartition(_DOUBLING_TASKS, "source")
+        .join(stride.toDF("via", "target", "second"), "via")
+        .groupBy("source", "target")
+        .agg(F.sum(F.col("first") * F.col("second")).alias("chance"))
+    )

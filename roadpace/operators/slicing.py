@@ -7,7 +7,9 @@ spread, never a result.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ MAX_SLICES = 200_000
 
 _SAMPLED_PER_SLICE = 16
 _CUT_COLUMNS = 3
+_MAX_LISTED_KEYS = 10
 
 
 @dataclass(frozen=True)
@@ -34,35 +37,50 @@ class Split:
     estimated_rows: int
 
 
-def split_oversized(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Split:
+def split_oversized(rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Split:
     """Separate the oversized groups and number their slices so that `SLICE` ascends with `order`.
 
-    This reads `rows` once for the sample. Give it a scan or a materialized table, not the output of a shuffle.
+    This reads `rows` once for the sample, so give it a scan or a materialized table, not the output of a shuffle.
+    `like` is sampled instead if given: cheaper rows with much the same keys and leading `order` columns.
     """
-    spark = rows.sparkSession
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    max_slices = min(SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    source = rows if like is None else like
+    position = F.struct(*takewhile(lambda name: name in source.columns, order[:_CUT_COLUMNS]))
+    positions = source.select(*keys, position.alias("_cut"))
+    cuts, estimated_rows = _choose_cuts(positions, keys)
+    if not cuts:
+        return Split(rows, None, estimated_rows)
+
+    fixed = rows.sparkSession.createDataFrame(cuts, positions.select(*keys, F.array("_cut").alias("_cuts")).schema)
+    if keys:
+        whole = rows.join(F.broadcast(fixed.select(*keys)), list(keys), "left_anti")
+        oversized = rows.where(_narrowing(keys[0], cuts[keys[0]])).join(F.broadcast(fixed), list(keys))
+    else:
+        whole, oversized = rows.limit(0), rows.withColumn("_cuts", fixed.scalar())
+    return Split(whole, _with_slice(oversized, position, max(map(len, cuts["_cuts"]))), estimated_rows)
+
+
+def _choose_cuts(positions: DataFrame, keys: Sequence[str]) -> tuple[pa.Table | None, int]:
+    """The cuts of the oversized groups, of which there may be none, and the estimated number of rows."""
+    settings = positions.sparkSession.conf
+    min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    max_slices = min(SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), MAX_SLICES)
     spacing = min(_SAMPLED_PER_SLICE, min_rows)
-    position = F.struct(*order[:_CUT_COLUMNS])
 
-    sample = rows.select(*keys, position.alias("_cut")).sample(spacing / min_rows, seed=1).persist()
+    sample = positions.sample(spacing / min_rows, seed=1).persist()
     try:
         sampled = sample.count()
         thinned = sample.sample(min(1.0, max_slices * spacing / max(sampled, 1)), seed=2)
         cuts = _every_nth(thinned, keys, spacing).toArrow() if sampled >= 2 * spacing else None
     finally:
         sample.unpersist()
+    return cuts, sampled * min_rows // spacing
 
-    estimated_rows = sampled * min_rows // spacing
-    if not cuts:
-        return Split(rows, None, estimated_rows)
-    fixed = spark.createDataFrame(cuts, _every_nth(sample, keys, spacing).schema)
-    if keys:
-        whole = rows.join(F.broadcast(fixed.select(*keys)), list(keys), "left_anti")
-        oversized = rows.join(F.broadcast(fixed), list(keys))
-    else:
-        whole, oversized = rows.limit(0), rows.withColumn("_cuts", fixed.scalar())
-    return Split(whole, _with_slice(oversized, position, max(map(len, cuts["_cuts"]))), estimated_rows)
+
+def _narrowing(key: str, oversized: pa.ChunkedArray) -> Column:
+    """A filter for the few oversized values of a key. Unlike the join after it, it reaches the scan."""
+    values = oversized.unique().to_pylist()
+    few = len(values) <= _MAX_LISTED_KEYS and all(isinstance(value, str | int) for value in values)
+    return F.col(key).isin(*values) if few else F.lit(True)
 
 
 def _every_nth(sample: DataFrame, keys: Sequence[str], spacing: int) -> DataFrame:

@@ -29,7 +29,7 @@ EXTRACT_COLUMNS = (
     "cod_veiculo",
     "desc_veiculo",
 )
-_CLEAN_NAMES = {
+CLEAN_NAMES = {
     "datahorapassagem": "data_hora",
     "placaveiculo": "placa_veiculo",
     "velocidademedida": "velocidade_medida",
@@ -73,7 +73,7 @@ def cleaned(extracted: DataFrame) -> DataFrame:
     return (
         extracted.where(is_complete())
         .withColumns({name: with_decimal_point(name) for name in ("latitude", "longitude")})
-        .withColumnsRenamed(_CLEAN_NAMES)
+        .withColumnsRenamed(CLEAN_NAMES)
         .select(*schemas.CLEAN)
     )
 

@@ -12,12 +12,12 @@ A passage in the middle of a track thus divides the distance of the next leg by
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpace.functions import clock, speed
+from roadpace.functions import clock, plates, speed
 from roadpace.operators.ordered import ordered_groups
 from roadpace.operators.scans import following, group_sum, previous
 from roadpace.plans.batches import CLOSED_DAYS, WHOLE_DAYS, Batching
 from roadpace.plans.distances import road_distances, with_metres
-from roadpace.plans.extract import cleaned, extract
+from roadpace.plans.extract import CLEAN_NAMES, cleaned, extract
 from roadpace.sources import schemas
 from roadpace.sources.tables import Tables, parquet_tables
 
@@ -29,20 +29,28 @@ def _here() -> Column:
     return F.struct("data_hora", "latitude", "longitude")
 
 
-def sequenced(clean: DataFrame, batching: Batching = CLOSED_DAYS) -> DataFrame:
+def sequenced(clean: DataFrame, batching: Batching = CLOSED_DAYS, like: DataFrame | None = None) -> DataFrame:
     """The distinct clean passages, each with its neighbours among those of its plate and batch.
 
     Adds `batch_start`, the group's size `contador`, and the time and place of the passage `before` and `after`.
+    Oversized groups are looked for in `like`, if such cheaper rows are given.
     """
-    rows = clean.withColumn("batch_start", batching.start_of("data_hora"))
+    batch = {"batch_start": batching.start_of("data_hora")}
+    sampled = None if like is None else like.withColumns(batch)
     return (
-        ordered_groups(rows, ["placa_veiculo", "batch_start"], TRACK_ORDER)
+        ordered_groups(clean.withColumns(batch), ["placa_veiculo", "batch_start"], TRACK_ORDER, sampled)
         .distinct()
         .scan(contador=group_sum(F.lit(1)), before=previous(_here()), after=following(_here()))
         .rows()
     )
 
 
+def sequenced_passages(passages: DataFrame, tables: Tables, batching: Batching) -> DataFrame:
+    """Extract, clean and sequence raw passages. Finding the dominant plates needs none of the dimensions."""
+    unjoined = passages.where(plates.is_present("placaveiculo")).withColumnsRenamed(CLEAN_NAMES)
+    return sequenced(cleaned(extract(passages, tables, batching)), batching, like=unjoined)
+
+
 def measure_original(sequence: DataFrame, site_distances: DataFrame) -> DataFrame:
     """Add `tempo`, `metres` and the `reason`, if any, why the original method yields no speed.
 
@@ -85,9 +93,8 @@ def _with_outcome(rows: DataFrame, tempo: Column) -> DataFrame:
 
 
 def measured_passages(passages: DataFrame, tables: Tables, batching: Batching = CLOSED_DAYS) -> DataFrame:
-    """Extract, clean and sequence raw passages, and measure them by the original method."""
-    clean = cleaned(extract(passages, tables, batching))
-    return measure_original(sequenced(clean, batching), tables["site_distances"])
+    """Sequence raw passages and measure them by the original method."""
+    return measure_original(sequenced_passages(passages, tables, batching), tables["site_distances"])
 
 
 def yields_speed() -> Column:
@@ -124,8 +131,8 @@ def average_speed_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def average_speed_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average speeds that divide the distance and the time of the same leg, and keep the day's last second."""
     tables = parquet_tables(spark, data_dir)
-    clean = cleaned(extract(tables["passages"], tables, WHOLE_DAYS))
-    return speed_rows(measure_aligned(sequenced(clean, WHOLE_DAYS), tables["site_distances"]))
+    sequence = sequenced_passages(tables["passages"], tables, WHOLE_DAYS)
+    return speed_rows(measure_aligned(sequence, tables["site_distances"]))
 
 
 def average_speed_by_window(spark: SparkSession, data_dir: str, hours: int = 12) -> DataFrame:

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from roadpace.functions import clock
 from roadpace.plans.batches import WHOLE_DAYS
-from roadpace.plans.extract import cleaned, extract
 from roadpace.plans.readings import read_readings, with_plate
-from roadpace.plans.speeds import average_speed, measure_aligned, measure_original, sequenced, yields_speed
+from roadpace.plans.speeds import average_speed, measure_aligned, measure_original, sequenced_passages, yields_speed
 from roadpace.plans.tracks import legs
 from roadpace.sources.tables import Tables, parquet_tables
 
@@ -29,7 +28,7 @@ def compare_methods(tables: Tables) -> DataFrame:
     One sequence serves both methods, which saves a second sort and a join. The passages of a day's last second,
     which only the aligned method sees, come last in their group, so hiding them changes nothing before them.
     """
-    sequence = sequenced(cleaned(extract(tables["passages"], tables, WHOLE_DAYS)), WHOLE_DAYS)
+    sequence = sequenced_passages(tables["passages"], tables, WHOLE_DAYS)
     original, aligned = F.col("original"), F.col("aligned")
     return (
         measure_aligned(sequence, tables["site_distances"])

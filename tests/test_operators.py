@@ -110,6 +110,8 @@ def test_shortest_paths_prefer_length_and_then_few_links(spark):
     ]
 
 
-def test_walker_jumps_from_a_dead_end(spark):
-    edges = materialize(spark.createDataFrame([(1, 2, 5)], "source long, target long, weight long"))
-    assert dict(visit_shares(edges, damping=0.5).collect()) == pytest.approx({1: 0.4, 2: 0.6})
+@pytest.mark.parametrize("roads", [1, 300])
+def test_walker_jumps_from_dead_ends_in_small_and_large_graphs(spark, roads):
+    edges = materialize(spark.range(roads).selectExpr("2 * id AS source", "2 * id + 1 AS target", "5 AS weight"))
+    expected = {node: (0.6 if node % 2 else 0.4) / roads for node in range(2 * roads)}
+    assert dict(visit_shares(edges, damping=0.5).collect()) == pytest.approx(expected)
