@@ -12,10 +12,9 @@ from typing import get_args
 from roadpace.catalog import QUERIES, STREAM_JOBS
 from roadpace.loading import archive, late_arrivals, maintenance
 from roadpace.loading.between_databases import load_between_databases
-from roadpace.loading.incremental import LoadOptions, NonNumericCoordinatesError, load_missing_days
+from roadpace.loading.incremental import LoadOptions, load_missing_days
 from roadpace.plans.batches import CLOSED_DAYS, Batching, days_between, on_days
 from roadpace.session import build_session
-from roadpace.sources import schemas
 from roadpace.sources.database import Database
 from roadpace.sources.snapshot_lines import read_lines
 from roadpace.sources.snapshots import SnapshotFolder
@@ -160,8 +159,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("roadpace").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (schemas.MissingColumnsError, NonNumericCoordinatesError) as refusal:
-        raise SystemExit(str(refusal)) from refusal
+    except ValueError as refusal:
+        raise SystemExit(f"{parser.prog}: {refusal}") from refusal
 
 
 def _load_options(args: Namespace) -> LoadOptions:
@@ -177,7 +176,7 @@ def _parse_setting(query: Callable, setting: str) -> tuple[str, object]:
     """Convert `name=value` to the type that the query declares for that parameter."""
     name, _, text = setting.partition("=")
     if name not in _parameters(query):
-        raise SystemExit(f"{query.__name__} has no parameter {name!r}")
+        raise ValueError(f"{query.__name__} has no parameter {name!r}")
     annotation = _parameters(query)[name].annotation
     kind = next(iter(get_args(annotation)), annotation)
     return name, kind.fromisoformat(text) if kind in (date, time) else kind(text)

@@ -45,6 +45,18 @@ def test_a_target_through_its_life(spark, run, tmp_path):
     assert ids() == [7, 10, 11, 12]
 
 
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        ("--target ~/data/loaded_speeds.parquet --last-day 2023-06-02", "not a table partitioned by day"),
+        ("--target ~/target --last-day 2023-05-01", "before it starts"),
+    ],
+)
+def test_a_mistaken_load_is_refused(run, arguments, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        run(f"load --data ~/data --snapshots ~/snapshots --first-day 2023-06-01 {arguments}")
+
+
 def test_a_stream_stops_once_it_has_caught_up(spark, run, tmp_path):
     run("stream average_speed --data ~/data --folder ~/live")
     assert spark.read.parquet(str(tmp_path / "live/speeds")).count() == 2
