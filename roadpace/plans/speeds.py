@@ -19,6 +19,7 @@ from roadpace.plans.batches import CLOSED_DAYS, WHOLE_DAYS, Batching
 from roadpace.plans.distances import road_distances, with_metres
 from roadpace.plans.extract import CLEAN_NAMES, cleaned, extract
 from roadpace.sources import schemas
+from roadpace.sources.partitioned import with_day
 from roadpace.sources.tables import Tables, parquet_tables
 
 # The order of one plate's passages: by time, with ties broken by the other clean columns.
@@ -117,9 +118,10 @@ def speed_rows(measured: DataFrame, *further: str) -> DataFrame:
     return measured.where(yields_speed()).withColumns(derived).select(*further, *schemas.SPEEDS)
 
 
-def daily_speeds(clean: DataFrame, site_distances: DataFrame) -> DataFrame:
-    """The rows of the speed table for clean passages, which must hold whole days of their plates."""
-    return speed_rows(measure_original(sequenced(clean), site_distances))
+def speeds_of_plate_days(clean: DataFrame, plate_days: DataFrame, site_distances: DataFrame) -> DataFrame:
+    """The speed rows of each `day` and `placa_veiculo` in `plate_days`, all of whose passages `clean` must hold."""
+    chosen = with_day(clean).join(plate_days, ["day", "placa_veiculo"], "left_semi")
+    return speed_rows(measure_original(sequenced(chosen, like=clean), site_distances))
 
 
 def average_speed_daily(spark: SparkSession, data_dir: str) -> DataFrame:

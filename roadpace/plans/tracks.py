@@ -14,14 +14,16 @@ MIN_LEG_SECONDS = 1
 LEG_COLUMNS = ("plate", "from_time", "from_site", "to_time", "to_site", "travel_seconds")
 
 
-def tracks(readings: DataFrame, **details: Column) -> OrderedGroups:
+def tracks(readings: DataFrame, only: DataFrame | None = None, **details: Column) -> OrderedGroups:
     """One row per sighting, as the *step* that ends there, ordered within its plate by time and then site.
 
     A step has the `LEG_COLUMNS`; the `from_` side is null on a plate's first sighting. Each of `details` is an
-    aggregate of the readings behind a sighting, and appears as `from_<name>` and `to_<name>`.
+    aggregate of the readings behind a sighting, and appears as `from_<name>` and `to_<name>`. With `only`, just the
+    readings that match one of its rows are used.
     """
     names = ("time", "site", *details)
     rows = readings.withColumnsRenamed({"seen_at": "to_time", "site_id": "to_site"})
+    chosen = rows if only is None else rows.join(only, only.columns, "left_semi")
 
     def as_steps(ends: DataFrame) -> DataFrame:
         return (
@@ -31,7 +33,7 @@ def tracks(readings: DataFrame, **details: Column) -> OrderedGroups:
         )
 
     return (
-        ordered_groups(rows, ["plate"], ["to_time", "to_site"])
+        ordered_groups(chosen, ["plate"], ["to_time", "to_site"], like=rows)
         .distinct(*(detail.alias(f"to_{name}") for name, detail in details.items()))
         .scan(_before=previous(F.struct(*(f"to_{name}" for name in names))))
         .transform(as_steps)
@@ -49,9 +51,9 @@ def continues_trip() -> Column:
     return F.coalesce(F.col("travel_seconds") <= MAX_GAP_SECONDS, F.lit(False))
 
 
-def legs(readings: DataFrame) -> DataFrame:
-    """One row per leg."""
-    return tracks(readings).rows().where(is_leg()).select(*LEG_COLUMNS)
+def legs(readings: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """One row per leg of the `tracks`."""
+    return tracks(readings, only).rows().where(is_leg()).select(*LEG_COLUMNS)
 
 
 def leg_counts(readings: DataFrame) -> DataFrame:

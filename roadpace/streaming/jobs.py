@@ -1,7 +1,8 @@
 """What all streaming jobs share: the file source, the checkpoint, and the handling of late and repeated rows."""
 
 from abc import ABC, abstractmethod
-from datetime import date
+from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpace.functions import clock
 from roadpace.sources import schemas
-from roadpace.sources.partitioned import PartitionedTable, clustered, daily_table, distinct_values
+from roadpace.sources.partitioned import PartitionedTable, clustered, daily_table
 from roadpace.sources.scratch import work_folder
 from roadpace.sources.tables import Tables, parquet_tables, table_path
 
@@ -98,10 +99,13 @@ class TimelyPassageJob(StreamJob):
         """Bring the output in line with the timely passages of a micro-batch."""
 
 
-def add_unseen(table: PartitionedTable, rows: DataFrame) -> set[date]:
-    """Add to a daily table, once each, the rows that it lacks, nulls being equal. Returns the days of all `rows`."""
-    days = distinct_values(rows)
-    same = [F.col(f"arrived.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in table.schema]
-    arrived = rows.select(*table.schema).distinct().alias("arrived")
-    table.append(clustered(arrived.join(table.read(days).alias("stored"), same, "left_anti")))
-    return days
+def add_unseen(table: PartitionedTable, rows: DataFrame, days: Collection[date]) -> None:
+    """Add to a daily table, once each, the rows that it lacks, nulls being equal. All rows must lie on `days`."""
+    arrived = rows.select(*table.schema).withColumn("is_new", F.lit(True))
+    both = arrived.unionByName(table.read(days).withColumn("is_new", F.lit(False)))
+    table.append(clustered(both.groupBy(*table.schema).agg(F.bool_and("is_new").alias("is_new")).where("is_new")))
+
+
+def with_next_days(days: Collection[date]) -> set[date]:
+    """The days and those after them, where whatever starts shortly before their midnight ends."""
+    return {day + timedelta(days=later) for day in days for later in (0, 1)}

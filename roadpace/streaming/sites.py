@@ -1,14 +1,12 @@
 """Live traffic per site, in sliding windows."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace.functions.speed import is_valid_reading
 from roadpace.plans.readings import site_readings
 from roadpace.sources.partitioned import clustered, distinct_values, with_day
-from roadpace.streaming.jobs import TimelyPassageJob, add_unseen
+from roadpace.streaming.jobs import TimelyPassageJob, add_unseen, with_next_days
 
 WINDOW_LENGTH = "15 minutes"
 WINDOW_STEP = "5 minutes"
@@ -38,10 +36,10 @@ class SiteTrafficJob(TimelyPassageJob):
     def update(self, passages: DataFrame) -> None:
         detections = self.daily_table("detections", _DETECTIONS)
         arrived = site_readings(passages, self.tables["lanes"])
-        add_unseen(detections, with_day(arrived, "seen_at"))
         days = distinct_values(_in_windows(arrived))
+        add_unseen(detections, with_day(arrived, "seen_at"), days)
         fresh = (
-            _in_windows(detections.read(days | {day + timedelta(days=1) for day in days}))
+            _in_windows(detections.read(with_next_days(days)))
             .where(F.col("day").isin(*days))
             .groupBy("day", "site_id", "window_start", "window_end")
             .agg(

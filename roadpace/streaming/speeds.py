@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpace.plans.extract import cleaned, extract
-from roadpace.plans.speeds import daily_speeds
+from roadpace.plans.speeds import speeds_of_plate_days
 from roadpace.sources import schemas
-from roadpace.sources.partitioned import with_day
+from roadpace.sources.partitioned import distinct_values, with_day
 from roadpace.sources.scratch import materialized
 from roadpace.streaming.jobs import TimelyPassageJob, add_unseen
 
@@ -14,7 +14,8 @@ class CleanPassagesJob(TimelyPassageJob):
     """Appends each clean passage to the table `clean` once."""
 
     def update(self, passages: DataFrame) -> None:
-        add_unseen(self.daily_table("clean", schemas.CLEAN), with_day(cleaned(extract(passages, self.tables))))
+        arrived = with_day(cleaned(extract(passages, self.tables)))
+        add_unseen(self.daily_table("clean", schemas.CLEAN), arrived, distinct_values(arrived))
 
     def result(self) -> DataFrame:
         return self.daily_table("clean", schemas.CLEAN).read().drop("day")
@@ -26,12 +27,10 @@ class AverageSpeedJob(TimelyPassageJob):
     def update(self, passages: DataFrame) -> None:
         clean = self.daily_table("clean", schemas.CLEAN)
         arrived = with_day(cleaned(extract(passages, self.tables)))
-        days = add_unseen(clean, arrived)
-        with (
-            materialized(arrived.select("day", "placa_veiculo").distinct()) as touched,
-            materialized(clean.read(days).join(touched, touched.columns, "left_semi")) as affected,
-        ):
-            fresh = daily_speeds(affected, self.tables["site_distances"])
+        with materialized(arrived.select("day", "placa_veiculo").distinct()) as touched:
+            days = distinct_values(touched)
+            add_unseen(clean, arrived, days)
+            fresh = speeds_of_plate_days(clean.read(days), touched, self.tables["site_distances"])
             self.daily_table("speeds", schemas.SPEEDS).replace_groups(touched, with_day(fresh))
 
     def result(self) -> DataFrame:

@@ -1,16 +1,15 @@
 """Live tables about vehicles: speeding alerts, trips, and where each plate was last seen."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpace.functions import clock
+from roadpace.operators.ordered import OrderedGroups
 from roadpace.plans.readings import of_vehicles, site_readings, with_plate
 from roadpace.plans.tracks import MAX_GAP_SECONDS, legs, tracks, trips
 from roadpace.sources.partitioned import PartitionedTable, clustered, distinct_values, with_day
 from roadpace.sources.scratch import materialized
-from roadpace.streaming.jobs import StreamJob, TimelyPassageJob, add_unseen
+from roadpace.streaming.jobs import StreamJob, TimelyPassageJob, add_unseen, with_next_days
 from roadpace.vehicles.enforcement import is_speeding
 from roadpace.vehicles.movements import with_speed
 
@@ -54,16 +53,15 @@ class SectionSpeedingJob(TimelyPassageJob):
     def update(self, passages: DataFrame) -> None:
         sightings = self.daily_table("sightings", _SIGHTINGS)
         arrived = of_vehicles(site_readings(passages, self.tables["lanes"]))
-        add_unseen(sightings, with_day(arrived, "seen_at"))
         # A sighting can end or split a leg that started up to one gap earlier, perhaps on the day before.
         start_days = F.explode(F.sequence(_day_at("seen_at", -MAX_GAP_SECONDS), F.to_date("seen_at")))
         with materialized(arrived.select(start_days.alias("day"), "plate").distinct()) as touched:
             days = distinct_values(touched)
-            nearby = sightings.read(days | {day + timedelta(days=1) for day in days})
-            with materialized(nearby.join(touched, "plate", "left_semi")) as affected:
-                speeding = with_day(with_speed(legs(affected), self.tables).where(is_speeding()), "from_time")
-                fresh = speeding.join(touched, touched.columns, "left_semi")
-                self.daily_table("alerts", _ALERTS).replace_groups(touched, fresh)
+            add_unseen(sightings, with_day(arrived, "seen_at"), days)
+            driven = legs(sightings.read(with_next_days(days)), only=touched.select("plate"))
+            speeding = with_day(with_speed(driven, self.tables).where(is_speeding()), "from_time")
+            fresh = speeding.join(touched, touched.columns, "left_semi")
+            self.daily_table("alerts", _ALERTS).replace_groups(touched, fresh)
 
     def result(self) -> DataFrame:
         return self.daily_table("alerts", _ALERTS).read().drop("day")
@@ -79,31 +77,32 @@ class VehicleTripsJob(TimelyPassageJob):
 
     def update(self, passages: DataFrame) -> None:
         sightings = self.daily_table("sightings", _SIGHTINGS)
-        midnight_pieces = self.daily_table("midnight_pieces", _TRIPS)
         arrived = with_day(with_plate(site_readings(passages, self.tables["lanes"])), "seen_at")
-        days = add_unseen(sightings, arrived)
+        with materialized(arrived.select("day", "plate").distinct()) as touched:
+            days = distinct_values(touched)
+            add_unseen(sightings, arrived, days)
+            with materialized(_pieces(tracks(sightings.read(days), only=touched))) as pieces:
+                self._store(pieces, touched)
+
+    def _store(self, pieces: DataFrame, touched: DataFrame) -> None:
+        midnight_pieces = self.daily_table("midnight_pieces", _TRIPS)
+        midnight_pieces.replace_groups(touched, pieces.where("near_midnight"))
         with (
-            materialized(arrived.select("day", "plate").distinct()) as touched,
-            materialized(sightings.read(days).join(touched, touched.columns, "left_semi")) as affected,
-            materialized(_pieces(affected)) as pieces,
+            materialized(_joined_up(midnight_pieces.read(), touched)) as joined,
+            materialized(_stale_trips(touched, joined)) as stale,
         ):
-            midnight_pieces.replace_groups(touched, pieces.where("near_midnight"))
-            with (
-                materialized(_joined_up(midnight_pieces.read(), touched)) as joined,
-                materialized(_stale_trips(touched, joined)) as stale,
-            ):
-                rejoined = joined.join(stale, stale.columns, "left_semi").drop("changed")
-                fresh = pieces.where(~F.col("near_midnight")).unionByName(rejoined)
-                self.daily_table("trips", _TRIPS).replace_groups(stale, fresh)
+            rejoined = joined.join(stale, stale.columns, "left_semi").drop("changed")
+            fresh = pieces.where(~F.col("near_midnight")).unionByName(rejoined)
+            self.daily_table("trips", _TRIPS).replace_groups(stale, fresh)
 
     def result(self) -> DataFrame:
         return self.daily_table("trips", _TRIPS).read().drop("day", "near_midnight")
 
 
-def _pieces(sightings: DataFrame) -> DataFrame:
+def _pieces(steps: OrderedGroups) -> DataFrame:
     """The trips within each calendar day, marked `near_midnight` if they could continue on another."""
     within_day = F.when(F.to_date("from_time") == F.to_date("to_time"), F.col("travel_seconds"))
-    pieces = trips(tracks(sightings).transform(lambda steps: steps.withColumn("travel_seconds", within_day)))
+    pieces = trips(steps.transform(lambda rows: rows.withColumn("travel_seconds", within_day)))
     near_midnight = _day_at("start_time", -MAX_GAP_SECONDS) != _day_at("end_time", MAX_GAP_SECONDS)
     return with_day(pieces.withColumn("near_midnight", near_midnight).select(*_TRIPS), "start_time")
 

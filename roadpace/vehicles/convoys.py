@@ -42,7 +42,7 @@ def find_partners(readings: DataFrame, rule: Partnership, crowd: int = CROWD) ->
     needed = {column: count for column, count in (("site_id", rule.sites), ("day", rule.days)) if count > 1}
     if needed and not crowds.isEmpty():
         # Sitting out helps most along whichever of sites and days the crowds are concentrated in.
-        along = min(needed, key=lambda column: crowds.select(column).distinct().count())
+        along = max(needed, key=lambda column: _pressure(crowds, column).agg(F.max("pressure")).first()[0])
         meetings = _meetings_around_crowds(members, crowds, along, needed[along], rule.seconds)
     else:
         meetings = _meetings_among(members, rule.seconds)
@@ -113,12 +113,17 @@ def _meetings_among(members: DataFrame, seconds: float) -> DataFrame:
     return _as_meetings(members.where("leads").join(_as_others(members), _CELL).where(_comes_first()), seconds)
 
 
+def _pressure(crowds: DataFrame, along: str) -> DataFrame:
+    """For each site or day, how many pairs its crowded cells would give."""
+    return crowds.groupBy(along).agg(F.sum(F.pow("count", 2)).alias("pressure"))
+
+
 def _meetings_around_crowds(
     members: DataFrame, crowds: DataFrame, along: str, needed: int, seconds: float
 ) -> DataFrame:
     """All meetings of the pairs that meet in `needed` values of the column `along`, and some of other pairs."""
-    pressure = crowds.groupBy(along).agg(F.sum(F.pow("count", 2)).alias("pressure"))
-    marked = members.join(materialize(crowds.join(pressure, along).select(*_CELL, "pressure")), _CELL, "left")
+    crowded_cells = materialize(crowds.join(_pressure(crowds, along), along).select(*_CELL, "pressure"))
+    marked = members.join(crowded_cells, _CELL, "left")
     worst = marked.dropna(subset="pressure").groupBy("plate").agg(F.max(F.struct("pressure", along)).alias("worst"))
     sits_out = F.struct("pressure", along).eqNullSafe(F.col("worst")).alias("sits_out")
     members = materialize(marked.join(materialize(worst), "plate", "left").select(*members.columns, sits_out))
