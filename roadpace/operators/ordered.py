@@ -25,6 +25,20 @@ class OrderedGroups:
     order: Sequence[str]
     split: Split
 
+    def matching(self, wanted: DataFrame | None) -> Self:
+        """Keep the rows that match one of `wanted`, if given. It has the keys, and at most a row per group and day.
+
+        That bounds its rows for the oversized groups, which are broadcast so that no join is keyed by such a group.
+        """
+        if wanted is None:
+            return self
+
+        def keep_sliced(rows: DataFrame) -> DataFrame:
+            of_sliced = wanted.join(F.broadcast(self.split.sliced_keys), list(self.keys), "left_semi")
+            return rows.join(F.broadcast(of_sliced), wanted.columns, "left_semi")
+
+        return self._map(lambda rows: rows.join(wanted, wanted.columns, "left_semi"), keep_sliced)
+
     def distinct(self, *aggregates: Column) -> Self:
         """Collapse the rows that are equal in keys and order into one, with the `aggregates` of its copies.
 

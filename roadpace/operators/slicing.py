@@ -30,25 +30,27 @@ _MAX_LISTED_KEYS = 10
 
 @dataclass(frozen=True)
 class Split:
-    """The rows of ordinary groups, and those of oversized groups, if any, with their `SLICE` number."""
+    """The `whole` rows of ordinary groups and, if any group is oversized, its keys and its `sliced` rows."""
 
-    whole: DataFrame
-    sliced: DataFrame | None
     estimated_rows: int
+    whole: DataFrame
+    sliced: DataFrame | None = None
+    sliced_keys: DataFrame | None = None
 
 
 def split_oversized(rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Split:
     """Separate the oversized groups and number their slices so that `SLICE` ascends with `order`.
 
-    This reads `rows` once for the sample, so give it a scan or a materialized table, not the output of a shuffle.
-    `like` is sampled instead if given: cheaper rows with much the same keys and leading `order` columns.
+    Give it a scan or a materialized table. The output of a shuffle would be computed once more for the sample, and
+    if it were partitioned by the keys, Spark would see no need to spread the slices. `like` is sampled instead of
+    `rows` if given: cheaper rows with much the same keys and leading `order` columns.
     """
     source = rows if like is None else like
     position = F.struct(*takewhile(lambda name: name in source.columns, order[:_CUT_COLUMNS]))
     positions = source.select(*keys, position.alias("_cut"))
     cuts, estimated_rows = _choose_cuts(positions, keys)
     if not cuts:
-        return Split(rows, None, estimated_rows)
+        return Split(estimated_rows, rows)
 
     fixed = rows.sparkSession.createDataFrame(cuts, positions.select(*keys, F.array("_cut").alias("_cuts")).schema)
     if keys:
@@ -56,7 +58,8 @@ def split_oversized(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
         oversized = rows.where(_narrowing(keys[0], cuts[keys[0]])).join(F.broadcast(fixed), list(keys))
     else:
         whole, oversized = rows.limit(0), rows.withColumn("_cuts", fixed.scalar())
-    return Split(whole, _with_slice(oversized, position, max(map(len, cuts["_cuts"]))), estimated_rows)
+    sliced = _with_slice(oversized, position, max(map(len, cuts["_cuts"])))
+    return Split(estimated_rows, whole, sliced, fixed.select(*keys))
 
 
 def _choose_cuts(positions: DataFrame, keys: Sequence[str]) -> tuple[pa.Table | None, int]:

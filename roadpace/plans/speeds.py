@@ -19,7 +19,6 @@ from roadpace.plans.batches import CLOSED_DAYS, WHOLE_DAYS, Batching
 from roadpace.plans.distances import road_distances, with_metres
 from roadpace.plans.extract import CLEAN_NAMES, cleaned, extract
 from roadpace.sources import schemas
-from roadpace.sources.partitioned import with_day
 from roadpace.sources.tables import Tables, parquet_tables
 
 # The order of one plate's passages: by time, with ties broken by the other clean columns.
@@ -30,16 +29,19 @@ def _here() -> Column:
     return F.struct("data_hora", "latitude", "longitude")
 
 
-def sequenced(clean: DataFrame, batching: Batching = CLOSED_DAYS, like: DataFrame | None = None) -> DataFrame:
+def sequenced(
+    clean: DataFrame, batching: Batching, like: DataFrame | None = None, only: DataFrame | None = None
+) -> DataFrame:
     """The distinct clean passages, each with its neighbours among those of its plate and batch.
 
     Adds `batch_start`, the group's size `contador`, and the time and place of the passage `before` and `after`.
-    Oversized groups are looked for in `like`, if such cheaper rows are given.
+    Oversized groups are looked for in `like`, if such cheaper rows are given. `only` lists the groups to keep.
     """
     batch = {"batch_start": batching.start_of("data_hora")}
     sampled = None if like is None else like.withColumns(batch)
     return (
         ordered_groups(clean.withColumns(batch), ["placa_veiculo", "batch_start"], TRACK_ORDER, sampled)
+        .matching(only)
         .distinct()
         .scan(contador=group_sum(F.lit(1)), before=previous(_here()), after=following(_here()))
         .rows()
@@ -120,8 +122,8 @@ def speed_rows(measured: DataFrame, *further: str) -> DataFrame:
 
 def speeds_of_plate_days(clean: DataFrame, plate_days: DataFrame, site_distances: DataFrame) -> DataFrame:
     """The speed rows of each `day` and `placa_veiculo` in `plate_days`, all of whose passages `clean` must hold."""
-    chosen = with_day(clean).join(plate_days, ["day", "placa_veiculo"], "left_semi")
-    return speed_rows(measure_original(sequenced(chosen, like=clean), site_distances))
+    groups = plate_days.select("placa_veiculo", clock.midnight("day").alias("batch_start"))
+    return speed_rows(measure_original(sequenced(clean, CLOSED_DAYS, only=groups), site_distances))
 
 
 def average_speed_daily(spark: SparkSession, data_dir: str) -> DataFrame:

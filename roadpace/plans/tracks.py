@@ -19,11 +19,10 @@ def tracks(readings: DataFrame, only: DataFrame | None = None, **details: Column
 
     A step has the `LEG_COLUMNS`; the `from_` side is null on a plate's first sighting. Each of `details` is an
     aggregate of the readings behind a sighting, and appears as `from_<name>` and `to_<name>`. With `only`, just the
-    readings that match one of its rows are used.
+    plates, or the days of plates, that it lists are used.
     """
     names = ("time", "site", *details)
     rows = readings.withColumnsRenamed({"seen_at": "to_time", "site_id": "to_site"})
-    chosen = rows if only is None else rows.join(only, only.columns, "left_semi")
 
     def as_steps(ends: DataFrame) -> DataFrame:
         return (
@@ -33,7 +32,8 @@ def tracks(readings: DataFrame, only: DataFrame | None = None, **details: Column
         )
 
     return (
-        ordered_groups(chosen, ["plate"], ["to_time", "to_site"], like=rows)
+        ordered_groups(rows, ["plate"], ["to_time", "to_site"])
+        .matching(only)
         .distinct(*(detail.alias(f"to_{name}") for name, detail in details.items()))
         .scan(_before=previous(F.struct(*(f"to_{name}" for name in names))))
         .transform(as_steps)

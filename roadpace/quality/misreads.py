@@ -56,7 +56,8 @@ def match_misreads(readings: DataFrame, reach_seconds: int = MISREAD_REACH_SECON
     probes = lookalikes.withColumn("bucket", F.explode(F.sequence(bucket - 1, bucket + 1)))
     traffic = rows.select("day", "plate", bucket, "seen_at").toDF("day", "candidate", "bucket", "candidate_time")
     return (
-        traffic.join(materialize(probes), ["day", "candidate", "bucket"])
+        traffic.distinct()
+        .join(materialize(probes), ["day", "candidate", "bucket"])
         .withColumn("apart", F.abs(clock.seconds_between("seen_at", "candidate_time")))
         .where(F.col("apart") <= reach_seconds)
         .groupBy("plate", "seen_at", "site_id")

@@ -20,8 +20,8 @@ from roadpace.plans.readings import read_readings, with_plate
 from roadpace.sources.scratch import materialize
 from roadpace.sources.tables import read_table
 
-# Tracks are shuffled in bundles of about this many sightings, which share one copy of the roads.
-_BUNDLE_ROWS = 200_000
+# Each task takes a bundle of tracks with its own copy of the roads, which is not worth it for fewer sightings.
+_MIN_BUNDLE_ROWS = 75_000
 
 _TRACK = ["plate", "day"]
 _PIECE = [*_TRACK, SLICE]
@@ -40,7 +40,9 @@ def screen_sightings(readings: DataFrame, roads: DataFrame, max_kmh: float = MAX
     """
     rows = readings.select("plate", F.to_date("seen_at").alias("day"), *_SIGHTING, F.lit(False).alias("inherited"))
     split = split_oversized(rows, _TRACK, _SIGHTING)
-    walk = partial(_walk, roads=materialize(roads), bundles=split.estimated_rows // _BUNDLE_ROWS + 1, max_kmh=max_kmh)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bundles = min(tasks, split.estimated_rows // _MIN_BUNDLE_ROWS + 1)
+    walk = partial(_walk, roads=materialize(roads), bundles=bundles, max_kmh=max_kmh)
 
     pieces = split.whole.withColumn(SLICE, F.lit(0))
     if split.sliced is not None:
@@ -102,14 +104,14 @@ def _walk(pieces: DataFrame, roads: DataFrame, bundles: int, max_kmh: float) ->
                     anchor_micros, anchor_site = micros, site
             yield seen.append_column("verdict", pa.array(verdicts, _VERDICT))
 
-    bundled = pieces.withColumn("bundle", F.pmod(F.xxhash64(*_PIECE), F.lit(bundles)))
+    bundled = pieces.withColumn("bundle", F.pmod(F.hash(*_PIECE), bundles))
     leaving = roads.withColumnRenamed("from_site", "site_id")
     return (
         bundled.select("bundle", "site_id")
         .distinct()
         .join(leaving, "site_id")
         .unionByName(bundled, allowMissingColumns=True)
-        .repartition("bundle")
+        .repartitionById(bundles, "bundle")
         .distinct()
         .sortWithinPartitions("bundle", *_PIECE, *_SIGHTING)
         .mapInArrow(walk_sorted, _WALKED)

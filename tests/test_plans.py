@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpace.catalog import QUERIES
+from roadpace.operators.ordered import ordered_groups
+from roadpace.operators.scans import previous
 from roadpace.sources.scratch import materialize
 
 
@@ -56,6 +58,17 @@ def test_rankings_are_cut_before_they_are_shuffled(spark, small_dir, plan_of, na
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](spark, small_dir)))
 
 
+def test_slices_stay_apart_when_only_some_groups_are_wanted(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(900_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
+    groups = ordered_groups(rows, ["key"], ["id"]).matching(spark.range(1).toDF("key")).distinct()
+    tasks = groups.scan(before=previous("id")).rows().groupBy(F.spark_partition_id()).agg(F.count("before"))
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 449_999
+    assert max(sizes) < sum(sizes) / 2
+
+
 def test_a_join_with_a_materialized_table_splits_a_dominant_key(spark, plan_of, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
