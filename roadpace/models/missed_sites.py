@@ -2,7 +2,7 @@
 
 If many vehicles are seen at A, B and C in turn, and B fails to read one plate in eight, then some vehicles must
 appear to go straight from A to C. Comparing that expected number with the other legs seen from A to C gives the
-chance that such a leg went by B. The same holds for two radars missed in a row.
+chance that such a leg went by B. The same holds for several radars missed in a row.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +16,7 @@ from roadpace.plans.tracks import LEG_COLUMNS, MAX_GAP_SECONDS, is_leg, tracks
 from roadpace.sources.scratch import materialize
 from roadpace.sources.tables import Tables, parquet_tables
 
+# Each further radar missed in a row is several times less likely.
 MAX_MISSED = 2
 MIN_CONFIDENCE = 0.5
 # A route needs this many vehicles, so it never rests on the vehicle in question alone.
@@ -34,7 +35,7 @@ def unread_odds(readings: DataFrame) -> DataFrame:
     return readings.groupBy("site_id").agg(((F.count("*") - read + 1) / (read + 1)).alias("odds"))
 
 
-def witnessed_routes(steps: DataFrame, tables: Tables) -> DataFrame:
+def witnessed_routes(steps: DataFrame, tables: Tables, max_missed: int) -> DataFrame:
     """One row per site on the way of each route that vehicles were seen to drive, with when they pass it.
 
     `steps` holds each step's `history` of recent steps, latest first. `time_share` is the mean part of the whole
@@ -46,7 +47,7 @@ def witnessed_routes(steps: DataFrame, tables: Tables) -> DataFrame:
 
     start = F.col("legs")[0]
     return (
-        steps.withColumn("legs", F.explode(F.array(*map(last_legs, range(2, MAX_MISSED + 2)))))
+        steps.withColumn("legs", F.explode(F.array(*map(last_legs, range(2, max_missed + 2)))))
         .withColumns(
             {
                 "from_site": start.from_site,
@@ -91,19 +92,21 @@ def likeliest_routes(routes: DataFrame, driven: DataFrame, odds: DataFrame) -> D
     return best.select(*_SEGMENT, "position", "site_id", "time_share", "witnesses", confidence.alias("confidence"))
 
 
-def infer_missed_sites(readings: DataFrame, tables: Tables, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def infer_missed_sites(
+    readings: DataFrame, tables: Tables, min_confidence: float = MIN_CONFIDENCE, max_missed: int = MAX_MISSED
+) -> DataFrame:
     """One row per leg and site that it likely passed unread, in order of `position`, with an estimated time."""
     step = F.struct("from_time", "from_site", "to_time", "to_site", "metres", "is_leg")
     steps = materialize(
         tracks(of_vehicles(readings))
         .transform(lambda rows: with_road(rows, tables["sites"], tables["site_distances"]))
         .transform(lambda rows: rows.withColumn("is_leg", F.coalesce(is_leg(), F.lit(False))))
-        .scan(history=recent(step, MAX_MISSED + 1))
+        .scan(history=recent(step, max_missed + 1))
         .rows()
         .where("is_leg")
         .select(*LEG_COLUMNS, "history")
     )
-    best = likeliest_routes(witnessed_routes(steps, tables), steps, unread_odds(readings))
+    best = likeliest_routes(witnessed_routes(steps, tables, max_missed), steps, unread_odds(readings))
     passed_at = F.col("from_time") + clock.interval(F.col("time_share") * F.col("travel_seconds"))
     return steps.join(materialize(best.where(F.col("confidence") >= min_confidence)), _SEGMENT).select(
         *LEG_COLUMNS[:-1],
@@ -115,6 +118,9 @@ def infer_missed_sites(readings: DataFrame, tables: Tables, min_confidence: floa
     )
 
 
-def missed_site_inference(spark: SparkSession, data_dir: str, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def missed_site_inference(
+    spark: SparkSession, data_dir: str, min_confidence: float = MIN_CONFIDENCE, max_missed: int = MAX_MISSED
+) -> DataFrame:
     """The radars that a vehicle most likely passed unread between two sightings, and when, from others' routes."""
-    return infer_missed_sites(read_readings(spark, data_dir), parquet_tables(spark, data_dir), min_confidence)
+    readings = read_readings(spark, data_dir)
+    return infer_missed_sites(readings, parquet_tables(spark, data_dir), min_confidence, max_missed)

@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 
 SLICE = "_slice"
 
-# Session setting for the smallest slice worth a task. Groups below twice this size are never cut.
+# Session setting for the smallest slice worth a task. A group is cut from about twice this size.
 MIN_SLICE_ROWS_SETTING = "spark.roadpace.minSliceRows"
 MIN_SLICE_ROWS = 50_000
-# A large input is cut more coarsely: a slice is this fraction of an average shuffle partition.
+# A large input is cut more coarsely: this many slices make an average shuffle partition.
 SLICES_PER_PARTITION = 4
 # The bound on the number of cut points, which are collected and broadcast.
 MAX_SLICES = 200_000
 
+# This many sampled rows per slice make its size vary by about a quarter.
 _SAMPLED_PER_SLICE = 16
+# Cuts hold only the leading order columns. Rows that tie in those share a slice.
 _CUT_COLUMNS = 3
 _MAX_LISTED_KEYS = 10
 
@@ -57,7 +59,7 @@ def split_oversized(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
         whole = rows.join(F.broadcast(fixed.select(*keys)), list(keys), "left_anti")
         oversized = rows.where(_narrowing(keys[0], cuts[keys[0]])).join(F.broadcast(fixed), list(keys))
     else:
-        whole, oversized = rows.limit(0), rows.withColumn("_cuts", fixed.scalar())
+        whole, oversized = rows.where(F.lit(False)), rows.withColumn("_cuts", fixed.scalar())
     sliced = _with_slice(oversized, position, max(map(len, cuts["_cuts"])))
     return Split(estimated_rows, whole, sliced, fixed.select(*keys))
 

@@ -26,10 +26,11 @@ class Folder:
         return self._files.getFileStatus(self._path).getModificationTime() if self.exists() else 0
 
     def names(self) -> list[str]:
-        """The entries of the folder; none if it does not exist."""
+        """The entries of the folder, except those that Spark treats as hidden; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def create(self) -> None:
         """Make the folder and its parents, if they are absent."""

@@ -115,7 +115,7 @@ class PartitionedTable:
 
     def _values_in(self, folder: Folder) -> list[PartitionValue]:
         prefix, parse = self._name(""), _PARSERS[self.schema[self.column]]
-        names = [name for name in folder.names() if not name.startswith(("_", "."))]
+        names = folder.names()
         if foreign := [name for name in names if not name.startswith(prefix)]:
             raise ValueError(f"{folder.path} is not a table partitioned by {self.column}: it holds {foreign[0]}")
         return sorted(parse(name.removeprefix(prefix)) for name in names)

@@ -10,16 +10,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpace.functions import clock
 from roadpace.sources import schemas
+from roadpace.sources.folders import Folder
 from roadpace.sources.partitioned import PartitionedTable, clustered, daily_table
 from roadpace.sources.scratch import work_folder
-from roadpace.sources.tables import Tables, parquet_tables, table_path
+from roadpace.sources.tables import Tables, parquet_tables, read_table, table_path
 
 LATE_AFTER_HOURS = 72
 MAX_BATCH_BYTES = 256 * 2**30
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table of a data folder as a stream of its files, present and future, in the declared schema."""
+    """A table of a data folder as a stream of its files, present and future, in the declared schema.
+
+    Files that are there already are checked for missing columns first, as the stream would fill those with nulls.
+    """
+    if Folder(spark, table_path(data_dir, name)).names():
+        read_table(spark, data_dir, name)
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
     # As a pattern, the path may name a single file as well as a folder.
     pattern = table_path(data_dir, f"{{{name}}}")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadpace.catalog import STREAM_JOBS
+from roadpace.sources.schemas import MissingColumnsError
 from roadpace.sources.tables import parquet_tables
 from roadpace.streaming.jobs import TimelyPassageJob, read_stream
 from tests.awkward import BAD_LINES, OK_LINES, awkward_tables
@@ -97,3 +98,9 @@ def test_a_delayed_passage_bridges_two_trips_that_last_for_days(spark, tmp_path)
     assert run(spark, "vehicle_trips", tmp_path).result().collect() == [
         ("P", at("12:00:00"), at("12:00:00", 1800 * 199), A, A, 200)
     ]
+
+
+def test_a_stream_that_lacks_columns_is_refused(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "passages.parquet"))
+    with pytest.raises(MissingColumnsError, match="placaveiculo"):
+        read_stream(spark, str(tmp_path), "passages")
