@@ -48,6 +48,11 @@ def test_a_days_extract_reads_only_that_day_and_its_columns(spark, small_dir, pl
     assert "datahorarecebimento" not in plan
 
 
+def test_a_dominant_plates_rows_are_picked_at_the_scan(spark, small_dir, plan_of, settings):
+    settings("spark.roadpace.minSliceRows", "100")
+    assert re.search(r"PushedFilters:.*\(placaveiculo,.*0000000", plan_of(QUERIES["vehicle_legs"](spark, small_dir)))
+
+
 def test_no_table_is_broadcast_beyond_the_size_limit(spark, small_dir, plan_of, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "1")
     assert "Broadcast" not in plan_of(QUERIES["average_speed_daily"](spark, small_dir))
