@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadpace.sources.folders import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -47,5 +48,12 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    """Once the table is written its shuffle files are useless, so Spark is told not to keep them."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.parquet(f"{folder}/rows")
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
