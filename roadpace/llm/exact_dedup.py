@@ -75,40 +75,18 @@ def misra_gries(items: DataFrame, counters: int) -> DataFrame:
     Blocks of 65,536 consecutive rows are summarised apart, so no step is keyed by a frequent item before it has
     been counted. Summaries merge as in Agarwal et al., "Mergeable Summaries" (2012).
     """
-    block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
-    merged = (
-        items.select("item", block.alias("block"))
-        .groupBy("block")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .transform(_run_lengths)
-        .transform(_decremented, counters)
-        .groupBy("item")
-        .agg(F.sum("count").alias("count"))
-    )
-    largest = merged.orderBy(F.desc("count"), "item").limit(counters + 1)
-    return _decremented(largest.agg(F.collect_list(F.struct("count", "item")).alias("tallies")), counters)
-
-
-def _run_lengths(blocks: DataFrame) -> DataFrame:
-    """Turn each sorted array of `items` into `tallies` of (count, item)."""
-    items, ends = F.col("items"), F.col("ends")
-    run_ends = F.filter(F.sequence(F.lit(1), F.size(items)), lambda i: ~items[i - 1].eqNullSafe(F.get(items, i)))
-
-    def tally(end: Column, run: Column) -> Column:
-        return F.struct((end - F.zeroifnull(F.get(ends, run - 1))).alias("count"), items[end - 1].alias("item"))
-
-    return blocks.withColumn("ends", run_ends).select(F.transform(ends, tally).alias("tallies"))
-
-
-def _decremented(summaries: DataFrame, counters: int) -> DataFrame:
-    """Lower each row's `tallies` until at most `counters` are positive, and return those as rows."""
-    return (
-        summaries.select(F.slice(F.sort_array("tallies", asc=False), 1, counters + 1).alias("tallies"))
-        .select(F.zeroifnull(F.get("tallies", counters)["count"]).alias("decrement"), "tallies")
-        .select("decrement", F.inline("tallies"))
-        .where(F.col("count") > F.col("decrement"))
-        .select("item", (F.col("count") - F.col("decrement")).alias("count"))
-    )
+    blocks = items.select("item", F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS).alias("block"))
+    summaries = _decremented(blocks.repartition("block").groupBy("block", "item").count(), counters, "block")
+    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"))
+    return _decremented(merged.orderBy(F.desc("count"), "item").limit(counters + 1), counters)
+
+
+def _decremented(tallies: DataFrame, counters: int, *summary: str) -> DataFrame:
+    """Lower all counts of each summary alike, until at most `counters` of them are positive."""
+    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
+    largest_first = Window.partitionBy(*summary).orderBy(F.desc("count")).rowsBetween(*everything)
+    lowered = F.col("count") - F.zeroifnull(F.nth_value("count", counters + 1).over(largest_first))
+    return tallies.select("item", lowered.alias("count")).where(F.col("count") > 0)
 
 
 def _digest() -> Column:
