@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
+_ROW_BYTES = 1024
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -55,7 +56,8 @@ def spans_of_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Whole rows in slices of about `SLICE_BYTES` of text, so that a task's memory does not follow the batch size."""
     for batch in batches:
-        for start, end in spans_of_size(pc.binary_length(batch[column]).fill_null(0).to_numpy(), SLICE_BYTES):
+        sizes = np.maximum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), _ROW_BYTES)
+        for start, end in spans_of_size(sizes, SLICE_BYTES):
             yield batch.slice(start, end - start)
 
 

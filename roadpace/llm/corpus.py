@@ -31,6 +31,11 @@ def document_key() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), stand_in)
 
 
+def spans_as_text(spans: Column) -> Column:
+    """An array of spans as `kind:start:end`, joined by commas."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark narrow, stored rows for broadcast if a count shows that they are few. Otherwise a join shuffles them."""
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadpace.llm.corpus import read_corpus, whole_text
+from roadpace.llm.corpus import read_corpus, spans_as_text, whole_text
 from roadpace.sources.scratch import materialize
 
 
@@ -165,14 +165,10 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def having(field: str, *values: str) -> Column:
         return F.filter("findings", lambda finding: finding[field].isin(*values))
 
-    def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
-        return F.array_join(spans, ",")
-
     return scan_secrets(read_corpus(spark, data_dir)).select(
         "doc_id",
         *(F.size(having("kind", kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
-        F.sha2(listed(having("kind", *base_kinds)), 256).alias("base_sha256"),
-        listed(F.col("findings")).alias("spans"),
+        F.sha2(spans_as_text(having("kind", *base_kinds)), 256).alias("base_sha256"),
+        spans_as_text(F.col("findings")).alias("spans"),
         *(F.size(having("verdict", name)).cast("long").alias(f"n_{name}") for name in ("live", "shared", "example")),
     )
