@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from roadpace.definitions import definition
-from roadpace.sources import schemas
 
 # Doubles that are copied, or computed by a fixed formula, must match to the last bit.
 EXACT_DOUBLES = {"velocidade_medida", "velocidade_media"}
@@ -17,10 +16,8 @@ EXACT_DOUBLES = {"velocidade_medida", "velocidade_media"}
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
