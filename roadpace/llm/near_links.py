@@ -22,7 +22,7 @@ from roadpace.sources.scratch import materialize
 
 TILE_ROWS = 512
 TILE_SHINGLES = 1 << 20
-_ROWS_PER_PIVOT = 32
+ROWS_PER_PIVOT = 32
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ def confirmed_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """
     tiled = materialize(members.groupBy("cluster").agg(_tiles_for(F.lit(True)).alias("tiles")).where("tiles > 1"))
     tiles = F.coalesce("tiles", F.lit(1))
-    is_pivot = (tiles > 1) & (F.pmod(F.xxhash64("text_hash"), tiles * _ROWS_PER_PIVOT) == 0)
+    is_pivot = (tiles > 1) & (F.pmod(F.xxhash64("text_hash"), tiles * ROWS_PER_PIVOT) == 0)
     homes = F.when(is_pivot, F.sequence(F.lit(0), tiles - 1)).otherwise(F.array(F.pmod("text_hash", tiles)))
     placed = members.join(broadcast_if_small(tiled), "cluster", "left")
     cells = placed.withColumn("tile", F.explode(homes)).withColumns(
