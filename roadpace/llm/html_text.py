@@ -134,14 +134,15 @@ def _path_ratios(blocks: list[Block], elements: list[Element]) -> dict[int, floa
 
 
 def _smoothed(blocks: list[Block], ratios: dict[int, float]) -> dict[int, float]:
-    """Each path's best Gaussian mean over a block and its neighbours, of which siblings count most."""
+    """Each path's best Gaussian mean over a block and its neighbours, of which those of the same prose count most."""
     smoothed = dict.fromkeys(ratios, 0.0)
     for position, (_, _, element) in enumerate(blocks):
         total = weights = 0.0
         for offset, weight in _SMOOTHING.items():
             if 0 <= position + offset < len(blocks):
                 neighbour = blocks[position + offset].element
-                weight *= 1 if neighbour.parent is element.parent else _STRANGER_WEIGHT
+                is_kin = neighbour.path == element.path or (neighbour.parent is element.parent and element.tag in PROSE)
+                weight *= 1 if is_kin else _STRANGER_WEIGHT
                 total, weights = total + weight * ratios[neighbour.path], weights + weight
         if ratios[element.path]:
             smoothed[element.path] = max(smoothed[element.path], total / weights)
