@@ -119,15 +119,21 @@ def _continuation_counts(longer: DataFrame, code: GramCode, length: int) -> Data
 
 
 def _discount(level: DataFrame, min_count: int) -> Column:
-    """One discount each for counts of 1, 2 and more, from the counts of counts where those allow it."""
-    count = F.col("count")
-    n = [0, *level.agg(*(F.count_if(count == k) for k in range(1, 5))).first()]
-    discounts = _FALLBACK_DISCOUNTS
+    """In each fold, one discount each for counts of 1, 2 and more."""
+    count, fold = F.col("count"), F.shiftright("gram", _FOLD_BIT)
+    counts_of_counts = dict(level.groupBy(fold).agg(F.array(*(F.count_if(count == k) for k in range(5)))).collect())
+    discounts = F.lit([one for number in (0, 1) for one in _discounts(counts_of_counts.get(number, [0] * 5))])
+    regular = discounts[(3 * fold + F.least(count, F.lit(3)) - 1).cast("int")]
+    return F.when(count < min_count, count).otherwise(regular)
+
+
+def _discounts(n: list[int]) -> list[float]:
+    """Chen and Goodman's estimates from the numbers `n[k]` of grams with count k, where those allow it."""
     if all(n[1:]):
         estimated = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)]
-        discounts = estimated if min(estimated) > 0 else discounts
-    regular = F.when(count == 1, discounts[0]).when(count == 2, discounts[1]).otherwise(discounts[2])
-    return F.when(count < min_count, count).otherwise(regular)
+        if min(estimated) > 0:
+            return estimated
+    return list(_FALLBACK_DISCOUNTS)
 
 
 def _context(code: GramCode) -> Column:
