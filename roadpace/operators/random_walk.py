@@ -1,60 +1,51 @@
 """The long-run visit shares of a random walk with jumps (PageRank) on a weighted, directed graph."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpace.sources.scratch import materialize
+from roadpace.sources.scratch import materialize, materialized
 
-_STRIDES_PER_PLAN = 5
-# A small graph spends its time starting stages, so its walk takes 2**_DOUBLINGS steps per stage. That fills in the
-# matrix of chances, which costs the cube of the node count and pays only up to about this many nodes.
-_MAX_NODES_TO_DOUBLE = 400
-_DOUBLINGS = 4
-_DOUBLING_TASKS = 8
+_STEPS_PER_PLAN = 6
 
 
-def visit_shares(edges: DataFrame, damping: float, tolerance: float = 1e-12) -> DataFrame:
+def visit_shares(edges: DataFrame, damping: float, tolerance: float = 1e-11) -> DataFrame:
     """Each `node` with its `score`; the scores add up to 1.
 
     The walker follows an edge (`source`, `target`, `weight`) with probability `damping` and otherwise, or from a
     dead end, jumps to any node. Jumps are uniform, so a score is proportional to the visits of walks that start
-    once at every node and end at their first jump. Iteration ends when the scores' total error is provably below
-    `tolerance`. `edges` should be materialized.
+    once at every node and end at their first jump. Each step is one join with the edges, and iteration ends when the
+    measured change of a step proves the scores' total error to be below `tolerance`. `edges` should be materialized.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
     chance = (damping * F.col("weight") / F.col("leaving")).alias("chance")
-    stride = materialize(edges.join(leaving, "source").select("source", "target", chance))
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    early_visits, steps = materialize(nodes.withColumn("visits", F.lit(1.0))), 1
-
-    for _ in range(_DOUBLINGS if early_visits.count() <= _MAX_NODES_TO_DOUBLE else 0):
-        early_visits = materialize(_advance(early_visits, stride, early_visits))
-        stride, steps = materialize(_twice(stride)), 2 * steps
-
-    # Walks of more than n steps account for at most damping**n of all visits.
-    visits, strides = early_visits, 1
-    while 2 * damping ** (strides * steps) > tolerance:
-        visits, strides = _advance(visits, stride, early_visits), strides + 1
-        if strides % _STRIDES_PER_PLAN == 0:
-            visits = materialize(visits)
-    visits = materialize(visits)
-    return visits.select("node", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("score"))
-
-
-def _advance(visits: DataFrame, stride: DataFrame, early_visits: DataFrame) -> DataFrame:
-    """The visits of walks that are one stride longer, given those made during the first stride."""
-    moved = visits.join(stride, F.col("node") == F.col("source")).select("target", F.col("visits") * F.col("chance"))
-    return early_visits.union(moved).groupBy("node").agg(F.sum("visits").alias("visits"))
-
-
-def _twice(stride: DataFrame) -> DataFrame:
-    """The chances of two strides in a row. The join multiplies rows, so it gets more tasks than its input would."""
-    return (
-        stride.toDF("source", "via", "first")
-        .repartition(_DOUBLING_TASKS, "source")
-        .join(stride.toDF("via", "target", "second"), "via")
-        .groupBy("source", "target")
-        .agg(F.sum(F.col("first") * F.col("second")).alias("chance"))
-    )
+    chances = materialize(edges.join(leaving, "source").select("source", "target", chance))
+    nodes = materialize(edges.select(F.explode(F.array("source", "target")).alias("node")).distinct())
+    visits = starts = nodes.withColumn("visits", F.lit(1.0))
+    with ExitStack() as latest:
+        while True:
+            for _ in range(_STEPS_PER_PLAN - 1):
+                visits = _step(visits, chances, starts)
+            with latest.pop_all():
+                walked = latest.enter_context(materialized(_with_one_more_step(visits, chances, starts)))
+            change = F.col("visits") - F.col("before")
+            count, total, drift, residual = walked.agg(
+                F.count("*"), F.sum("visits"), F.sum(change), F.sum(F.abs(change))
+            ).first()
+            # A step shrinks the error by `damping`, and dividing by the total can at most double it.
+            if not count or 2 * residual * damping / (1 - damping) <= tolerance * total:
+                return materialize(walked.select("node", (F.col("visits") / total).alias("score")))
+            # The total settles slowest of all, so it is set at once to where as many walks end as start.
+            visits = walked.select("node", (F.col("visits") * (count / (count - drift))).alias("visits"))
+
+
+def _step(visits: DataFrame, chances: DataFrame, starts: DataFrame) -> DataFrame:
+    moved = visits.join(chances, F.col("node") == F.col("source")).select("target", F.col("visits") * F.col("chance"))
+    return starts.union(moved).groupBy("node").agg(F.sum("visits").alias("visits"))
+
+
+def _with_one_more_step(visits: DataFrame, chances: DataFrame, starts: DataFrame) -> DataFrame:
+    return _step(visits, chances, starts).join(visits.toDF("node", "before"), "node")
