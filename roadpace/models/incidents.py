@@ -12,12 +12,12 @@ from math import log
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpace.functions import clipped, clock
+from roadpace.functions import clipped, clock, plates
 from roadpace.models.learners import AdditiveEffects
 from roadpace.models.travel_time import with_features
 from roadpace.operators.components import connected_components
 from roadpace.plans.distances import site_roads
-from roadpace.plans.readings import detections, of_vehicles, read_readings, with_valid_speed
+from roadpace.plans.readings import DETECTION_IDENTITY, detections, of_vehicles, read_readings, with_valid_speed
 from roadpace.plans.tracks import legs
 from roadpace.sources.scratch import materialize
 from roadpace.sources.tables import Tables, parquet_tables
@@ -46,14 +46,18 @@ class Sensitivity:
 
 
 def excess_slowness(readings: DataFrame, tables: Tables) -> DataFrame:
-    """One row per spot speed and per leg, with the log of how many times slower than normal it was as `excess`."""
+    """One row per spot speed and per leg, with the log of how many times slower than normal it was as `excess`.
+
+    The `vehicle` is the plate. A detection whose plate was not read is a vehicle of its own.
+    """
+    vehicle = F.when(plates.is_readable("plate"), F.col("plate")).otherwise(F.concat_ws(" ", *DETECTION_IDENTITY))
     spots = detections(with_valid_speed(readings)).select(
-        "plate", "seen_at", "site_id", "site_id", F.log(_USUAL_KMH / F.col("speed"))
+        vehicle, "seen_at", "site_id", "site_id", F.log(_USUAL_KMH / F.col("speed"))
     )
     driven = with_features(legs(of_vehicles(readings)), tables).select(
         "plate", "to_time", "from_site", "to_site", F.col("log_seconds") - F.col("log_expected")
     )
-    observations = materialize(spots.union(driven).toDF("plate", "seen_at", *_PLACE, "slowness")).withColumns(
+    observations = materialize(spots.union(driven).toDF("vehicle", "seen_at", *_PLACE, "slowness")).withColumns(
         {
             "is_spot": F.col("from_site") == F.col("site_id"),
             "weekend": clock.is_weekend("seen_at"),
@@ -63,7 +67,7 @@ def excess_slowness(readings: DataFrame, tables: Tables) -> DataFrame:
     )
     normal = AdditiveEffects.fit(observations, "slowness", "unremarkable", _CONTEXTS, _MAX_EXCESS, shrinkage=5)
     excess = clipped(F.col("slowness") - F.col("prediction"), -_MAX_EXCESS, _MAX_EXCESS)
-    return normal.predict(observations).select("plate", "seen_at", "site_id", excess.alias("excess"))
+    return normal.predict(observations).select("vehicle", "seen_at", "site_id", excess.alias("excess"))
 
 
 def disturbed_slots(observations: DataFrame, rule: Sensitivity) -> DataFrame:
@@ -71,7 +75,11 @@ def disturbed_slots(observations: DataFrame, rule: Sensitivity) -> DataFrame:
     spread = observations.agg(F.stddev("excess")).scalar()
     return (
         observations.groupBy("site_id", F.window("seen_at", f"{rule.slot_minutes} minutes"))
-        .agg(F.avg("excess").alias("excess"), F.count_distinct("plate").alias("vehicles"))
+        .agg(
+            F.avg("excess").alias("excess"),
+            F.count_distinct("vehicle").alias("vehicles"),
+            F.min(F.when(F.col("excess") >= log(rule.min_slowdown), F.col("seen_at"))).alias("first_slowed"),
+        )
         .withColumn("score", F.try_divide(F.col("excess") * F.sqrt("vehicles"), spread))
         .where(F.col("vehicles") >= rule.min_vehicles)
         .where((F.col("excess") >= log(rule.min_slowdown)) & (F.col("score") >= rule.min_score))
@@ -80,7 +88,7 @@ def disturbed_slots(observations: DataFrame, rule: Sensitivity) -> DataFrame:
 
 
 def find_incidents(readings: DataFrame, tables: Tables, rule: Sensitivity) -> DataFrame:
-    """One row per incident: when, where it was first seen and where it was worst, its extent and its severity."""
+    """One row per incident: when, where a vehicle was first slowed and where it was worst, its extent and severity."""
     slots = materialize(disturbed_slots(excess_slowness(readings, tables), rule))
     slots = slots.withColumn("node", F.struct("slot", "site_id"))
     near = site_roads(tables["sites"], tables["site_distances"]).where(F.col("metres") <= rule.neighbour_metres)
@@ -98,7 +106,7 @@ def find_incidents(readings: DataFrame, tables: Tables, rule: Sensitivity) -> Da
         .agg(
             F.min("window.start").alias("start_time"),
             F.max("window.end").alias("end_time"),
-            F.col("component.site_id").alias("first_site"),
+            F.min_by("site_id", F.struct("first_slowed", "site_id")).alias("first_site"),
             F.max_by("site_id", F.struct("score", "site_id")).alias("worst_site"),
             F.sort_array(F.collect_set("site_id")).alias("sites"),
             F.sum("vehicles").alias("slowed_passages"),

@@ -2,22 +2,22 @@
 
 If many vehicles are seen at A, B and C in turn, and B fails to read one plate in eight, then some vehicles must
 appear to go straight from A to C. Comparing that expected number with the other legs seen from A to C gives the
-chance that such a leg went by B. The same holds for several radars missed in a row.
+chance that such a leg went by B. The same holds for any number of radars missed in a row. Each route is weighed by how
+well its witnesses' durations fit that of the leg, so a leg that is too fast or too slow for it gets no answer.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpace.functions import clock, plates
-from roadpace.operators.scans import recent
 from roadpace.plans.distances import with_road
 from roadpace.plans.readings import of_vehicles, read_readings
-from roadpace.plans.tracks import LEG_COLUMNS, MAX_GAP_SECONDS, is_leg, tracks
+from roadpace.plans.tracks import LEG_COLUMNS, MAX_GAP_SECONDS, MIN_LEG_SECONDS, is_leg, tracks
 from roadpace.sources.scratch import materialize
 from roadpace.sources.tables import Tables, parquet_tables
 
-# Each further radar missed in a row is several times less likely.
-MAX_MISSED = 2
 MIN_CONFIDENCE = 0.5
 # A route needs this many vehicles, so it never rests on the vehicle in question alone.
 MIN_WITNESSES = 2
@@ -27,6 +27,10 @@ MAX_DETOUR = 2.0
 _SEGMENT = ["from_site", "to_site"]
 # The legs that are put down to a road without radars even where missed radars explain all the others.
 _DIRECT_ROAD_PRIOR = 0.25
+# Misses are not independent: this share of plates is so hard to read that a radar misses them with this chance.
+_HARD_PLATES, _HARD_PLATE_MISS = 0.02, 0.8
+# Durations are compared on a log scale, in classes of this width. Few witnesses are assumed to scatter by this much.
+_PACE_WIDTH, _USUAL_SCATTER = 0.05, 0.3
 
 
 def unread_odds(readings: DataFrame) -> DataFrame:
@@ -35,92 +39,132 @@ def unread_odds(readings: DataFrame) -> DataFrame:
     return readings.groupBy("site_id").agg(((F.count("*") - read + 1) / (read + 1)).alias("odds"))
 
 
-def witnessed_routes(steps: DataFrame, tables: Tables, max_missed: int) -> DataFrame:
-    """One row per site on the way of each route that vehicles were seen to drive, with when they pass it.
+def driven_routes(driven: DataFrame) -> DataFrame:
+    """Every run of two or more `legs` that would be one leg if its inner sites were unread, and repeats no site.
 
-    `steps` holds each step's `history` of recent steps, latest first. `time_share` is the mean part of the whole
-    route's duration after which the site at `position` of `via` is passed.
+    Only the duration of a leg limits a run. Legs are gathered by plate, unbroken `chain` and two adjacent half hours,
+    so a group has at most 3,600 of them whatever the plate.
     """
+    home = clock.bucket_of("from_time", MAX_GAP_SECONDS)
+    leg = F.struct("from_time", "from_site", "to_time", "to_site", "metres")
+    stretches = (
+        driven.withColumn("half_hour", F.explode(F.array(home, home - 1)))
+        .groupBy("plate", "chain", "half_hour")
+        .agg(F.sort_array(F.collect_list(leg)).alias("legs"))
+    )
+    sites = F.array_prepend("legs.to_site", F.col("from_site"))
+    # Up to the first repeated site, and never after it, a list agrees with its distinct values.
+    new_sites = F.size(F.array_compact(F.zip_with(sites, F.array_distinct(sites), lambda a, b: F.when(a == b, 1))))
+    return (
+        stretches.select("*", F.posexplode("legs").alias("skipped", "first"))
+        .select("plate", "half_hour", "first.from_time", "first.from_site", _without_first("legs", F.col("skipped")))
+        .where(F.col("half_hour") == home)
+        .withColumn("length", F.explode(F.sequence(F.lit(1), new_sites - 1)))
+        .where(F.col("length") > 1)
+        .withColumn("legs", F.slice("legs", 1, "length"))
+        .withColumn("to_site", F.element_at("legs.to_site", -1))
+        .withColumn("route_seconds", clock.seconds_between("from_time", F.element_at("legs.to_time", -1)))
+        .where(F.col("route_seconds") <= MAX_GAP_SECONDS)
+    )
+
 
-    def last_legs(count: int) -> Column:
-        return F.when(F.array_min(F.slice("history.is_leg", 1, count)), F.reverse(F.slice("history", 1, count)))
+def witnessed_routes(driven: DataFrame, tables: Tables) -> DataFrame:
+    """One row per site on the way of each route that vehicles were seen to drive, with how long they take.
 
-    start = F.col("legs")[0]
+    `time_share` is the mean part of the whole route's duration after which the site at `position` of `via` is passed.
+    """
+    route_metres = F.aggregate("legs.metres", F.lit(0.0), lambda total, metres: total + metres)
     return (
-        steps.withColumn("legs", F.explode(F.array(*map(last_legs, range(2, max_missed + 2)))))
-        .withColumns(
-            {
-                "from_site": start.from_site,
-                "from_time": start.from_time,
-                "via": F.slice("legs.to_site", 1, F.size("legs") - 1),
-                "route_metres": F.aggregate("legs.metres", F.lit(0).cast("long"), lambda total, leg: total + leg),
-            }
-        )
-        .withColumn("route_seconds", clock.seconds_between("from_time", "to_time"))
-        .where((F.col("from_site") != F.col("to_site")) & (F.col("route_seconds") <= MAX_GAP_SECONDS))
-        .select("*", F.posexplode(F.slice("legs.to_time", 1, F.size("via"))).alias("position", "passed_at"))
-        .groupBy(*_SEGMENT, "via", "route_metres", "position")
+        with_road(driven_routes(driven), tables["sites"], tables["site_distances"])
+        .where(F.coalesce(route_metres <= MAX_DETOUR * F.col("metres"), F.lit(True)))
+        .withColumn("via", F.slice("legs.to_site", 1, F.col("length") - 1))
+        .select("*", F.posexplode(F.slice("legs.to_time", 1, F.col("length") - 1)).alias("position", "passed_at"))
+        .groupBy(*_SEGMENT, "via", "position")
         .agg(
             F.count("*").alias("times_driven"),
             F.count_distinct("plate").alias("witnesses"),
             F.avg(clock.seconds_between("from_time", "passed_at") / F.col("route_seconds")).alias("time_share"),
+            _durations("route_seconds").alias("on_route"),
         )
         .where(F.col("witnesses") >= MIN_WITNESSES)
-        .transform(with_road, tables["sites"], tables["site_distances"])
-        .where(F.coalesce(F.col("route_metres") <= MAX_DETOUR * F.col("metres"), F.lit(True)))
         .withColumn("site_id", F.get("via", "position"))
-        .select(*_SEGMENT, "via", "position", "site_id", "times_driven", "witnesses", "time_share")
     )
 
 
 def likeliest_routes(routes: DataFrame, driven: DataFrame, odds: DataFrame) -> DataFrame:
-    """For each segment, the sites of the route that best explains its legs, and the `confidence` in that route."""
-    route, segment = Window.partitionBy(*_SEGMENT, "via"), Window.partitionBy(*_SEGMENT)
-    best = materialize(
+    """For each segment and `pace`, the `via` that best explains its legs, and the `confidence` in that route."""
+    segments = driven.groupBy(*_SEGMENT).agg(
+        F.count("*").alias("seen"), _durations("travel_seconds").alias("on_segment"), F.collect_set(_pace()).alias("paces")
+    )
+    all_unread = F.product("odds") + _HARD_PLATES * F.pow(_HARD_PLATE_MISS, F.count("*"))
+    candidates = materialize(
         routes.join(odds, "site_id")
-        .join(driven.groupBy(*_SEGMENT).agg(F.count("*").alias("seen")), _SEGMENT)
-        .withColumn("expected", F.col("times_driven") * F.product("odds").over(route))
-        .withColumn("explained", F.sum(F.when(F.col("position") == 0, F.col("expected"))).over(segment))
-        .withColumn("rank", F.dense_rank().over(segment.orderBy(F.desc("expected"), "via")))
-        .where(F.col("rank") == 1)
+        .groupBy(*_SEGMENT, "via", "times_driven")
+        .agg((F.col("times_driven") * all_unread).alias("expected"), F.min("on_route").alias("on_route"))
+        .join(segments, _SEGMENT)
+        .withColumn("explained", F.sum("expected").over(Window.partitionBy(*_SEGMENT)))
     )
     # Radars also let vehicles by without leaving a row. How many shows in the surplus on a typical busy route.
-    surplus = best.agg(F.percentile(F.col("seen") / F.col("explained"), 0.5, F.col("times_driven"))).scalar()
-    scale = F.greatest(surplus, F.lit(1))
+    surplus = candidates.agg(F.percentile(F.col("seen") / F.col("explained"), 0.5, F.col("times_driven"))).first()[0]
+    scale = max(surplus or 1, 1)
     on_direct_road = F.greatest(F.col("seen") - 1 - scale * F.col("explained"), F.lit(0)) + _DIRECT_ROAD_PRIOR
-    confidence = scale * F.col("expected") / (scale * F.col("explained") + on_direct_road)
-    return best.select(*_SEGMENT, "position", "site_id", "time_share", "witnesses", confidence.alias("confidence"))
+    any_duration = 1 / math.log(MAX_GAP_SECONDS / MIN_LEG_SECONDS)
+    return (
+        candidates.withColumn("pace", F.explode("paces"))
+        .withColumn("weight", scale * F.col("expected") * _fit("on_route"))
+        .groupBy(*_SEGMENT, "pace")
+        .agg(
+            F.max(F.struct("weight", "via")).alias("best"),
+            (F.sum("weight") + F.max(on_direct_road * (_fit("on_segment") + any_duration) / 2)).alias("total"),
+        )
+        .select(*_SEGMENT, "pace", "best.via", (F.col("best.weight") / F.col("total")).alias("confidence"))
+    )
 
 
-def infer_missed_sites(
-    readings: DataFrame, tables: Tables, min_confidence: float = MIN_CONFIDENCE, max_missed: int = MAX_MISSED
-) -> DataFrame:
+def infer_missed_sites(readings: DataFrame, tables: Tables, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """One row per leg and site that it likely passed unread, in order of `position`, with an estimated time."""
-    step = F.struct("from_time", "from_site", "to_time", "to_site", "metres", "is_leg")
-    steps = materialize(
-        tracks(of_vehicles(readings))
-        .transform(lambda rows: with_road(rows, tables["sites"], tables["site_distances"]))
-        .transform(lambda rows: rows.withColumn("is_leg", F.coalesce(is_leg(), F.lit(False))))
-        .scan(history=recent(step, max_missed + 1))
-        .rows()
-        .where("is_leg")
-        .select(*LEG_COLUMNS, "history")
-    )
-    best = likeliest_routes(witnessed_routes(steps, tables, max_missed), steps, unread_odds(readings))
+    chained = tracks(of_vehicles(readings)).number_runs("chain", is_leg()).rows().where(is_leg())
+    driven = materialize(with_road(chained.select(*LEG_COLUMNS, "chain"), tables["sites"], tables["site_distances"]))
+    routes = materialize(witnessed_routes(driven, tables))
+    likely = likeliest_routes(routes, driven, unread_odds(readings)).where(F.col("confidence") >= min_confidence)
+    stops = materialize(likely.join(routes, [*_SEGMENT, "via"]))
     passed_at = F.col("from_time") + clock.interval(F.col("time_share") * F.col("travel_seconds"))
-    return steps.join(materialize(best.where(F.col("confidence") >= min_confidence)), _SEGMENT).select(
-        *LEG_COLUMNS[:-1],
-        (F.col("position") + 1).alias("position"),
-        F.col("site_id").alias("missed_site"),
-        passed_at.alias("estimated_time"),
-        "confidence",
-        "witnesses",
+    return (
+        driven.withColumn("pace", _pace())
+        .join(stops, [*_SEGMENT, "pace"])
+        .select(
+            *LEG_COLUMNS[:-1],
+            (F.col("position") + 1).alias("position"),
+            F.col("site_id").alias("missed_site"),
+            passed_at.alias("estimated_time"),
+            "confidence",
+            "witnesses",
+        )
     )
 
 
-def missed_site_inference(
-    spark: SparkSession, data_dir: str, min_confidence: float = MIN_CONFIDENCE, max_missed: int = MAX_MISSED
-) -> DataFrame:
+def _without_first(array: str, count: Column) -> Column:
+    return F.slice(array, count + 1, F.size(array)).alias(array)
+
+
+def _pace() -> Column:
+    return F.round(F.log("travel_seconds") / _PACE_WIDTH).cast("int")
+
+
+def _durations(seconds: str) -> Column:
+    """An aggregate: the `mean` and `scatter` of log-durations, as if two more had shown the usual scatter."""
+    count = F.count("*")
+    scatter = F.sqrt((count * F.var_pop(F.log(seconds)) + 2 * _USUAL_SCATTER**2) / (count + 2))
+    return F.struct(F.avg(F.log(seconds)).alias("mean"), F.hypot(scatter, 2 * _PACE_WIDTH).alias("scatter"))
+
+
+def _fit(durations: str) -> Column:
+    """The density of the row's `pace` under Student's t with four degrees of freedom, which allows for stragglers."""
+    scatter = F.col(f"{durations}.scatter")
+    deviation = (F.col("pace") * _PACE_WIDTH - F.col(f"{durations}.mean")) / scatter
+    return 0.375 * F.pow(1 + deviation**2 / 4, -2.5) / scatter
+
+
+def missed_site_inference(spark: SparkSession, data_dir: str, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """The radars that a vehicle most likely passed unread between two sightings, and when, from others' routes."""
-    readings = read_readings(spark, data_dir)
-    return infer_missed_sites(readings, parquet_tables(spark, data_dir), min_confidence, max_missed)
+    return infer_missed_sites(read_readings(spark, data_dir), parquet_tables(spark, data_dir), min_confidence)

@@ -130,11 +130,13 @@ def test_usage_clusters_are_tight(spark, either_dir):
     assert distances[np.arange(len(found)), found.cluster_id].sum() <= (points**2).to_numpy().sum() / 2
 
 
-def test_a_planted_jam_is_the_only_incident(spark, tmp_path):
+@pytest.mark.parametrize("plate", ["P{}", "0000000", None])
+def test_a_planted_jam_is_the_only_incident(spark, tmp_path, plate):
     road, pick = range(1, 8), Random(1)
 
     def slowdown(site, time):
-        jammed = site in (3, 4, 5) and at("2023-06-07 10:00:00") <= time < at("2023-06-07 11:00:00")
+        reached_at = at("2023-06-07 10:00:00", 0 if site == 5 else 300)
+        jammed = site in (3, 4, 5) and reached_at <= time < at("2023-06-07 11:00:00")
         lone_radar_fault = site == 1 and time.day == 8 and time.hour == 9
         return (3 if jammed or lone_radar_fault else 1) * (2 if time.hour == 8 else 1)
 
@@ -144,13 +146,14 @@ def test_a_planted_jam_is_the_only_incident(spark, tmp_path):
             time = at(f"2023-06-0{day} 07:00:00", 150 * number)
             for site in road:
                 time += pd.Timedelta(seconds=round(70 * slowdown(site, time) * pick.uniform(0.9, 1.1)))
-                passages.append(passage(f"P{number}", time, site, pick.uniform(45, 55) / slowdown(site, time)))
+                speed = pick.uniform(45, 55) / slowdown(site, time)
+                passages.append(passage(plate and plate.format(number), time, site, speed))
     roads = matrix_rows((a, b, 1500 * abs(a - b)) for a in road for b in road)
     data_dir = write_tables(tmp_path, passages=passages, site_distances=roads, **dimensions(road))
 
     (incident,) = incident_detection(spark, data_dir).collect()
     assert (incident.start_time, incident.end_time) == (at("2023-06-07 10:00:00"), at("2023-06-07 11:00:00"))
-    assert incident.sites == "3,4,5"
+    assert (incident.sites, incident.first_site) == ("3,4,5", 5)
     assert incident.slowdown > 2
 
 
@@ -176,6 +179,22 @@ def test_hidden_sightings_are_inferred(spark, medium_dir, tmp_path):
     assert (right.estimated_time - right.seen_at).abs().median() <= pd.Timedelta(seconds=15)
 
 
+def test_long_runs_of_missed_sites_are_inferred_unless_the_leg_is_too_fast(spark, tmp_path):
+    road, pick = range(1, 7), Random(1)
+    passages = []
+    for number in range(200):
+        pace = pick.uniform(60, 80)
+        passages += [passage(f"P{number}", at("06:00:00", 200 * number + pace * site), site) for site in road]
+    seen_at = {"ONE": (1, 3), "THREE": (1, 5), "FOUR": (1, 6)}
+    passages += [passage(plate, at("20:00:00", 70 * site), site) for plate, ends in seen_at.items() for site in ends]
+    passages += [passage("CLONE", "21:00:00", 1), passage("CLONE", "21:00:03", 4)]
+    roads = matrix_rows((a, b, 1000 * abs(a - b)) for a in road for b in road)
+    data_dir = write_tables(tmp_path, passages=passages, site_distances=roads, **dimensions(road))
+    found = missed_site_inference(spark, data_dir)
+    expected = {(plate, site - 1, site) for plate, (_, last) in seen_at.items() for site in range(2, last)}
+    assert set(found.select("plate", "position", "missed_site").collect()) == expected
+
+
 @pytest.mark.parametrize("query", [incident_detection, missed_site_inference])
 def test_odd_rows_leave_no_holes_in_the_findings(spark, awkward_dir, query):
     assert frame(query(spark, awkward_dir)).notna().all(axis=None)
