@@ -3,15 +3,16 @@
 Two plates *meet* when one site sees them within a few seconds. Meetings are found inside *cells*, a site's time
 buckets of that length, so a sighting is compared only with its neighbours on the road.
 
-A reset clock can still pile a great many plates into one cell, and listing their pairs would be quadratic. Partners
-must meet at several sites, though, so each plate may sit out the crowded cells of one site, its most crowded: two
-plates then lose at most one site in common, and real partners still show at the others. This is the prefix filter
-of set-similarity joins, and it works the same for days. Lost meetings are looked up for the surviving pairs alone.
+Reset clocks can still pile a great many plates into a few cells, and listing their pairs would be quadratic. Partners
+must meet at n sites, though, so each plate may sit out the crowded cells of its n - 1 most crowded sites: if all of a
+pair's n sites are crowded, neither plate sits out the least crowded one. This is the prefix filter of set-similarity
+joins, and it works the same for days. Lost meetings are looked up for the surviving pairs alone. Plates with too few
+sites or days take no part, and a cell that is still crowded is cut into tiles, so that many tasks share it.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpace.functions import clock
@@ -37,25 +38,21 @@ class Partnership:
 
 def find_partners(readings: DataFrame, rule: Partnership, crowd: int = CROWD) -> DataFrame:
     """One row per pair of partners, with the count, spread and time span of their meetings."""
-    members = _cell_members(materialize(sightings(readings)), rule.seconds)
-    crowds = materialize(members.groupBy(*_CELL, "day").count().where(F.col("count") > crowd))
+    members = _travelled(_cell_members(materialize(sightings(readings)), rule.seconds), rule)
+    crowds = _crowds(members, crowd)
     needed = {column: count for column, count in (("site_id", rule.sites), ("day", rule.days)) if count > 1}
     if needed and not crowds.isEmpty():
-        # Sitting out helps most along whichever of sites and days the crowds are concentrated in.
-        along = max(needed, key=lambda column: _pressure(crowds, column).agg(F.max("pressure")).first()[0])
-        meetings = _meetings_around_crowds(members, crowds, along, needed[along], rule.seconds)
+        along = max(needed, key=lambda column: _relief(crowds, column, needed[column] - 1))
+        meetings = _meetings_around_crowds(members, crowds, along, needed[along], rule.seconds, crowd)
     else:
-        meetings = _meetings_among(members, rule.seconds)
+        meetings = _meetings_among(members, crowds, rule.seconds)
+    # Nearly all pairs meet once, by chance. They go before anything is aggregated, behind the same shuffle.
     return (
-        meetings.groupBy(*_PAIR)
-        .agg(
-            F.count("*").alias("meetings"),
-            F.count_distinct("site_id").alias("site_count"),
-            F.count_distinct("day").alias("day_count"),
-            F.min("met_at").alias("first_meeting"),
-            F.max("met_at").alias("last_meeting"),
-        )
-        .where((F.col("site_count") >= rule.sites) & (F.col("day_count") >= rule.days))
+        meetings.withColumn("meetings", F.count("*").over(Window.partitionBy(*_PAIR)))
+        .where(F.col("meetings") >= max(rule.sites, rule.days))
+        .groupBy(*_PAIR, "meetings")
+        .agg(*_spread(), F.min("met_at").alias("first_meeting"), F.max("met_at").alias("last_meeting"))
+        .where(_spread_enough(rule))
     )
 
 
@@ -109,8 +106,34 @@ def _as_meetings(cellmates: DataFrame, seconds: float) -> DataFrame:
     )
 
 
-def _meetings_among(members: DataFrame, seconds: float) -> DataFrame:
-    return _as_meetings(members.where("leads").join(_as_others(members), _CELL).where(_comes_first()), seconds)
+def _spread() -> list[Column]:
+    """Sites and days are few, so sets count them in one pass where `count_distinct` would copy every row."""
+    counted = {"site_count": "site_id", "day_count": "day"}
+    return [F.size(F.collect_set(column)).cast("long").alias(name) for name, column in counted.items()]
+
+
+def _spread_enough(rule: Partnership) -> Column:
+    return (F.col("site_count") >= rule.sites) & (F.col("day_count") >= rule.days)
+
+
+def _travelled(members: DataFrame, rule: Partnership) -> DataFrame:
+    """The members whose plate is itself at enough sites and on enough days to have a partner."""
+    able = members.groupBy("plate").agg(*_spread()).where(_spread_enough(rule)).select("plate")
+    return materialize(members.join(materialize(able), "plate", "left_semi"))
+
+
+def _crowds(members: DataFrame, crowd: int) -> DataFrame:
+    """The crowded cells, with their `count` of members and the `tiles` that these fill."""
+    crowded = members.groupBy(*_CELL, "day").count().where(F.col("count") > crowd)
+    return materialize(crowded.withColumn("tiles", F.ceil(F.col("count") / crowd)))
+
+
+def _meetings_among(members: DataFrame, crowds: DataFrame, seconds: float) -> DataFrame:
+    """Each sighting that leads lies in one tile of its cell, and every member visits all of them."""
+    tiled = members.join(crowds.select(*_CELL, "tiles"), _CELL, "left").fillna({"tiles": 1})
+    leading = tiled.where("leads").withColumn("tile", F.pmod(F.xxhash64("plate", "seen_at"), "tiles"))
+    others = _as_others(tiled).withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("other_tiles") - 1)))
+    return _as_meetings(leading.join(others, [*_CELL, "tile"]).where(_comes_first()), seconds)
 
 
 def _pressure(crowds: DataFrame, along: str) -> DataFrame:
@@ -118,18 +141,34 @@ def _pressure(crowds: DataFrame, along: str) -> DataFrame:
     return crowds.groupBy(along).agg(F.sum(F.pow("count", 2)).alias("pressure"))
 
 
+def _relief(crowds: DataFrame, along: str, spared: int) -> float:
+    """The pairs that are saved if everybody sits out the `spared` most crowded sites or days."""
+    return sum(row.pressure for row in _pressure(crowds, along).orderBy(F.desc("pressure")).take(spared))
+
+
 def _meetings_around_crowds(
-    members: DataFrame, crowds: DataFrame, along: str, needed: int, seconds: float
+    members: DataFrame, crowds: DataFrame, along: str, needed: int, seconds: float, crowd: int
 ) -> DataFrame:
     """All meetings of the pairs that meet in `needed` values of the column `along`, and some of other pairs."""
     crowded_cells = materialize(crowds.join(_pressure(crowds, along), along).select(*_CELL, "pressure"))
     marked = members.join(crowded_cells, _CELL, "left")
-    worst = marked.dropna(subset="pressure").groupBy("plate").agg(F.max(F.struct("pressure", along)).alias("worst"))
-    sits_out = F.struct("pressure", along).eqNullSafe(F.col("worst")).alias("sits_out")
-    members = materialize(marked.join(materialize(worst), "plate", "left").select(*members.columns, sits_out))
-
-    found = materialize(_meetings_among(members.where(~F.col("sits_out")), seconds))
-    hopeful = found.groupBy(*_PAIR).agg(F.count_distinct(along).alias("spread")).where(F.col("spread") >= needed - 1)
+    value = F.struct("pressure", along)
+    worst = F.slice(F.sort_array(F.collect_set(value), asc=False), 1, needed - 1).alias("worst")
+    spared = materialize(marked.dropna(subset="pressure").groupBy("plate").agg(worst))
+    sits_out = F.coalesce(F.array_contains("worst", value), F.lit(False)).alias("sits_out")
+    members = materialize(marked.join(spared, "plate", "left").select(*members.columns, sits_out))
+
+    playing = members.where(~F.col("sits_out"))
+    found = materialize(_meetings_among(playing, _crowds(playing, crowd), seconds))
+    # A meeting is lost only in a crowd that both plates were in.
+    in_crowds = spared.select("plate", F.size("worst"))
+    hopeful = (
+        found.join(in_crowds.toDF("plate_a", "spared_a"), "plate_a")
+        .join(in_crowds.toDF("plate_b", "spared_b"), "plate_b")
+        .groupBy(*_PAIR, F.least("spared_a", "spared_b").alias("spared"))
+        .agg(F.size(F.collect_set(along)).alias("spread"))
+        .where(F.col("spread") + F.col("spared") >= needed)
+    )
     either_way = hopeful.select(*_PAIR).union(hopeful.select(*reversed(_PAIR))).toDF("plate", "other_plate")
     lost = (
         members.where("sits_out")

@@ -25,3 +25,12 @@ def test_a_reset_clock_does_not_pair_everyone_it_saw(spark, tmp_path):
     together = [passage(plate, f"2023-06-0{site} 08:00:00", site) for plate in ("P1", "P2") for site in (B, C)]
     pairs = convoy_pairs(spark, write_tables(tmp_path, passages=crowd + together))
     assert pairs.collect() == [("P1", "P2", 3, 3, 3, reset, at("2023-06-03 08:00:00"))]
+
+
+def test_two_crowds_of_the_same_plates_are_not_paired_either(spark, tmp_path):
+    # Every plate is also seen alone at a third site on a third day, so none can be ruled out beforehand.
+    resets = {A: at("2000-01-01 00:00:00"), B: at("2000-01-05 00:00:00")}
+    crowds = [passage(f"P{number}", reset, site) for number in range(100_000) for site, reset in resets.items()]
+    alone = [passage(f"P{number}", at("00:00:30", 10 * max(number, 1)), C) for number in range(100_000)]
+    pairs = convoy_pairs(spark, write_tables(tmp_path, passages=crowds + alone))
+    assert pairs.collect() == [("P0", "P1", 3, 3, 3, resets[A], at("00:00:40"))]
