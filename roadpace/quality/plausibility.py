@@ -1,6 +1,9 @@
 """Reject the sightings that a vehicle could not have reached from its last accepted one, its *anchor*.
 
-Each verdict depends on the verdicts before it, which no window function can express, so tasks walk the tracks.
+As long as every step is plausible the anchor is simply the previous sighting, which a window gives. From an
+implausible step on, each verdict depends on those before it, so tasks walk the track, up to the next pause that is
+long enough to come from anywhere. Clean tracks never leave the JVM.
+
 An oversized track is cut into slices that are walked side by side, each from a guess at the anchor it inherits.
 Slices whose guess proves wrong are walked again. A walk forgets its start as soon as it accepts a sighting that
 the true walk accepts too, so two passes usually settle everything; at worst each pass settles one more slice.
@@ -10,9 +13,10 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadpace.functions import clock
 from roadpace.functions.speed import MAX_AVERAGE
 from roadpace.operators.slicing import SLICE, split_oversized
 from roadpace.plans.distances import site_roads
@@ -26,10 +30,12 @@ _MIN_BUNDLE_ROWS = 75_000
 _TRACK = ["plate", "day"]
 _PIECE = [*_TRACK, SLICE]
 _SIGHTING = ["seen_at", "site_id"]
+_ROW = [*_PIECE, *_SIGHTING, "inherited"]
 _WALKED = (
     f"plate string, day date, {SLICE} int, seen_at timestamp_ntz, site_id bigint, inherited boolean, "
     "verdict struct<accepted:boolean, anchor_time:timestamp_ntz, anchor_site:bigint>"
 )
+_MICROS_PER_METRE_AT_ONE_KMH = 3_600_000
 _VERDICT = pa.struct([("accepted", pa.bool_()), ("anchor_time", pa.timestamp("us")), ("anchor_site", pa.int64())])
 
 
@@ -42,7 +48,7 @@ def screen_sightings(readings: DataFrame, roads: DataFrame, max_kmh: float = MAX
     split = split_oversized(rows, _TRACK, _SIGHTING)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bundles = min(tasks, split.estimated_rows // _MIN_BUNDLE_ROWS + 1)
-    walk = partial(_walk, roads=materialize(roads), bundles=bundles, max_kmh=max_kmh)
+    walk = partial(_judge, roads=materialize(roads), bundles=bundles, max_kmh=max_kmh)
 
     pieces = split.whole.withColumn(SLICE, F.lit(0))
     if split.sliced is not None:
@@ -75,47 +81,80 @@ def _with_inherited(sightings: DataFrame, slices: DataFrame) -> DataFrame:
     return sightings.unionByName(anchors)
 
 
-def _walk(pieces: DataFrame, roads: DataFrame, bundles: int, max_kmh: float) -> DataFrame:
-    """Walk every piece of track.
+def marked_steps(pieces: DataFrame, roads: DataFrame, max_kmh: float) -> DataFrame:
+    """The distinct sightings with the one `before`, whether that is `surely_anchor`, and if they are `surely_accepted`."""
+    in_order = Window.partitionBy(*_PIECE).orderBy(*_SIGHTING)
+    micros = clock.to_micros(clock.seconds_between("before.seen_at", "seen_at"))
+
+    def too_far(metres: str) -> Column:
+        return F.col(metres).cast("double") * _MICROS_PER_METRE_AT_ONE_KMH > max_kmh * micros
+
+    # Doubt starts at an implausible step, and ends at a sighting that is plausible from whichever anchor.
+    turning_point = F.when(too_far("metres"), False).when(~too_far("longest").eqNullSafe(True), True)
+    longest = roads.groupBy(F.col("to_site").alias("site_id")).agg(F.max("metres").alias("longest"))
+    return (
+        pieces.repartition(*_PIECE)
+        .distinct()
+        .withColumn("before", F.lag(F.struct(*_SIGHTING)).over(in_order))
+        .join(roads, (F.col("from_site") == F.col("before.site_id")) & (F.col("to_site") == F.col("site_id")), "left")
+        .join(longest, "site_id", "left")
+        .withColumn("surely_accepted", F.last(turning_point, ignorenulls=True).over(in_order))
+        .withColumn("surely_anchor", F.lag("surely_accepted", default=True).over(in_order))
+        .select(*_ROW, "before", "surely_accepted", "surely_anchor")
+    )
+
+
+def _judge(pieces: DataFrame, roads: DataFrame, bundles: int, max_kmh: float) -> DataFrame:
+    """The verdicts of every piece of track."""
+    steps = materialize(marked_steps(pieces, roads, max_kmh))
+    settled = F.col("surely_accepted") & F.col("surely_anchor")
+    walked = _walk(steps.where(~settled), roads, bundles, max_kmh)
+    return walked.union(steps.where(settled).select(*_ROW, "surely_accepted", "before.*"))
+
 
-    Spark sorts each bundle behind the roads that leave its sites, and a task streams through both. So nothing is
+def _walk(doubtful: DataFrame, roads: DataFrame, bundles: int, max_kmh: float) -> DataFrame:
+    """Walk the doubtful stretches.
+
+    Spark sorts each bundle behind the roads that lead to its sites, and a task streams through both. So nothing is
     broadcast, and a task holds one batch and one anchor however long a track is.
     """
 
     # Defined here so that it is shipped by value, and executors need not have this package installed.
     def walk_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows_of(*columns: pa.Array) -> Iterator[tuple]:
-            return zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns), strict=True)
+        def rows_of(rows: pa.RecordBatch, *names: str) -> Iterator[tuple]:
+            return zip(*(rows[name].cast("int64").to_numpy().tolist() for name in names), strict=True)
 
-        metres, walking, anchor_micros, anchor_site = {}, None, None, None
+        metres, anchor = {}, None
         for batch in batches:
-            known = batch.select(["site_id", "to_site", "metres"]).drop_null()
-            metres.update(((origin, end), length) for origin, end, length in rows_of(*known.columns))
-            seen = batch.select([*_PIECE, *_SIGHTING, "inherited"]).drop_null()
-            stops = rows_of(seen["seen_at"].cast("int64"), seen["site_id"])
+            known = batch.select(["from_site", "site_id", "metres"]).drop_null()
+            metres.update(((origin, end), length) for origin, end, length in rows_of(known, *known.column_names))
+            seen = batch.filter(batch["plate"].is_valid())
             verdicts = []
-            for piece, (micros, site) in zip(rows_of(*seen.select(_PIECE).columns), stops, strict=True):
-                if piece != walking:
-                    walking, anchor_micros, anchor_site = piece, None, None
-                distance = metres.get((anchor_site, site), 0)
-                accepted = distance <= 0 or distance * 3_600_000 <= max_kmh * (micros - anchor_micros)
-                verdicts.append((accepted, anchor_micros, anchor_site))
-                if accepted:
-                    anchor_micros, anchor_site = micros, site
-            yield seen.append_column("verdict", pa.array(verdicts, _VERDICT))
-
-    bundled = pieces.withColumn("bundle", F.pmod(F.hash(*_PIECE), bundles))
-    leaving = roads.withColumnRenamed("from_site", "site_id")
+            for micros, site, starts, *before in rows_of(seen, *_SIGHTING, "surely_anchor", "time_before", "from_site"):
+                anchor = before if starts else anchor
+                distance = metres.get((anchor[1], site), 0)
+                accepted = distance * _MICROS_PER_METRE_AT_ONE_KMH <= max_kmh * (micros - anchor[0])
+                verdicts.append((accepted, *anchor))
+                anchor = (micros, site) if accepted else anchor
+            yield seen.select(_ROW).append_column("verdict", pa.array(verdicts, _VERDICT))
+
+    bundled = doubtful.select(
+        *_ROW,
+        "surely_anchor",
+        F.col("before.seen_at").alias("time_before"),
+        F.col("before.site_id").alias("from_site"),
+        F.pmod(F.hash(*_PIECE), bundles).alias("bundle"),
+    )
+    # Nothing may come between the repartitioning and the walk that could make Spark deal the rows out anew.
     return (
         bundled.select("bundle", "site_id")
         .distinct()
-        .join(leaving, "site_id")
+        .join(roads.withColumnRenamed("to_site", "site_id"), "site_id")
         .unionByName(bundled, allowMissingColumns=True)
         .repartitionById(bundles, "bundle")
-        .distinct()
         .sortWithinPartitions("bundle", *_PIECE, *_SIGHTING)
         .mapInArrow(walk_sorted, _WALKED)
-        .select(*_PIECE, *_SIGHTING, "inherited", "verdict.*")
+        .select(*_ROW, "verdict.*")
     )
 
 

@@ -5,8 +5,9 @@ from datetime import timedelta
 import pytest
 
 from roadpace.definitions import definition
+from roadpace.quality import plausibility
 from roadpace.quality.plausibility import implausible_sighting_filter
-from tests.city import A, B, at, matrix_rows, passage, write_tables
+from tests.city import A, B, C, at, matrix_rows, passage, write_tables
 from tests.compare import sql_rows
 
 
@@ -28,6 +29,25 @@ def test_whole_tracks(spark, either_dir):
     assert_equals_sequential_walk(spark, either_dir)
 
 
+@pytest.mark.parametrize("all_keys", ["false", "true"])
+def test_several_bundles_under_either_planner_setting(spark, medium_dir, monkeypatch, request, all_keys):
+    setting = "spark.sql.requireAllClusterKeysForDistribution"
+    spark.conf.set(setting, all_keys)
+    request.addfinalizer(lambda: spark.conf.unset(setting))
+    monkeypatch.setattr(plausibility, "_MIN_BUNDLE_ROWS", 5_000)
+    assert_equals_sequential_walk(spark, medium_dir)
+
+
+def test_only_doubtful_stretches_are_walked(spark, tmp_path, monkeypatch):
+    walked, walk = [], plausibility._walk
+    monkeypatch.setattr(plausibility, "_walk", lambda rows, *rest: walked.extend(rows.collect()) or walk(rows, *rest))
+    clean = [passage("CLEAN", at("08:00:00", 300 * step), site) for step, site in enumerate((A, B, C, B, A))]
+    stops = ((0, A), (1, B), (30, B), (3600, C), (4000, B))
+    cloned = [passage("CLONED", at("08:00:00", seconds), site) for seconds, site in stops]
+    assert_equals_sequential_walk(spark, write_tables(tmp_path, passages=clean + cloned))
+    assert sorted((row.plate, row.seen_at) for row in walked) == [("CLONED", at("08:00:00", s)) for s in (1, 30, 3600)]
+
+
 @pytest.mark.usefixtures("tiny_slices")
 class TestInSlices:
     def test_boundary_cases(self, spark, awkward_dir):
