@@ -69,6 +69,12 @@ TABLES: dict[str, Schema] = {
     "loaded_speeds": TARGET,
     "load_history": {"data_hora": "timestamp_ntz"},
     "snapshot_lines": {"line_id": "bigint", "file_name": "string", "line_text": "string"},
+    "incident_reports": {
+        "report_id": "bigint",
+        "site_id": "bigint",
+        "reported_from": "timestamp_ntz",
+        "reported_until": "timestamp_ntz",
+    },
 }
 
 

@@ -113,6 +113,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     plates = ["OLD0001", *PLATES]
     loaded = [speed_row(row_id, pick.choice(times), pick.choice(plates), pick.choice(speeds)) for row_id in ids]
     lines = [None, "", HEADER, *OK_LINES, *BAD_LINES]
+    spells = [(0, 60), (0, 1800), (30, 4000), (60, 0)]
+    reports = [
+        (pick.randrange(12), pick.choice([1, 2, 3, 4, 99, None]), *(at(start, seconds) for seconds in spell))
+        for start, spell in product(STARTS, spells)
+    ]
     return {
         "passages": awkward_passages(seed),
         "devices": [(1, "007"), (2, "007"), (3, " S3 "), (4, None), (5, ""), (6, "unused")],
@@ -137,4 +142,5 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "loaded_speeds": [*loaded, *loaded[:3], speed_row(70, times[0])],
         "load_history": [(None,), (at(times[0]),), (at("2023-03-03 23:59:59.9"),), (at("2022-12-31 00:00:00"),)],
         "snapshot_lines": [(3 * n, pick.choice(["a.csv", "b.csv", None]), text) for n, text in enumerate(lines)],
+        "incident_reports": [*reports, *reports[:5], (5_000_000_000, 1, None, at(STARTS[-1]))],
     }
