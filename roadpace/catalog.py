@@ -1,6 +1,6 @@
 """The queries that the command line can run. Each takes `(spark, data_dir)` and optional parameters."""
 
-from roadpace.loading import archive, incremental, late_arrivals, maintenance
+from roadpace.loading import archive, incremental, late_arrivals, maintenance, retention
 from roadpace.models import incidents, missed_sites, next_site, travel_time, usage, vehicle_class, volume
 from roadpace.plans import batches, extract, speeds
 from roadpace.quality import devices, losses, matrix, method, misreads, plausibility, target
@@ -8,7 +8,7 @@ from roadpace.streaming import sites as live_sites
 from roadpace.streaming import snapshots as live_snapshots
 from roadpace.streaming import speeds as live_speeds
 from roadpace.streaming import vehicles as live_vehicles
-from roadpace.traffic import estimates, network, regions, segments, sites
+from roadpace.traffic import estimates, incident_costs, network, regions, segments, sites
 from roadpace.vehicles import convoys, enforcement, movements
 
 QUERIES = {
@@ -26,9 +26,12 @@ QUERIES = {
         incremental.half_day_backfill,
         incremental.csv_snapshot_export,
         late_arrivals.late_passage_merge,
+        late_arrivals.late_target_merge,
         maintenance.reload_loaded_days,
         maintenance.target_deduplication,
+        maintenance.target_id_repair,
         maintenance.history_sync,
+        retention.plate_retention,
         archive.snapshot_import,
         archive.snapshot_recovery,
         archive.snapshot_reconciliation,
@@ -72,6 +75,7 @@ QUERIES = {
         sites.lane_headways,
         segments.segment_travel_times,
         segments.segment_delay_ranking,
+        incident_costs.incident_impact,
         regions.speed_rollup,
         regions.speed_profile_by_minute,
         network.site_flow_rank,

@@ -10,12 +10,13 @@ from pathlib import Path
 from typing import get_args
 
 from roadpace.catalog import QUERIES, STREAM_JOBS
-from roadpace.loading import archive, late_arrivals, maintenance
+from roadpace.loading import archive, late_arrivals, maintenance, retention
 from roadpace.loading.between_databases import load_between_databases
 from roadpace.loading.incremental import LoadOptions, load_missing_days
-from roadpace.plans.batches import CLOSED_DAYS, Batching, days_between, on_days
+from roadpace.plans.batches import CLOSED_DAYS, Batching, days_between
 from roadpace.session import build_session
 from roadpace.sources.database import Database
+from roadpace.sources.partitioned import obsolete_folders
 from roadpace.sources.snapshot_lines import read_lines
 from roadpace.sources.snapshots import SnapshotFolder
 from roadpace.sources.tables import parquet_tables, read_table
@@ -27,10 +28,15 @@ log = logging.getLogger(__name__)
 _ARGUMENTS = {
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "one of the names that `list` shows"},
     "job": {"choices": STREAM_JOBS},
+    "table": {"help": "folder of a target, of snapshots, of an archive or of one of a stream's tables"},
     "--data": {"required": True, "help": "folder of the input tables, each named <table>.parquet"},
     "--target": {"required": True, "help": "folder of the day-partitioned target"},
     "--snapshots": {"required": True, "help": "folder of the CSV snapshots"},
     "--quarantine": {"required": True, "help": "table that damaged lines are appended to"},
+    "--renumbered": {"required": True, "help": "table of the old and new ids of renumbered rows"},
+    "--archive": {"required": True, "help": "folder of the archive of snapshot lines"},
+    "--before": {"required": True, "type": date.fromisoformat, "help": "the first day whose plates stay"},
+    "--secret-file": {"required": True, "help": "local file with the secret that keys the pseudonyms"},
     "--history": {"required": True, "help": "Parquet folder of the load history"},
     "--folder": {"required": True, "help": "folder of the job's tables and checkpoint"},
     "--connections": {"required": True, "help": 'JSON file with the "source" and "warehouse" database settings'},
@@ -80,7 +86,8 @@ def load_database(args: Namespace) -> None:
     spark = build_session()
     settings = json.loads(Path(args.connections).read_text(encoding="utf-8"))
     source, warehouse = Database(**settings["source"]), Database(**settings["warehouse"])
-    load_between_databases(spark, source, warehouse, SnapshotFolder(spark, args.snapshots), _load_options(args))
+    snapshots = SnapshotFolder(spark, args.snapshots)
+    load_between_databases(spark, source, warehouse, snapshots, _load_options(args), args.ignore_history)
 
 
 def adopt(args: Namespace) -> None:
@@ -90,9 +97,10 @@ def adopt(args: Namespace) -> None:
 
 
 def reload(args: Namespace) -> None:
-    """Replace loaded days by a fresh computation."""
+    """Replace loaded days and their snapshots by a fresh computation."""
     spark = build_session()
-    replaced = maintenance.reload_days(parquet_tables(spark, args.data), ParquetTarget(spark, args.target), args.days)
+    target, snapshots = ParquetTarget(spark, args.target), SnapshotFolder(spark, args.snapshots)
+    replaced = maintenance.reload_days(parquet_tables(spark, args.data), target, snapshots, args.days)
     log.info("%d days replaced", len(replaced))
 
 
@@ -104,7 +112,37 @@ def deduplicate(args: Namespace) -> None:
 def recover(args: Namespace) -> None:
     """Append the rows of the CSV snapshots that the target lacks."""
     spark = build_session()
-    archive.recover_rows(read_lines(spark, args.snapshots), ParquetTarget(spark, args.target), args.quarantine)
+    lines = read_lines(spark, SnapshotFolder(spark, args.snapshots).folders())
+    archive.recover_rows(lines, ParquetTarget(spark, args.target), args.quarantine)
+
+
+def repair_ids(args: Namespace) -> None:
+    """Give new ids to the target's rows that share one, and log them."""
+    spark = build_session()
+    maintenance.repair_ids(ParquetTarget(spark, args.target), maintenance.renumbering_log(spark, args.renumbered))
+
+
+def archive_lines(args: Namespace) -> None:
+    """Start an archive from the data folder's snapshot_lines."""
+    spark = build_session()
+    lines = retention.LineArchive(spark, args.archive)
+    if not lines.table.exists():
+        lines.add(read_table(spark, args.data, "snapshot_lines"))
+
+
+def expire_plates(args: Namespace) -> None:
+    """Replace the plates before a day by pseudonyms, and print the replaced folders that are left to delete."""
+    spark = build_session()
+    target, lines = ParquetTarget(spark, args.target), retention.LineArchive(spark, args.archive)
+    secret = Path(args.secret_file).read_text(encoding="utf-8").strip()
+    for folder in retention.expire_plates(target, lines, args.before, secret):
+        print(folder)
+
+
+def obsolete(args: Namespace) -> None:
+    """Print the folders that earlier runs left in a table and that its current version does not need."""
+    for folder in obsolete_folders(build_session(), args.table):
+        print(folder)
 
 
 def sync_history(args: Namespace) -> None:
@@ -115,10 +153,11 @@ def sync_history(args: Namespace) -> None:
 def merge_late(args: Namespace) -> None:
     """Merge into the target the passages of a range of days that missed their nightly load."""
     spark = build_session()
-    in_range = on_days("datahorapassagem", days_between(args.first_day, args.last_day))
-    is_late = in_range & late_arrivals.missed_its_load(args.load_time)
-    target, tables = ParquetTarget(spark, args.target), parquet_tables(spark, args.data)
-    log.info("%d rows changed", late_arrivals.merge_late_into_target(target, tables, is_late).count())
+    target, snapshots = ParquetTarget(spark, args.target), SnapshotFolder(spark, args.snapshots)
+    days = target.days(days_between(args.first_day, args.last_day))
+    is_late = late_arrivals.missed_its_load(args.load_time)
+    changes = late_arrivals.merge_late_into_target(target, snapshots, parquet_tables(spark, args.data), days, is_late)
+    log.info("%d rows changed", changes.count())
 
 
 def stream(args: Namespace) -> None:
@@ -133,13 +172,17 @@ _COMMANDS = {
     "list": (list_queries, ()),
     "query": (run_query, ("query", "--data", "--output", "--set")),
     "load": (load, ("--data", "--target", *_LOAD_ARGUMENTS, "--ignore-history")),
-    "load-database": (load_database, ("--connections", *_LOAD_ARGUMENTS)),
+    "load-database": (load_database, ("--connections", *_LOAD_ARGUMENTS, "--ignore-history")),
     "adopt": (adopt, ("--data", "--target")),
-    "reload": (reload, ("--data", "--target", "--days")),
+    "reload": (reload, ("--data", "--target", "--snapshots", "--days")),
     "deduplicate": (deduplicate, ("--target",)),
     "recover": (recover, ("--snapshots", "--target", "--quarantine")),
     "sync-history": (sync_history, ("--history", "--target")),
-    "merge-late": (merge_late, ("--data", "--target", "--first-day", "--last-day", "--load-time")),
+    "merge-late": (merge_late, ("--data", "--target", "--snapshots", "--first-day", "--last-day", "--load-time")),
+    "repair-ids": (repair_ids, ("--target", "--renumbered")),
+    "archive-lines": (archive_lines, ("--data", "--archive")),
+    "expire-plates": (expire_plates, ("--target", "--archive", "--before", "--secret-file")),
+    "obsolete": (obsolete, ("table",)),
     "stream": (stream, ("job", "--data", "--folder", "--every")),
 }
 

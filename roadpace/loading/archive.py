@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpace.loading.prepared import CONTENT_ORDER
 from roadpace.operators.numbering import number_rows
 from roadpace.sources import schemas
 from roadpace.sources.folders import Folder
@@ -12,8 +13,6 @@ from roadpace.sources.snapshot_lines import bad_lines, ok_rows, parse_lines
 from roadpace.sources.tables import read_table
 from roadpace.sources.target import ParquetTarget, working_copy
 
-_RECOVERY_ORDER = ("placa_veiculo", *(name for name in schemas.SPEEDS if name != "placa_veiculo"))
-
 
 def import_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write sound lines to the new table `rows` and damaged ones to `quarantine`; return every line's outcome."""
@@ -33,7 +32,7 @@ def recover_rows(lines: DataFrame, target: ParquetTarget, quarantine_path: str)
         archived = with_day(ok_rows(parsed).select(*schemas.SPEEDS))
         loaded = target.read(distinct_values(archived)).select(*schemas.SPEEDS)
         with materialized(archived.distinct().join(loaded.distinct(), list(schemas.SPEEDS), "left_anti")) as absent:
-            target.append(number_rows(absent, "day", _RECOVERY_ORDER, target.last_id()))
+            target.append(number_rows(absent, "day", CONTENT_ORDER, target.last_id()))
 
 
 def _quarantine(lines: DataFrame, path: str) -> None:

@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpace.loading.incremental import ID_ORDER
+from roadpace.loading.prepared import CONTENT_ORDER, prepared
 from roadpace.operators.numbering import number_rows
 from roadpace.plans.batches import on_days
-from roadpace.plans.speeds import measured_passages, speed_rows
 from roadpace.sources import schemas
-from roadpace.sources.partitioned import clustered, distinct_values, with_day
+from roadpace.sources.partitioned import PartitionedTable, clustered, distinct_values, with_day
 from roadpace.sources.scratch import materialized, work_folder
+from roadpace.sources.snapshots import SnapshotFolder
 from roadpace.sources.tables import Tables, parquet_tables, read_table
 from roadpace.sources.target import ParquetTarget, working_copy
 
@@ -34,15 +34,17 @@ def day_totals(target_rows: DataFrame) -> DataFrame:
     )
 
 
-def reload_days(tables: Tables, target: ParquetTarget, days: Collection[date] | None = None) -> set[date]:
-    """Compute loaded days afresh and replace them, under new ids. Returns the days that were replaced.
+def reload_days(
+    tables: Tables, target: ParquetTarget, snapshots: SnapshotFolder, days: Collection[date] | None = None
+) -> set[date]:
+    """Compute loaded days afresh and replace them, under new ids, and their snapshots. Returns those days.
 
     Considers all loaded days, or those among `days`. A day for which the source yields no speed stays as it is.
     """
-    passages = tables["passages"].where(on_days("datahorapassagem", target.days(days)))
-    with materialized(with_day(speed_rows(measured_passages(passages, tables)))) as fresh:
-        target.replace(number_rows(fresh, "day", ID_ORDER, target.last_id()))
-        return distinct_values(fresh)
+    with prepared(tables, target.days(days)) as computed:
+        computed.publish(snapshots, computed.days())
+        target.replace(computed.target_rows(target.last_id()))
+        return computed.days()
 
 
 def remove_copies(target: ParquetTarget) -> dict[date, int]:
@@ -50,8 +52,7 @@ def remove_copies(target: ParquetTarget) -> dict[date, int]:
 
     Days without copies are not rewritten.
     """
-    groups = target.read().groupBy(*schemas.SPEEDS).agg(F.min("id").alias("id"), (F.count("*") - 1).alias("surplus"))
-    with materialized(with_day(groups)) as kept:
+    with materialized(_without_copies(target)) as kept:
         removed = dict(sorted(kept.where(F.col("surplus") > 0).groupBy("day").sum("surplus").collect()))
         target.replace(clustered(kept.where(on_days("data_hora", removed))))
     for day, rows in removed.items():
@@ -59,6 +60,38 @@ def remove_copies(target: ParquetTarget) -> dict[date, int]:
     return removed
 
 
+def renumbering_log(spark: SparkSession, path: str) -> PartitionedTable:
+    """The table of old and new ids that `repair_ids` keeps, with a partition per repair."""
+    return PartitionedTable(spark, path, {"old_id": "bigint", "new_id": "bigint", "after_id": "bigint"})
+
+
+def repair_ids(target: ParquetTarget, renumbered: PartitionedTable) -> None:
+    """Make `id` a key: remove copies as `remove_copies` does, and give new ids to rows that still share one.
+
+    Of the rows with one id, the first by their other columns keeps it. The others follow the highest id that the
+    target had, by day and plate. Their old and new ids are logged first, and all affected days then change in one
+    step, so a run that stops is completed by running it again.
+    """
+    last_id, content = target.last_id(), F.struct(*schemas.SPEEDS)
+    with materialized(_without_copies(target)) as kept:
+        holders = kept.groupBy("id").agg(F.min(content).alias("holder"), F.count("*").alias("sharing"))
+        with (
+            materialized(holders.where(F.col("sharing") > 1)) as shared,
+            materialized(kept.join(shared, "id").where(content != F.col("holder")).select(*kept.columns)) as colliding,
+            materialized(number_rows(colliding.withColumnRenamed("id", "old_id"), "day", CONTENT_ORDER, last_id)) as moved,
+        ):
+            renumbered.replace(moved.withColumns({"new_id": F.col("id"), "after_id": F.lit(last_id)}))
+            days = distinct_values(moved) | distinct_values(kept.where(F.col("surplus") > 0))
+            staying = kept.where(on_days("data_hora", days)).join(moved, list(schemas.SPEEDS), "left_anti")
+            target.replace(clustered(staying.unionByName(moved.select(*kept.columns))))
+
+
+def _without_copies(target: ParquetTarget) -> DataFrame:
+    """The rows that differ apart from id, each with its smallest `id`, its `surplus` copies and its `day`."""
+    groups = target.read().groupBy(*schemas.SPEEDS)
+    return with_day(groups.agg(F.min("id").alias("id"), (F.count("*") - 1).alias("surplus")))
+
+
 def times_missing_from(history: DataFrame, target_rows: DataFrame) -> DataFrame:
     """Each `data_hora` as many times as the target holds it more often than the history.
 
@@ -90,7 +123,7 @@ def reload_loaded_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse reloading all loaded days on a copy of the target, and return each day's figures before and after."""
     tables = parquet_tables(spark, data_dir)
     target = working_copy(spark, data_dir)
-    replaced = reload_days(tables, target)
+    replaced = reload_days(tables, target, SnapshotFolder(spark, work_folder(spark, "snapshots")))
     return (
         day_totals(target.read())
         .join(_rows_per_day(tables["loaded_speeds"], "rows_before"), "load_day")
@@ -106,6 +139,14 @@ def target_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def target_id_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse making the target's ids unique again, and return the repaired copy with each row's `old_id`."""
+    target, renumbered = working_copy(spark, data_dir), renumbering_log(spark, work_folder(spark, "renumbered"))
+    repair_ids(target, renumbered)
+    repaired = target.read().join(renumbered.read(), F.col("id") == F.col("new_id"), "left")
+    return repaired.select(*schemas.TARGET, F.coalesce("old_id", "id").alias("old_id"))
+
+
 def history_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse bringing a copy of the load history up to date with the target, and return the rows added per day."""
     history = read_table(spark, data_dir, "load_history")

@@ -1,5 +1,6 @@
 """Folder operations on whichever Hadoop file system holds a path."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -40,20 +41,42 @@ class Folder:
         """Make the folder and its parents, if they are absent."""
         self._files.mkdirs(self._path)
 
-    def move_entry(self, name: str, destination: "Folder") -> None:
-        """Move one entry, in a single rename, into an existing folder that has none of that name."""
-        if not self._files.rename(self._path.suffix(f"/{name}"), destination._path.suffix(f"/{name}")):
-            raise OSError(f"could not move {self.path}/{name} to {destination.path}")
+    def is_folder(self) -> bool:
+        """Whether there is a folder at the path, and not a file or nothing."""
+        return self.exists() and self._files.getFileStatus(self._path).isDirectory()
+
+    def size(self) -> int:
+        """The bytes of all files at or under the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file where there is none."""
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(text.encode())
 
 
 class OwnFolder(Folder):
     """A folder with a unique name that this run creates. Only such folders are ever removed."""
 
     def __init__(self, parent: Folder, purpose: str) -> None:
-        self.name = f"{purpose}-{uuid4().hex}"
-        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+        super().__init__(parent.spark, f"{parent.path}/{purpose}-{uuid4().hex}")
         self.create()
 
+    def move_to(self, destination: Folder) -> None:
+        """Give the folder, in a single rename, a path at which there is nothing yet."""
+        if destination.exists() or not self._files.rename(self._path, destination._path):
+            raise OSError(f"could not move {self.path} to {destination.path}")
+        self.path, self._path = destination.path, destination._path
+
+    def remove_entry(self, name: str) -> None:
+        """Remove one of the entries that this run wrote into the folder."""
+        self._files.delete(self._path.suffix(f"/{name}"), True)
+
     def remove(self) -> None:
         """Remove the folder with what this run wrote into it."""
         self._files.delete(self._path, True)

@@ -1,7 +1,10 @@
-"""Ordinary partitioned tables whose partitions appear, or are replaced, wholly or not at all."""
+"""Partitioned tables that change from one version to the next in a single step."""
 
-from collections.abc import Collection, Mapping
+import json
+from collections import deque
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,19 +13,35 @@ from roadpace.sources import schemas
 from roadpace.sources.folders import Folder, OwnFolder
 
 PartitionValue = date | int | str
+# For each partition, the versions whose folders hold its rows, oldest first.
+Pieces = Mapping[PartitionValue, list[int]]
+
+# A reader keeps its files while fewer than this many further versions are published.
+KEPT_VERSIONS = 3
+MAX_PIECES = 12
 
 _PARSERS = {"date": date.fromisoformat, "bigint": int, "string": str}
+_MANIFEST = "_manifest.json"
+
+
+class Manifest(NamedTuple):
+    """What a version of a table consists of, and the last micro-batch that it includes, if it is fed by a stream."""
+
+    version: int
+    pieces: Pieces
+    last_batch: int | None
 
 
 class PartitionedTable:
-    """A table with one `column=value` folder per value of its last column, which must not be null.
+    """A table with one partition per value of its last column, which must not be null.
 
-    Any Spark reader can read the folder. This class is the handle of its single writer: executors write all new
-    rows under `_pending`, and each partition is then published by a rename, in ascending order. Spark's own
-    commit moves files in no particular order, so a stop could leave half a day, or a later day without an earlier
-    one. Replaced partitions are kept under `_superseded`; nothing that was once published is deleted.
+    A write puts its new rows and a manifest of the whole table into a folder under `_pending`. One rename to
+    `_versions/version=<n>` then publishes it. Readers follow the manifest of the highest version and change no file,
+    so wherever a writer stops they see all of a write or none of it. Read the table through this class; a plain Spark
+    reader finds no data in the folder.
 
-    The guarantee needs a file system with atomic folder renames, such as HDFS.
+    There may be one writer at a time, on a file system with atomic folder renames such as HDFS. A handle removes the
+    files that it wrote itself once they are replaced. Those of earlier runs it only lists, as `obsolete`.
     """
 
     def __init__(
@@ -37,51 +56,63 @@ class PartitionedTable:
         self.schema = schema
         self.column = list(schema)[-1]
         self._root = Folder(spark, path)
+        self._versions = self._root / "_versions"
         self._format = file_format
         self._options = options or {}
+        self._written: dict[int, tuple[OwnFolder, set[PartitionValue]]] = {}
+        self._recent: deque[Manifest] = deque(maxlen=KEPT_VERSIONS)
+
+    def exists(self) -> bool:
+        """Whether a version has been published."""
+        return bool(self._versions.names())
 
-    def __contains__(self, value: PartitionValue) -> bool:
-        return (self._root / self._name(value)).exists()
+    def manifest(self) -> Manifest:
+        """The current version."""
+        if foreign := self._root.names():
+            raise ValueError(f"{self._root.path} is not a table partitioned by {self.column}: it holds {foreign[0]}")
+        version, stored = _newest(self._versions)
+        pieces = {self._parse(name): versions for name, versions in stored["pieces"].items()}
+        return Manifest(version, pieces, stored["last_batch"])
 
     def partitions(self) -> list[PartitionValue]:
-        """The published partitions in ascending order. Each has at least one row."""
-        self._finish_interrupted_swap()
-        return self._values_in(self._root)
+        """The partitions in ascending order. Each has at least one row."""
+        return sorted(self.manifest().pieces)
+
+    def pieces(self, partitions: Collection[PartitionValue] | None = None) -> Pieces:
+        """The current pieces of the given partitions, or of all."""
+        current = self.manifest().pieces
+        return current if partitions is None else {value: current[value] for value in partitions if value in current}
+
+    def paths(self, pieces: Pieces) -> list[str]:
+        """The folders of the pieces."""
+        return [
+            f"{self._versions.path}/version={version}/{self._name(value)}"
+            for value in sorted(pieces)
+            for version in pieces[value]
+        ]
 
     def read(self, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all. Use them before those partitions are replaced."""
-        values = [value for value in self.partitions() if partitions is None or value in partitions]
-        if not values:
-            return self.spark.range(0).select(*(F.lit(None).cast(k).alias(n) for n, k in self.schema.items()))
-        reader = self.spark.read.schema(schemas.ddl(self.schema)).options(basePath=self._root.path, **self._options)
-        return reader.load([f"{self._root.path}/{self._name(value)}" for value in values], self._format)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. A new partition appears at once; an existing one gains its new files one by one."""
-        existing = set(self.partitions())
-        staged = self._stage(rows)
-        for value in self._values_in(staged):
-            if value in existing:
-                files, partition = staged / self._name(value), self._root / self._name(value)
-                for file in files.names():
-                    files.move_entry(file, partition)
-            else:
-                self.publish(staged, value)
-        staged.remove()
+        """The current rows of the given partitions, or of all."""
+        return self.read_pieces(self.pieces(partitions))
+
+    def read_pieces(self, pieces: Pieces) -> DataFrame:
+        """The rows of the pieces."""
+        if not pieces:
+            return self.spark.range(0).select(*(F.lit(None).cast(k).alias(n) for n, k in self.schema.items())).limit(0)
+        reader = self.spark.read.schema(schemas.ddl(self.schema)).options(basePath=self._versions.path, **self._options)
+        return reader.load(self.paths(pieces), self._format).select(*self.schema)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows, and note the micro-batch that they complete, if any."""
+        self._write(rows, lambda pieces, _: pieces, batch_id)
 
     def replace(self, rows: DataFrame, partitions: Collection[PartitionValue] = ()) -> None:
         """Swap in the partitions that `rows` has. Those of `partitions` that it lacks become empty."""
-        existing = set(self.partitions())
-        staged = self._stage(rows)
-        incoming = set(self._values_in(staged))
-        superseded = self._root / f"_superseded/{staged.name}"
-        for value in sorted(incoming.union(partitions)):
-            if value in existing:
-                superseded.create()
-                self._root.move_entry(self._name(value), superseded)
-            if value in incoming:
-                self.publish(staged, value)
-        staged.remove()
+
+        def untouched(pieces: Pieces, incoming: set[PartitionValue]) -> Pieces:
+            return {value: held for value, held in pieces.items() if value not in incoming and value not in partitions}
+
+        self._write(rows, untouched)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Make `rows` the only rows of the `groups`, whose columns include the partition column.
@@ -92,33 +123,91 @@ class PartitionedTable:
         others = self.read(partitions).join(groups, groups.columns, "left_anti")
         self.replace(clustered(others.unionByName(rows.select(*self.schema)), self.column), partitions)
 
-    def publish(self, staged: Folder, value: PartitionValue) -> None:
-        """Make one completely written partition visible."""
-        staged.move_entry(self._name(value), self._root)
+    def compact(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Pass the newest pieces of each partition that has over `MAX_PIECES` through `merge`, and store them as one.
 
-    def _stage(self, rows: DataFrame) -> OwnFolder:
+        An old piece stays as long as it outweighs all later ones, so a row is rewritten a logarithmic number of times.
+        """
+        crowded = {value: held for value, held in self.pieces().items() if len(held) > MAX_PIECES}
+        if not crowded:
+            return
+        cuts = {value: self._settled_pieces(value, held) for value, held in crowded.items()}
+        merged = merge(self.read_pieces({value: held[cuts[value] :] for value, held in crowded.items()}))
+        self._write(
+            clustered(merged, self.column), lambda pieces, _: {v: held[: cuts.get(v)] for v, held in pieces.items()}
+        )
+
+    def publish(self, staged: OwnFolder, version: int) -> None:
+        """Make a completely written version the current one."""
+        self._versions.create()
+        staged.move_to(self._versions / f"version={version}")
+
+    def sweep(self, kept_versions: int = KEPT_VERSIONS) -> None:
+        """Remove what this handle wrote and none of its last `kept_versions` versions needs."""
+        kept = list(self._recent)[-kept_versions:]
+        for version, (folder, values) in list(self._written.items()):
+            needed = {value for value in values if any(version in one.pieces.get(value, ()) for one in kept)}
+            for value in values - needed:
+                folder.remove_entry(self._name(value))
+            values &= needed
+            if not needed and version < kept[0].version:
+                folder.remove()
+                del self._written[version]
+
+    def obsolete(self) -> list[str]:
+        """The table's `obsolete_folders`."""
+        return obsolete_folders(self.spark, self._root.path)
+
+    def _write(
+        self, rows: DataFrame, surviving: Callable[[Pieces, set[PartitionValue]], Pieces], batch_id: int | None = None
+    ) -> None:
+        before = self.manifest()
+        version, last_batch = before.version + 1, before.last_batch if batch_id is None else batch_id
         staged = OwnFolder(self._root / "_pending", "write")
         writer = rows.select(*self.schema).write.options(**self._options).partitionBy(self.column)
         writer.save(staged.path, self._format, mode="append")
-        return staged
-
-    def _finish_interrupted_swap(self) -> None:
-        """Publish the successor of a partition that was moved aside just before a stop."""
-        for write in (self._root / "_pending").names():
-            staged = self._root / f"_pending/{write}"
-            moved_aside = set(self._values_in(self._root / f"_superseded/{write}"))
-            for value in moved_aside.intersection(self._values_in(staged)):
-                self.publish(staged, value)
+        incoming = self._values_in(staged)
+        pieces = {value: held for value, held in surviving(before.pieces, incoming).items() if held}
+        pieces |= {value: [*pieces.get(value, ()), version] for value in incoming}
+        if pieces == before.pieces:
+            staged.remove()
+            return
+        named = {self._name(value): pieces[value] for value in sorted(pieces)}
+        (staged / _MANIFEST).write_text(json.dumps({"pieces": named, "last_batch": last_batch}))
+        self.publish(staged, version)
+        self._written[version] = staged, incoming
+        self._recent.append(Manifest(version, pieces, last_batch))
+        self.sweep()
+
+    def _settled_pieces(self, value: PartitionValue, held: list[int]) -> int:
+        sizes = [Folder(self.spark, path).size() for path in self.paths({value: held})]
+        return next((count for count, size in enumerate(sizes[:-2]) if size <= sum(sizes[count + 1 :])), len(held) - 2)
 
     def _name(self, value: PartitionValue) -> str:
         return f"{self.column}={value}"
 
-    def _values_in(self, folder: Folder) -> list[PartitionValue]:
-        prefix, parse = self._name(""), _PARSERS[self.schema[self.column]]
-        names = folder.names()
-        if foreign := [name for name in names if not name.startswith(prefix)]:
-            raise ValueError(f"{folder.path} is not a table partitioned by {self.column}: it holds {foreign[0]}")
-        return sorted(parse(name.removeprefix(prefix)) for name in names)
+    def _parse(self, name: str) -> PartitionValue:
+        return _PARSERS[self.schema[self.column]](name.removeprefix(self._name("")))
+
+    def _values_in(self, folder: Folder) -> set[PartitionValue]:
+        return set(map(self._parse, folder.names()))
+
+
+def obsolete_folders(spark: SparkSession, path: str) -> list[str]:
+    """A table's replaced pieces and unfinished writes. They may be deleted while no job uses the table."""
+    versions, pending = Folder(spark, path) / "_versions", Folder(spark, path) / "_pending"
+    needed = {f"version={number}/{name}" for name, held in _newest(versions)[1]["pieces"].items() for number in held}
+    stored = {f"{version}/{name}" for version in versions.names() for name in (versions / version).names()}
+    unfinished = [f"{pending.path}/{name}" for name in pending.names()]
+    return [f"{versions.path}/{piece}" for piece in sorted(stored - needed)] + unfinished
+
+
+def _newest(versions: Folder) -> tuple[int, dict]:
+    """The highest version and its manifest as stored. An empty table is at version 0."""
+    version = max((int(name.removeprefix("version=")) for name in versions.names()), default=0)
+    if not version:
+        return 0, {"pieces": {}, "last_batch": None}
+    return version, json.loads((versions / f"version={version}/{_MANIFEST}").read_text())
 
 
 def daily_table(spark: SparkSession, path: str, schema: schemas.Schema) -> PartitionedTable:

@@ -27,9 +27,9 @@ _SPELLINGS = {
 }
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files anywhere under a folder, as a table of snapshot lines."""
-    return spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True).select(
+def read_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The CSV files anywhere under the folders, as a table of snapshot lines."""
+    return spark.read.text(folders, pathGlobFilter="*.csv", recursiveFileLookup=True).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("line_text"),
@@ -67,6 +67,13 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "bad").select(*schemas.TABLES["snapshot_lines"])
 
 
+def with_field(line: str, name: str, value: Column) -> Column:
+    """A sound line with one field, not its first or last, replaced by a value that needs no quotes."""
+    before = list(schemas.TARGET).index(name)
+    parts = rf"(?s)\A((?:(?:{_ANY_FIELD}){SEPARATOR}){{{before}}})(?:{_ANY_FIELD})({SEPARATOR}.*)"
+    return F.concat(F.regexp_extract(line, parts, 1), value, F.regexp_extract(line, parts, 2))
+
+
 def _line_pattern() -> str:
     spellings = (_SPELLINGS.get(kind) for kind in schemas.TARGET.values())
     fields = (f'{spelling}|"{spelling}"' if spelling else _ANY_FIELD for spelling in spellings)

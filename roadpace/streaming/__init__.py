@@ -2,7 +2,7 @@
 
 Devices deliver out of order, twice, and with wrong clocks, and one delayed passage can change rows that were
 already written. A watermark would drop such passages or hold every result back for days. So the jobs keep their
-state in day-partitioned tables instead: each micro-batch adds what is new and computes the groups it touches
-again, with the same skew-proof code as the batch queries. Every step can be repeated, so neither a replay after a
-stop nor the way the stream is cut into batches changes the result.
+state in day-partitioned tables instead. A micro-batch selects the stored rows next to its own before any shuffle,
+computes those again with the code of the batch queries, and writes only the rows that differ. Every step can be
+repeated, so neither a replay after a stop nor the way the stream is cut into batches changes the result.
 """

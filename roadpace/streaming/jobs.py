@@ -1,8 +1,6 @@
-"""What all streaming jobs share: the file source, the checkpoint, and the handling of late and repeated rows."""
+"""What all streaming jobs share: the file source, the checkpoint, and the handling of late rows."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpace.functions import clock
 from roadpace.sources import schemas
 from roadpace.sources.folders import Folder
-from roadpace.sources.partitioned import PartitionedTable, clustered, daily_table
+from roadpace.sources.partitioned import PartitionedTable, daily_table
 from roadpace.sources.scratch import work_folder
 from roadpace.sources.tables import Tables, parquet_tables, read_table, table_path
+from roadpace.streaming.state import BatchLog, ChangeLog
 
 LATE_AFTER_HOURS = 72
 MAX_BATCH_BYTES = 256 * 2**30
@@ -24,28 +23,14 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
     Files that are there already are checked for missing columns first, as the stream would fill those with nulls.
     """
-    if Folder(spark, table_path(data_dir, name)).names():
+    stored = Folder(spark, table_path(data_dir, name))
+    if stored.names():
         read_table(spark, data_dir, name)
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
-    # As a pattern, the path may name a single file as well as a folder.
-    pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(schemas.ddl(schemas.TABLES[name])).options(**limit).parquet(pattern)
-
-
-class BatchLog:
-    """An append-only table that takes each micro-batch once, however often it is replayed."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: schemas.Schema) -> None:
-        self._table = PartitionedTable(spark, path, {**schema, "batch_id": "bigint"})
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Append the batch's rows, all at once, unless they are there already."""
-        if batch_id not in self._table:
-            self._table.append(rows.withColumn("batch_id", F.lit(batch_id)))
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._table.read().drop("batch_id")
+    # A stream wants a folder, in which it also finds partitions. As a pattern, the path may name a single file.
+    path = stored.path if stored.is_folder() else table_path(data_dir, f"{{{name}}}")
+    schema = schemas.TABLES[name]
+    return spark.readStream.schema(schemas.ddl(schema)).options(**limit).parquet(path).select(*schema)
 
 
 class StreamJob(ABC):
@@ -83,6 +68,10 @@ class StreamJob(ABC):
         """One of the job's day-partitioned tables."""
         return daily_table(self.spark, f"{self.folder}/{name}", schema)
 
+    def change_log(self, name: str, schema: schemas.Schema) -> ChangeLog:
+        """One of the job's tables whose rows can change."""
+        return ChangeLog(self.spark, f"{self.folder}/{name}", schema)
+
 
 class TimelyPassageJob(StreamJob):
     """A job that sets passages aside, in the table `late`, if they arrived too long after their own time."""
@@ -98,20 +87,8 @@ class TimelyPassageJob(StreamJob):
         delay = F.col("datahorarecebimento") - F.col("datahorapassagem")
         is_late = F.coalesce(delay > clock.interval(self.late_after_hours * clock.HOUR), F.lit(False))
         self.late.add(batch.where(is_late), batch_id)
-        self.update(batch.where(~is_late))
+        self.update(batch.where(~is_late), batch_id)
 
     @abstractmethod
-    def update(self, passages: DataFrame) -> None:
+    def update(self, passages: DataFrame, batch_id: int) -> None:
         """Bring the output in line with the timely passages of a micro-batch."""
-
-
-def add_unseen(table: PartitionedTable, rows: DataFrame, days: Collection[date]) -> None:
-    """Add to a daily table, once each, the rows that it lacks, nulls being equal. All rows must lie on `days`."""
-    arrived = rows.select(*table.schema).withColumn("is_new", F.lit(True))
-    both = arrived.unionByName(table.read(days).withColumn("is_new", F.lit(False)))
-    table.append(clustered(both.groupBy(*table.schema).agg(F.bool_and("is_new").alias("is_new")).where("is_new")))
-
-
-def with_next_days(days: Collection[date]) -> set[date]:
-    """The days and those after them, where whatever starts shortly before their midnight ends."""
-    return {day + timedelta(days=later) for day in days for later in (0, 1)}

@@ -1,15 +1,19 @@
 """Live traffic per site, in sliding windows."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpace.functions import clock
 from roadpace.functions.speed import is_valid_reading
 from roadpace.plans.readings import site_readings
-from roadpace.sources.partitioned import clustered, distinct_values, with_day
-from roadpace.streaming.jobs import TimelyPassageJob, add_unseen, with_next_days
+from roadpace.sources.partitioned import PartitionedTable, with_day
+from roadpace.streaming.jobs import TimelyPassageJob
+from roadpace.streaming.state import ChangeLog, add_rows, touched_cells, unseen
 
-WINDOW_LENGTH = "15 minutes"
-WINDOW_STEP = "5 minutes"
+STEP_SECONDS = 5 * clock.MINUTE
+STEPS_PER_WINDOW = 3
 
 _DETECTIONS = {
     "site_id": "bigint",
@@ -28,36 +32,40 @@ _WINDOWS = {
 
 
 class SiteTrafficJob(TimelyPassageJob):
-    """Keeps the table `windows`: each site's detections and mean valid speed per window, by the window's first day.
+    """Keeps each site's detections and mean valid speed per window. A batch redoes the windows that it falls into."""
 
-    The stored detections are distinct, so a day is aggregated again in one scan that shuffles only partial sums.
-    """
+    @cached_property
+    def detections(self) -> PartitionedTable:
+        """The distinct detections."""
+        return self.daily_table("detections", _DETECTIONS)
 
-    def update(self, passages: DataFrame) -> None:
-        detections = self.daily_table("detections", _DETECTIONS)
-        arrived = site_readings(passages, self.tables["lanes"])
-        days = distinct_values(_in_windows(arrived))
-        add_unseen(detections, with_day(arrived, "seen_at"), days)
-        fresh = (
-            _in_windows(detections.read(with_next_days(days)))
-            .where(F.col("day").isin(*days))
-            .groupBy("day", "site_id", "window_start", "window_end")
-            .agg(
-                F.count("*").alias("detections"),
-                F.avg(F.when(is_valid_reading("speed"), F.col("speed"))).alias("mean_speed"),
-            )
-        )
-        self.daily_table("windows", _WINDOWS).replace(clustered(fresh))
+    @cached_property
+    def windows(self) -> ChangeLog:
+        """The results, by the day on which a window starts."""
+        return self.change_log("windows", _WINDOWS)
+
+    def update(self, passages: DataFrame, batch_id: int) -> None:
+        arrived = with_day(site_readings(passages, self.tables["lanes"]), "seen_at")
+        overlap = STEPS_PER_WINDOW - 1
+        with touched_cells(arrived, "site_id", "seen_at", STEP_SECONDS) as touched:
+            add_rows(self.detections, unseen(arrived, touched.read(self.detections, "seen_at")))
+            fresh = _per_window(touched.widened(overlap, overlap).read(self.detections, "seen_at"))
+            self.windows.refresh(touched.widened(overlap, 0), "window_start", with_day(fresh, "window_start"))
 
     def result(self) -> DataFrame:
-        return self.daily_table("windows", _WINDOWS).read().drop("day")
+        return self.windows.read().select(*_WINDOWS)
 
 
-def _in_windows(rows: DataFrame) -> DataFrame:
-    """Each row once per window that it lies in, with the `day` on which that window starts."""
-    windowed = rows.withColumn("window", F.window("seen_at", WINDOW_LENGTH, WINDOW_STEP))
-    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-    return with_day(windowed.withColumns(bounds), "window_start")
+def _per_window(detections: DataFrame) -> DataFrame:
+    window = F.window("seen_at", f"{STEPS_PER_WINDOW * STEP_SECONDS} seconds", f"{STEP_SECONDS} seconds")
+    return (
+        detections.groupBy("site_id", window)
+        .agg(
+            F.count("*").alias("detections"),
+            F.avg(F.when(is_valid_reading("speed"), F.col("speed"))).alias("mean_speed"),
+        )
+        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+    )
 
 
 def stream_site_traffic(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -1,40 +1,100 @@
 """The nightly load's two layers, kept up continuously: clean passages and average speeds."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+from datetime import datetime
+from functools import cached_property
 
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from roadpace.functions import clock
+from roadpace.plans.batches import CLOSED_DAYS
 from roadpace.plans.extract import cleaned, extract
-from roadpace.plans.speeds import speeds_of_plate_days
+from roadpace.plans.speeds import measure_original, sequenced, speed_rows
 from roadpace.sources import schemas
-from roadpace.sources.partitioned import distinct_values, with_day
+from roadpace.sources.partitioned import PartitionedTable, with_day
 from roadpace.sources.scratch import materialized
-from roadpace.streaming.jobs import TimelyPassageJob, add_unseen
+from roadpace.streaming.jobs import TimelyPassageJob
+from roadpace.streaming.state import Cells, ChangeLog, add_rows, touched_cells, unseen
+
+_PLATE = "placa_veiculo"
+_PLATE_DAY = [_PLATE, "day"]
+_UNCOUNTED_SPEEDS = {name: kind for name, kind in schemas.SPEEDS.items() if name != "contador"}
 
 
 class CleanPassagesJob(TimelyPassageJob):
     """Appends each clean passage to the table `clean` once."""
 
-    def update(self, passages: DataFrame) -> None:
+    @cached_property
+    def clean(self) -> PartitionedTable:
+        """The distinct clean passages."""
+        return self.daily_table("clean", schemas.CLEAN)
+
+    def update(self, passages: DataFrame, batch_id: int) -> None:
         arrived = with_day(cleaned(extract(passages, self.tables)))
-        add_unseen(self.daily_table("clean", schemas.CLEAN), arrived, distinct_values(arrived))
+        with touched_cells(arrived, _PLATE, "data_hora", clock.MINUTE) as touched:
+            add_rows(self.clean, unseen(arrived, touched.read(self.clean, "data_hora")))
+            self.derive(touched)
+
+    def derive(self, touched: Cells) -> None:
+        """Update what is built on the clean passages of the touched minutes. This job builds nothing on them."""
 
     def result(self) -> DataFrame:
-        return self.daily_table("clean", schemas.CLEAN).read().drop("day")
+        return self.clean.read().drop("day")
 
 
-class AverageSpeedJob(TimelyPassageJob):
-    """Keeps the table `speeds`. A new passage changes its plate's count and neighbours on that day, and no more."""
+class AverageSpeedJob(CleanPassagesJob):
+    """Keeps the speed table. A new passage changes its two neighbours, and its plate's `contador` on that day.
 
-    def update(self, passages: DataFrame) -> None:
-        clean = self.daily_table("clean", schemas.CLEAN)
-        arrived = with_day(cleaned(extract(passages, self.tables)))
-        with materialized(arrived.select("day", "placa_veiculo").distinct()) as touched:
-            days = distinct_values(touched)
-            add_unseen(clean, arrived, days)
-            fresh = speeds_of_plate_days(clean.read(days), touched, self.tables["site_distances"])
-            self.daily_table("speeds", schemas.SPEEDS).replace_groups(touched, with_day(fresh))
+    That count is stored apart, in `counts`. In the rows themselves it would have the placeholder plate's whole day
+    rewritten by every batch.
+    """
+
+    @cached_property
+    def counts(self) -> ChangeLog:
+        """The `contador` of each plate that was seen more than once in a day."""
+        return self.change_log("counts", {_PLATE: "string", "contador": "bigint"})
+
+    @cached_property
+    def speeds(self) -> ChangeLog:
+        """The speed rows without `contador`."""
+        return self.change_log("speeds", _UNCOUNTED_SPEEDS)
+
+    def derive(self, touched: Cells) -> None:
+        with materialized(self._neighbouring_minutes(touched)) as minutes:
+            counts = minutes.select(*_PLATE_DAY, "contador").distinct()
+            stale = self.counts.read(touched.days, lambda stored: stored.join(minutes, _PLATE_DAY, "left_semi"))
+            self.counts.exchange(stale, counts)
+            needed = replace(touched, table=minutes.select(_PLATE, "slot"), start=datetime.min, end=datetime.max)
+            affected = replace(needed, table=minutes.where("affected").select(_PLATE, "slot"))
+            sequence = sequenced(needed.read(self.clean, "data_hora"), CLOSED_DAYS)
+            fresh = with_day(speed_rows(measure_original(sequence, self.tables["site_distances"])))
+            self.speeds.refresh(affected, "data_hora", fresh)
+
+    def _neighbouring_minutes(self, touched: Cells) -> DataFrame:
+        """A plate's occupied minutes up to two away from a touched one. Speeds can change in the `affected` ones."""
+        plate_day = Window.partitionBy(*_PLATE_DAY)
+        in_time = plate_day.orderBy("slot")
+        day = F.date_add(F.lit("0001-01-01").cast("date"), (F.col("slot") * clock.MINUTE / clock.DAY).cast("int"))
+        marks = touched.table.select(_PLATE, day.alias("day"), "slot", F.lit(False).alias("stored"))
+        stored = self.clean.read(touched.days).join(marks, _PLATE_DAY, "left_semi")
+        return (
+            marks.union(stored.select(*_PLATE_DAY, clock.bucket_of("data_hora", clock.MINUTE), F.lit(True)))
+            .groupBy(*_PLATE_DAY, "slot")
+            .agg(F.count_if("stored").alias("passages"), (~F.bool_and("stored")).alias("touched"))
+            .withColumns(
+                {
+                    "contador": F.sum("passages").over(plate_day),
+                    "affected": F.bool_or("touched").over(in_time.rowsBetween(-1, 1)),
+                    "needed": F.bool_or("touched").over(in_time.rowsBetween(-2, 2)),
+                }
+            )
+            .where(F.col("needed") & (F.col("contador") > 1))
+            .select(*_PLATE_DAY, "slot", "contador", "affected")
+        )
 
     def result(self) -> DataFrame:
-        return self.daily_table("speeds", schemas.SPEEDS).read().drop("day")
+        return self.speeds.read().join(self.counts.read(), _PLATE_DAY).select(*schemas.SPEEDS)
 
 
 def stream_clean_passages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -1,15 +1,20 @@
 """Live tables about vehicles: speeding alerts, trips, and where each plate was last seen."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from datetime import date
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace.functions import clock
-from roadpace.operators.ordered import OrderedGroups
+from roadpace.operators.ordered import ordered_groups
+from roadpace.operators.scans import previous, running_max
 from roadpace.plans.readings import of_vehicles, site_readings, with_plate
-from roadpace.plans.tracks import MAX_GAP_SECONDS, legs, tracks, trips
-from roadpace.sources.partitioned import PartitionedTable, clustered, distinct_values, with_day
+from roadpace.plans.tracks import MAX_GAP_SECONDS, legs
+from roadpace.sources.partitioned import PartitionedTable, with_day
 from roadpace.sources.scratch import materialized
-from roadpace.streaming.jobs import StreamJob, TimelyPassageJob, add_unseen, with_next_days
+from roadpace.streaming.jobs import StreamJob, TimelyPassageJob
+from roadpace.streaming.state import Cells, ChangeLog, add_rows, touched_cells, unseen
 from roadpace.vehicles.enforcement import is_speeding
 from roadpace.vehicles.movements import with_speed
 
@@ -31,7 +36,6 @@ _TRIPS = {
     "first_site": "bigint",
     "last_site": "bigint",
     "sightings": "bigint",
-    "near_midnight": "boolean",
 }
 _LAST_SEEN = {
     "plate": "string",
@@ -39,137 +43,123 @@ _LAST_SEEN = {
     "first_site": "bigint",
     "last_time": "timestamp_ntz",
     "last_site": "bigint",
-    "bucket": "bigint",
 }
 
 
-def _day_at(time: str, seconds_later: int) -> Column:
-    return F.to_date(F.col(time) + clock.interval(seconds_later))
+class _SightingsJob(TimelyPassageJob):
+    @cached_property
+    def sightings(self) -> PartitionedTable:
+        """The distinct sightings."""
+        return self.daily_table("sightings", _SIGHTINGS)
 
 
-class SectionSpeedingJob(TimelyPassageJob):
+class SectionSpeedingJob(_SightingsJob):
     """Keeps the table `alerts`. An alert is withdrawn when a delayed sighting falls between its two ends."""
 
-    def update(self, passages: DataFrame) -> None:
-        sightings = self.daily_table("sightings", _SIGHTINGS)
-        arrived = of_vehicles(site_readings(passages, self.tables["lanes"]))
-        # A sighting can end or split a leg that started up to one gap earlier, perhaps on the day before.
-        start_days = F.explode(F.sequence(_day_at("seen_at", -MAX_GAP_SECONDS), F.to_date("seen_at")))
-        with materialized(arrived.select(start_days.alias("day"), "plate").distinct()) as touched:
-            days = distinct_values(touched)
-            add_unseen(sightings, with_day(arrived, "seen_at"), days)
-            driven = legs(sightings.read(with_next_days(days)), only=touched.select("plate"))
+    @cached_property
+    def alerts(self) -> ChangeLog:
+        """The legs above the limit, by the day on which they start."""
+        return self.change_log("alerts", _ALERTS)
+
+    def update(self, passages: DataFrame, batch_id: int) -> None:
+        arrived = with_day(of_vehicles(site_readings(passages, self.tables["lanes"])), "seen_at")
+        with touched_cells(arrived, "plate", "seen_at", MAX_GAP_SECONDS) as touched:
+            add_rows(self.sightings, unseen(arrived, touched.read(self.sightings, "seen_at")))
+            # A slot is as long as the longest leg, so a leg that changes starts in the sighting's or the one before.
+            driven = legs(touched.widened(1, 1).read(self.sightings, "seen_at"))
             speeding = with_day(with_speed(driven, self.tables).where(is_speeding()), "from_time")
-            fresh = speeding.join(touched, touched.columns, "left_semi")
-            self.daily_table("alerts", _ALERTS).replace_groups(touched, fresh)
+            self.alerts.refresh(touched.widened(1, 0), "from_time", speeding)
 
     def result(self) -> DataFrame:
-        return self.daily_table("alerts", _ALERTS).read().drop("day")
+        return self.alerts.read().select(*_ALERTS)
 
 
-class VehicleTripsJob(TimelyPassageJob):
-    """Keeps the table `trips`, by starting day.
+class VehicleTripsJob(_SightingsJob):
+    """Keeps the table `trips`.
 
-    A trip can last for days, so sightings are cut into *pieces* at midnight and only a touched day's pieces are
-    built again. A piece far from midnight is a whole trip. The others, at most two per plate and day, are kept in
-    `midnight_pieces` and joined up from there, without reading the sightings of other days.
+    A new sighting can lengthen or join trips but never split one. So it is merged, as a trip of its own, with the
+    stored trips that it touches, and even a trip of many days is never built again from its sightings. Merging twice
+    would count it twice, so the trips record their last batch, and only then is the sighting stored as seen.
     """
 
-    def update(self, passages: DataFrame) -> None:
-        sightings = self.daily_table("sightings", _SIGHTINGS)
+    @cached_property
+    def trips(self) -> ChangeLog:
+        """The trips, by the day on which they end."""
+        return self.change_log("trips", _TRIPS)
+
+    def update(self, passages: DataFrame, batch_id: int) -> None:
         arrived = with_day(with_plate(site_readings(passages, self.tables["lanes"])), "seen_at")
-        with materialized(arrived.select("day", "plate").distinct()) as touched:
-            days = distinct_values(touched)
-            add_unseen(sightings, arrived, days)
-            with materialized(_pieces(tracks(sightings.read(days), only=touched))) as pieces:
-                self._store(pieces, touched)
-
-    def _store(self, pieces: DataFrame, touched: DataFrame) -> None:
-        midnight_pieces = self.daily_table("midnight_pieces", _TRIPS)
-        midnight_pieces.replace_groups(touched, pieces.where("near_midnight"))
         with (
-            materialized(_joined_up(midnight_pieces.read(), touched)) as joined,
-            materialized(_stale_trips(touched, joined)) as stale,
+            touched_cells(arrived, "plate", "seen_at", MAX_GAP_SECONDS) as touched,
+            materialized(unseen(arrived, touched.read(self.sightings, "seen_at"))) as new,
         ):
-            rejoined = joined.join(stale, stale.columns, "left_semi").drop("changed")
-            fresh = pieces.where(~F.col("near_midnight")).unionByName(rejoined)
-            self.daily_table("trips", _TRIPS).replace_groups(stale, fresh)
+            if self.trips.table.manifest().last_batch != batch_id:
+                nearby = self._trips_during(touched.widened(1, 1))
+                lone = new.select("plate", "seen_at", "seen_at", "site_id", "site_id", F.lit(1))
+                merged = _merged(nearby.select(*_TRIPS).union(lone))
+                self.trips.exchange(nearby, with_day(merged, "end_time"), batch_id)
+            add_rows(self.sightings, new)
+
+    def _trips_during(self, cells: Cells) -> DataFrame:
+        """The stored trips that overlap the span of their plate's cells."""
+        days = [day for day in self.trips.table.partitions() if day >= min(cells.days, default=date.max)]
+        spans = cells.table.groupBy("plate").agg(F.min("slot"), F.max("slot")).toDF("touched", "first", "last")
+        overlaps = (
+            (F.col("plate") == F.col("touched"))
+            & (clock.bucket_of("start_time", cells.seconds) <= F.col("last"))
+            & (clock.bucket_of("end_time", cells.seconds) >= F.col("first"))
+        )
+        in_range = (F.col("start_time") < clock.moment(cells.end)) & (F.col("end_time") >= clock.moment(cells.start))
+        return self.trips.read(days, lambda stored: stored.where(in_range).join(spans, overlaps, "left_semi"))
 
     def result(self) -> DataFrame:
-        return self.daily_table("trips", _TRIPS).read().drop("day", "near_midnight")
-
+        return self.trips.read().select(*_TRIPS)
 
-def _pieces(steps: OrderedGroups) -> DataFrame:
-    """The trips within each calendar day, marked `near_midnight` if they could continue on another."""
-    within_day = F.when(F.to_date("from_time") == F.to_date("to_time"), F.col("travel_seconds"))
-    pieces = trips(steps.transform(lambda rows: rows.withColumn("travel_seconds", within_day)))
-    near_midnight = _day_at("start_time", -MAX_GAP_SECONDS) != _day_at("end_time", MAX_GAP_SECONDS)
-    return with_day(pieces.withColumn("near_midnight", near_midnight).select(*_TRIPS), "start_time")
 
-
-def _joined_up(midnight_pieces: DataFrame, touched: DataFrame) -> DataFrame:
-    """The trips that the touched plates' midnight pieces form; `changed` if one of their days is touched."""
-    in_time = Window.partitionBy("plate").orderBy("start_time")
-    continues = clock.seconds_between(F.lag("end_time").over(in_time), "start_time") <= MAX_GAP_SECONDS
+def _merged(trips: DataFrame) -> DataFrame:
+    """Join the trips of a plate that overlap or lie at most a gap apart."""
     return (
-        midnight_pieces.join(touched, "plate", "left_semi")
-        .join(touched.withColumn("changed", F.lit(True)), touched.columns, "left")
-        .withColumn("starts_trip", F.when(continues, 0).otherwise(1))
-        .withColumn("trip_no", F.sum("starts_trip").over(in_time))
-        .groupBy("plate", "near_midnight", "trip_no")
-        .agg(
-            F.min("start_time").alias("start_time"),
-            F.max("end_time").alias("end_time"),
-            F.min_by("first_site", "start_time").alias("first_site"),
-            F.max_by("last_site", "end_time").alias("last_site"),
+        ordered_groups(trips, ["plate"], ["start_time", "first_site"])
+        .scan(reach=running_max("end_time"))
+        .scan(reached=previous("reach"))
+        .number_runs("trip_no", clock.seconds_between("reached", "start_time") <= MAX_GAP_SECONDS)
+        .aggregate(
+            ["trip_no"],
+            F.min(F.struct("start_time", "first_site")).alias("first"),
+            F.max(F.struct("end_time", "last_site")).alias("last"),
             F.sum("sightings").alias("sightings"),
-            F.min("day").alias("day"),
-            F.bool_or("changed").alias("changed"),
         )
-        .drop("trip_no")
+        .select("plate", "first.*", "last.*", "sightings")
     )
 
 
-def _stale_trips(touched: DataFrame, joined: DataFrame) -> DataFrame:
-    """The groups of stored trips that may no longer hold.
-
-    Those are the trips of the touched days, the ones of the next days that they may have absorbed, and the ones
-    that started earlier and reach into them.
-    """
-    next_days = touched.withColumn("day", F.explode(F.sequence("day", F.date_add("day", 1))))
-    reaching_in = joined.where("changed").select(*touched.columns)
-    around_midnight = next_days.unionByName(reaching_in).distinct().withColumn("near_midnight", F.lit(True))
-    return touched.withColumn("near_midnight", F.lit(False)).unionByName(around_midnight)
-
-
 class LastSeenJob(StreamJob):
-    """Keeps the table `last_seen`, one row per plate. Merging by earliest and latest makes any order harmless."""
+    """Keeps the table `last_seen`.
 
-    # Plates are spread over this many partitions. It must not change during the life of a table.
-    buckets = 32
+    A batch stores one row for each of its own plates and reads nothing. A plate's rows merge, by earliest and latest,
+    when the table is read or compacted, which makes any order of arrival harmless.
+    """
 
-    @property
+    @cached_property
     def table(self) -> PartitionedTable:
-        """The stored table."""
-        return PartitionedTable(self.spark, f"{self.folder}/last_seen", _LAST_SEEN)
+        """The stored rows, in a single partition."""
+        return PartitionedTable(self.spark, f"{self.folder}/last_seen", {**_LAST_SEEN, "part": "bigint"})
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        bucket = F.pmod(F.xxhash64("plate"), self.buckets)
-        readings = with_plate(site_readings(batch, self.tables["lanes"]))
-        arrived = readings.select("plate", "seen_at", "site_id", "seen_at", "site_id", bucket).toDF(*_LAST_SEEN)
-        merged = (
-            arrived.unionByName(self.table.read(distinct_values(arrived, "bucket")))
-            .groupBy("plate", "bucket")
-            .agg(
-                F.min(F.struct("first_time", "first_site")).alias("first"),
-                F.max(F.struct("last_time", "last_site")).alias("last"),
-            )
-            .select("plate", "first.*", "last.*", "bucket")
-        )
-        self.table.replace(clustered(merged, "bucket"))
+        if self.table.manifest().last_batch != batch_id:
+            readings = with_plate(site_readings(batch, self.tables["lanes"]))
+            arrived = readings.select("plate", "seen_at", "site_id", "seen_at", "site_id", F.lit(0))
+            self.table.append(_first_and_last(arrived.toDF(*self.table.schema)), batch_id)
+        self.table.compact(_first_and_last)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        return _first_and_last(self.table.read()).select(*_LAST_SEEN)
+
+
+def _first_and_last(rows: DataFrame) -> DataFrame:
+    first, last = F.min(F.struct("first_time", "first_site")), F.max(F.struct("last_time", "last_site"))
+    merged = rows.groupBy("plate", "part").agg(first.alias("first"), last.alias("last"))
+    return merged.select("plate", "first.*", "last.*", "part")
 
 
 def stream_section_speeding(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Stop a job at the worst moment: when its output is written, and only partly published."""
+"""Stop a job at the worst moment: when its output is written, and not yet published."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -6,7 +6,7 @@ from itertools import count
 
 import pytest
 
-from roadpace.sources.partitioned import PartitionedTable
+from roadpace.sources.folders import OwnFolder
 
 
 class Stopped(Exception):
@@ -15,14 +15,14 @@ class Stopped(Exception):
 
 @contextmanager
 def stopping_at_publish(number: int, table: str = "") -> Iterator[None]:
-    """Stop instead of publishing the `number`-th partition of the tables whose path ends in `table`."""
-    publish, published = PartitionedTable.publish, count(1)
+    """Stop instead of publishing the `number`-th version of the tables whose path ends in `table`."""
+    move, published = OwnFolder.move_to, count(1)
 
-    def publish_or_stop(self, staged, value):
+    def move_or_stop(staged, destination):
         if f"{table}/_pending/" in staged.path and next(published) == number:
             raise Stopped
-        publish(self, staged, value)
+        move(staged, destination)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(PartitionedTable, "publish", publish_or_stop)
+        patch.setattr(OwnFolder, "move_to", move_or_stop)
         yield

@@ -2,8 +2,10 @@
 
 import pytest
 
-from roadpace.catalog import QUERIES
+from roadpace.catalog import QUERIES, STREAM_JOBS
 from roadpace.cli import main
+from roadpace.sources.tables import parquet_tables
+from roadpace.sources.target import ParquetTarget
 from tests.city import A, B, add_file, at, passage, speed_row, write_tables
 
 
@@ -28,23 +30,36 @@ def test_a_query_takes_typed_parameters(spark, run, tmp_path):
 
 def test_a_target_through_its_life(spark, run, tmp_path):
     def ids():
-        return sorted(row.id for row in spark.read.parquet(str(tmp_path / "target")).collect())
+        return sorted(row.id for row in ParquetTarget(spark, str(tmp_path / "target")).read().collect())
 
     for _ in range(2):
         run("adopt --data ~/data --target ~/target")
     run("load --data ~/data --target ~/target --snapshots ~/snapshots --first-day 2023-05-31 --last-day 2023-06-02")
     assert ids() == [7, 7, 8, 9]
     run("deduplicate --target ~/target")
-    run("reload --data ~/data --target ~/target --days 2023-06-01")
+    run("reload --data ~/data --target ~/target --snapshots ~/snapshots --days 2023-06-01")
     run("recover --snapshots ~/snapshots --target ~/target --quarantine ~/quarantine")
     assert ids() == [7, 10, 11]
     run("sync-history --history ~/data/load_history.parquet --target ~/target")
     assert spark.read.parquet(str(tmp_path / "data/load_history.parquet")).count() == 3
     add_file(tmp_path / "data", "passages", [passage("P", "07:59:00", B, arrival=at("2023-06-03 00:00:00"))])
-    run("merge-late --data ~/data --target ~/target --first-day 2023-06-01 --last-day 2023-06-01")
+    june_first = "--first-day 2023-06-01 --last-day 2023-06-01"
+    run(f"merge-late --data ~/data --target ~/target --snapshots ~/snapshots {june_first}")
+    run("recover --snapshots ~/snapshots --target ~/target --quarantine ~/quarantine")
+    run("repair-ids --target ~/target --renumbered ~/renumbered")
     assert ids() == [7, 10, 11, 12]
 
 
+def test_expiring_plates_names_what_earlier_runs_left(run, tmp_path, capsys):
+    # The secret is made up for the test.
+    (tmp_path / "secret").write_text("correct horse")
+    run("adopt --data ~/data --target ~/target")
+    run("archive-lines --data ~/data --archive ~/archive")
+    run("expire-plates --target ~/target --archive ~/archive --before 2023-06-01 --secret-file ~/secret")
+    run("obsolete ~/target")
+    assert capsys.readouterr().out.splitlines() == [f"{tmp_path}/target/_versions/version=1/day=2023-05-31"] * 2
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
@@ -59,4 +74,5 @@ def test_a_mistaken_load_is_refused(run, arguments, complaint):
 
 def test_a_stream_stops_once_it_has_caught_up(spark, run, tmp_path):
     run("stream average_speed --data ~/data --folder ~/live")
-    assert spark.read.parquet(str(tmp_path / "live/speeds")).count() == 2
+    job = STREAM_JOBS["average_speed"](spark, str(tmp_path / "live"), parquet_tables(spark, str(tmp_path / "data")))
+    assert job.result().count() == 2

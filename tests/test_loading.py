@@ -2,14 +2,23 @@
 
 from dataclasses import replace
 from datetime import date
+from fnmatch import fnmatch
 
 import pytest
 from pyspark.sql import functions as F
 
 from roadpace.loading.archive import recover_rows, snapshot_import
-from roadpace.loading.incremental import BatchReport, LoadOptions, NonNumericCoordinatesError, load_missing_days
+from roadpace.loading.incremental import LoadOptions, NonNumericCoordinatesError, load_missing_days
 from roadpace.loading.late_arrivals import merge_late_into_target, merge_late_passages, missed_its_load
-from roadpace.loading.maintenance import reload_days, remove_copies, sync_history, times_missing_from
+from roadpace.loading.maintenance import (
+    reload_days,
+    remove_copies,
+    renumbering_log,
+    repair_ids,
+    sync_history,
+    times_missing_from,
+)
+from roadpace.loading.prepared import BatchReport
 from roadpace.plans.speeds import average_speed_daily, measured_passages, speed_rows
 from roadpace.sources import schemas
 from roadpace.sources.partitioned import daily_table, with_day
@@ -51,7 +60,20 @@ class Deployment:
         return load_missing_days(lambda _: self.tables, self.target, self.snapshots, options, history)
 
     def files(self, days="*"):
-        return set(self.folder.glob(f"target/day={days}/*.parquet"))
+        return current_files(self.target.table, days)
+
+    def recover(self, snapshots=None):
+        lines = read_lines(self.target.table.spark, (snapshots or self.snapshots).folders())
+        recover_rows(lines, self.target, str(self.folder / "quarantine"))
+
+    def with_late(self, *days):
+        """The tables once a late passage of P1 has arrived for each of the days."""
+        late = [passage("P1", f"2023-06-0{day} 08:00:30", A, arrival=at("2023-06-09 00:00:00")) for day in days]
+        return parquet_tables(self.target.table.spark, write_tables(self.folder / "later", passages=PASSAGES + late))
+
+
+def current_files(table, days="*"):
+    return {file for file in table.read().inputFiles() if fnmatch(file, f"*/day={days}/*")}
 
 
 @pytest.fixture(scope="module")
@@ -95,11 +117,11 @@ def test_loading_in_passes_gives_the_same_rows(spark, tmp_path, loaded):
     assert_same_rows(city.target.read(), loaded.target.read())
 
 
-@pytest.mark.parametrize(("table", "partition"), [("snapshots", 2), ("target", 1), ("target", 3)])
-def test_a_stopped_load_resumes_to_the_same_state(spark, tmp_path, loaded, table, partition):
+@pytest.mark.parametrize(("table", "version"), [("snapshots", 2), ("target", 1), ("target", 3)])
+def test_a_stopped_load_resumes_to_the_same_state(spark, tmp_path, loaded, table, version):
     city = Deployment(spark, tmp_path, **LOADED)
-    with stopping_at_publish(partition, table), pytest.raises(Stopped):
-        city.load()
+    with stopping_at_publish(version, table), pytest.raises(Stopped):
+        city.load(replace(JUNE, days_per_pass=1))
     finished = city.files()
     assert date(2023, 6, 5) not in city.target.days()
 
@@ -123,7 +145,7 @@ def test_a_strict_load_stops_on_non_numeric_coordinates_of_repeated_plates(spark
 def test_rows_are_recovered_from_the_snapshots_of_a_failed_append(spark, tmp_path, loaded):
     city = Deployment(spark, tmp_path, **LOADED)
     for _ in range(2):
-        recover_rows(read_lines(spark, str(loaded.folder / "snapshots")), city.target, str(tmp_path / "quarantine"))
+        city.recover(loaded.snapshots)
         assert_same_rows(city.target.read(), loaded.target.read())
 
 
@@ -149,7 +171,8 @@ def test_an_import_writes_a_typed_table_and_a_quarantine(spark, awkward_dir, tmp
 def test_a_reload_leaves_other_days_untouched(spark, tmp_path):
     city = Deployment(spark, tmp_path, loaded_speeds=[speed_row(day, f"2023-06-0{day} 23:00:00") for day in (1, 2, 6)])
     others = city.files("2023-06-0[16]")
-    assert reload_days(city.tables, city.target, [date(2023, 6, day) for day in (2, 3, 6)]) == {date(2023, 6, 2)}
+    wanted = [date(2023, 6, day) for day in (2, 3, 6)]
+    assert reload_days(city.tables, city.target, city.snapshots, wanted) == {date(2023, 6, 2)}
     assert sorted(row.id for row in city.target.read().collect()) == [1, 6, 7, 8, 9, 10]
     assert city.files("2023-06-0[16]") == others
 
@@ -187,7 +210,7 @@ def test_late_passages_correct_their_neighbours_and_no_other_day(spark, tmp_path
     tables = parquet_tables(spark, data_dir)
     speeds = daily_table(spark, str(tmp_path / "speeds"), schemas.SPEEDS)
     speeds.append(with_day(speed_rows(measured_passages(tables["passages"].where(~missed_its_load()), tables))))
-    other_days = set(tmp_path.glob("speeds/day=2023-06-0[2-5]/*.parquet"))
+    other_days = current_files(speeds, "2023-06-0[2-5]")
 
     changes = merge_late_passages(speeds, tables, missed_its_load())
     assert sorted(changes.select("data_hora", "placa_veiculo", "change_type", "contador", "tempo").collect()) == [
@@ -197,21 +220,67 @@ def test_late_passages_correct_their_neighbours_and_no_other_day(spark, tmp_path
     ]
     assert_same_rows(speeds.read().drop("day"), average_speed_daily(spark, data_dir))
 
-    files = set(tmp_path.glob("speeds/day=*/*.parquet"))
+    files = current_files(speeds)
     assert other_days < files
     assert merge_late_passages(speeds, tables, missed_its_load()).isEmpty()
-    assert set(tmp_path.glob("speeds/day=*/*.parquet")) == files
+    assert current_files(speeds) == files
 
 
 def test_a_merge_into_the_target_keeps_ids_and_starts_no_new_day(spark, tmp_path):
     city = Deployment(spark, tmp_path)
     city.load(replace(JUNE, last_day=JUNE.first_day))
-    late = [passage("P1", f"2023-06-0{day} 08:00:30", A, arrival=at("2023-06-09 00:00:00")) for day in (1, 2)]
-    tables = parquet_tables(spark, write_tables(tmp_path / "later", passages=PASSAGES + late))
-    merge_late_into_target(city.target, tables, missed_its_load())
+    merge_late_into_target(city.target, city.snapshots, city.with_late(1, 2), city.target.days(), missed_its_load())
     assert sorted(city.target.read().select("id", "placa_veiculo", "data_hora", "contador").collect()) == [
         (2, "P1", at("08:01:00.5"), 3),
         (3, "P2", at("08:00:00"), 2),
         (4, "P2", at("08:01:00.5"), 2),
         (5, "P1", at("08:00:30"), 3),
     ]
+
+
+def test_a_stopped_merge_is_completed_and_then_changes_nothing(spark, tmp_path):
+    city = Deployment(spark, tmp_path)
+    city.load()
+    merge = (city.target, city.snapshots, city.with_late(2), city.target.days(), missed_its_load())
+    before, other_days = city.files(), city.files("2023-06-0[!2]")
+    with stopping_at_publish(1, "target"), pytest.raises(Stopped):
+        merge_late_into_target(*merge)
+    assert city.files() == before
+    assert merge_late_into_target(*merge).count() == 3
+    merged = city.files()
+    assert other_days < merged
+    assert merge_late_into_target(*merge).isEmpty()
+    city.recover()
+    assert city.files() == merged
+
+
+def test_a_reload_retires_the_outdated_snapshot(spark, tmp_path):
+    city = Deployment(spark, tmp_path)
+    city.load(replace(JUNE, last_day=date(2023, 6, 2)))
+    longer_day = write_tables(tmp_path / "later", passages=[*PASSAGES, passage("P1", "08:09:00", C)])
+    reload_days(parquet_tables(spark, longer_day), city.target, city.snapshots, [date(2023, 6, 1)])
+    assert city.snapshots.labels() == ["20230601T080000_20230601T080900", "20230602T080000_20230602T080100"]
+    reloaded = city.files()
+    city.recover()
+    assert city.files() == reloaded
+
+
+def test_colliding_ids_are_renumbered_once_and_logged(spark, tmp_path):
+    rows = [
+        speed_row(5, "2023-06-01 08:00:00", "KEEPS"),
+        speed_row(5, "2023-06-02 08:00:00", "SECOND"),
+        speed_row(5, "2023-06-02 09:00:00", "FIRST"),
+        speed_row(7, "2023-06-03 08:00:00", "COPIED"),
+        speed_row(9, "2023-06-03 08:00:00", "COPIED"),
+    ]
+    city, renumbered = Deployment(spark, tmp_path, loaded_speeds=rows), renumbering_log(spark, str(tmp_path / "log"))
+    sound_day = city.files("2023-06-01")
+    with stopping_at_publish(1, "target"), pytest.raises(Stopped):
+        repair_ids(city.target, renumbered)
+    repair_ids(city.target, renumbered)
+    repaired = city.files()
+    repair_ids(city.target, renumbered)
+    assert sound_day < repaired == city.files()
+    plates = sorted(city.target.read().select("id", "placa_veiculo").collect())
+    assert plates == [(5, "KEEPS"), (7, "COPIED"), (10, "FIRST"), (11, "SECOND")]
+    assert sorted(renumbered.read().collect()) == [(5, 10, 9), (5, 11, 9)]

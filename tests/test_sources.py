@@ -1,6 +1,7 @@
 """Schemas, all-or-nothing partitions, snapshots and the shared folder."""
 
 from datetime import date
+from itertools import groupby
 from types import SimpleNamespace
 
 import pytest
@@ -8,9 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from roadpace.sources import schemas
-from roadpace.sources.partitioned import PartitionedTable
+from roadpace.sources.folders import OwnFolder
+from roadpace.sources.partitioned import MAX_PIECES, PartitionedTable
 from roadpace.sources.scratch import materialized, shared_folder
-from roadpace.sources.snapshot_lines import HEADER, parse_lines
+from roadpace.sources.snapshot_lines import HEADER, ok_rows, parse_lines, read_lines
 from roadpace.sources.snapshots import SnapshotFolder
 from roadpace.sources.tables import read_table
 from tests.awkward import BAD_LINES, OK_LINES, PLATES
@@ -60,11 +62,11 @@ def test_missing_columns_are_refused(spark, tmp_path):
         read_table(spark, str(tmp_path), "lanes")
 
 
-def test_a_stopped_append_leaves_only_whole_earlier_partitions(spark, table):
-    with stopping_at_publish(2), pytest.raises(Stopped):
-        table.append(rows(spark, "new", 11, 9, 10))
-    assert table.partitions() == [1, 2, 3, 9]
-    assert table.read([9]).count() == 2
+def test_a_stopped_append_adds_nothing(spark, table):
+    with stopping_at_publish(1), pytest.raises(Stopped):
+        table.append(rows(spark, "new", 3, 9))
+    assert content(table) == [(1, "old"), (2, "old"), (3, "old")]
+    assert len(table.obsolete()) == 1
 
 
 def test_a_failed_write_changes_nothing(spark, table):
@@ -74,17 +76,65 @@ def test_a_failed_write_changes_nothing(spark, table):
     assert content(table) == [(1, "old"), (2, "old"), (3, "old")]
 
 
-def test_a_stop_in_the_middle_of_a_swap_loses_no_partition(spark, table):
-    with stopping_at_publish(2), pytest.raises(Stopped):
-        table.replace(rows(spark, "new", 1, 2, 3))
-    assert content(table) == [(1, "new"), (2, "new"), (3, "old")]
+def test_a_reader_sees_old_or_new_at_every_step_of_a_swap_and_changes_no_file(spark, table, tmp_path, monkeypatch):
+    seen = []
+
+    def with_readers_around(step):
+        def look():
+            files = set(tmp_path.rglob("*"))
+            seen.append(content(PartitionedTable(spark, str(tmp_path / "table"), table.schema)))
+            assert set(tmp_path.rglob("*")) == files
+
+        return lambda *arguments: (look(), step(*arguments), look())
+
+    for name in ("create", "write_text", "move_to", "remove_entry", "remove"):
+        monkeypatch.setattr(OwnFolder, name, with_readers_around(getattr(OwnFolder, name)))
+    table.replace(rows(spark, "new", 1, 2))
+    table.sweep(kept_versions=1)
+    states = [state for state, _ in groupby(seen)]
+    assert states == [[(1, "old"), (2, "old"), (3, "old")], [(1, "new"), (2, "new"), (3, "old")]]
 
 
-def test_replacing_can_empty_a_partition_and_keeps_what_it_replaces(spark, table, tmp_path):
+def test_a_read_that_began_before_a_swap_ends_with_the_old_rows(spark, table):
+    begun = table.read([1])
+    table.replace(rows(spark, "new", 1))
+    assert {row.value for row in begun.collect()} == {"old"}
+
+
+def test_replacing_can_empty_a_partition(spark, table):
     table.replace(rows(spark, "new", 1, 4), partitions=[1, 2])
     assert content(table) == [(1, "new"), (3, "old"), (4, "new")]
-    assert spark.read.parquet(str(tmp_path / "table")).count() == 6
-    assert sorted(path.name for path in tmp_path.glob("table/_superseded/*/*")) == ["part=1", "part=2"]
+    assert table.read().count() == 6
+
+
+def test_a_run_removes_its_own_replaced_files_and_only_lists_older_ones(spark, table, tmp_path):
+    later_run = PartitionedTable(spark, str(tmp_path / "table"), table.schema)
+    for number in range(6):
+        later_run.replace(rows(spark, f"new {number}", 1))
+    versions = sorted(path.parent.name for path in tmp_path.glob("table/_versions/*/part=1"))
+    assert versions == ["version=1", "version=5", "version=6", "version=7"]
+    later_run.sweep(kept_versions=1)
+    assert later_run.obsolete() == [f"{tmp_path}/table/_versions/version=1/part=1"]
+
+
+def test_compaction_merges_small_pieces_and_leaves_a_large_one(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), {"value": "string", "part": "bigint"})
+    table.append(spark.range(50_000).select(F.md5(F.col("id").cast("string")).alias("value"), F.lit(1).alias("part")))
+    for number in range(MAX_PIECES):
+        table.append(rows(spark, f"small {number}", 1))
+        table.compact()
+    assert table.pieces() == {1: [1, MAX_PIECES + 2]}
+    assert table.read().count() == 50_000 + 2 * MAX_PIECES
+
+
+def test_snapshots_of_extreme_speeds_pass_the_strict_parser(spark, tmp_path):
+    speeds = [1.79999982e7, 1.8e7, 1e7, -1.2345678901234567e22, 1.7e308, 1e-4, -1.25e-7, 5e-324, 0.001, 9999999.5]
+    written = [speed_row(row_id, "08:00:00", speed=speed) for row_id, speed in enumerate(speeds)]
+    snapshots = SnapshotFolder(spark, str(tmp_path))
+    table = spark.createDataFrame(written, schemas.ddl(schemas.TARGET))
+    snapshots.publish(table.withColumn("snapshot_label", F.lit("extreme")))
+    imported = ok_rows(parse_lines(read_lines(spark, snapshots.folders())))
+    assert sorted(imported.select(*schemas.TARGET).collect()) == written
 
 
 def test_snapshots_keep_every_value_and_replace_only_their_own_label(spark, tmp_path):
@@ -97,7 +147,7 @@ def test_snapshots_keep_every_value_and_replace_only_their_own_label(spark, tmp_
     snapshots.publish(labelled("first", speeds[:1]).union(labelled("second", speeds[:2])))
     snapshots.publish(labelled("second", speeds))
     assert sorted(snapshots.read().collect()) == [("first", *speeds[0]), *(("second", *row) for row in speeds)]
-    assert all(file.read_bytes().startswith(f"{HEADER}\n".encode()) for file in tmp_path.glob("snapshot_label=*/*.csv"))
+    assert all(file.read_bytes().startswith(f"{HEADER}\n".encode()) for file in tmp_path.rglob("*.csv"))
 
 
 def test_each_line_gets_its_status(spark):

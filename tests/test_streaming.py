@@ -1,19 +1,24 @@
 """Streams that arrive in pieces, out of order, and across a stop must end as the batch definitions say."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadpace.catalog import STREAM_JOBS
+from roadpace.sources import partitioned
 from roadpace.sources.schemas import MissingColumnsError
 from roadpace.sources.tables import parquet_tables
 from roadpace.streaming.jobs import TimelyPassageJob, read_stream
+from roadpace.streaming.state import ChangeLog
+from roadpace.streaming.vehicles import stream_last_seen_upsert
 from tests.awkward import BAD_LINES, OK_LINES, awkward_tables
 from tests.city import A, B, C, add_file, at, passage, write_tables
-from tests.compare import assert_matches_definition
+from tests.compare import assert_matches_definition, assert_same_rows
 from tests.faults import stopping_at_publish
 
 # The table that each job writes last, so that a stop there leaves all its other tables ahead of the checkpoint.
@@ -22,10 +27,11 @@ LAST_WRITTEN = {
     "average_speed": "speeds",
     "site_traffic": "windows",
     "section_speeding": "alerts",
-    "vehicle_trips": "trips",
+    "vehicle_trips": "sightings",
     "last_seen_upsert": "last_seen",
     "snapshot_ingest": "manifest",
 }
+PASSAGE_JOBS = [name for name, job in STREAM_JOBS.items() if job.source == "passages"]
 
 
 def run(spark, name, folder):
@@ -100,6 +106,60 @@ def test_a_delayed_passage_bridges_two_trips_that_last_for_days(spark, tmp_path)
     ]
 
 
+@pytest.fixture(scope="module")
+def busy_day(spark, tmp_path_factory):
+    """Per job, the rows that it writes for a day of 12,000 passages, and then for three more."""
+    folder = tmp_path_factory.mktemp("busy")
+    drives = [(f"P{number}" if number % 3 else "0000000", 10 * number) for number in range(6_000)]
+    day = [passage(plate, at("01:00:00", start + 30 * site), site) for plate, start in drives for site in (A, B)]
+    write_tables(folder / "data", passages=day)
+
+    def rows_written(name):
+        before = set((folder / name).rglob("*.parquet"))
+        run(spark, name, folder)
+        return sum(pq.read_metadata(file).num_rows for file in set((folder / name).rglob("*.parquet")) - before)
+
+    with ThreadPoolExecutor(len(PASSAGE_JOBS)) as pool:
+        first = list(pool.map(rows_written, PASSAGE_JOBS))
+        add_file(folder / "data", "passages", [passage(plate, "01:03:02", C) for plate in ("P1", "0000000", "NEW")])
+        second = list(pool.map(rows_written, PASSAGE_JOBS))
+    return folder, dict(zip(PASSAGE_JOBS, zip(first, second, strict=True), strict=True))
+
+
+@pytest.mark.parametrize("name", PASSAGE_JOBS)
+def test_a_small_batch_writes_few_rows_even_for_the_placeholder(spark, busy_day, name):
+    folder, written = busy_day
+    for_the_day, for_three_more = written[name]
+    assert for_the_day > 4_000
+    assert 0 < for_three_more <= 20
+    job = STREAM_JOBS[name](spark, str(folder / name), parquet_tables(spark, str(folder / "data")))
+    assert_matches_definition(job.result(), f"stream_{name}", str(folder / "data"))
+
+
+def test_old_versions_of_a_changing_table_do_not_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "MAX_PIECES", 3)
+    log = ChangeLog(spark, str(tmp_path), {"value": "bigint"})
+    for value in range(14):
+        log.exchange(log.read(), spark.sql(f"SELECT {value}L AS value, DATE'2023-06-01' AS day"))
+    assert [row.value for row in log.read().collect()] == [13]
+    assert len(list(tmp_path.glob("_versions/*"))) <= partitioned.MAX_PIECES + partitioned.KEPT_VERSIONS
+
+
+def test_one_file_a_flat_folder_and_a_partitioned_folder_give_the_same(spark, awkward_dir, tmp_path):
+    passages = pq.read_table(f"{awkward_dir}/passages.parquet")
+    layouts = [tmp_path / name for name in ("file", "by_month", "by_lane")]
+    for layout in layouts:
+        shutil.copytree(f"{awkward_dir}/lanes.parquet", layout / "lanes.parquet")
+    pq.write_table(passages, layouts[0] / "passages.parquet")
+    with_month = passages.append_column("month", [[row % 3 for row in range(len(passages))]])
+    pq.write_to_dataset(with_month, layouts[1] / "passages.parquet", ["month"])
+    pq.write_to_dataset(passages, layouts[2] / "passages.parquet", ["faixa_id"])
+    flat = stream_last_seen_upsert(spark, awkward_dir)
+    assert not flat.isEmpty()
+    for layout in layouts:
+        assert_same_rows(stream_last_seen_upsert(spark, str(layout)), flat)
+
+
 def test_a_stream_that_lacks_columns_is_refused(spark, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "passages.parquet"))
     with pytest.raises(MissingColumnsError, match="placaveiculo"):
