@@ -4,47 +4,48 @@ Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Long chai
 iterations in practice, and no step gathers the neighbours of a node in one place.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpace.sources.scratch import materialize
+from roadpace.sources.scratch import materialize, materialized
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` of an undirected graph without loops, with the smallest node of its `component`.
+    """A stored table of each `node` of an undirected graph without loops, with the smallest node of its `component`.
 
     `edges` has two columns, is read several times and should be materialized.
     """
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("other"))
-    while not _are_stars(links):
-        links = _small_star(_large_star(links))
-    centres = links.select("other", "other").toDF("node", "other").distinct()
-    return links.unionByName(centres).withColumnRenamed("other", "component")
+    with ExitStack() as latest:
+        while True:
+            nodes = materialize(_neighbourhoods(_both_ways(links)))
+            # The links form stars once no node has a further neighbour besides a smaller one.
+            if nodes.where((F.col("smallest") < F.col("node")) & F.col("has_several")).isEmpty():
+                return nodes.select("node", F.col("smallest").alias("component"))
+            lowered = _large_star(links, nodes)
+            with latest.pop_all(), materialized(_neighbourhoods(lowered)) as lower_nodes:
+                links = latest.enter_context(materialized(_small_star(lowered, lower_nodes)))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.union(links.select("other", "node"))
 
 
-def _with_smallest(links: DataFrame) -> DataFrame:
-    """Add the `smallest` of each node and its others. Written out, so that the join can split a hub's links."""
-    smallest = links.groupBy("node").agg(F.least("node", F.min("other")).alias("smallest"))
-    return links.join(materialize(smallest), "node")
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    """The `smallest` of each node and its others. Callers write it out, so that a join can split a hub's links."""
+    return links.groupBy("node").agg(
+        F.least("node", F.min("other")).alias("smallest"), (F.min("other") < F.max("other")).alias("has_several")
+    )
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on the smallest node it knows."""
-    larger = _with_smallest(_both_ways(links)).where(F.col("other") > F.col("node"))
-    return materialize(larger.select("other", "smallest").toDF("node", "other").distinct())
+    return links.toDF("larger", "node").join(nodes, "node").select("larger", "smallest").toDF("node", "other")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them."""
-    moved = _with_smallest(links).select(F.explode(F.array("node", "other")), "smallest").toDF("node", "other")
-    return materialize(moved.where(F.col("node") != F.col("other")).distinct())
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other one."""
-    nodes = _both_ways(links).groupBy("node").agg(F.count("*").alias("neighbours"), F.min("other").alias("smallest"))
-    return nodes.where((F.col("smallest") < F.col("node")) & (F.col("neighbours") > 1)).isEmpty()
+    moved = links.join(nodes, "node").select(F.explode(F.array("node", "other")), "smallest").toDF("node", "other")
+    return moved.where(F.col("node") != F.col("other")).distinct()
