@@ -75,7 +75,7 @@ def components(links: DataFrame) -> DataFrame:
     with materialized(ordered.where(F.col("node") != F.col("root")).distinct()) as distinct:
         tasks = max(1, math.ceil(distinct.count() / LINKS_PER_TASK))
         stars = materialize(distinct.repartitionByRange(tasks, "root", "node").mapInArrow(_stars, distinct.schema))
-    return materialize(connected_components(stars))
+    return connected_components(stars)
 
 
 def _stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
