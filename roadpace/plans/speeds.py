@@ -34,15 +34,16 @@ def sequenced(
 ) -> DataFrame:
     """The distinct clean passages, each with its neighbours among those of its plate and batch.
 
-    Adds `batch_start`, the group's size `contador`, and the time and place of the passage `before` and `after`.
-    Oversized groups are looked for in `like`, if such cheaper rows are given. `only` lists the groups to keep.
+    Adds `batch_start`, the passage's `copies`, the group's size `contador`, and the time and place of the passage
+    `before` and `after`. Oversized groups are looked for in `like`, if such cheaper rows are given. `only` lists the
+    groups to keep.
     """
     batch = {"batch_start": batching.start_of("data_hora")}
     sampled = None if like is None else like.withColumns(batch)
     return (
         ordered_groups(clean.withColumns(batch), ["placa_veiculo", "batch_start"], TRACK_ORDER, sampled)
         .matching(only)
-        .distinct()
+        .distinct(F.count("*").alias("copies"))
         .scan(contador=group_sum(F.lit(1)), before=previous(_here()), after=following(_here()))
         .rows()
     )

@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace.functions import clock, plates
-from roadpace.plans.extract import EXTRACT_COLUMNS, cleaned, extract, is_complete, is_filled, with_dimensions
+from roadpace.plans.extract import EXTRACT_COLUMNS, cleaned, extract, is_filled
 from roadpace.plans.speeds import measured_passages, yields_speed
 from roadpace.sources import schemas
 from roadpace.sources.scratch import work_folder
 from roadpace.sources.tables import Tables, parquet_tables
 
-_CLEANING_STAGES = ("last_second", "blank_plate", "incomplete")
+_EARLY_STAGES = ("last_second", "blank_plate")
 _MEASURING_STAGES = ("seen_once", "no_distance", "zero_distance", "over_400", "zero_time", "output_rows")
 
 # Each link that a passage depends on: its name, the column holding the id, the table, and the link it follows.
@@ -28,15 +28,15 @@ _LINKS = (
 
 def count_funnel(tables: Tables) -> DataFrame:
     """Per `passage_day`, the source rows and how many end at each rule. A row counts under the first that applies."""
-    cleaning_stage = (
+    early_stage = (
         F.when(clock.in_last_second("datahorapassagem"), "last_second")
         .when(~plates.is_present("placaveiculo"), "blank_plate")
-        .when(~is_complete(), "incomplete")
-        .otherwise("complete")
+        .otherwise("extracted")
     )
-    source = with_dimensions(tables["passages"], tables).select(F.to_date("datahorapassagem"), cleaning_stage)
+    # The early losses need no dimension, and whatever else is missing among the distinct rows' copies was incomplete.
+    source = tables["passages"].select(F.to_date("datahorapassagem"), early_stage, F.lit(0))
     distinct = measured_passages(tables["passages"], tables).select(
-        F.to_date("data_hora"), F.coalesce("reason", F.lit("output_rows"))
+        F.to_date("data_hora"), F.coalesce("reason", F.lit("output_rows")), "copies"
     )
 
     def rows_at(*stages: str) -> Column:
@@ -44,12 +44,13 @@ def count_funnel(tables: Tables) -> DataFrame:
 
     return (
         source.union(distinct)
-        .toDF("passage_day", "stage")
+        .toDF("passage_day", "stage", "copies")
         .groupBy("passage_day")
         .agg(
-            rows_at(*_CLEANING_STAGES, "complete").alias("source_rows"),
-            *(rows_at(stage).alias(stage) for stage in _CLEANING_STAGES),
-            (rows_at("complete") - rows_at(*_MEASURING_STAGES)).alias("duplicates"),
+            rows_at(*_EARLY_STAGES, "extracted").alias("source_rows"),
+            *(rows_at(stage).alias(stage) for stage in _EARLY_STAGES),
+            (rows_at("extracted") - F.sum("copies")).alias("incomplete"),
+            (F.sum("copies") - rows_at(*_MEASURING_STAGES)).alias("duplicates"),
             *(rows_at(stage).alias(stage) for stage in _MEASURING_STAGES),
         )
     )
