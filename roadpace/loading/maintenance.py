@@ -75,10 +75,11 @@ def repair_ids(target: ParquetTarget, renumbered: PartitionedTable) -> None:
     last_id, content = target.last_id(), F.struct(*schemas.SPEEDS)
     with materialized(_without_copies(target)) as kept:
         holders = kept.groupBy("id").agg(F.min(content).alias("holder"), F.count("*").alias("sharing"))
+        old_row = (F.col("id").alias("old_id"), *kept.drop("id").columns)
         with (
             materialized(holders.where(F.col("sharing") > 1)) as shared,
-            materialized(kept.join(shared, "id").where(content != F.col("holder")).select(*kept.columns)) as colliding,
-            materialized(number_rows(colliding.withColumnRenamed("id", "old_id"), "day", CONTENT_ORDER, last_id)) as moved,
+            materialized(kept.join(shared, "id").where(content != F.col("holder")).select(*old_row)) as colliding,
+            materialized(number_rows(colliding, "day", CONTENT_ORDER, last_id)) as moved,
         ):
             renumbered.replace(moved.withColumns({"new_id": F.col("id"), "after_id": F.lit(last_id)}))
             days = distinct_values(moved) | distinct_values(kept.where(F.col("surplus") > 0))

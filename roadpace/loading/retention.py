@@ -97,7 +97,9 @@ class _Pseudonyms:
         return F.substring(F.sha2(F.concat(self._pads[1], inner), 256), 1, digits)
 
 
-def plate_retention(spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF, secret: str | None = None) -> DataFrame:
+def plate_retention(
+    spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF, secret: str | None = None
+) -> DataFrame:
     """Rehearse expiring old plates on copies of target and archive, and return the rows of both as read back.
 
     Without a `secret`, a random one is used and forgotten.

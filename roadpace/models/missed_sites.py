@@ -94,7 +94,9 @@ def witnessed_routes(driven: DataFrame, tables: Tables) -> DataFrame:
 def likeliest_routes(routes: DataFrame, driven: DataFrame, odds: DataFrame) -> DataFrame:
     """For each segment and `pace`, the `via` that best explains its legs, and the `confidence` in that route."""
     segments = driven.groupBy(*_SEGMENT).agg(
-        F.count("*").alias("seen"), _durations("travel_seconds").alias("on_segment"), F.collect_set(_pace()).alias("paces")
+        F.count("*").alias("seen"),
+        _durations("travel_seconds").alias("on_segment"),
+        F.collect_set(_pace()).alias("paces"),
     )
     all_unread = F.product("odds") + _HARD_PLATES * F.pow(_HARD_PLATE_MISS, F.count("*"))
     candidates = materialize(

@@ -81,8 +81,8 @@ def _with_inherited(sightings: DataFrame, slices: DataFrame) -> DataFrame:
     return sightings.unionByName(anchors)
 
 
-def marked_steps(pieces: DataFrame, roads: DataFrame, max_kmh: float) -> DataFrame:
-    """The distinct sightings with the one `before`, whether that is `surely_anchor`, and if they are `surely_accepted`."""
+def _marked_steps(pieces: DataFrame, roads: DataFrame, max_kmh: float) -> DataFrame:
+    """Each distinct sighting, whether it is `surely_accepted`, and whether the one `before` is `surely_anchor`."""
     in_order = Window.partitionBy(*_PIECE).orderBy(*_SIGHTING)
     micros = clock.to_micros(clock.seconds_between("before.seen_at", "seen_at"))
 
@@ -106,7 +106,7 @@ def marked_steps(pieces: DataFrame, roads: DataFrame, max_kmh: float) -> DataFra
 
 def _judge(pieces: DataFrame, roads: DataFrame, bundles: int, max_kmh: float) -> DataFrame:
     """The verdicts of every piece of track."""
-    steps = materialize(marked_steps(pieces, roads, max_kmh))
+    steps = materialize(_marked_steps(pieces, roads, max_kmh))
     settled = F.col("surely_accepted") & F.col("surely_anchor")
     walked = _walk(steps.where(~settled), roads, bundles, max_kmh)
     return walked.union(steps.where(settled).select(*_ROW, "surely_accepted", "before.*"))

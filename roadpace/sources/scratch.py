@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,10 +50,9 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     """Once the table is written its shuffle files are useless, so Spark is told not to keep them."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with ExitStack() as restore:
+        if settings.get(_SHUFFLE_CLEANUP_SETTING) == "false":
+            settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+            restore.callback(settings.set, _SHUFFLE_CLEANUP_SETTING, "false")
         rows.write.parquet(f"{folder}/rows")
-    finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

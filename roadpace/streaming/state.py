@@ -51,7 +51,7 @@ class Cells:
 
 @contextmanager
 def touched_cells(rows: DataFrame, key: str, time: str, seconds: int) -> Iterator[Cells]:
-    """The cells that hold the rows. `seconds` must divide a day. One row per day reaches the driver."""
+    """The cells that hold the rows. `seconds` must divide a day. One row per day is collected."""
     with materialized(rows.select(key, clock.bucket_of(time, seconds).alias("slot")).distinct()) as table:
         per_day = table.groupBy(F.floor(F.col("slot") * seconds / clock.DAY)).agg(F.min("slot"), F.max("slot"))
         starts = [datetime.min + timedelta(seconds=slot * seconds) for _, *slots in per_day.collect() for slot in slots]
