@@ -18,10 +18,10 @@ from roadpace.sources.scratch import materialized
 MAX_TERMS = 50_000
 _STEM_LENGTHS = (4, 5, 6)
 _MAX_USES_PER_DOCUMENT = 2
-_CANDIDATE_RATIO, _TERM_RATIO = 4, 25
+_CANDIDATE_RATIO, _TERM_RATIO = 4, 6
 _EXCEPTION_USES, _EXCEPTION_CLEAN_SHARE = 3, 0.9
 # Added to every length, so that one word cannot give a tiny text an extreme density.
-_EXTRA_WORDS = 10
+_EXTRA_WORDS = 50
 _PRIOR_PRECISION = np.diag([0.1, 0.01])
 _MATCHES = pa.schema([("n_words", pa.int64()), ("n_hits", pa.int64()), ("weight", pa.float64())])
 _USES = pa.schema([*((name, pa.string()) for name in ("term", "with_previous", "with_next")), ("toxic", pa.bool_())])
@@ -54,17 +54,19 @@ def learn_lexicon(examples: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
         if not (in_toxic and in_clean):
             return Lexicon({})
 
-        def telling(terms: DataFrame, ratio: float) -> dict[str, float]:
-            return dict(_telling(terms, in_toxic / in_clean, ratio, math.log(n_words)).take(max_terms))
+        def telling(terms: DataFrame, ratio: float) -> DataFrame:
+            return _telling(terms, in_toxic / in_clean, ratio, math.log(n_words)).limit(max_terms)
 
         stems = (F.when(F.length("term") >= n, F.concat(F.left("term", F.lit(n)), F.lit("*"))) for n in _STEM_LENGTHS)
         terms = words.withColumn("term", F.explode(F.array_compact(F.array("term", *stems))))
-        candidates = Lexicon(telling(_summed(terms), _CANDIDATE_RATIO))
+        candidates = Lexicon(dict(telling(_summed(terms), _CANDIDATE_RATIO).collect()))
     with materialized(_distinct_uses(labelled, candidates)) as uses:
-        exceptions = _exceptions(uses).limit(max_terms)
+        exceptions, unexcused = _exceptions(uses).limit(max_terms), uses
         for phrase in ("with_previous", "with_next"):
-            uses = uses.join(F.broadcast(exceptions.toDF(phrase)), phrase, "left_anti")
-        lexicon = Lexicon(telling(_summed(uses), _TERM_RATIO), tuple(row.term for row in exceptions.collect()))
+            unexcused = unexcused.join(F.broadcast(exceptions.toDF(phrase)), phrase, "left_anti")
+        weights = telling(_summed(unexcused), _TERM_RATIO)
+        needed = _exceptions(uses.join(F.broadcast(weights), "term", "left_semi")).take(max_terms)
+        lexicon = Lexicon(dict(weights.collect()), tuple(row.term for row in needed))
     return _calibrated(lexicon, labelled)
 
 
