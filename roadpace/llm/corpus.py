@@ -33,7 +33,7 @@ def document_key() -> Column:
 
 def spans_as_text(spans: Column) -> Column:
     """An array of spans as `kind:start:end`, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

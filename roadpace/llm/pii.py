@@ -25,7 +25,7 @@ Finding = tuple[int, int, str, bool]
 
 
 def train_pii_model(texts: Iterable[LabelledText]) -> SemiCRF:
-    """Fit the model to short labelled texts. A span that is no candidate, or overlaps an earlier one, teaches nothing."""
+    """Fit the model to short labelled texts. A span that is no candidate, or overlaps an earlier one, is skipped."""
     examples = []
     for text, spans in texts:
         wanted = {(span.start, span.end): 1 + KINDS.index(span.kind) for span in spans}

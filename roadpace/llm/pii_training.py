@@ -81,7 +81,7 @@ class LabelledText(NamedTuple):
 
 
 def weak_examples(docs: DataFrame, count: int = 3000, seed: int = 0) -> list[LabelledText]:
-    """`count` examples from as many excerpts of 200 characters, which is all that reaches the driver."""
+    """`count` examples from as many excerpts of 200 characters, which are all that is collected."""
     text = whole_text()
     draw = F.xxhash64(F.lit(seed), text)
     centre = F.coalesce(F.nullif(F.regexp_instr(text, F.lit(ANCHOR)), F.lit(0)), F.pmod(draw, F.length(text) + 1))

@@ -24,7 +24,7 @@ from roadpace.sources.scratch import materialize
 _SHAPES = (pc.utf8_is_digit, pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper, pc.utf8_is_alnum)
 _RARE_WORD_UNITS = round(math.log(1e-6) * UNITS_PER_NAT)
 _SYMBOLS = FIRST_TOKEN + len(_SHAPES)
-# An n-gram model is too short-sighted to notice a stuck word, so from its fifth time in a row it has a token of its own.
+# An n-gram model cannot notice a stuck word, so from its fifth time in a row such a word has a token of its own.
 _STUCK, _STUCK_AFTER = _SYMBOLS + 1, 4
 _FIRST_WORD = _STUCK + 1
 _MIN_MARGIN = math.log(2)

@@ -65,7 +65,7 @@ class BlockMaxIndex:
         self._granted = np.array(granted)
 
     def search(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """All (query, entry, score) at or above the threshold. Query `i` is the set `terms[offsets[i]:offsets[i+1]]`."""
+        """All (query, entry, score) from the threshold up. Query `i` is the set `terms[offsets[i]:offsets[i+1]]`."""
         work = np.diff(offsets_of(self._list_lengths[terms])[offsets]) + len(self._blocks)
         for first, end in spans_of_size(work, _BOUNDS_AT_ONCE):
             bounds = self._bounds(terms[offsets[first] : offsets[end]], np.diff(offsets[first : end + 1]))

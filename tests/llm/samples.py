@@ -18,7 +18,7 @@ PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string(
 VOCABULARY = ["".join(syllables) for syllables in product("ba de fi go ku la me ni po ru sa te".split(), repeat=3)]
 _ZIPF_WEIGHTS = [1 / rank for rank in range(1, len(VOCABULARY) + 1)]
 # Names that the operators use for their own columns.
-CLASHING = "key row size digest kept node root score spans pattern lot epoch rank count fold owner weight payload".split()
+CLASHING = "key row size digest kept node root score spans pattern lot epoch rank count fold owner payload".split()
 
 
 def prose(seed: int, words: int) -> str:

@@ -67,9 +67,9 @@ def test_a_copy_is_found_wherever_it_starts(spark, items):
 @pytest.mark.parametrize("shard", [4_000_000, 1_500])
 def test_question_and_answer_decide(spark, items, monkeypatch, shard):
     monkeypatch.setattr(decontamination, "CHARACTERS_PER_SHARD", shard)
-    most_of_it = " ".join(QUESTION.split()[:26])
-    leaks = [QUESTION.upper().replace(" ", ",\n"), edited(QUESTION, 2, 1), f"{most_of_it} {ANSWER}", edited(ESSAY, 30, 1)]
-    clean = [most_of_it, ANSWER, " ".join(sorted(QUESTION.split())), ESSAY[:500], prose(3, 3000), "one"]
+    most = " ".join(QUESTION.split()[:26])
+    leaks = [QUESTION.upper().replace(" ", ",\n"), edited(QUESTION, 2, 1), f"{most} {ANSWER}", edited(ESSAY, 30, 1)]
+    clean = [most, ANSWER, " ".join(sorted(QUESTION.split())), ESSAY[:500], prose(3, 3000), "one"]
     docs = documents(spark, [f"{prose(4, 90)} {text} {prose(5, 90)}" for text in leaks + clean])
     assert sorted(row[:2] for row in leaked_items(docs, items).collect()) == [(0, 1), (1, 1), (2, 1), (3, 2)]
 

@@ -35,7 +35,8 @@ def test_the_summary_keeps_every_frequent_item_within_its_error(spark):
 
 def test_odd_rows(odd_docs):
     groups = {3: [3], 4: [4], 5: [5], 6: [6], -11: [-11], 2: [1, 2, None], 10: [7, 7, 10], None: [None]}
-    expected = [(doc, keep, len(ids), doc == keep) for keep, ids in groups.items() for doc in ids] + [(8, 8, 1, True)] * 2
+    expected = [(doc, keep, len(ids), doc == keep) for keep, ids in groups.items() for doc in ids]
+    expected += [(8, 8, 1, True)] * 2
     assert in_any_order(row[:4] for row in exact_copies(odd_docs).collect()) == in_any_order(expected)
 
 

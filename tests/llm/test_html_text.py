@@ -15,10 +15,11 @@ BODY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
 ARTICLE = f"Title\n{FIRST}\nShort.\n{SECOND}"
 MENU = "<ul>" + "<li><a href='/'>A section of the site</a></li>" * 8 + "</ul>"
 COMMENTS = f"<div><b>Someone</b><p>{NOISE}</p></div>" * 12
+MARKUP = "<p> </p> <li> <td> <tr> <div> </div> <a/href> </a> <h1> <svg> <![ <!-- < & x. <body>".split()
 LAYOUTS = {
-    "landmarks": f"<header><h1>Site</h1>{MENU}</header><main><article>{BODY}</article><aside><p>{NOISE}</p></aside></main>",
-    "classes": f"<div class='cookie-notice'><p>{NOISE}</div><div id=story>{BODY}</div><div id=sideBar><p>{NOISE}</div>",
-    "no hints": f"<div>{MENU}</div><div>Buy now, pay later.</div><div>{BODY}</div><div><p>All rights reserved.</p></div>",
+    "landmarks": f"<header><h1>Site</h1>{MENU}</header><main><article>{BODY}</article><aside>{NOISE}</aside></main>",
+    "classes": f"<div class=cookie-notice>{NOISE}</div><div id=story>{BODY}</div><div id=sideBar><p>{NOISE}</div>",
+    "no hints": f"<div>{MENU}</div><div>Buy now, or not.</div><div>{BODY}</div><div><p>All rights reserved.</p></div>",
     "opaque classes": f"<div class=w><div class=c1>{BODY}</div><div class=c2><p>{NOISE}</p>{MENU}</div></div>",
     "marked comments": f"<article>{BODY}<section class=comments>{COMMENTS}</section></article>",
     "unmarked comments": f"<div class=w><div class=a>{BODY}</div><div class=b>{COMMENTS}</div></div>",
@@ -55,7 +56,7 @@ def test_the_given_pages(spark, medium_dir):
     assert sorted(page_main_texts(spark, medium_dir).collect()) == sorted(expected)
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <div> </div> <a/href> </a> <h1> <svg> <![ <!-- < & x. <body>".split())))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_gives_a_text(pieces):
     assert "\n\n" not in main_text("".join(pieces))
 

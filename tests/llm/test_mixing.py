@@ -26,8 +26,8 @@ def test_the_flow_is_maximal_and_cheapest(seed):
     quotas = {source: pick.randint(0, 9) for source in "abc"}
 
     def rating(supplies):
-        steps = range(epochs * STEPS_PER_EPOCH)
-        dearer = (max(0, words - size * n // STEPS_PER_EPOCH) for size, words in zip(sizes.values(), supplies) for n in steps)
+        steps, used = range(epochs * STEPS_PER_EPOCH), zip(sizes.values(), supplies, strict=True)
+        dearer = (max(0, words - size * step // STEPS_PER_EPOCH) for size, words in used for step in steps)
         return -sum(supplies), sum(dearer)
 
     def fits(supplies):

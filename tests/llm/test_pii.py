@@ -16,7 +16,7 @@ from roadpace.llm.pii_training import weak_examples
 from roadpace.llm.semi_crf import OUTSIDE, Segment, SemiCRF
 from tests.llm.samples import ODD_ROWS, documents, in_any_order, table
 
-PIECES = ["a", "_", "@", ".", "b.c", "+", "1", "25", "256", "007", " ", "-", "(", ")", "1.2.", "4111 1111", "11111111", "٣"]
+PIECES = [*"a_@.+1 -()٣", "b.c", "25", "256", "007", "1.2.", "4111 1111", "11111111"]
 
 
 def plain_spans(text):
@@ -25,7 +25,9 @@ def plain_spans(text):
         luhn = sum(digits[-1::-2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[-2::-2])
         if kind == "ip":
             return max(map(int, match.split("."))) <= 255
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 14 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
 
     patterns = [
         r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -68,7 +70,8 @@ def test_dynamic_programming_equals_enumeration(seed):
         chosen = [(*places[n], label) for n, label in enumerate(labels) if label]
         steps = list(pairwise([(-1, -1, OUTSIDE), *chosen, (9, 9, OUTSIDE)]))
         if all(a[1] <= b[0] for a, b in steps):
-            moves = (transitions[a[2], b[2]] if a[1] == b[0] else transitions[a[2], 0] + transitions[0, b[2]] for a, b in steps)
+            paths = ((a[2], b[2]) if a[1] == b[0] else (a[2], OUTSIDE, b[2]) for a, b in steps)
+            moves = (transitions[move] for path in paths for move in pairwise(path))
             scores[labels] = sum(moves) + sum(model.weights[n, label] for n, label in enumerate(labels) if label)
     chances = np.zeros((6, 3))
     for labels, score in scores.items():

@@ -12,7 +12,7 @@ PLAIN_RULES = [
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]+", 0, 32),
 ]
-PIECES = ["token", "Secret", "API_KEY", "paſſwd", "=", ": ", '"', " ", "\n", "𝒸é", "AKIA", "B7Q2X9", "0a1b2c3d" * 2, "z"]
+PIECES = ["token", "Secret", "API_KEY", "paſſwd", ": ", "AKIA", "B7Q2X9", "0a1b2c3d" * 2, *'=" \n𝒸z']
 
 
 def plain_spans(text):
