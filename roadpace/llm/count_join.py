@@ -166,5 +166,8 @@ def _gathered(tables: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 
 
 def _as_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in _gathered(table for _, table in _opened(batches)):
-        yield pa.record_batch(list(table), ["key", "weight", "tokens"])
+    for keys, *partial_sums in _gathered(table for _, table in _opened(batches)):
+        order = np.argsort(keys)
+        runs = run_offsets(keys[order])
+        sums = (piece_sums(column[order], runs) for column in partial_sums)
+        yield pa.record_batch([keys[order[runs[:-1]]], *sums], ["key", "weight", "tokens"])
