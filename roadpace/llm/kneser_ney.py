@@ -6,7 +6,6 @@ telescope to the text's log-probability, so scoring is a join of n-gram counts w
 """
 
 import math
-from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
@@ -82,17 +81,23 @@ def estimate(counts: DataFrame, code: GramCode, n_outcomes: int, min_count: int)
             return tables.enter_context(materialized(rows))
 
         predicted = counts.where(F.col("gram").bitwiseAND((1 << code.bits) - 1) != START)
-        highest = store(predicted.groupBy("gram").agg(F.sum("count").alias("count")))
-        levels = [highest.withColumn("occurrences", F.col("count"))]
-        for length in range(code.order - 1, 0, -1):
-            levels.insert(0, store(_continuation_counts(levels[0], code, length)))
-
-        contexts, grams = [], []
-        for length, level in enumerate(levels, 1):
-            discounted = level.withColumn("discount", _discount(level, min_count if 1 < length == code.order else 1))
-            contexts.append(store(_contexts(discounted, code)))
-            lower = _uniform(n_outcomes) if length == 1 else _shorter(grams[-1], code, length - 1)
-            interpolated = _interpolated(discounted, contexts[-1], code, lower)
+        # The full counts of the highest order are by far the largest table, so they go before the joins begin.
+        with materialized(predicted.groupBy("gram").agg(F.sum("count").alias("count"))) as highest:
+            levels = [highest.withColumn("occurrences", F.col("count"))]
+            for length in range(code.order - 1, 0, -1):
+                levels.insert(0, store(_continuation_counts(levels[0], code, length)))
+            levels = [_discounted(rows, min_count if 1 < n == code.order else 1) for n, rows in enumerate(levels, 1)]
+            contexts = [store(_contexts(level, code)) for level in levels]
+            levels[-1] = store(levels[-1].where(F.col("discount") < F.col("count")))
+
+        grams = []
+        for length, (level, of_level) in enumerate(zip(levels, contexts, strict=True), 1):
+            if grams:
+                shorter = grams[-1].select("gram", "probability").toDF("suffix", "lower")
+                level = level.join(shorter, F.col("gram").bitwiseAND(code.suffix_mask(length - 1)) == F.col("suffix"))
+            else:
+                level = level.withColumn("lower", F.lit(1 / n_outcomes))
+            interpolated = _interpolated(level, of_level, code)
             grams.append(store(interpolated.drop("probability") if length == code.order else interpolated))
 
         backoffs = [rows.select("context", _units("backoff"), "occurrences") for rows in contexts[1:]]
@@ -118,13 +123,13 @@ def _continuation_counts(longer: DataFrame, code: GramCode, length: int) -> Data
     )
 
 
-def _discount(level: DataFrame, min_count: int) -> Column:
-    """In each fold, one discount each for counts of 1, 2 and more."""
+def _discounted(level: DataFrame, min_count: int) -> DataFrame:
+    """Add the `discount`: in each fold, one each for counts of 1, 2 and more."""
     count, fold = F.col("count"), F.shiftright("gram", _FOLD_BIT)
     counts_of_counts = dict(level.groupBy(fold).agg(F.array(*(F.count_if(count == k) for k in range(5)))).collect())
     discounts = F.lit([one for number in (0, 1) for one in _discounts(counts_of_counts.get(number, [0] * 5))])
     regular = discounts[(3 * fold + F.least(count, F.lit(3)) - 1).cast("int")]
-    return F.when(count < min_count, count).otherwise(regular)
+    return level.withColumn("discount", F.when(count < min_count, count).otherwise(regular))
 
 
 def _discounts(n: list[int]) -> list[float]:
@@ -154,26 +159,12 @@ def _contexts(discounted: DataFrame, code: GramCode) -> DataFrame:
     )
 
 
-def _uniform(n_outcomes: int) -> Callable[[DataFrame], DataFrame]:
-    return lambda grams: grams.withColumn("lower", F.lit(1 / n_outcomes))
-
-
-def _shorter(shorter: DataFrame, code: GramCode, length: int) -> Callable[[DataFrame], DataFrame]:
-    lower = shorter.select(F.col("gram").alias("suffix"), F.col("probability").alias("lower"))
-    return lambda grams: grams.join(lower, F.col("gram").bitwiseAND(code.suffix_mask(length)) == F.col("suffix"))
-
-
-def _interpolated(
-    discounted: DataFrame, contexts: DataFrame, code: GramCode, with_lower: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """No key of either join is hot: a context or a suffix has at most one gram per token of the vocabulary."""
+def _interpolated(level: DataFrame, contexts: DataFrame, code: GramCode) -> DataFrame:
+    """Mix each gram's discounted share with its `lower` probability. A context has at most one gram per token."""
     backed_off = F.col("backoff") * F.col("lower")
     probability = (F.col("count") - F.col("discount")) / F.col("total") + backed_off
-    return (
-        discounted.where(F.col("discount") < F.col("count"))
-        .join(contexts.drop("occurrences"), _context(code) == F.col("context"))
-        .transform(with_lower)
-        .select("gram", probability.alias("probability"), _units(probability / backed_off), "occurrences")
+    return level.join(contexts.drop("occurrences"), _context(code) == F.col("context")).select(
+        "gram", probability.alias("probability"), _units(probability / backed_off), "occurrences"
     )
 
 
