@@ -44,7 +44,7 @@ class GramCode:
         return _FOLD | (1 << self.bits * length) - 1
 
     def of_texts(self, tokens: np.ndarray, lengths: np.ndarray, folds: np.ndarray) -> np.ndarray:
-        """`length + 2` grams per text: the one of start marks only, one ending in each token, and one in the end mark."""
+        """`length + 2` grams per text: one of start marks only, one ending in each token, and one in the end mark."""
         offsets = offsets_of(lengths + self.order + 1)
         padded = np.full(offsets[-1], START)
         padded[ranges(offsets[:-1] + self.order, lengths)] = tokens
