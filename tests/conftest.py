@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -57,6 +57,13 @@ def tiny_slices(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset(slicing.MIN_SLICE_ROWS_SETTING)
 
 
+@pytest.fixture
+def reports(caplog: pytest.LogCaptureFixture) -> Callable[[], list[tuple]]:
+    """Gives the figures of each report that the library has logged during the test."""
+    caplog.set_level("INFO", "roadpace")
+    return lambda: [record.args for record in caplog.records if record.name.startswith("roadpace")]
+
+
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
 def either_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)

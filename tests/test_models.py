@@ -35,13 +35,16 @@ def assert_same_keys(found, expected, columns):
     assert sorted(found[columns].itertuples(index=False)) == sorted(expected[columns].itertuples(index=False))
 
 
-def test_travel_times_beat_the_median_speed(spark, medium_dir):
+def test_travel_times_beat_the_median_speed(spark, medium_dir, reports):
     legs = vehicle_legs(medium_dir).query("metres > 0")
     found = frame(travel_time_model(spark, medium_dir))
     assert_same_keys(found, legs[legs.from_time >= MAY], ["plate", "from_time", "to_site", "metres", "travel_seconds"])
     baseline = found.metres / (legs[legs.from_time < MAY].speed_kmh.median() / 3.6)
     error = (found.predicted_seconds - found.travel_seconds).abs().mean()
-    assert error <= 0.8 * (baseline - found.travel_seconds).abs().mean()
+    baseline_error = (baseline - found.travel_seconds).abs().mean()
+    assert error <= 0.8 * baseline_error
+    # The library's median is an estimate, so its baseline may differ in the fifth digit.
+    assert [scores[2:] for scores in reports()] == [(pytest.approx(error), pytest.approx(baseline_error, rel=1e-4))]
 
 
 def test_next_sites_beat_the_commonest_successor(spark, medium_dir):
@@ -55,13 +58,15 @@ def test_next_sites_beat_the_commonest_successor(spark, medium_dir):
     assert evaluation.model >= evaluation.baseline + 0.2
 
 
-def test_classes_beat_the_commonest_code(spark, medium_dir):
+def test_classes_beat_the_commonest_code(spark, medium_dir, reports):
     sightings = defined_rows("vehicle_sightings", medium_dir)
     found = frame(vehicle_class_imputation(spark, medium_dir))
     assert_same_keys(found, sightings[sightings.seen_at >= MAY], ["plate", "seen_at", "site_id"])
     assert found.predicted_code.notna().all()
     known = found.dropna()
-    assert (known.predicted_code == known.recorded_code).mean() >= known.recorded_code.value_counts(True).max() + 0.25
+    right, commonest = (known.predicted_code == known.recorded_code).mean(), known.recorded_code.value_counts(True)
+    assert right >= commonest.max() + 0.25
+    assert [scores[2:] for scores in reports()] == [pytest.approx((right, commonest.max()))]
 
 
 def test_forecast_beats_repeating_the_last_week(spark, medium_dir):
@@ -111,7 +116,7 @@ class TestPredictions:
         assert (np.isfinite(predicted) & (predicted >= 0)).all()
 
 
-def test_usage_clusters_are_tight(spark, either_dir):
+def test_usage_clusters_are_tight(spark, either_dir, reports):
     seen = defined_rows("vehicle_sightings", either_dir)
     time = seen.seen_at.dt
     rush, night = time.hour.between(6, 8) | time.hour.between(17, 19), ~time.hour.between(5, 21)
@@ -128,6 +133,8 @@ def test_usage_clusters_are_tight(spark, either_dir):
     assert list(centres.index) == [0, 1, 2, 3, 4]
     assert (distances.argmin(axis=1) == found.cluster_id).mean() >= 0.97
     assert distances[np.arange(len(found)), found.cluster_id].sum() <= (points**2).to_numpy().sum() / 2
+    clusters = found.groupby("cluster_id")[list(FEATURES)]
+    assert reports() == [(number, len(rows), pytest.approx(dict(rows.mean()))) for number, rows in clusters]
 
 
 @pytest.mark.parametrize("plate", ["P{}", "0000000", None])
