@@ -19,7 +19,6 @@ from roadpace.streaming.state import Cells, ChangeLog, add_rows, touched_cells,
 
 _PLATE = "placa_veiculo"
 _PLATE_DAY = [_PLATE, "day"]
-_UNCOUNTED_SPEEDS = {name: kind for name, kind in schemas.SPEEDS.items() if name != "contador"}
 
 
 class CleanPassagesJob(TimelyPassageJob):
@@ -46,30 +45,29 @@ class CleanPassagesJob(TimelyPassageJob):
 class AverageSpeedJob(CleanPassagesJob):
     """Keeps the speed table. A new passage changes its two neighbours, and its plate's `contador` on that day.
 
-    That count is stored apart, in `counts`. In the rows themselves it would have the placeholder plate's whole day
-    rewritten by every batch.
+    That count is stored once per plate and day, in a row of its own. In the speed rows themselves it would have the
+    placeholder plate's whole day rewritten by every batch.
     """
 
-    @cached_property
-    def counts(self) -> ChangeLog:
-        """The `contador` of each plate that was seen more than once in a day."""
-        return self.change_log("counts", {_PLATE: "string", "contador": "bigint"})
-
     @cached_property
     def speeds(self) -> ChangeLog:
-        """The speed rows without `contador`."""
-        return self.change_log("speeds", _UNCOUNTED_SPEEDS)
+        """The speed rows without `contador`, and a row with only the plate and `contador` for each repeated plate."""
+        return self.change_log("speeds", schemas.SPEEDS)
 
     def derive(self, touched: Cells) -> None:
         with materialized(self._neighbouring_minutes(touched)) as minutes:
-            counts = minutes.select(*_PLATE_DAY, "contador").distinct()
-            stale = self.counts.read(touched.days, lambda stored: stored.join(minutes, _PLATE_DAY, "left_semi"))
-            self.counts.exchange(stale, counts)
             needed = replace(touched, table=minutes.select(_PLATE, "slot"), start=datetime.min, end=datetime.max)
             affected = replace(needed, table=minutes.where("affected").select(_PLATE, "slot"))
+
+            def outdated(stored: DataFrame) -> DataFrame:
+                counts = stored.where(F.isnotnull("contador")).join(minutes, _PLATE_DAY, "left_semi")
+                return affected.select(stored, "data_hora").unionByName(counts)
+
             sequence = sequenced(needed.read(self.clean, "data_hora"), CLOSED_DAYS)
-            fresh = with_day(speed_rows(measure_original(sequence, self.tables["site_distances"])))
-            self.speeds.refresh(affected, "data_hora", fresh)
+            measured = measure_original(affected.select(sequence, "data_hora"), self.tables["site_distances"])
+            uncounted = with_day(speed_rows(measured)).drop("contador")
+            fresh = uncounted.unionByName(minutes.select(*_PLATE_DAY, "contador").distinct(), allowMissingColumns=True)
+            self.speeds.exchange(self.speeds.read(touched.days, outdated), fresh)
 
     def _neighbouring_minutes(self, touched: Cells) -> DataFrame:
         """A plate's occupied minutes up to two away from a touched one. Speeds can change in the `affected` ones."""
@@ -94,7 +92,9 @@ class AverageSpeedJob(CleanPassagesJob):
         )
 
     def result(self) -> DataFrame:
-        return self.speeds.read().join(self.counts.read(), _PLATE_DAY).select(*schemas.SPEEDS)
+        stored = self.speeds.read()
+        counts = stored.where(F.isnotnull("contador")).select(*_PLATE_DAY, "contador")
+        return stored.where(F.isnull("contador")).drop("contador").join(counts, _PLATE_DAY).select(*schemas.SPEEDS)
 
 
 def stream_clean_passages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
