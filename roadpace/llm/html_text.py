@@ -2,8 +2,8 @@
 
 The blocks of an article share a few tag paths, and those carry long, punctuated text. So length and punctuation are
 summed per path and fused into one ratio, which is smoothed over neighbouring blocks. Paths above a share of the best
-one are content. Within the element that holds them, any prose path that is not mostly links is content too, so that
-headings, lists and tables stay. Elements that declare themselves to be page furniture are set aside first.
+one are content. Within the element that holds them, so is any path that is neither boxed off nor mostly links, which
+keeps headings, lists and tables. Elements that declare themselves to be page furniture are set aside first.
 """
 
 import math
@@ -35,6 +35,9 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = ".,;:!?。、，！？"
 _LANDMARKS = ("article", "main")
 _LANDMARK_BOOST = 3.0
+_HEADLINE_REACH = 3
+# Articles often wrap these in a box for the sake of layout.
+_SET_APART = frozenset("blockquote caption figcaption pre td th".split())
 _SMOOTHING = {offset: math.exp(-(offset**2) / 2) for offset in range(-2, 3)}
 _STRANGER_WEIGHT = 0.2
 
@@ -67,18 +70,21 @@ def main_text(html: str) -> str:
     if not any(smoothed.values()):
         return ""
     best = max(smoothed, key=smoothed.get)
-    article = _article([block for block in candidates if block.element.path == best])
+    core = [block for block in candidates if block.element.path == best]
+    article = _article(core, blocks)
+    inserts = _inserts(elements, article, core[0].element)
 
     def is_content(element: Element) -> bool:
         if element.tag == "h1" or roles[element] != _CONTENT:
             return element.tag == "h1" and roles[element] != _FURNITURE
-        is_plain = element.tag in PROSE or not element.names or element is article
-        return smoothed[element.path] > (0 if is_plain else CONTENT_SHARE * smoothed[best])
+        is_foreign = element in inserts and element.tag not in _SET_APART
+        return smoothed[element.path] > (CONTENT_SHARE * smoothed[best] if is_foreign else 0)
 
     chosen = [block for block in blocks[article.first_block : article.end_block] if is_content(block.element)]
-    if not any(block.element.tag == "h1" for block in chosen):
-        above = (block for block in blocks[: article.first_block] if roles[block.element] == _CONTENT)
-        chosen = [block for block in above if block.element.tag == "h1" and block.link_share < 0.5][-1:] + chosen
+    if chosen[0].element.tag not in HEADINGS:
+        above = blocks[max(article.first_block - _HEADLINE_REACH, 0) : article.first_block]
+        headlines = [block for block in above if block.element.tag == "h1" and roles[block.element] == _CONTENT]
+        chosen = [block for block in headlines[-1:] if block.link_share < 0.5] + chosen
     return "\n".join(block.text for block in chosen)
 
 
@@ -109,9 +115,10 @@ def _roles(elements: list[Element], blocks: list[Block]) -> dict[Element, int]:
 
 
 def _path_ratios(blocks: list[Block], elements: list[Element]) -> dict[int, float]:
-    """The geometric mean of each path's length and punctuation, in total and per block; 0 for a path of links.
+    """The geometric mean of each path's length and punctuation, per block and per parent; 0 for a path of links.
 
-    A path counts more inside `article` or `main`, and again if it follows the headline.
+    An article's paragraphs share a parent, while comments and teasers have one each. A path counts more inside
+    `article` or `main`, and again if it follows the headline.
     """
     by_path = defaultdict(list)
     for block in blocks:
@@ -121,13 +128,14 @@ def _path_ratios(blocks: list[Block], elements: list[Element]) -> dict[int, floa
         if element.tag in _LANDMARKS or element.parent.path in in_landmark:
             in_landmark.add(element.path)
     headline = next((i for i, block in enumerate(blocks) if block.element.tag == "h1"), len(blocks))
-    under_headline = {block.element.path for block in blocks[headline + 1 : headline + 4]}
+    under_headline = {block.element.path for block in blocks[headline + 1 : headline + 1 + _HEADLINE_REACH]}
     ratios = {}
     for path, members in by_path.items():
         length = sum(len(block.text) for block in members)
         linked = sum(len(block.text) * block.link_share for block in members)
         punctuation = 1 + sum(block.text.count(mark) for block in members for mark in _PUNCTUATION)
-        features = (length - linked, (length - linked) / len(members), punctuation, punctuation / len(members))
+        parents = len({block.element.parent for block in members})
+        features = [total / count for total in (length - linked, punctuation) for count in (len(members), parents)]
         boost = _LANDMARK_BOOST ** ((path in in_landmark) + (path in under_headline))
         ratios[path] = boost * math.prod(features) ** (1 / len(features)) if 2 * linked < length else 0.0
     return ratios
@@ -149,19 +157,25 @@ def _smoothed(blocks: list[Block], ratios: dict[int, float]) -> dict[int, float]
     return smoothed
 
 
-def _article(blocks: list[Block]) -> Element:
+def _article(core: list[Block], blocks: list[Block]) -> Element:
     """The element that holds the article, given the blocks of the best path.
 
-    That is the `article` around the parent with most of their text. Without one, it is the lowest element below
-    `body` that holds as many of their parents as any does.
+    That is the `article` around their main parent, or that parent itself if it has the headline. Otherwise it is the
+    lowest element below `body` that holds as many of their parents as any does.
     """
+
+    def has_headline(element: Element) -> bool:
+        opening = blocks[element.first_block : min(element.first_block + _HEADLINE_REACH, element.end_block)]
+        return any(block.element.tag == "h1" for block in opening)
+
     held = Counter()
-    for text, _, element in blocks:
+    for text, _, element in core:
         held[element.parent if element.tag in PROSE else element] += len(text)
-    ancestry = list(_ancestry(max(held, key=held.get)))
+    main_parent = max(held, key=lambda parent: held[parent] * _LANDMARK_BOOST ** has_headline(parent))
+    ancestry = list(_ancestry(main_parent))
     marked = [element for element in ancestry if element.tag == "article"]
     inner = [element for element in ancestry if element.tag not in ("html", "body")]
-    if marked or not inner:
+    if marked or not inner or (has_headline(main_parent) and main_parent.tag != "section"):
         return (marked or ancestry)[0]
     parts = [part for part in held if inner[-1].first_block <= part.first_block < inner[-1].end_block]
     first, end = min(part.first_block for part in parts), max(part.end_block for part in parts)
@@ -169,6 +183,17 @@ def _article(blocks: list[Block]) -> Element:
     return next((one for one in containers if one.first_block <= first and end <= one.end_block), inner[-1].parent)
 
 
+def _inserts(elements: list[Element], article: Element, typical: Element) -> set[Element]:
+    """The article's elements that lie in a named box other than those around its typical block."""
+    usual = {element.path for element in _ancestry(typical)}
+    inserts = set()
+    for element in elements[elements.index(article) + 1 :]:
+        is_box = element.tag in ("div", "section") and element.names and element.path not in usual
+        if is_box or element.parent in inserts:
+            inserts.add(element)
+    return inserts
+
+
 def _ancestry(element: Element | None) -> Iterator[Element]:
     while element:
         yield element

@@ -29,6 +29,10 @@ LAYOUTS = {
     "headline apart": f"<div><h1>Title</h1></div><div class=t><p>{FIRST}<p>Short.<p>{SECOND}</div><div>{MENU}</div>",
     "article header": f"<article><header><h1>Title</h1><p>By us</header><p>{FIRST}<p>Short.<p>{SECOND}</article>",
     "line breaks": f"<div class=m>{MENU}</div><div class=t><h1>Title</h1>{FIRST}<br><br>Short.<br>{SECOND}</div>",
+    "twin columns": f"<div><div><p>{NOISE}</div><div>{BODY}</div><div><p>{NOISE}<p>{THIRD}<p>{NOISE}</div></div>",
+    "boxes inside": f"<article>{BODY}<div class=q><p>Buy now.</div><div class=z><h3>Views</h3>{COMMENTS}</article>",
+    "site title": f"<div class=a><h1>Site</h1></div><div class=b>{BODY.replace('h1', 'h2')}</div>",
+    "divs for paragraphs": f"<div class=w>{MENU}<div class=t>{BODY.replace('p>', 'div>')}</div></div>",
     "sections": f"<div><h1>Title</h1><section><p>{FIRST}<p>Short.</section><section><p>{SECOND}</section></div>",
 }
 
