@@ -3,7 +3,7 @@
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # Groups of HTML elements, by how they behave.
@@ -14,9 +14,8 @@ _BLOCKS = PROSE | frozenset(
     "nav ol section table tbody tfoot thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset(
-    "audio button canvas iframe label noscript object script select style svg template textarea title video".split()
-)
+_UNSEEN = frozenset("audio button canvas iframe label noscript object select svg template video".split())
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
 # The open elements that a start tag closes when their end tags were left out.
 _CLOSES = {
     "li": {"li"},
@@ -26,6 +25,15 @@ _CLOSES = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+# Markup that is never closed runs to the end of the page, as in a browser, so no part of a page is scanned twice.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    | <[!?][^>]*+>?
+    | <(?P<closing>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{32,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -61,18 +69,27 @@ class _Open(NamedTuple):
 
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """The page's elements, parents first and beginning with a root, and its visible blocks in page order."""
-    parser = _BlockParser()
-    # Browsers read `<![` as the start of a comment, while some versions of the standard parser raise an error.
-    parser.feed(html.replace("<![", "<! ["))
-    parser.close()
-    return parser.elements, parser.blocks
-
-
-class _BlockParser(HTMLParser):
+    page, done = _Page(), 0
+    while token := _MARKUP.search(html, done):
+        page.add_text(html[done : token.start()])
+        done, tag = token.end(), (token["tag"] or "").lower()
+        if token["closing"]:
+            page.close_tag(tag)
+        elif tag in _RAW_TEXT_ENDS:
+            done = _RAW_TEXT_ENDS[tag].search(html, done).start()
+        elif tag:
+            page.open_tag(tag, {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(token["rest"])})
+            if tag in _UNSEEN and token["rest"].endswith("/"):
+                page.close_tag(tag)
+    page.add_text(html[done:])
+    page.finish()
+    return page.elements, page.blocks
+
+
+class _Page:
     """Tolerates missing and stray end tags, and takes constant time per tag however deep the nesting is."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.elements = [Element("html", "", None, 0, 0)]
         self.blocks: list[Block] = []
         self._stack = [_Open("", self.elements[0], False, False)]
@@ -81,12 +98,11 @@ class _BlockParser(HTMLParser):
         self._pieces: list[str] = []
         self._link_characters = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _VOID:
             if tag in ("br", "hr"):
                 self._end_block()
             return
-        attributes = {name: value or "" for name, value in attrs}
         if tag in _BLOCKS:
             self._end_block()
             while (inner := self._stack[-1].element.tag) == "p" or inner in HEADINGS or inner in _CLOSES.get(tag, ()):
@@ -101,19 +117,18 @@ class _BlockParser(HTMLParser):
         self._depths[tag].append(len(self._stack))
         self._stack.append(_Open(tag, element, in_link or "href" in attributes, unseen or bool(hidden)))
 
-    def handle_endtag(self, tag: str) -> None:
+    def close_tag(self, tag: str) -> None:
         if (depths := self._depths[tag]) and tag not in ("body", "html"):
             opened = self._stack[depths[-1]]
             if tag in _BLOCKS or opened.unseen or opened.element is self._stack[-1].element:
                 self._close_from(depths[-1])
 
-    def handle_data(self, data: str) -> None:
-        if not self._stack[-1].unseen:
-            self._pieces.append(data)
-            self._link_characters += len(data.strip()) * self._stack[-1].in_link
+    def add_text(self, source: str) -> None:
+        if source and not self._stack[-1].unseen:
+            self._pieces.append(unescape(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source)))
+            self._link_characters += len(self._pieces[-1].strip()) * self._stack[-1].in_link
 
-    def close(self) -> None:
-        super().close()
+    def finish(self) -> None:
         self._end_block()
         self._close_from(1)
         self.elements[0].end_block = len(self.blocks)

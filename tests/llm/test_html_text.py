@@ -44,7 +44,7 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_everything_inside_the_article_stays_and_is_tidied():
-    inside = f"<h2>Part</h2><p> A&amp;B &#233;\n<i>t</i>&eacute;, <a href=x>link</a> {FIRST}<ul><li>one<li>two</ul>"
+    inside = f"<h2>Part</h2><p> A&amp;B &#233;\n<i>t</i>&eacute;, <a href='>'>link</a> {FIRST}<ul><li>one<li>two</ul>"
     inside += f"<table><tr><td>1<td>2</table><blockquote><p>{THIRD}</blockquote><!-- <p>gone --><p>&lt;b&gt;"
     expected = f"Part\nA&B é té, link {FIRST}\none\ntwo\n1\n2\n{THIRD}\n<b>"
     assert main_text(f"<article>{inside}</article>") == expected
@@ -74,6 +74,7 @@ def test_odd_rows_and_no_rows(spark):
         (4, "u", "plain 𝒸ode", "plain 𝒸ode"),
         (4, "u", "plain 𝒸ode", "plain 𝒸ode"),
         (None, "u", "<div><b>" * 20_000 + "deep", "deep"),
+        (5, "u", f"&#{'9' * 5_000}; cut" + "<a " * 50_000, "\N{REPLACEMENT CHARACTER} cut"),
         (6, "u", f"<p>{FIRST}" * 5_000, long_text),
     ]
     pages = with_clashing_columns(frame(spark, [case[:3] for case in cases], PAGES))
