@@ -62,12 +62,13 @@ def find_personal_data(docs: DataFrame, model: SemiCRF, mask: bool = False) -> D
 def _findings(text: str, model: SemiCRF) -> list[Finding]:
     fixed = sorted(pattern_spans(text))
     reach = list(accumulate((span.end for span in fixed), max, initial=0))
-    found = [(*span, True) for span in fixed]
+    found, done = [(*span, True) for span in fixed], 0
     for segments, places in candidates(text):
-        for position, label in model.decode(segments).items():
+        for position, label in sorted(model.decode(segments).items()):
             start, end = places[position]
-            if reach[bisect_left(fixed, (end,))] <= start:
+            if max(done, reach[bisect_left(fixed, (end,))]) <= start:
                 found.append((start, end, KINDS[label - 1], False))
+                done = end
     return sorted(found, key=lambda finding: (finding[0], KINDS.index(finding[2])))
 
 

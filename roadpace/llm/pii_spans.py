@@ -25,6 +25,7 @@ _TOKEN = re.compile(r"\(\d+\)|\+?\w+(?:[-.@/+%']\w+)*+")
 _SHAPE_RUN = re.compile(r"(\d+)|[^\W\d]+")
 _CONTEXT_CHARACTERS = 100
 _CONTEXT_TOKENS = 3
+_GROUP_SEGMENTS = 10_000
 
 
 class Span(NamedTuple):
@@ -59,17 +60,18 @@ def _is_octet(digits: str) -> bool:
 
 
 def candidates(text: str) -> Iterator[tuple[list[Segment], list[tuple[int, int]]]]:
-    """Groups of candidate segments with their places in the text. Segments of different groups never touch.
+    """Groups of candidate segments with their places in the text, in order of their starts.
 
     A candidate has at most `MAX_ENTITY_TOKENS` tokens on one line, holds an anchor, and starts and ends with a token
-    that stands out from running text.
+    that stands out from running text. A group ends where no candidate touches the next. So that memory stays bounded
+    in a long table of numbers, it also ends at `_GROUP_SEGMENTS`, and the next group takes the rest.
     """
     for start, end in _surroundings(text):
         tokens = _Tokens(text, start, end)
         segments, places = [], []
         reach = 0
         for first, last in tokens.bounds():
-            if segments and first > reach:
+            if (segments and first > reach) or len(segments) == _GROUP_SEGMENTS:
                 yield segments, places
                 segments, places = [], []
             segments.append(Segment(first, last + 1, tokens.features(first, last)))

@@ -107,6 +107,11 @@ def test_masking_covers_what_no_pattern_finds(spark, model):
     assert [row.masked_text for row in masked] == [expected or text for text, expected in cases.items()]
 
 
+def test_a_long_dense_list_is_decoded_to_its_end(spark, model):
+    (row,) = find_personal_data(documents(spark, ["SSN 078-05-1120, " * 3_000]), model).collect()
+    assert [span[:3] for span in row.spans] == [(17 * n + 4, 17 * n + 15, "national_id") for n in range(3_000)]
+
+
 def test_odd_rows_and_no_rows(spark, odd_docs, no_docs, model):
     expected = [(doc_id, [], text or "") for doc_id, text, *_ in ODD_ROWS]
     assert in_any_order(find_personal_data(odd_docs, model, mask=True).collect()) == in_any_order(expected)
