@@ -39,15 +39,21 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def learn_lexicon(examples: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
-    """Learn terms, exceptions and the scale of the score from all rows of `text` and `toxic` (0 or 1).
+    """Learn terms, exceptions and the scale of the score from all distinct rows of `text` and `toxic` (0 or 1).
 
     Candidates are the words and word beginnings that toxic text uses significantly more often. Their uses are then
-    counted by distinct neighbouring words, so that copies and shared lines count once. A phrase that is nearly
+    counted by distinct neighbouring words, so near copies and shared lines count once. A phrase that is nearly
     always clean becomes an exception, and a term weighs the log of its rate ratio outside the exceptions. The
     lexicon holds the `max_terms` best-attested terms and exceptions. Rows with a null label are ignored; without
     examples of both classes the lexicon is empty.
     """
     labelled = examples.where(F.col("toxic").isNotNull()).select((F.col("toxic") == 1).alias("toxic"), "text")
+    with materialized(labelled.distinct()) as distinct:
+        lexicon = _chosen_terms(distinct, max_terms)
+        return _calibrated(lexicon, distinct) if lexicon.weights else lexicon
+
+
+def _chosen_terms(labelled: DataFrame, max_terms: int) -> Lexicon:
     counts = labelled.mapInArrow(_count_words, "term string, in_toxic long, in_clean long")
     with materialized(_summed(counts)) as words:
         in_toxic, in_clean, n_words = words.agg(F.sum("in_toxic"), F.sum("in_clean"), F.count("*")).first()
@@ -66,8 +72,7 @@ def learn_lexicon(examples: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
             unexcused = unexcused.join(F.broadcast(exceptions.toDF(phrase)), phrase, "left_anti")
         weights = telling(_summed(unexcused), _TERM_RATIO)
         needed = _exceptions(uses.join(F.broadcast(weights), "term", "left_semi")).take(max_terms)
-        lexicon = Lexicon(dict(weights.collect()), tuple(row.term for row in needed))
-    return _calibrated(lexicon, labelled)
+        return Lexicon(dict(weights.collect()), tuple(row.term for row in needed))
 
 
 def _matched(rows: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -64,6 +64,7 @@ def test_terms_and_exceptions_are_learned_and_copies_teach_nothing(spark):
 
     rows = [(text(n, "zork", "quux"), 1) for n in range(60)] + [(text(n, "zork tea"), 0) for n in range(100, 130)]
     rows += [(text(n), 0) for n in range(200, 700)] + [(text(0, "zork", "bystander"), 1)] * 20 + [("wibble", None)] * 9
+    rows += [(prose(800, 3000), 0)] * 400
     lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
     assert {term.rstrip("*") for term in lexicon.weights} == {"zork", "quux"}
     assert lexicon.exceptions == ("zork tea",)
