@@ -18,7 +18,7 @@ from roadpace.llm.arrays import Words, owners, piece_sums, run_offsets, split_wo
 from roadpace.llm.corpus import broadcast_if_small, document_key, read_corpus, whole_text, without
 from roadpace.llm.count_join import Encoded, log_probabilities
 from roadpace.llm.kneser_ney import END, FIRST_TOKEN, UNITS_PER_NAT, GramCode, KneserNey, estimate
-from roadpace.sources.scratch import materialize
+from roadpace.sources.scratch import materialize, materialized
 
 # A word outside the vocabulary is modelled by its shape, and is taken for one of a million words of that shape.
 _SHAPES = (pc.utf8_is_digit, pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper, pc.utf8_is_alnum)
@@ -52,9 +52,10 @@ def train_language_model(
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") > 1)
-        .orderBy(F.desc("count"), "word")
     )
-    vocabulary = pa.array([row.word for row in frequent.take(vocabulary_size)], pa.string())
+    commonest_first = (F.desc("count"), "word")
+    with materialized(frequent.orderBy(*commonest_first).limit(vocabulary_size)) as chosen:
+        vocabulary = pa.array([row.word for row in chosen.orderBy(*commonest_first).collect()], pa.string())
 
     def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
