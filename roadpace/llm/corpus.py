@@ -1,12 +1,20 @@
 """The corpus tables, and the column expressions and joins that the operators share."""
 
+from collections.abc import Callable, Iterable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from roadpace.llm.arrays import SLICE_BYTES
 from roadpace.sources.scratch import materialize
 from roadpace.sources.tables import table_path
 
+Batches = Iterable[pa.RecordBatch]
+
 MAX_BROADCAST_ROWS = 500_000
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FIRST_STAND_IN_KEY = 1 << 62
 
 
@@ -48,6 +56,17 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return keyed.join(keys, "key", "left_anti").select("row.*")
 
 
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for bulky rows. Unless the session sets a size for Arrow batches, this sets a small one.
+
+    Batches lie outside the JVM's heap and again in each Python worker, and Spark's default lets them reach 64 MB.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES))
+    return rows.mapInArrow(function, schema)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session is set up to spread a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

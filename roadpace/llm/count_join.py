@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadpace.llm.arrays import batch_of, offsets_of, owners, piece_sums, run_offsets, scramble, text_slices
-from roadpace.llm.corpus import shuffle_partitions
+from roadpace.llm.corpus import map_batches, shuffle_partitions
 from roadpace.llm.kneser_ney import GramCode, KneserNey
 
 FREQUENT_GRAMS_PER_ORDER = 1 << 20
@@ -83,7 +83,7 @@ def log_probabilities(docs: DataFrame, model: KneserNey, encode: Callable[[pa.Re
 
     parcel_type = from_arrow_schema(_PARCELS)
     return (
-        docs.mapInArrow(send_counts, parcel_type)
+        map_batches(docs, send_counts, parcel_type)
         .union(model.weights.where(~is_frequent).select("gram", "weight").mapInArrow(send_weights, parcel_type))
         .repartitionById(shards, "shard")
         .sortWithinPartitions("kind")

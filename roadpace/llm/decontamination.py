@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadpace.llm.arrays import Words, batch_of, offsets_of, owners, split_words, text_slices
-from roadpace.llm.corpus import broadcast_if_small, document_key, read_corpus, without
+from roadpace.llm.corpus import broadcast_if_small, document_key, map_batches, read_corpus, without
 from roadpace.llm.wand import BlockMaxIndex
 from roadpace.sources.scratch import materialize
 
@@ -70,7 +70,8 @@ def leaked_items(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteri
     texts = docs.select(document_key().alias("key"), "text")
     ordered = items.distinct().orderBy(*items.columns)
     indexes = (_Benchmark(ordered.where(shard == number).toArrow(), criteria) for number in range(shards))
-    found = reduce(DataFrame.union, (texts.mapInArrow(one.overlaps, from_arrow_schema(_OVERLAPS)) for one in indexes))
+    schema = from_arrow_schema(_OVERLAPS)
+    found = reduce(DataFrame.union, (map_batches(texts, index.overlaps, schema) for index in indexes))
     # `least` skips the null overlap of an absent answer.
     verified = (F.least("question_overlap", "answer_overlap") >= criteria.min_overlap) | (
         F.col("question_overlap") >= criteria.question_alone

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace.llm.arrays import text_slices
-from roadpace.llm.corpus import read_corpus
+from roadpace.llm.corpus import map_batches, read_corpus
 from roadpace.llm.html_blocks import HEADINGS, PROSE, Block, Element, parse_page
 
 CONTENT_SHARE = 0.4
@@ -56,7 +56,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             yield batch.drop_columns("html").append_column("text", texts)
 
     schema = f"{pages.select('page_id', 'url').schema.toDDL()}, text string"
-    texts = pages.select("page_id", "url", "html").mapInArrow(extract, schema)
+    texts = map_batches(pages.select("page_id", "url", "html"), extract, schema)
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpace.llm.arrays import SLICE_BYTES, ranges, run_offsets, text_slices
+from roadpace.llm.corpus import map_batches
 from roadpace.operators.components import connected_components
 from roadpace.sources.scratch import materialize, materialized
 
@@ -32,7 +33,7 @@ def link_cells(rows: DataFrame, payload: Sequence[str], prepare: Callable[[pa.Re
             yield pa.record_batch({"node": cells["node"], "root": cells["node"].take(roots)})
 
     dealt = rows.select("cell", "side", "node", *payload).repartition("cell")
-    return dealt.sortWithinPartitions("cell", "side", "node").mapInArrow(link, "node long, root long")
+    return map_batches(dealt.sortWithinPartitions("cell", "side", "node"), link, "node long, root long")
 
 
 def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

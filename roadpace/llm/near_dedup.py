@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace.llm.arrays import text_slices
-from roadpace.llm.corpus import broadcast_if_small, document_key, read_corpus, whole_text, without
+from roadpace.llm.corpus import broadcast_if_small, document_key, map_batches, read_corpus, whole_text, without
 from roadpace.llm.linking import PairTest, components, link_cells
 from roadpace.llm.near_links import Similarity, confirmed_links
 from roadpace.llm.setsketch import REGISTERS, JointLikelihood, sketch
@@ -79,7 +79,7 @@ def _sketches(texts: DataFrame, words: int) -> DataFrame:
             )
 
     added = "n_shingles long, set_digest binary, registers binary"
-    return texts.mapInArrow(summarise, f"{texts.drop('text').schema.toDDL()}, {added}")
+    return map_batches(texts, summarise, f"{texts.drop('text').schema.toDDL()}, {added}")
 
 
 def _plausible_links(sets: DataFrame, threshold: float) -> DataFrame:

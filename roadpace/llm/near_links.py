@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpace.llm.arrays import offsets_of, owners, ranges, scramble, text_slices
-from roadpace.llm.corpus import broadcast_if_small
+from roadpace.llm.corpus import broadcast_if_small, map_batches
 from roadpace.llm.linking import PairTest, link_cells
 from roadpace.llm.shingles import shingle_sets
 from roadpace.sources.scratch import materialize
@@ -132,7 +132,7 @@ def _within_reach(crowds: DataFrame, similarity: Similarity) -> DataFrame:
 
     own = (
         crowds.select("cluster", "text_hash", "text")
-        .mapInArrow(tally, "shingle long, text_hash long, holders long")
+        .transform(map_batches, tally, "shingle long, text_hash long, holders long")
         .groupBy("shingle")
         .agg(F.sum("holders").alias("holders"), F.min("text_hash").alias("text_hash"))
         .where(F.col("holders") == 1)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from roadpace.llm.arrays import text_slices
-from roadpace.llm.corpus import read_corpus, spans_as_text
+from roadpace.llm.corpus import map_batches, read_corpus, spans_as_text
 from roadpace.llm.pii_spans import KINDS, PATTERN_KINDS, candidates, pattern_spans
 from roadpace.llm.pii_training import LabelledText, weak_examples
 from roadpace.llm.semi_crf import Example, SemiCRF, fit
@@ -56,7 +56,7 @@ def find_personal_data(docs: DataFrame, model: SemiCRF, mask: bool = False) -> D
             yield result.append_column("masked_text", pa.array(map(_masked, texts, found))) if mask else result
 
     schema = f"{docs.select('doc_id').schema.toDDL()}, spans {from_arrow_type(_SPANS).simpleString()}"
-    return docs.select("doc_id", "text").mapInArrow(find, schema + ", masked_text string" * mask)
+    return map_batches(docs.select("doc_id", "text"), find, schema + ", masked_text string" * mask)
 
 
 def _findings(text: str, model: SemiCRF) -> list[Finding]:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace.llm.arrays import Words, owners, piece_sums, run_offsets, split_words, text_slices
-from roadpace.llm.corpus import broadcast_if_small, document_key, read_corpus, whole_text, without
+from roadpace.llm.corpus import broadcast_if_small, document_key, map_batches, read_corpus, whole_text, without
 from roadpace.llm.count_join import Encoded, log_probabilities
 from roadpace.llm.kneser_ney import END, FIRST_TOKEN, UNITS_PER_NAT, GramCode, KneserNey, estimate
 from roadpace.sources.scratch import materialize, materialized
@@ -47,8 +47,7 @@ def train_language_model(
         raise ValueError(f"order {order} allows a vocabulary of at most {(1 << code.bits) - _FIRST_WORD} words")
     texts = trusted.select("text", _fold().alias("fold"))
     frequent = (
-        texts.select("text")
-        .mapInArrow(_count_words, "word string, count long")
+        map_batches(texts.select("text"), _count_words, "word string, count long")
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") > 1)
@@ -63,7 +62,7 @@ def train_language_model(
             grams = code.of_texts(encoded.tokens, encoded.lengths, encoded.folds)
             yield pa.record_batch(list(np.unique(grams, return_counts=True)), ["gram", "count"])
 
-    counts = texts.mapInArrow(count_grams, "gram long, count long")
+    counts = map_batches(texts, count_grams, "gram long, count long")
     return LanguageModel(vocabulary, estimate(counts, code, _FIRST_WORD + len(vocabulary) - END, min_count))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadpace.llm.arrays import batch_of, owners, split_words, text_slices
-from roadpace.llm.corpus import broadcast_if_small, read_corpus
+from roadpace.llm.corpus import broadcast_if_small, map_batches, read_corpus
 from roadpace.llm.lexicon import Lexicon, Matcher, fold
 from roadpace.sources.scratch import materialized
 
@@ -54,7 +54,7 @@ def learn_lexicon(examples: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
 
 
 def _chosen_terms(labelled: DataFrame, max_terms: int) -> Lexicon:
-    counts = labelled.mapInArrow(_count_words, "term string, in_toxic long, in_clean long")
+    counts = map_batches(labelled, _count_words, "term string, in_toxic long, in_clean long")
     with materialized(_summed(counts)) as words:
         in_toxic, in_clean, n_words = words.agg(F.sum("in_toxic"), F.sum("in_clean"), F.count("*")).first()
         if not (in_toxic and in_clean):
@@ -89,7 +89,7 @@ def _matched(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     others = rows.drop("text")
     schema = others.withColumn("matches", F.lit(None).cast(from_arrow_schema(_MATCHES))).schema
-    return rows.mapInArrow(match, schema).select(*others.columns, "matches.*")
+    return map_batches(rows, match, schema).select(*others.columns, "matches.*")
 
 
 def _root_density() -> Column:
@@ -131,7 +131,7 @@ def _distinct_uses(labelled: DataFrame, candidates: Lexicon) -> DataFrame:
             uses = {(term, *_phrases(text, at), toxic) for text, toxic in texts for at, term in matcher.hits(text)}
             yield batch_of(list(uses), _USES)
 
-    uses = labelled.mapInArrow(find, from_arrow_schema(_USES)).distinct()
+    uses = map_batches(labelled, find, from_arrow_schema(_USES)).distinct()
     return uses.withColumns({"in_toxic": F.col("toxic").cast("long"), "in_clean": (~F.col("toxic")).cast("long")})
 
 

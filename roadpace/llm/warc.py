@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadpace.llm.arrays import batch_of
-from roadpace.llm.corpus import broadcast_if_small, read_corpus
+from roadpace.llm.corpus import broadcast_if_small, map_batches, read_corpus
 from roadpace.sources.folders import Folder
 from roadpace.sources.scratch import materialize, materialized, work_folder
 
@@ -77,7 +77,7 @@ def write_warc(pages: DataFrame, folder: str, captured: datetime | None = None,
     with materialized(repeated.drop("last_id")) as firsts:
         records = payloads.join(broadcast_if_small(firsts), "digest", "left")
         chunks = _chunked(records, captured or datetime.now(UTC), chunk_bytes)
-        written = chunks.mapInArrow(lambda batches: _write_archive(batches, address), "records long")
+        written = map_batches(chunks, lambda batches: _write_archive(batches, address), "records long")
         return written.agg(F.sum("records")).first()[0] or 0
 
 
