@@ -1,10 +1,10 @@
 """Join the n-gram counts of documents with a model that is too large for any one task.
 
 The model's frequent grams, a bounded number, travel with the tasks and are summed on the map side, so no shard
-gets a hot key. For any other gram the shortest suffix that is not frequent names the shard, which then holds every
-weight that the gram still needs. Shards answer with one partial sum per document.
+gets a hot key. Every other gram, a rare single word as well, is looked up in the shard that its key names. Shards
+answer with one partial sum per document. The folds take turns, so that only one fold's lookups are on disk at a time.
 
-There is about one lookup per word of the corpus. As Spark rows they would take several times the space of the text,
+There are one or two lookups per word of the corpus. As Spark rows they would take several times the space of the text,
 so the rows for one shard are shuffled together, as a compressed parcel of three integer columns.
 """
 
@@ -23,7 +23,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadpace.llm.arrays import batch_of, offsets_of, owners, piece_sums, run_offsets, scramble, text_slices
 from roadpace.llm.corpus import map_batches, shuffle_partitions
-from roadpace.llm.kneser_ney import GramCode, KneserNey
+from roadpace.llm.kneser_ney import CLASS_MASK, KneserNey, suffix_keys
+from roadpace.sources.scratch import materialize
 
 FREQUENT_GRAMS_PER_ORDER = 1 << 20
 _GRAMS_PER_SHARD = 2_000_000
@@ -44,38 +45,48 @@ class Encoded:
 
 
 def log_probabilities(docs: DataFrame, model: KneserNey, encode: Callable[[pa.RecordBatch], Encoded]) -> DataFrame:
-    """`n_tokens` and `log_probability`, in the model's units, for each `key` of rows with `key` and `text`."""
+    """`n_tokens` and `log_probability`, in the model's units, for each `key` of rows with `key`, `text` and `fold`."""
+    first, second = (materialize(_fold_sums(docs, model, encode, fold)) for fold in (0, 1))
+    return first.union(second).groupBy("key").agg(*(F.sum(name).alias(name) for name in first.columns[1:]))
+
+
+def _fold_sums(docs: DataFrame, model: KneserNey, encode: Callable[[pa.RecordBatch], Encoded], fold: int) -> DataFrame:
     code, floors = model.code, np.array(model.floors)
-    shards = max(shuffle_partitions(docs.sparkSession), math.ceil(model.weights.count() / _GRAMS_PER_SHARD))
-    is_unigram = F.col("gram").bitwiseAND(code.suffix_mask(1)) == F.col("gram")
-    is_frequent = is_unigram | (F.col("occurrences") > model.n_tokens // FREQUENT_GRAMS_PER_ORDER + 1)
-    frequent = np.stack([column.to_numpy() for column in model.weights.where(is_frequent).toArrow().columns[:2]])
+    of_fold = model.weights.where(F.col("gram").bitwiseAND(1) == fold)
+    shards = max(shuffle_partitions(docs.sparkSession), math.ceil(of_fold.count() / _GRAMS_PER_SHARD))
+    is_frequent = F.col("occurrences") > model.n_tokens // FREQUENT_GRAMS_PER_ORDER + 1
+    frequent = np.stack([column.to_numpy() for column in of_fold.where(is_frequent).toArrow().columns[:2]])
 
     def send_weights(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Weights(code, frequent)
         for grams, weights in _gathered(np.stack([column.to_numpy() for column in batch.columns]) for batch in batches):
             order = np.argsort(grams)
-            yield _parcels(_WEIGHTS, known.shard_of(grams[order], shards), grams[order], weights[order], 0 * weights)
+            yield _parcels(_WEIGHTS, _spread(grams[order], shards), grams[order], weights[order], 0 * weights)
 
     def send_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Weights(code, frequent)
+        known = _Weights(frequent)
         for batch in text_slices(batches):
             keys, texts = batch["key"].to_numpy(), encode(batch)
-            ids, grams = pd.factorize(code.of_texts(texts.tokens, texts.lengths, texts.folds))
-            local = piece_sums(known.of_suffixes(grams)[ids], offsets_of(texts.lengths + 2))
-            local += texts.extra + floors[texts.folds] * (texts.lengths + 1)
+            columns = code.of_texts(texts.tokens, texts.lengths, texts.folds)
+            offsets, owner = offsets_of(texts.lengths + 2), owners(texts.lengths + 2) << 32
+            local = texts.extra + piece_sums(floors[columns[0] & CLASS_MASK], offsets)
+            distinct, lookups = [], []
+            for suffixes in suffix_keys(columns):
+                ids, grams = pd.factorize(suffixes)
+                weights, absent = known.look_up(grams)
+                local += piece_sums(weights[ids], offsets)
+                lookups.append((owner | ids + sum(map(len, distinct)))[absent[ids]])
+                distinct.append(grams)
             yield _parcels(_SUMS, _spread(keys, shards), keys, local, texts.lengths)
-            homes = known.shard_of(grams, shards)
-            pairs, counts = np.unique((owners(texts.lengths + 2) << 32 | ids)[homes[ids] >= 0], return_counts=True)
-            asked = pairs & 0xFFFFFFFF
-            yield _parcels(_COUNTS, homes[asked], keys[pairs >> 32], grams[asked], counts)
+            pairs, counts = np.unique(np.concatenate(lookups), return_counts=True)
+            asked = np.concatenate(distinct)[pairs & 0xFFFFFFFF]
+            yield _parcels(_COUNTS, _spread(asked, shards), keys[pairs >> 32], asked, counts)
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = _Weights(code, frequent[:, :0])
+        shard = _Weights(np.empty((2, 0), np.int64))
         for kind, parcels in groupby(_opened(batches), itemgetter(0)):
             tables = map(itemgetter(1), parcels)
             if kind == _WEIGHTS:
-                shard = _Weights(code, np.hstack(list(tables)))
+                shard = _Weights(np.hstack(list(tables)))
                 continue
             for table in _gathered(tables):
                 keys, weights, tokens = shard.sums(*table) if kind == _COUNTS else table
@@ -83,8 +94,8 @@ def log_probabilities(docs: DataFrame, model: KneserNey, encode: Callable[[pa.Re
 
     parcel_type = from_arrow_schema(_PARCELS)
     return (
-        map_batches(docs, send_counts, parcel_type)
-        .union(model.weights.where(~is_frequent).select("gram", "weight").mapInArrow(send_weights, parcel_type))
+        map_batches(docs.where(F.col("fold") == fold), send_counts, parcel_type)
+        .union(of_fold.where(~is_frequent).select("gram", "weight").mapInArrow(send_weights, parcel_type))
         .repartitionById(shards, "shard")
         .sortWithinPartitions("kind")
         .mapInArrow(answer, parcel_type)
@@ -98,33 +109,22 @@ def log_probabilities(docs: DataFrame, model: KneserNey, encode: Callable[[pa.Re
 class _Weights:
     """A part of the model in a task's memory."""
 
-    def __init__(self, code: GramCode, table: np.ndarray) -> None:
-        self._masks = [code.suffix_mask(length) for length in range(1, code.order + 1)]
+    def __init__(self, table: np.ndarray) -> None:
         self._grams = pd.Index(table[0])
         # An absent gram has position -1, where it finds this zero.
         self._weights = np.append(table[1], 0)
 
-    def of_suffixes(self, grams: np.ndarray) -> np.ndarray:
-        """For each gram, the total weight of those of its suffixes that this part has."""
-        return sum(self._weights[self._grams.get_indexer(grams & mask)] for mask in self._masks)
+    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each gram's weight in this part, and whether the part lacks it."""
+        positions = self._grams.get_indexer(grams)
+        return self._weights[positions], positions < 0
 
     def sums(self, keys: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
         """The counted grams' total weight for each run of equal keys."""
         runs = run_offsets(keys)
-        totals = piece_sums(self.of_suffixes(grams) * counts, runs)
+        totals = piece_sums(self.look_up(grams)[0] * counts, runs)
         return keys[runs[:-1]], totals, 0 * totals
 
-    def shard_of(self, grams: np.ndarray, shards: int) -> np.ndarray:
-        """Where the suffixes lie that this part lacks; -1 if it lacks none, or the last token was never seen."""
-        homes = np.full(len(grams), -1)
-        pending = np.flatnonzero(self._grams.get_indexer(grams & self._masks[0]) >= 0)
-        for mask in self._masks[1:]:
-            suffixes = grams[pending] & mask
-            absent = self._grams.get_indexer(suffixes) < 0
-            homes[pending[absent]] = _spread(suffixes[absent], shards)
-            pending = pending[~absent]
-        return homes
-
 
 def _spread(values: np.ndarray, shards: int) -> np.ndarray:
     return (scramble(values) % np.uint64(shards)).view(np.int64)
@@ -133,10 +133,10 @@ def _spread(values: np.ndarray, shards: int) -> np.ndarray:
 def _parcels(kind: int, shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """One parcel per shard. The first column is stored as differences, and all as planes of bytes of equal rank."""
     order = np.sort(shards << 32 | np.arange(len(shards))) & 0xFFFFFFFF
-    shards, table = shards[order], np.stack([column[order] for column in columns])
+    shards = shards[order]
     rows = []
     for start, end in pairwise(run_offsets(shards).tolist()):
-        part = table[:, start:end].copy()
+        part = np.stack([column[order[start:end]] for column in columns])
         part[0, 1:] = np.diff(part[0])
         planes = part.view(np.uint8).reshape(3, -1, 8).transpose(0, 2, 1).tobytes()
         rows.append((shards[start], kind, len(planes), pa.compress(planes, "zstd", asbytes=True)))

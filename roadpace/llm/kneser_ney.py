@@ -3,9 +3,13 @@
 The result is a table of additive weights. An n-gram's weight is the log of how much its probability exceeds what
 backing off would give, plus the log of its own backoff as a context. Summed over all n-grams of a text these terms
 telescope to the text's log-probability, so scoring is a join of n-gram counts with this one table.
+
+The vocabulary is open. Tokens and grams are 64-bit hashes, so no list of words is needed anywhere. The lowest bit of
+either is its fold; the two folds are separate models that are estimated side by side.
 """
 
 import math
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
@@ -17,115 +21,183 @@ from pyspark.sql import functions as F
 from roadpace.llm.arrays import offsets_of, ranges
 from roadpace.sources.scratch import materialize, materialized
 
-START, END, FIRST_TOKEN = 1, 2, 3
+# A token has one of 16 kinds. Those from `FIRST_KIND` up are the caller's to define.
+START, END, FIRST_KIND = range(3)
 # Weights are whole numbers of this fraction of a nat, so that sums do not depend on their order.
 UNITS_PER_NAT = 4096
-_FOLD_BIT = 62
-_FOLD = 1 << _FOLD_BIT
+# A token's low bits, its class, hold its kind and its fold.
+_CLASS_BITS = 5
+CLASS_MASK = (1 << _CLASS_BITS) - 1
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# A large model is joined part after part, so that only one part's shuffle files are on disk at a time.
+_GRAMS_PER_PART, _MAX_PARTS = 6_000_000, 6
+_XXH_SEED = 42
+_XXH_PRIMES = np.array(
+    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
+)
+
+
+def tokens_of(kinds: np.ndarray | int, hashes: np.ndarray | int = 0) -> np.ndarray | int:
+    """The tokens of words with these kinds and hashes, still without a fold."""
+    return hashes << _CLASS_BITS | kinds << 1
 
 
 @dataclass(frozen=True)
 class GramCode:
-    """An n-gram as one integer: its tokens in the low bits, the last one lowest, and its fold in bit 62.
-
-    The two folds are separate models that are estimated side by side.
-    """
+    """An n-gram as `order` columns of tokens, the last token first."""
 
     order: int
 
     @property
-    def bits(self) -> int:
-        """The width of a token."""
-        return min(16, _FOLD_BIT // self.order)
-
-    def suffix_mask(self, length: int) -> int:
-        """What keeps a gram's fold and its last `length` tokens."""
-        return _FOLD | (1 << self.bits * length) - 1
+    def columns(self) -> list[str]:
+        """The columns' names. The first `n` of them hold a gram's suffix of length `n`."""
+        return [f"token{back}" for back in range(self.order)]
 
-    def of_texts(self, tokens: np.ndarray, lengths: np.ndarray, folds: np.ndarray) -> np.ndarray:
+    def of_texts(self, tokens: np.ndarray, lengths: np.ndarray, folds: np.ndarray) -> list[np.ndarray]:
         """`length + 2` grams per text: one of start marks only, one ending in each token, and one in the end mark."""
         offsets = offsets_of(lengths + self.order + 1)
-        padded = np.full(offsets[-1], START)
+        padded = np.full(offsets[-1], tokens_of(START))
         padded[ranges(offsets[:-1] + self.order, lengths)] = tokens
-        padded[offsets[1:] - 1] = END
-        grams = padded.copy()
-        for back in range(1, self.order):
-            grams[back:] |= padded[:-back] << self.bits * back
-        fold_bits = np.repeat(folds.astype(np.int64) << _FOLD_BIT, lengths + 2)
-        return grams[ranges(offsets[:-1] + self.order - 1, lengths + 2)] | fold_bits
+        padded[offsets[1:] - 1] = tokens_of(END)
+        padded |= np.repeat(folds, np.diff(offsets))
+        last = ranges(offsets[:-1] + self.order - 1, lengths + 2)
+        return [padded[last - back] for back in range(self.order)]
+
+
+def suffix_keys(grams: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+    """The keys under which a model lists the suffixes of these grams, shortest first. They equal Spark's `_key`."""
+
+    def rotated(values: np.ndarray, bits: int) -> np.ndarray:
+        return values << np.uint64(bits) | values >> np.uint64(64 - bits)
+
+    p1, p2, p3, p4, p5 = _XXH_PRIMES
+    state, folds = np.full(len(grams[0]), _XXH_SEED, np.uint64), grams[0] & 1
+    for tokens in grams:
+        state = (state + (p5 + np.uint64(8))) ^ rotated(tokens.view(np.uint64) * p2, 31) * p1
+        state = rotated(state, 27) * p1 + p4
+        state = (state ^ state >> np.uint64(33)) * p2
+        state = (state ^ state >> np.uint64(29)) * p3
+        state ^= state >> np.uint64(32)
+        yield state.view(np.int64) << 1 | folds
+
+
+def _key(columns: Sequence[str]) -> Column:
+    return F.shiftleft(F.xxhash64(*columns), 1).bitwiseOR(_fold()) if columns else _fold()
+
+
+def _fold() -> Column:
+    return F.col("token0").bitwiseAND(1)
+
+
+def _is_start(column: str) -> Column:
+    return F.shiftright(column, 1) == START
 
 
 @dataclass(frozen=True)
 class KneserNey:
     """`weights` has each `gram` with its `weight` and its `occurrences` among the `n_tokens` of the training text.
 
-    Besides the weights, each predicted token adds the `floors` entry of its fold.
+    Besides the weights, each token adds the `floors` entry of its class. That of the start mark is 0.
     """
 
     code: GramCode
     weights: DataFrame
-    floors: tuple[int, int]
+    floors: tuple[int, ...]
     n_tokens: int
 
 
-def estimate(counts: DataFrame, code: GramCode, n_outcomes: int, min_count: int) -> KneserNey:
-    """The model of rows of `gram` and `count`, which may repeat a gram, over `n_outcomes` tokens and end marks.
+def estimate(counts: DataFrame, code: GramCode, unseen: Mapping[int, int], min_count: int) -> KneserNey:
+    """The model of rows of the code's columns and `count`, which may repeat a gram.
 
-    Grams of the highest order that occur less than `min_count` times give all their mass to the backoff. They still
-    count in the discounts and in the lower orders.
+    `unseen` has each kind of token with how many more of that kind are taken to exist than were counted. Grams of the
+    highest order that occur less than `min_count` times give all their mass to the backoff. They still count in the
+    discounts and in the lower orders.
     """
     with ExitStack() as tables:
 
-        def store(rows: DataFrame) -> DataFrame:
-            return tables.enter_context(materialized(rows))
-
-        predicted = counts.where(F.col("gram").bitwiseAND((1 << code.bits) - 1) != START)
-        # The full counts of the highest order are by far the largest table, so they go before the joins begin.
-        with materialized(predicted.groupBy("gram").agg(F.sum("count").alias("count"))) as highest:
-            levels = [highest.withColumn("occurrences", F.col("count"))]
-            for length in range(code.order - 1, 0, -1):
-                levels.insert(0, store(_continuation_counts(levels[0], code, length)))
-            levels = [_discounted(rows, min_count if 1 < n == code.order else 1) for n, rows in enumerate(levels, 1)]
-            contexts = [store(_contexts(level, code)) for level in levels]
-            levels[-1] = store(levels[-1].where(F.col("discount") < F.col("count")))
-
-        grams = []
-        for length, (level, of_level) in enumerate(zip(levels, contexts, strict=True), 1):
-            if grams:
-                shorter = grams[-1].select("gram", "probability").toDF("suffix", "lower")
-                level = level.join(shorter, F.col("gram").bitwiseAND(code.suffix_mask(length - 1)) == F.col("suffix"))
+        def store(rows: DataFrame, scope: ExitStack = tables) -> DataFrame:
+            return scope.enter_context(materialized(rows))
+
+        # Counts are the largest tables, so those of each order go as soon as its weights are known.
+        scopes = [tables.enter_context(ExitStack()) for _ in range(code.order)]
+        predicted = counts.where(~_is_start("token0"))
+        highest = store(predicted.groupBy(*code.columns).agg(F.sum("count").alias("count")), scopes[-1])
+        n_parts = min(highest.count() // _GRAMS_PER_PART + 1, _MAX_PARTS)
+        # A gram shares its second-last token with its context, and with its suffix unless that is a single token.
+        part = F.pmod(F.xxhash64("token1"), F.lit(n_parts))
+        levels = [highest.withColumn("occurrences", F.col("count"))]
+        for length in range(code.order - 1, 0, -1):
+            levels.insert(0, store(_continuation_counts(levels[0], code.columns[:length]), scopes[length - 1]))
+        base = _base_probabilities(levels[0], {END: 0, **unseen})
+
+        terms, grams = [], None
+        for length, level in enumerate(levels, 1):
+            is_highest = length == code.order
+            level = _discounted(level, min_count if is_highest and length > 1 else 1).withColumns(
+                {
+                    "gram": _key(code.columns[:length]),
+                    "context": _key(code.columns[1:length]),
+                    "suffix": _key(code.columns[: length - 1]),
+                    "part": part if length > 1 else F.lit(None).cast("long"),
+                }
+            )
+            if length == 1:
+                contexts = store(_contexts(level))
+                roots = {row.context: row for row in contexts.collect()}
+                lower = F.lit(base)[F.col("token0").bitwiseAND(CLASS_MASK).cast("int")]
+                pieces = [_with_context(level, contexts).withColumn("lower", lower)]
+            else:
+                pieces = []
+                for number in range(n_parts):
+                    in_part = F.coalesce(F.col("part") == number, F.lit(True))
+                    contexts = store(_contexts(level.where(in_part)))
+                    terms.append(contexts.select(F.col("context").alias("gram"), _units("backoff"), "occurrences"))
+                    shorter = grams.where(in_part).select("gram", "probability").toDF("suffix", "lower")
+                    piece = _with_context(level.where(in_part), contexts).join(shorter, "suffix")
+                    pieces.append(piece.withColumn("part", F.lit(number)))
+            if is_highest:
+                weights = [materialize(_interpolated(piece).drop("probability", "part")) for piece in pieces]
             else:
-                level = level.withColumn("lower", F.lit(1 / n_outcomes))
-            interpolated = _interpolated(level, of_level, code)
-            grams.append(store(interpolated.drop("probability") if length == code.order else interpolated))
-
-        backoffs = [rows.select("context", _units("backoff"), "occurrences") for rows in contexts[1:]]
-        terms = reduce(DataFrame.union, [rows.select("gram", "weight", "occurrences") for rows in grams] + backoffs)
-        weights = terms.groupBy("gram").agg(F.sum("weight").alias("weight"), F.max("occurrences").alias("occurrences"))
-        roots = {row.context >> _FOLD_BIT: row for row in contexts[0].collect()}
-        floors = [math.log((roots[fold].backoff if fold in roots else 1) / n_outcomes) for fold in (0, 1)]
+                grams = reduce(DataFrame.union, [store(_interpolated(piece)) for piece in pieces])
+                terms.append(grams.select("gram", "weight", "occurrences"))
+            scopes[length - 1].close()
+
+        if terms:
+            sums = F.sum("weight").alias("weight"), F.max("occurrences").alias("occurrences")
+            weights.append(materialize(reduce(DataFrame.union, terms).groupBy("gram").agg(*sums)))
+        backoffs = [roots[fold].backoff if fold in roots else 1 for fold in (0, 1)]
+        floors = [0 if n >> 1 == START else math.log(backoffs[n & 1] * chance) for n, chance in enumerate(base)]
         return KneserNey(
             code,
-            materialize(weights),
+            reduce(DataFrame.union, weights),
             tuple(round(floor * UNITS_PER_NAT) for floor in floors),
             sum(row.occurrences for row in roots.values()),
         )
 
 
-def _continuation_counts(longer: DataFrame, code: GramCode, length: int) -> DataFrame:
+def _continuation_counts(longer: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How many different tokens precede each gram. Nothing precedes the start mark, so such grams keep their count."""
-    first_token = F.shiftright(F.col("gram").bitwiseAND(_FOLD - 1), code.bits * (length - 1))
     return (
-        longer.groupBy(F.col("gram").bitwiseAND(code.suffix_mask(length)).alias("gram"))
+        longer.groupBy(*columns)
         .agg(F.count("*").alias("count"), F.sum("occurrences").alias("occurrences"))
-        .withColumn("count", F.when(first_token == START, F.col("occurrences")).otherwise(F.col("count")))
+        .withColumn("count", F.when(_is_start(columns[-1]), F.col("occurrences")).otherwise(F.col("count")))
     )
 
 
+def _base_probabilities(unigrams: DataFrame, unseen: Mapping[int, int]) -> list[float]:
+    """What single tokens back off to, by class. A kind's share of the distinct tokens is split among all its tokens."""
+    distinct = dict(unigrams.groupBy(F.col("token0").bitwiseAND(CLASS_MASK)).count().collect())
+    base = [1.0] * (CLASS_MASK + 1)
+    for fold in (0, 1):
+        seen = {kind: distinct.get(tokens_of(kind) | fold, 0) for kind in unseen}
+        for kind, n in seen.items():
+            base[tokens_of(kind) | fold] = (n + 1) / (sum(seen.values()) + len(seen)) / max(n + unseen[kind], 1)
+    return base
+
+
 def _discounted(level: DataFrame, min_count: int) -> DataFrame:
     """Add the `discount`: in each fold, one each for counts of 1, 2 and more."""
-    count, fold = F.col("count"), F.shiftright("gram", _FOLD_BIT)
+    count, fold = F.col("count"), _fold()
     counts_of_counts = dict(level.groupBy(fold).agg(F.array(*(F.count_if(count == k) for k in range(5)))).collect())
     discounts = F.lit([one for number in (0, 1) for one in _discounts(counts_of_counts.get(number, [0] * 5))])
     regular = discounts[(3 * fold + F.least(count, F.lit(3)) - 1).cast("int")]
@@ -141,15 +213,10 @@ def _discounts(n: list[int]) -> list[float]:
     return list(_FALLBACK_DISCOUNTS)
 
 
-def _context(code: GramCode) -> Column:
-    gram = F.col("gram")
-    return F.shiftright(gram.bitwiseAND(_FOLD - 1), code.bits).bitwiseOR(gram.bitwiseAND(_FOLD)).alias("context")
-
-
-def _contexts(discounted: DataFrame, code: GramCode) -> DataFrame:
+def _contexts(discounted: DataFrame) -> DataFrame:
     """The `total` count of each context, and the share of it that the discounts free for the `backoff`."""
     return (
-        discounted.groupBy(_context(code))
+        discounted.groupBy("context")
         .agg(
             F.sum("count").alias("total"),
             (F.sum("discount") / F.sum("count")).alias("backoff"),
@@ -159,13 +226,17 @@ def _contexts(discounted: DataFrame, code: GramCode) -> DataFrame:
     )
 
 
-def _interpolated(level: DataFrame, contexts: DataFrame, code: GramCode) -> DataFrame:
-    """Mix each gram's discounted share with its `lower` probability. A context has at most one gram per token."""
-    backed_off = F.col("backoff") * F.col("lower")
-    probability = (F.col("count") - F.col("discount")) / F.col("total") + backed_off
-    return level.join(contexts.drop("occurrences"), _context(code) == F.col("context")).select(
-        "gram", probability.alias("probability"), _units(probability / backed_off), "occurrences"
-    )
+def _with_context(level: DataFrame, contexts: DataFrame) -> DataFrame:
+    """The grams that keep some of their count, with that share of their context as a multiple of its `backoff`."""
+    kept = level.where(F.col("discount") < F.col("count")).join(contexts.drop("occurrences"), "context")
+    return kept.withColumn("own", (F.col("count") - F.col("discount")) / F.col("total") / F.col("backoff"))
+
+
+def _interpolated(grams: DataFrame) -> DataFrame:
+    """Mix each gram's `own` share with its `lower` probability."""
+    mixed = F.col("own") + F.col("lower")
+    probability = (F.col("backoff") * mixed).alias("probability")
+    return grams.select("gram", _units(mixed / F.col("lower")), "occurrences", probability, "part")
 
 
 def _units(ratio: Column | str) -> Column:

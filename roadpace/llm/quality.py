@@ -6,67 +6,52 @@ therefore be part of the corpus without being scored by a model that has seen th
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from roadpace.llm.arrays import Words, owners, piece_sums, run_offsets, split_words, text_slices
 from roadpace.llm.corpus import broadcast_if_small, document_key, map_batches, read_corpus, whole_text, without
 from roadpace.llm.count_join import Encoded, log_probabilities
-from roadpace.llm.kneser_ney import END, FIRST_TOKEN, UNITS_PER_NAT, GramCode, KneserNey, estimate
-from roadpace.sources.scratch import materialize, materialized
+from roadpace.llm.kneser_ney import FIRST_KIND, UNITS_PER_NAT, GramCode, KneserNey, estimate, suffix_keys, tokens_of
+from roadpace.sources.scratch import materialize
 
-# A word outside the vocabulary is modelled by its shape, and is taken for one of a million words of that shape.
+# Every trusted word has its own counts. Any other word is taken for one of a million unseen words of its shape.
 _SHAPES = (pc.utf8_is_digit, pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper, pc.utf8_is_alnum)
-_RARE_WORD_UNITS = round(math.log(1e-6) * UNITS_PER_NAT)
-_SYMBOLS = FIRST_TOKEN + len(_SHAPES)
+_UNSEEN_WORDS = 1_000_000
+_SYMBOLS = FIRST_KIND + len(_SHAPES)
 # An n-gram model cannot notice a stuck word, so from its fifth time in a row such a word has a token of its own.
 _STUCK, _STUCK_AFTER = _SYMBOLS + 1, 4
-_FIRST_WORD = _STUCK + 1
+_STUCK_WORD_UNITS = round(-math.log(_UNSEEN_WORDS) * UNITS_PER_NAT)
 _MIN_MARGIN = math.log(2)
 
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """An n-gram model over the `vocabulary` and the shapes of all other words."""
-
-    vocabulary: pa.Array
-    ngrams: KneserNey
-
-
-def train_language_model(
-    trusted: DataFrame, order: int = 3, vocabulary_size: int = 16_000, min_count: int = 2
-) -> LanguageModel:
-    """Count all of the trusted `text`. The vocabulary is its most frequent words among those that occur twice."""
+def train_language_model(trusted: DataFrame, order: int = 3, *, min_count: int = 2) -> KneserNey:
+    """Count all of the trusted `text`, with every word in it however rare."""
     code = GramCode(order)
-    if _FIRST_WORD + vocabulary_size > 1 << code.bits:
-        raise ValueError(f"order {order} allows a vocabulary of at most {(1 << code.bits) - _FIRST_WORD} words")
-    texts = trusted.select("text", _fold().alias("fold"))
-    frequent = (
-        map_batches(texts.select("text"), _count_words, "word string, count long")
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") > 1)
-    )
-    commonest_first = (F.desc("count"), "word")
-    with materialized(frequent.orderBy(*commonest_first).limit(vocabulary_size)) as chosen:
-        vocabulary = pa.array([row.word for row in chosen.orderBy(*commonest_first).collect()], pa.string())
 
     def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            encoded = encode(batch, vocabulary)
-            grams = code.of_texts(encoded.tokens, encoded.lengths, encoded.folds)
-            yield pa.record_batch(list(np.unique(grams, return_counts=True)), ["gram", "count"])
-
-    counts = map_batches(texts, count_grams, "gram long, count long")
-    return LanguageModel(vocabulary, estimate(counts, code, _FIRST_WORD + len(vocabulary) - END, min_count))
+            encoded = encode(batch)
+            columns = code.of_texts(encoded.tokens, encoded.lengths, encoded.folds)
+            *_, grams = suffix_keys(columns)
+            by_gram = np.argsort(grams)
+            runs = run_offsets(grams[by_gram])
+            distinct = [column[by_gram[runs[:-1]]] for column in columns]
+            yield pa.record_batch([*distinct, np.diff(runs)], names)
+
+    names = [*code.columns, "count"]
+    texts = trusted.select("text", _fold().alias("fold"))
+    counts = map_batches(texts, count_grams, ", ".join(f"{name} long" for name in names))
+    unseen = dict.fromkeys(range(FIRST_KIND, _STUCK), _UNSEEN_WORDS) | {_STUCK: 0}
+    return estimate(counts, code, unseen, min_count)
 
 
-def judge_quality(docs: DataFrame, model: LanguageModel, tolerance: float = 8.0) -> DataFrame:
+def judge_quality(docs: DataFrame, model: KneserNey, tolerance: float = 8.0) -> DataFrame:
     """One row per input row: `key`, `doc_id`, `lang`, `n_tokens`, `perplexity`, its `threshold`, and `kept`.
 
     The threshold comes from the quartiles of log-perplexity over all documents of the language, copies counted
@@ -77,9 +62,8 @@ def judge_quality(docs: DataFrame, model: LanguageModel, tolerance: float = 8.0)
     Null is a language of its own. A text without tokens has no perplexity and is rejected. Rows that share a
     `doc_id` are scored as one document. Without trusted text, all other documents are kept.
     """
-    vocabulary = model.vocabulary
     texts = docs.select(document_key().alias("key"), "text", (1 - _fold()).alias("fold"))
-    sums = log_probabilities(texts, model.ngrams, lambda batch: encode(batch, vocabulary))
+    sums = log_probabilities(texts, model, encode)
     n_tokens = F.col("n_tokens")
     nats = F.when(n_tokens > 0, -F.col("log_probability") / UNITS_PER_NAT / n_tokens)
     scores = materialize(sums.select("key", "n_tokens", nats.alias("nats")))
@@ -98,7 +82,7 @@ def judge_quality(docs: DataFrame, model: LanguageModel, tolerance: float = 8.0)
     )
 
 
-def drop_low_quality(docs: DataFrame, model: LanguageModel, tolerance: float = 8.0) -> DataFrame:
+def drop_low_quality(docs: DataFrame, model: KneserNey, tolerance: float = 8.0) -> DataFrame:
     """The rows of `docs`, unchanged, that `judge_quality` keeps. Rows that share a `doc_id` go together."""
     return without(docs, judge_quality(docs, model, tolerance).where(~F.col("kept")))
 
@@ -130,17 +114,19 @@ def _language_limits(scored: DataFrame, tolerance: float) -> DataFrame:
     )
 
 
-def encode(batch: pa.RecordBatch, vocabulary: pa.Array) -> Encoded:
+def encode(batch: pa.RecordBatch) -> Encoded:
     """The model's tokens for rows of `text` and `fold`."""
     words = _tokenized(batch["text"])
     fits = [shape(words.vocabulary).to_numpy(zero_copy_only=False) for shape in _SHAPES]
-    shapes = np.select(fits, range(FIRST_TOKEN, _SYMBOLS), _SYMBOLS)
-    ranks = pc.index_in(words.vocabulary, vocabulary).fill_null(-1).to_numpy()
-    tokens = np.where(ranks >= 0, _FIRST_WORD + ranks, shapes)[words.ids]
+    shapes = np.select(fits, range(FIRST_KIND, _SYMBOLS), _SYMBOLS)
+    spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    tokens = tokens_of(shapes, hashes.view(np.int64))[words.ids]
     runs = run_offsets(owners(words.lengths) << 32 | words.ids)
-    tokens[np.arange(len(tokens)) - np.repeat(runs[:-1], np.diff(runs)) >= _STUCK_AFTER] = _STUCK
-    rare = piece_sums(tokens < _FIRST_WORD, words.offsets)
-    return Encoded(tokens, words.lengths, batch["fold"].to_numpy(), rare * _RARE_WORD_UNITS)
+    stuck = np.arange(len(tokens)) - np.repeat(runs[:-1], np.diff(runs)) >= _STUCK_AFTER
+    tokens[stuck] = tokens_of(_STUCK)
+    extra = piece_sums(stuck, words.offsets) * _STUCK_WORD_UNITS
+    return Encoded(tokens, words.lengths, batch["fold"].to_numpy(), extra)
 
 
 def _tokenized(texts: pa.Array) -> Words:
@@ -149,12 +135,6 @@ def _tokenized(texts: pa.Array) -> Words:
     return words.respelled(pc.replace_substring_regex(words.vocabulary, r"[^\pL\pM\pN]+", r" \0 "))
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        words = _tokenized(batch["text"])
-        yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.ids, None, len(words.vocabulary))})
-
-
 def _fold() -> Column:
     return F.xxhash64(whole_text()).bitwiseAND(1)
 

@@ -2,24 +2,27 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import product
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from roadpace.llm import count_join
+from roadpace.llm import count_join, kneser_ney
 from roadpace.llm.corpus import read_corpus
 from roadpace.llm.quality import drop_low_quality, judge_quality, train_language_model, trusted_documents
 from tests.llm.samples import ODD_ROWS, documents, frame, prose, removed_ids, table
 
 SHAPES_AND_END = 8
+UNSEEN_WORDS = 1_000_000
+MARKS = ("</s>", "<stuck>")
 
 
 class TextbookModel:
     """Interpolated modified Kneser-Ney, written down as its recursion."""
 
-    def __init__(self, texts, order, outcomes, min_count):
-        self.order, self.outcomes, self.min_count = order, outcomes, min_count
+    def __init__(self, texts, order, min_count):
+        self.order, self.min_count = order, min_count
         highest = Counter(gram for words in texts for gram in self.grams(words))
         self.followers = defaultdict(Counter)
         for gram, count in highest.items():
@@ -40,41 +43,59 @@ class TextbookModel:
         estimated = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] if usable else 0 for k in (1, 2, 3)]
         return [0, *(estimated if min(estimated) > 0 else (0.5, 1, 1.5))]
 
+    def base(self, word):
+        """All words of these tests have the same shape."""
+        seen = self.followers[()]
+        words = len(seen) - sum(mark in seen for mark in MARKS)
+        share = 1 + (word in seen) if word in MARKS else (1 + words) / (words + UNSEEN_WORDS)
+        return share / (len(seen) + SHAPES_AND_END)
+
     def chance(self, context, word):
         def discount(count):
             pruned = len(context) == self.order - 1 and count < self.min_count
             return count if pruned else self.discounts[len(context)][min(count, 3)]
 
-        lower = self.chance(context[1:], word) if context else 1 / self.outcomes
+        lower = self.chance(context[1:], word) if context else self.base(word)
         if not (seen := self.followers.get(context)):
             return lower
         return (seen[word] - discount(seen[word]) + lower * sum(map(discount, seen.values()))) / seen.total()
 
 
-def tokens(words, known):
+def tokens(words):
     for position, word in enumerate(words):
-        yield "<stuck>" if words[max(position - 4, 0) : position] == [word] * 4 else word if word in known else "<rare>"
+        yield "<stuck>" if words[max(position - 4, 0) : position] == [word] * 4 else word
 
 
 @pytest.mark.parametrize(("order", "min_count", "frequent"), [(3, 2, 1 << 20), (4, 1, 40), (2, 1, 1)])
 def test_perplexity_equals_the_textbook_recursion(spark, monkeypatch, order, min_count, frequent):
     monkeypatch.setattr(count_join, "FREQUENT_GRAMS_PER_ORDER", frequent)
+    monkeypatch.setattr(kneser_ney, "_GRAMS_PER_PART", 4_000)
     texts = [prose(seed % 70, 1 + seed % 70 * 3) for seed in range(90)]
     docs = documents(spark, texts)
-    model = train_language_model(docs.where("doc_id % 5 > 0"), order, vocabulary_size=150, min_count=min_count)
-    known = set(model.vocabulary.to_pylist())
-    words = [list(tokens(text.split(), known)) for text in texts]
+    model = train_language_model(docs.where("doc_id % 5 > 0"), order, min_count=min_count)
+    words = [list(tokens(text.split())) for text in texts]
     folds = [row[0] for row in docs.orderBy("doc_id").select(F.xxhash64("text").bitwiseAND(1)).collect()]
     trained_on = ([text for n, text in enumerate(words) if n % 5 and folds[n] == fold] for fold in (0, 1))
-    textbook = [TextbookModel(some, order, len(known) + SHAPES_AND_END, min_count) for some in trained_on]
+    textbook = [TextbookModel(some, order, min_count) for some in trained_on]
 
     for row in judge_quality(docs, model).collect():
         text, other = words[row.doc_id], textbook[1 - folds[row.doc_id]]
         log_probability = sum(math.log(other.chance(gram[:-1], gram[-1])) for gram in other.grams(text))
-        log_probability += (text.count("<rare>") + text.count("<stuck>")) * math.log(1e-6)
+        log_probability += text.count("<stuck>") * math.log(1e-6)
         assert row.perplexity == pytest.approx(math.exp(-log_probability / len(text)), rel=2e-3)
 
 
+def test_the_rarest_words_of_a_large_vocabulary_are_told_from_unseen_ones(spark):
+    # The words are made up for the test: more of them than 16 bits can number.
+    words = ["".join(letters) for letters in product("abcdefghij", repeat=5)]
+    known, unseen = words[:70_000], words[70_000:]
+    trusted = documents(spark, [" ".join(known[start:]) for start in range(6)])
+    assert trusted.select(F.xxhash64("text").bitwiseAND(1)).distinct().count() == 2
+    docs = documents(spark, [" ".join(some[:-200:-1]) for some in (known, unseen)])
+    rare, gibberish = judge_quality(docs, train_language_model(trusted)).orderBy("doc_id").collect()
+    assert rare.perplexity < gibberish.perplexity / 5
+
+
 def test_junk_goes_and_clean_documents_stay(spark, medium_dir):
     docs, labels = read_corpus(spark, medium_dir), read_corpus(spark, medium_dir, "labels")
     model = train_language_model(trusted_documents(docs, labels.where("doc_id % 2 = 0")))
