@@ -30,8 +30,8 @@ _STUCK_WORD_UNITS = round(-math.log(_UNSEEN_WORDS) * UNITS_PER_NAT)
 _MIN_MARGIN = math.log(2)
 
 
-def train_language_model(trusted: DataFrame, order: int = 3, *, min_count: int = 2) -> KneserNey:
-    """Count all of the trusted `text`, with every word in it however rare."""
+def train_language_model(trusted: DataFrame, order: int = 3, *, min_count: int = 1) -> KneserNey:
+    """Count all of the trusted `text`, however rare a word or gram. Only a `min_count` above 1 prunes any."""
     code = GramCode(order)
 
     def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

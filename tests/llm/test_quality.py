@@ -96,6 +96,12 @@ def test_the_rarest_words_of_a_large_vocabulary_are_told_from_unseen_ones(spark)
     assert rare.perplexity < gibberish.perplexity / 5
 
 
+def test_a_trigram_seen_once_has_its_own_weight(spark):
+    model = train_language_model(documents(spark, ["one two three"]))
+    grams_of_each_order, start_contexts = 4, 2
+    assert model.weights.count() == 3 * grams_of_each_order + start_contexts
+
+
 def test_junk_goes_and_clean_documents_stay(spark, medium_dir):
     docs, labels = read_corpus(spark, medium_dir), read_corpus(spark, medium_dir, "labels")
     model = train_language_model(trusted_documents(docs, labels.where("doc_id % 2 = 0")))
