@@ -19,7 +19,7 @@ from roadpace.sources.scratch import materialize
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop empty documents, and those that perplex a language model of the ones labelled as good."""
     trusted = trusted_documents(docs, read_corpus(spark, sf_dir, "labels"))
-    return drop_low_quality(docs, train_language_model(trusted))
+    return drop_low_quality(docs, train_language_model(trusted), trusted=trusted)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ _SYMBOLS = FIRST_KIND + len(_SHAPES)
 _STUCK, _STUCK_AFTER = _SYMBOLS + 1, 4
 _STUCK_WORD_UNITS = round(-math.log(_UNSEEN_WORDS) * UNITS_PER_NAT)
 _MIN_MARGIN = math.log(2)
+# The quantile of trusted documents that bounds a margin, how many documents it takes, and the room left above it.
+_TRUSTED_QUANTILE, _MIN_TRUSTED, _TRUSTED_ROOM = 0.99, 100, 2
 
 
 def train_language_model(trusted: DataFrame, order: int = 3, *, min_count: int = 1) -> KneserNey:
@@ -51,7 +53,9 @@ def train_language_model(trusted: DataFrame, order: int = 3, *, min_count: int =
     return estimate(counts, code, unseen, min_count)
 
 
-def judge_quality(docs: DataFrame, model: KneserNey, tolerance: float = 8.0) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, model: KneserNey, tolerance: float = 8.0, trusted: DataFrame | None = None
+) -> DataFrame:
     """One row per input row: `key`, `doc_id`, `lang`, `n_tokens`, `perplexity`, its `threshold`, and `kept`.
 
     The threshold comes from the quartiles of log-perplexity over all documents of the language, copies counted
@@ -59,6 +63,9 @@ def judge_quality(docs: DataFrame, model: KneserNey, tolerance: float = 8.0) ->
     nor many near copies can stretch, and is at least twice the median. A mean over fewer tokens scatters more, so
     for a document shorter than the median that margin widens with the root of the ratio.
 
+    `trusted` has the `doc_id` of those documents that are known to be good. In a language with 100 of them or more,
+    the margin is at most twice what it takes to keep 99% of them, each scored by the model that has not seen it.
+
     Null is a language of its own. A text without tokens has no perplexity and is rejected. Rows that share a
     `doc_id` are scored as one document. Without trusted text, all other documents are kept.
     """
@@ -68,10 +75,11 @@ def judge_quality(docs: DataFrame, model: KneserNey, tolerance: float = 8.0) ->
     nats = F.when(n_tokens > 0, -F.col("log_probability") / UNITS_PER_NAT / n_tokens)
     scores = materialize(sums.select("key", "n_tokens", nats.alias("nats")))
     scored = materialize(docs.select(document_key().alias("key"), "doc_id", "lang").join(scores, "key"))
-    limits = broadcast_if_small(materialize(_language_limits(scored, tolerance)))
-    widening = F.sqrt(F.greatest(F.try_divide("usual_tokens", n_tokens), F.lit(1.0)))
-    limit = F.col("median") + F.col("margin") * widening
-    return scored.join(limits, F.col("lang").eqNullSafe(F.col("language")), "left").select(
+    limits = materialize(_language_limits(scored, tolerance))
+    if trusted is not None:
+        limits = materialize(_calibrated(limits, scored.join(trusted.select("doc_id"), "doc_id", "left_semi")))
+    limit = F.col("median") + F.col("margin") * _widening()
+    return _with_limits(scored, limits).select(
         "key",
         "doc_id",
         "lang",
@@ -82,9 +90,11 @@ def judge_quality(docs: DataFrame, model: KneserNey, tolerance: float = 8.0) ->
     )
 
 
-def drop_low_quality(docs: DataFrame, model: KneserNey, tolerance: float = 8.0) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: KneserNey, tolerance: float = 8.0, trusted: DataFrame | None = None
+) -> DataFrame:
     """The rows of `docs`, unchanged, that `judge_quality` keeps. Rows that share a `doc_id` go together."""
-    return without(docs, judge_quality(docs, model, tolerance).where(~F.col("kept")))
+    return without(docs, judge_quality(docs, model, tolerance, trusted).where(~F.col("kept")))
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -114,6 +124,26 @@ def _language_limits(scored: DataFrame, tolerance: float) -> DataFrame:
     )
 
 
+def _calibrated(limits: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The limits, with margins no wider than the scores of the `trusted` documents call for."""
+    needed = F.round((F.col("nats") - F.col("median")) / _widening(), 3)
+    bound = F.greatest(_TRUSTED_ROOM * F.percentile(needed, _TRUSTED_QUANTILE), F.lit(_MIN_MARGIN))
+    bounds = (
+        _with_limits(trusted.where(F.col("n_tokens") > 0).select("lang", "n_tokens", "nats").distinct(), limits)
+        .groupBy("language", "usual_tokens", "median")
+        .agg(F.when(F.count("*") >= _MIN_TRUSTED, bound).alias("margin"))
+    )
+    return limits.union(bounds).groupBy("language", "usual_tokens", "median").agg(F.min("margin").alias("margin"))
+
+
+def _with_limits(scored: DataFrame, limits: DataFrame) -> DataFrame:
+    return scored.join(broadcast_if_small(limits), F.col("lang").eqNullSafe(F.col("language")), "left")
+
+
+def _widening() -> Column:
+    return F.sqrt(F.greatest(F.try_divide("usual_tokens", "n_tokens"), F.lit(1.0)))
+
+
 def encode(batch: pa.RecordBatch) -> Encoded:
     """The model's tokens for rows of `text` and `fold`."""
     words = _tokenized(batch["text"])
@@ -142,5 +172,5 @@ def _fold() -> Column:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The perplexity of every document under a model of those labelled as good, and whether it is kept."""
     docs = read_corpus(spark, data_dir)
-    model = train_language_model(trusted_documents(docs, read_corpus(spark, data_dir, "labels")))
-    return judge_quality(docs, model).drop("key")
+    trusted = trusted_documents(docs, read_corpus(spark, data_dir, "labels"))
+    return judge_quality(docs, train_language_model(trusted), trusted=trusted).drop("key")

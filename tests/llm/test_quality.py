@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadpace.llm import count_join, kneser_ney
 from roadpace.llm.corpus import read_corpus
 from roadpace.llm.quality import drop_low_quality, judge_quality, train_language_model, trusted_documents
-from tests.llm.samples import ODD_ROWS, documents, frame, prose, removed_ids, table
+from tests.llm.samples import ODD_ROWS, documents, edited, frame, prose, removed_ids, table
 
 SHAPES_AND_END = 8
 UNSEEN_WORDS = 1_000_000
@@ -123,6 +123,18 @@ def test_each_language_has_its_own_threshold_which_copies_do_not_move(spark, mod
     assert sorted(row.doc_id for row in drop_low_quality(frame(spark, rows), model).collect()) == list(range(60))
 
 
+def test_trusted_documents_narrow_the_margin_so_that_short_junk_goes(spark, model):
+    clean = [prose(seed, 3 + seed if seed < 20 else 400) for seed in range(120)]
+    # Corrupted texts made up for the test: long ones to varying degrees, which spreads the quartiles, and a short one.
+    noisy = [edited(prose(200 + seed, 400), seed // 3, seed) for seed in range(240)]
+    junk = " ".join(word + "$$$" for word in prose(500, 6).split())
+    docs = documents(spark, [*clean, *noisy, junk])
+    judged = judge_quality(docs, model, trusted=docs.where(F.col("doc_id") < len(clean)))
+    kept = [row.kept for row in judged.orderBy("doc_id").collect()]
+    assert all(kept[: len(clean)])
+    assert not kept[-1]
+
+
 def test_odd_rows(odd_docs, model):
     judged = judge_quality(odd_docs, model).toPandas()
     assert len(judged) == len(ODD_ROWS)
