@@ -3,6 +3,7 @@
 Every passage of every document is a query against a BM25 index of the questions. Passages overlap, and questions
 are indexed in pieces no longer than that overlap, so a copied piece always lies within one passage. BM25 ignores
 word order, so each retrieved item is then verified by the runs of words that it shares with the document.
+A long quotation may straddle two pieces and fill neither, so those are looked up directly.
 
 The index travels to the documents, which are never shuffled. A large benchmark is cut into shards of bounded size.
 """
@@ -12,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from roadpace.llm.arrays import Words, batch_of, offsets_of, owners, split_words, text_slices
+from roadpace.llm.arrays import Words, batch_of, offsets_of, owners, ranges, scramble, split_words, text_slices
 from roadpace.llm.corpus import broadcast_if_small, document_key, map_batches, read_corpus, without
 from roadpace.llm.wand import BlockMaxIndex
 from roadpace.sources.scratch import materialize
@@ -35,6 +36,7 @@ _OVERLAPS = pa.schema(
         ("bm25", pa.float64()),
         ("question_overlap", pa.float64()),
         ("answer_overlap", pa.float64()),
+        ("quoted", pa.bool_()),
     ]
 )
 
@@ -47,6 +49,8 @@ class Criteria:
     words that lie in runs of `run_words` that the document has too. Question and answer must each reach
     `min_overlap`, or the question alone `question_alone`. A question of fewer than `min_words` words is taken
     together with its answer; if they are still fewer, they cannot be told from ordinary text and match nothing.
+
+    However long a question is, `quote_words` consecutive words of it are enough by themselves.
     """
 
     min_bm25: float = 0.45
@@ -54,6 +58,7 @@ class Criteria:
     min_overlap: float = 0.5
     question_alone: float = 0.8
     min_words: int = 5
+    quote_words: int = 50
 
 
 def leaked_items(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
@@ -61,7 +66,8 @@ def leaked_items(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteri
 
     `items` has an integer `item_id`, a `question` and an `answer`. Case, punctuation and Unicode form are ignored.
     An item without an answer is judged by its question, and its `answer_overlap` is null. Null and empty texts
-    contain nothing. Repeated documents or items give one row, with the largest figures.
+    contain nothing. Repeated documents or items give one row, with the largest figures. `bm25` is null for a
+    quotation of which no passage reaches `min_bm25`.
     """
     items = items.select(F.col("item_id").cast("long"), "question", "answer")
     characters = items.agg(F.sum(F.length(F.concat_ws(" ", "question", "answer")) + 1)).first()[0] or 1
@@ -76,7 +82,8 @@ def leaked_items(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteri
     verified = (F.least("question_overlap", "answer_overlap") >= criteria.min_overlap) | (
         F.col("question_overlap") >= criteria.question_alone
     )
-    return found.where(verified).groupBy("key", "item_id").agg(*(F.max(c).alias(c) for c in _OVERLAPS.names[2:]))
+    figures = (F.max(name).alias(name) for name in _OVERLAPS.names[2:-1])
+    return found.where(verified | F.col("quoted")).groupBy("key", "item_id").agg(*figures)
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
@@ -122,9 +129,10 @@ class _Benchmark:
                 self._item_of_entry += [len(self._items)] * len(pieces)
                 self._items.append((item_id, question, answer))
         self._index = BlockMaxIndex(entries, len(self._terms), criteria.min_bm25)
+        self._quotes = _Quotes([question for _, question, _ in self._items], criteria.quote_words)
 
     def overlaps(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The `_OVERLAPS` of rows of `key` and `text` with the items that any of their passages retrieves."""
+        """The `_OVERLAPS` of rows of `key` and `text` with the items that they quote or that a passage retrieves."""
         for batch in text_slices(batches):
             words = _plain_words(batch["text"])
             terms = pc.index_in(words.vocabulary, self._terms).fill_null(-1).to_numpy()[words.ids]
@@ -133,15 +141,49 @@ class _Benchmark:
             for passage, entry, score in self._index.search(*passages):
                 scores, item = retrieved[text_of_passage[passage]], self._item_of_entry[entry]
                 scores[item] = max(score, scores.get(item, 0.0))
+            quoted = self._quotes.find(terms, words.offsets)
+            for text, item in quoted:
+                retrieved[text].setdefault(item, None)
             rows = []
             for text, scores in retrieved.items():
                 runs = _Runs(terms[words.offsets[text] : words.offsets[text + 1]].tolist(), self._run_words)
                 for item, score in scores.items():
                     item_id, question, answer = self._items[item]
-                    rows.append((batch["key"][text].as_py(), item_id, score, runs.cover(question), runs.cover(answer)))
+                    figures = score, runs.cover(question), runs.cover(answer)
+                    rows.append((batch["key"][text].as_py(), item_id, *figures, (text, item) in quoted))
             yield batch_of(rows, _OVERLAPS)
 
 
+class _Quotes:
+    """Every stretch of `length` consecutive words of some questions, sorted by a checksum."""
+
+    def __init__(self, questions: Sequence[Sequence[int]], length: int) -> None:
+        self._terms, self._length = np.fromiter(chain.from_iterable(questions), np.int64), length
+        stretches = self._stretches(self._terms, offsets_of(np.fromiter(map(len, questions), np.int64)))
+        self._sums, self._questions, self._starts = stretches[:, np.argsort(stretches[0])]
+
+    def find(self, terms: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int]]:
+        """Each text and question that share a stretch, word for word."""
+        sums, texts, starts = self._stretches(terms, offsets)
+        firsts, ends = (np.searchsorted(self._sums, sums, side) for side in ("left", "right"))
+        found = set()
+        for text, start, first, end in np.stack([texts, starts, firsts, ends], 1)[firsts < ends].tolist():
+            stretch = terms[start : start + self._length]
+            for question, at in zip(self._questions[first:end].tolist(), self._starts[first:end], strict=True):
+                if (text, question) not in found and np.array_equal(stretch, self._terms[at : at + self._length]):
+                    found.add((text, question))
+        return found
+
+    def _stretches(self, terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The checksum, text and start of each stretch that consists of indexed terms."""
+        counts = np.maximum(np.diff(offsets) - self._length + 1, 0)
+        starts, unknown = ranges(offsets[:-1], counts), offsets_of(terms < 0)
+        starts = starts[unknown[starts + self._length] == unknown[starts]]
+        totals = offsets_of(scramble(terms.astype(np.int64)).view(np.int64))
+        texts = np.searchsorted(offsets, starts, "right") - 1
+        return np.stack([totals[starts + self._length] - totals[starts], texts, starts])
+
+
 class _Runs:
     """The runs of words that a document has."""
 

@@ -69,9 +69,17 @@ def test_question_and_answer_decide(spark, items, monkeypatch, shard):
     monkeypatch.setattr(decontamination, "CHARACTERS_PER_SHARD", shard)
     most = " ".join(QUESTION.split()[:26])
     leaks = [QUESTION.upper().replace(" ", ",\n"), edited(QUESTION, 2, 1), f"{most} {ANSWER}", edited(ESSAY, 30, 1)]
-    clean = [most, ANSWER, " ".join(sorted(QUESTION.split())), ESSAY[:500], prose(3, 3000), "one"]
+    leaks.append(ESSAY[:500])
+    clean = [most, ANSWER, " ".join(sorted(QUESTION.split())), prose(3, 3000), "one"]
     docs = documents(spark, [f"{prose(4, 90)} {text} {prose(5, 90)}" for text in leaks + clean])
-    assert sorted(row[:2] for row in leaked_items(docs, items).collect()) == [(0, 1), (1, 1), (2, 1), (3, 2)]
+    assert sorted(row[:2] for row in leaked_items(docs, items).collect()) == [(0, 1), (1, 1), (2, 1), (3, 2), (4, 2)]
+
+
+def test_a_long_quotation_is_found_wherever_it_lies_in_the_item(spark, items):
+    words = ESSAY.split()
+    quotes = [words[start : start + length] for length in (50, 49) for start in range(351)]
+    docs = documents(spark, [f"{prose(4, 90)} quote {' '.join(quote)} unquote" for quote in [*quotes, words[60::-1]]])
+    assert sorted(row[:2] for row in leaked_items(docs, items).collect()) == [(n, 2) for n in range(351)]
 
 
 def test_odd_rows(odd_docs, items):
