@@ -2,15 +2,16 @@
 
 The blocks of an article share a few tag paths, and those carry long, punctuated text. So length and punctuation are
 summed per path and fused into one ratio, which is smoothed over neighbouring blocks. Paths above a share of the best
-one are content. Within the element that holds them, so is any path that is neither boxed off nor mostly links, which
-keeps headings, lists and tables. Elements that declare themselves to be page furniture are set aside first.
+one are content, in the element that holds the best and, unless that is an `article` or `main`, in the boxes beside it.
+Among them, so is any path that is neither boxed off nor mostly links, which keeps headings, lists and tables. Elements
+that declare themselves to be page furniture are set aside first.
 """
 
 import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from itertools import accumulate, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -71,8 +72,16 @@ def main_text(html: str) -> str:
         return ""
     best = max(smoothed, key=smoothed.get)
     core = [block for block in candidates if block.element.path == best]
+    strong = {block.element for block in candidates if smoothed[block.element.path] > CONTENT_SHARE * smoothed[best]}
     article = _article(core, blocks)
-    inserts = _inserts(elements, article, core[0].element)
+    first, end, typical = article.first_block, article.end_block, [core[0].element]
+    around, beside = _beside(article, blocks, roles, strong)
+    for position in beside:
+        element = blocks[position].element
+        box = next((one for one in _ancestry(element) if one.parent is around), None)
+        first, end = min(first, box.first_block if box else position), max(end, box.end_block if box else position + 1)
+        typical.append(element)
+    inserts = _inserts(elements, around if beside else article, typical)
 
     def is_content(element: Element) -> bool:
         if element.tag == "h1" or roles[element] != _CONTENT:
@@ -80,9 +89,9 @@ def main_text(html: str) -> str:
         is_foreign = element in inserts and element.tag not in _SET_APART
         return smoothed[element.path] > (CONTENT_SHARE * smoothed[best] if is_foreign else 0)
 
-    chosen = [block for block in blocks[article.first_block : article.end_block] if is_content(block.element)]
+    chosen = [block for block in blocks[first:end] if is_content(block.element)]
     if chosen[0].element.tag not in HEADINGS:
-        above = blocks[max(article.first_block - _HEADLINE_REACH, 0) : article.first_block]
+        above = blocks[max(first - _HEADLINE_REACH, 0) : first]
         headlines = [block for block in above if block.element.tag == "h1" and roles[block.element] == _CONTENT]
         chosen = [block for block in headlines[-1:] if block.link_share < 0.5] + chosen
     return "\n".join(block.text for block in chosen)
@@ -183,9 +192,32 @@ def _article(core: list[Block], blocks: list[Block]) -> Element:
     return next((one for one in containers if one.first_block <= first and end <= one.end_block), inner[-1].parent)
 
 
-def _inserts(elements: list[Element], article: Element, typical: Element) -> set[Element]:
-    """The article's elements that lie in a named box other than those around its typical block."""
-    usual = {element.path for element in _ancestry(typical)}
+def _beside(
+    article: Element, blocks: list[Block], roles: dict[Element, int], strong: set[Element]
+) -> tuple[Element, list[int]]:
+    """The lowest element that holds more content than the article, and the positions of its other `strong` blocks.
+
+    The search does not leave a landmark or pass a headline. Boxes with the article's own paths are other columns.
+    """
+    content = list(accumulate((roles[block.element] == _CONTENT for block in blocks), initial=0))
+    held = content[article.end_block] - content[article.first_block]
+    for around in _ancestry(article):
+        if around.tag in _LANDMARKS or content[around.end_block] - content[around.first_block] > held:
+            break
+
+    def continues(position: int) -> bool:
+        return blocks[position].element.tag != "h1" or roles[blocks[position].element] == _FURNITURE
+
+    own = range(article.first_block, article.end_block)
+    paths = {blocks[position].element.path for position in own}
+    before = range(own.start - 1, around.first_block - 1, -1) if all(map(continues, own[:_HEADLINE_REACH])) else ()
+    nearby = [*takewhile(continues, before), *takewhile(continues, range(own.stop, around.end_block))]
+    return around, [at for at in nearby if blocks[at].element in strong and blocks[at].element.path not in paths]
+
+
+def _inserts(elements: list[Element], article: Element, typical: list[Element]) -> set[Element]:
+    """The article's elements that lie in a named box other than those around its typical blocks."""
+    usual = {element.path for one in typical for element in _ancestry(one)}
     inserts = set()
     for element in elements[elements.index(article) + 1 :]:
         is_box = element.tag in ("div", "section") and element.names and element.path not in usual

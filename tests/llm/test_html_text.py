@@ -34,6 +34,8 @@ LAYOUTS = {
     "site title": f"<div class=a><h1>Site</h1></div><div class=b>{BODY.replace('h1', 'h2')}</div>",
     "divs for paragraphs": f"<div class=w>{MENU}<div class=t>{BODY.replace('p>', 'div>')}</div></div>",
     "sections": f"<div><h1>Title</h1><section><p>{FIRST}<p>Short.</section><section><p>{SECOND}</section></div>",
+    "lead box": f"<h1>Title</h1><div class=lead><p>{FIRST}</div><div class=text><p>Short.<p>{SECOND}</div>{MENU}",
+    "weak box first": f"<div><h1>Title</h1><div class=a><p>{FIRST}<p>Short.</div><div class=b><p>{SECOND}</div></div>",
 }
 
 
@@ -43,6 +45,12 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
+def test_a_strong_box_is_reached_across_wrappers_and_furniture():
+    page = f"<h1>Title</h1><div class=a><div><p>{FIRST}</div></div><aside><p>{NOISE}</aside><div class=x>Buy now</div>"
+    page += f"<div class=b><div><h2>Part</h2><p>{SECOND}<p>{THIRD}</div></div><div class=y>Imprint</div>"
+    assert main_text(page) == f"Title\n{FIRST}\nPart\n{SECOND}\n{THIRD}"
+
+
 def test_everything_inside_the_article_stays_and_is_tidied():
     inside = f"<h2>Part</h2><p> A&amp;B &#233;\n<i>t</i>&eacute;, <a href='>'>link</a> {FIRST}<ul><li>one<li>two</ul>"
     inside += f"<table><tr><td>1<td>2</table><blockquote><p>{THIRD}</blockquote><!-- <p>gone --><p>&lt;b&gt;"
