@@ -6,29 +6,36 @@ word order, so each retrieved item is then verified by the runs of words that it
 A long quotation may straddle two pieces and fill neither, so those are looked up directly.
 
 The index travels to the documents, which are never shuffled. A large benchmark is cut into shards of bounded size.
+Tasks index one shard each, with the term statistics of the whole benchmark, and store it in the shared folder.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import chain, pairwise
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadpace.llm.arrays import Words, batch_of, offsets_of, owners, ranges, scramble, split_words, text_slices
 from roadpace.llm.corpus import broadcast_if_small, document_key, map_batches, read_corpus, without
-from roadpace.llm.wand import BlockMaxIndex
-from roadpace.sources.scratch import materialize
+from roadpace.llm.wand import BlockMaxIndex, Statistics
+from roadpace.llm.warc import file_system
+from roadpace.sources.folders import Folder
+from roadpace.sources.scratch import materialize, materialized, work_folder
 
 PASSAGE_STEP = 64
 CHARACTERS_PER_SHARD = 4_000_000
+_WORDS = pa.list_(pa.string())
+_ITEMS = pa.schema([("shard", pa.int64()), ("item_id", pa.int64()), ("pieces", pa.list_(_WORDS)), ("answer", _WORDS)])
 _OVERLAPS = pa.schema(
     [
         ("key", pa.int64()),
@@ -69,15 +76,10 @@ def leaked_items(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteri
     contain nothing. Repeated documents or items give one row, with the largest figures. `bm25` is null for a
     quotation of which no passage reaches `min_bm25`.
     """
-    items = items.select(F.col("item_id").cast("long"), "question", "answer")
-    characters = items.agg(F.sum(F.length(F.concat_ws(" ", "question", "answer")) + 1)).first()[0] or 1
-    shards = math.ceil(characters / CHARACTERS_PER_SHARD)
-    shard = F.pmod(F.xxhash64("item_id", "question"), F.lit(shards))
     texts = docs.select(document_key().alias("key"), "text")
-    ordered = items.distinct().orderBy(*items.columns)
-    indexes = (_Benchmark(ordered.where(shard == number).toArrow(), criteria) for number in range(shards))
     schema = from_arrow_schema(_OVERLAPS)
-    found = reduce(DataFrame.union, (map_batches(texts, index.overlaps, schema) for index in indexes))
+    scans = [map_batches(texts, partial(_overlaps, address), schema) for address in _stored_indexes(items, criteria)]
+    found = reduce(DataFrame.union, scans or [docs.sparkSession.createDataFrame([], schema)])
     # `least` skips the null overlap of an absent answer.
     verified = (F.least("question_overlap", "answer_overlap") >= criteria.min_overlap) | (
         F.col("question_overlap") >= criteria.question_alone
@@ -111,24 +113,79 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", F.get(parts, 0).alias("question"), F.get(parts, 1).alias("answer"))
 
 
+def _stored_indexes(items: DataFrame, criteria: Criteria) -> list[str]:
+    """Index the items shard by shard. Only two totals and the addresses of the indexes are collected."""
+    items = items.select(F.col("item_id").cast("long"), "question", "answer")
+    characters = items.agg(F.sum(F.length(F.concat_ws(" ", "question", "answer")) + 1)).first()[0] or 1
+    shards = math.ceil(characters / CHARACTERS_PER_SHARD)
+    items = items.distinct().withColumn("shard", F.pmod(F.xxhash64("item_id", "question"), F.lit(shards)))
+    folder = Folder(items.sparkSession, work_folder(items.sparkSession, "benchmark")).address()
+    with materialized(map_batches(items, partial(_in_pieces, criteria.min_words), from_arrow_schema(_ITEMS))) as cut:
+        n_entries, n_words = cut.agg(F.sum(F.size("pieces")), F.sum(F.size(F.flatten("pieces")))).first()
+        home = F.col("shard").alias("home")
+        held = F.flatten(F.transform("pieces", lambda piece: F.array_distinct(piece)))
+        # The words of answers need term numbers too, but no entry holds them.
+        terms = (
+            cut.select(home, F.explode(held).alias("term"), F.lit(1).alias("count"))
+            .union(cut.select(home, F.explode("answer"), F.lit(0)))
+            .groupBy("home", "term")
+            .agg(F.sum("count").alias("count"))
+            .select("home", "term", F.sum("count").over(Window.partitionBy("term")).alias("holders"))
+        )
+
+        def store(own_items: pa.Table, own_terms: pa.Table) -> pa.Table:
+            own_terms = own_terms.sort_by("term")
+            whole = Statistics(n_entries, n_words, dict(enumerate(own_terms["holders"].to_pylist())))
+            index = _Benchmark(own_items.sort_by("item_id"), own_terms["term"].combine_chunks(), whole, criteria)
+            address = f"{folder}/{uuid4().hex}.index"
+            files, path = file_system(address)
+            files.create_dir(path.rpartition("/")[0])
+            with files.open_output_stream(path) as stream:
+                cloudpickle.dump(index, stream)
+            return pa.table({"address": [address]})
+
+        # Both sides stem from `cut`, and Spark tells their columns apart only under fresh names.
+        by_shard = cut.toDF(*cut.columns).groupBy("shard").cogroup(terms.groupBy("home"))
+        return [row.address for row in by_shard.applyInArrow(store, "address string").collect()]
+
+
+def _in_pieces(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The items that are long enough to match, as `_ITEMS`."""
+    for batch in batches:
+        words = _plain_words(pa.concat_arrays([batch["question"], batch["answer"]]))
+        spelled = words.vocabulary.take(words.ids).to_pylist()
+        texts = [spelled[start:end] for start, end in pairwise(words.offsets)]
+        names = zip(batch["shard"].to_pylist(), batch["item_id"].to_pylist(), strict=True)
+        rows = []
+        for name, question, answer in zip(names, texts, texts[len(batch) :], strict=False):
+            if len(question) < min_words:
+                question, answer = question + answer, []
+            if len(question) >= min_words:
+                pieces = np.array_split(np.array(question, object), math.ceil(len(question) / PASSAGE_STEP))
+                rows.append((*name, [piece.tolist() for piece in pieces], answer))
+        yield batch_of(rows, _ITEMS)
+
+
+def _overlaps(address: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, path = file_system(address)
+    with files.open_input_stream(path) as stream:
+        index = cloudpickle.loads(stream.read())
+    return index.overlaps(batches)
+
+
 class _Benchmark:
-    """One shard of the items, as term numbers and indexed."""
+    """One shard of the `_ITEMS`, as positions in its `terms` and indexed."""
 
-    def __init__(self, items: pa.Table, criteria: Criteria) -> None:
-        self._run_words = criteria.run_words
-        words = _plain_words(pa.array(items["question"].to_pylist() + items["answer"].to_pylist(), pa.string()))
-        self._terms = words.vocabulary
-        texts = [words.ids[start:end].tolist() for start, end in pairwise(words.offsets)]
+    def __init__(self, items: pa.Table, terms: pa.Array, whole: Statistics, criteria: Criteria) -> None:
+        self._run_words, self._terms = criteria.run_words, terms
+        numbers = {term: number for number, term in enumerate(terms.to_pylist())}
         self._items, self._item_of_entry, entries = [], [], []
-        for item_id, question, answer in zip(items["item_id"].to_pylist(), texts, texts[len(items) :], strict=False):
-            if len(question) < criteria.min_words:
-                question, answer = question + answer, []
-            if len(question) >= criteria.min_words:
-                pieces = np.array_split(question, math.ceil(len(question) / PASSAGE_STEP))
-                entries += [piece.tolist() for piece in pieces]
-                self._item_of_entry += [len(self._items)] * len(pieces)
-                self._items.append((item_id, question, answer))
-        self._index = BlockMaxIndex(entries, len(self._terms), criteria.min_bm25)
+        for item in items.to_pylist():
+            *pieces, answer = ([numbers[word] for word in text] for text in [*item["pieces"], item["answer"]])
+            entries += pieces
+            self._item_of_entry += [len(self._items)] * len(pieces)
+            self._items.append((item["item_id"], list(chain.from_iterable(pieces)), answer))
+        self._index = BlockMaxIndex(entries, len(terms), criteria.min_bm25, whole)
         self._quotes = _Quotes([question for _, question, _ in self._items], criteria.quote_words)
 
     def overlaps(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

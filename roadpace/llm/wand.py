@@ -8,8 +8,9 @@ at once, sums of those maxima rule out nearly all blocks. WAND's cursors then wa
 import math
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate, batched
+from typing import NamedTuple
 
 import numpy as np
 
@@ -24,11 +25,21 @@ _GRANTED_SHARE = 0.25
 Postings = list[tuple[int, float]]
 
 
-def impacts(entries: Sequence[Sequence[int]]) -> list[dict[int, float]]:
-    """Each entry's BM25 weight per term, scaled so that they add up to 1."""
-    holders = Counter(term for entry in entries for term in set(entry))
-    idf = {term: math.log(1 + (len(entries) - n + 0.5) / (n + 0.5)) for term, n in holders.items()}
-    mean_length = sum(map(len, entries)) / max(len(entries), 1)
+class Statistics(NamedTuple):
+    """What BM25 needs to know of a whole collection: its entries, their total length, and how many hold each term."""
+
+    n_entries: int
+    n_words: int
+    holders: Mapping[int, int]
+
+
+def impacts(entries: Sequence[Sequence[int]], whole: Statistics | None = None) -> list[dict[int, float]]:
+    """Each entry's BM25 weight per term, scaled so that they add up to 1. The entries may be part of a `whole`."""
+    if whole is None:
+        holders = Counter(term for entry in entries for term in set(entry))
+        whole = Statistics(len(entries), sum(map(len, entries)), holders)
+    idf = {term: math.log(1 + (whole.n_entries - n + 0.5) / (n + 0.5)) for term, n in whole.holders.items()}
+    mean_length = whole.n_words / max(whole.n_entries, 1)
     scaled = []
     for entry in entries:
         damping = K1 * (1 - B + B * len(entry) / mean_length)
@@ -41,11 +52,13 @@ def impacts(entries: Sequence[Sequence[int]]) -> list[dict[int, float]]:
 class BlockMaxIndex:
     """Entries are sequences of term numbers below `n_terms`."""
 
-    def __init__(self, entries: Sequence[Sequence[int]], n_terms: int, threshold: float) -> None:
+    def __init__(
+        self, entries: Sequence[Sequence[int]], n_terms: int, threshold: float, whole: Statistics | None = None
+    ) -> None:
         self._threshold = threshold
         self._blocks: list[dict[int, tuple[Postings, float]]] = []
         granted, maxima = [], defaultdict(float)
-        for block, members in enumerate(batched(enumerate(impacts(entries)), BLOCK_ENTRIES)):
+        for block, members in enumerate(batched(enumerate(impacts(entries, whole)), BLOCK_ENTRIES)):
             lists, most_granted = defaultdict(list), 0.0
             for entry, weights in members:
                 lightest_first = sorted(weights, key=weights.get)

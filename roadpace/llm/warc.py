@@ -128,7 +128,7 @@ def _record_id(page_id: str) -> Column:
 
 def _write_archive(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     task = TaskContext.get()
-    files, path = _file_system(folder)
+    files, path = file_system(folder)
     unfinished = f"{path}/_attempt-{task.taskAttemptId()}"
     records, member = 0, None
     with files.open_output_stream(unfinished, compression=None, buffer_size=CHUNK_BYTES) as output:
@@ -168,7 +168,7 @@ def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES)
 
 
 def _archive_chunks(archive: str, chunk_bytes: int) -> Iterator[_Chunk]:
-    files, path = _file_system(archive)
+    files, path = file_system(archive)
     with files.open_input_stream(path, compression=None) as raw:
         stream = io.BufferedReader(gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw)
         while line := stream.readline(_MAX_LINE_BYTES):
@@ -221,7 +221,7 @@ def _batched(chunks: Iterable[_Chunk]) -> Iterator[pa.RecordBatch]:
     yield batch_of(rows, CHUNKS)
 
 
-def _file_system(address: str) -> tuple[fs.FileSystem, str]:
+def file_system(address: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a Hadoop address, which is not escaped and calls S3 `s3a`."""
     scheme, rest = address.split(":", 1)
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")

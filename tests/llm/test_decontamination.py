@@ -82,6 +82,21 @@ def test_a_long_quotation_is_found_wherever_it_lies_in_the_item(spark, items):
     assert sorted(row[:2] for row in leaked_items(docs, items).collect()) == [(n, 2) for n in range(351)]
 
 
+def test_scores_do_not_depend_on_the_shards_and_no_shard_is_collected(spark, monkeypatch):
+    rows = [(n, prose(300 + n, 20 + 3 * n), None) for n in range(12)]
+    items = spark.createDataFrame(rows, "item_id long, question string, answer string")
+    docs = documents(spark, [" ".join(question.split()[5:]) for _, question, _ in rows])
+
+    def scores():
+        return {row[:2]: row.bm25 for row in leaked_items(docs, items).collect()}
+
+    whole = scores()
+    monkeypatch.setattr(decontamination, "CHARACTERS_PER_SHARD", 800)
+    monkeypatch.setattr(type(items), "toArrow", None)
+    assert len(whole) == len(rows)
+    assert scores() == pytest.approx(whole, rel=1e-12)
+
+
 def test_odd_rows(odd_docs, items):
     flags = flag_contaminated(odd_docs, items).collect()
     assert len(flags) == len(ODD_ROWS)
