@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from roadpace.llm.arrays import text_slices
 from roadpace.llm.corpus import map_batches, read_corpus, spans_as_text
-from roadpace.llm.pii_spans import KINDS, PATTERN_KINDS, candidates, pattern_spans
+from roadpace.llm.pii_spans import KINDS, PATTERN_KINDS, can_be, candidates, pattern_spans
 from roadpace.llm.pii_training import LabelledText, weak_examples
 from roadpace.llm.semi_crf import Example, SemiCRF, fit
 
@@ -66,7 +66,7 @@ def _findings(text: str, model: SemiCRF) -> list[Finding]:
     for segments, places in candidates(text):
         for position, label in sorted(model.decode(segments).items()):
             start, end = places[position]
-            if max(done, reach[bisect_left(fixed, (end,))]) <= start:
+            if max(done, reach[bisect_left(fixed, (end,))]) <= start and can_be(KINDS[label - 1], text[start:end]):
                 found.append((start, end, KINDS[label - 1], False))
                 done = end
     return sorted(found, key=lambda finding: (finding[0], KINDS.index(finding[2])))

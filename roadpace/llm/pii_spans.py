@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Iterator
+from heapq import merge
+from itertools import groupby
 from typing import NamedTuple
 
 import regex
@@ -11,7 +13,7 @@ from roadpace.llm.semi_crf import Segment
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*PATTERN_KINDS, "name", "address", "birth_date", "national_id")
 MAX_ENTITY_TOKENS = 8
-# An entity needs one of these: a digit, an @ that may be spelled out, a title, or two different capitalised words.
+# The signs of an entity: a digit, an @ that may be spelled out, a title, or two different capitalised words.
 ANCHOR = r"[0-9@]|[\[(]at[\])]|\b(?:Mrs?|Ms|Dr|Prof)\. \p{Lu}|\b(\p{Lu}\p{Ll}++) (?!\1\b)(?=\p{Lu})"
 
 # The address part is optional and the look-behind redundant, so that neither pattern rescans a long run.
@@ -21,6 +23,13 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 _ANCHOR = regex.compile(ANCHOR)
+# A name needs no anchor if it is capitalised or, however it is written, if it follows one of these.
+_CUE = re.compile(
+    r"\b(?:(?:sur)?name(?:d| is| was)?|called|i am|i'm|patient|client|customer|author|signed|dear|hello|hi|by|contact"
+    r"|regards|sincerely|mrs?|ms|dr|prof)[\s,:.=\"']++",
+    re.IGNORECASE,
+)
+_CAPITAL = regex.compile(r"\p{Lu}+")
 _TOKEN = re.compile(r"\(\d+\)|\+?\w+(?:[-.@/+%']\w+)*+")
 _SHAPE_RUN = re.compile(r"(\d+)|[^\W\d]+")
 _CONTEXT_CHARACTERS = 100
@@ -62,15 +71,17 @@ def _is_octet(digits: str) -> bool:
 def candidates(text: str) -> Iterator[tuple[list[Segment], list[tuple[int, int]]]]:
     """Groups of candidate segments with their places in the text, in order of their starts.
 
-    A candidate has at most `MAX_ENTITY_TOKENS` tokens on one line, holds an anchor, and starts and ends with a token
-    that stands out from running text. A group ends where no candidate touches the next. So that memory stays bounded
-    in a long table of numbers, it also ends at `_GROUP_SEGMENTS`, and the next group takes the rest.
+    A candidate has at most `MAX_ENTITY_TOKENS` tokens on one line. Either it holds an anchor, and starts and ends with
+    a token that stands out from running text. Or it is one or more words in a row that follow a cue or all start with
+    a capital. A group ends where no candidate touches the next. So that memory stays bounded in a long table of
+    numbers, it also ends at `_GROUP_SEGMENTS`, and the next group takes the rest.
     """
-    for start, end in _surroundings(text):
+    cued = {cue.end() for cue in _CUE.finditer(text)}
+    for start, end in _surroundings(text, cued):
         tokens = _Tokens(text, start, end)
         segments, places = [], []
         reach = 0
-        for first, last in tokens.bounds():
+        for first, last in tokens.bounds(cued):
             if (segments and first > reach) or len(segments) == _GROUP_SEGMENTS:
                 yield segments, places
                 segments, places = [], []
@@ -81,14 +92,20 @@ def candidates(text: str) -> Iterator[tuple[list[Segment], list[tuple[int, int]]
             yield segments, places
 
 
-def _surroundings(text: str) -> Iterator[tuple[int, int]]:
+def can_be(kind: str, candidate: str) -> bool:
+    """Only a name can do without an anchor."""
+    return kind == "name" or _ANCHOR.search(candidate) is not None
+
+
+def _surroundings(text: str, cued: set[int]) -> Iterator[tuple[int, int]]:
     start = end = None
-    for anchor in _ANCHOR.finditer(text):
-        if end is None or anchor.start() - _CONTEXT_CHARACTERS > end:
+    signs = ((match.span() for match in pattern.finditer(text)) for pattern in (_ANCHOR, _CAPITAL))
+    for sign_start, sign_end in merge(*signs, ((at, at) for at in sorted(cued))):
+        if end is None or sign_start - _CONTEXT_CHARACTERS > end:
             if end is not None:
                 yield start, end
-            start = max(0, anchor.start() - _CONTEXT_CHARACTERS)
-        end = anchor.end() + _CONTEXT_CHARACTERS
+            start = max(0, sign_start - _CONTEXT_CHARACTERS)
+        end = max(end or 0, sign_end + _CONTEXT_CHARACTERS)
     if end is not None:
         yield start, end
 
@@ -102,10 +119,14 @@ class _Tokens:
         self._words = [text[a:b] for a, b in self.places]
         edges = [start, *(edge for place in self.places for edge in place), end]
         self._gaps = [text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)]
+        self._anchored = _ANCHOR.search(text[start:end]) is not None
+
+    def bounds(self, cued: set[int]) -> Iterator[tuple[int, int]]:
+        """The first and last token of each candidate, in order. `cued` has the places at which a cue ends."""
+        return (pair for pair, _ in groupby(merge(self._anchored_bounds(), self._name_bounds(cued))))
 
-    def bounds(self) -> Iterator[tuple[int, int]]:
-        """The first and last token of each candidate, in order."""
-        marked = [i for i in range(len(self._words)) if self._stands_out(i)]
+    def _anchored_bounds(self) -> Iterator[tuple[int, int]]:
+        marked = [i for i in range(len(self._words)) if self._stands_out(i)] if self._anchored else []
         for position, first in enumerate(marked):
             for last in marked[position : position + MAX_ENTITY_TOKENS]:
                 if last - first >= MAX_ENTITY_TOKENS or "\n" in (covered := self._covered(first, last)):
@@ -113,6 +134,18 @@ class _Tokens:
                 if _ANCHOR.search(covered):
                     yield first, last
 
+    def _name_bounds(self, cued: set[int]) -> Iterator[tuple[int, int]]:
+        words, gaps = self._words, self._gaps
+        for first in [i for i, (at, _) in enumerate(self.places) if at in cued or self._text[at].isupper()]:
+            fits = str.isalpha if self.places[first][0] in cued else str.isupper
+            for last in range(first, min(first + MAX_ENTITY_TOKENS, len(words))):
+                if not fits(words[last][0]):
+                    break
+                yield first, last
+                is_initial = len(words[last].rpartition(".")[2]) == 1
+                if gaps[last + 1] != " " and not (is_initial and gaps[last + 1] == ". "):
+                    break
+
     def features(self, first: int, last: int) -> list[str]:
         """What holds for the segment as a whole, for its ends, for its inside and for its neighbours."""
         covered = self._covered(first, last)
@@ -150,4 +183,6 @@ class _Tokens:
 
 def _shape(text: str) -> str:
     """Each run of letters as `A` or `a`, by its first, and each run of digits as its length."""
+    if text.isalpha():
+        return "A" if text[0].isupper() else "a"
     return _SHAPE_RUN.sub(lambda run: str(len(run[0])) if run[1] else "A" if run[0][0].isupper() else "a", text)

@@ -17,6 +17,7 @@ from roadpace.llm.pii_spans import ANCHOR, Span, pattern_spans
 
 _EXCERPT_CHARACTERS = 200
 # The words that fill the templates. In a template, # is any digit and {word} a word of the excerpt.
+# A slot may name one of the `_STYLES` after a colon.
 _FILLERS = {
     "given": "Ahmed Alice Ana Anna Carlos Chen Claire David Elena Emma Fatima Hans Ivan James Jane Jean John Jose "
     "Julia Laura Luis Maria Marie Mary Michael Olga Paul Peter Pierre Priya Robert Sarah Sofia Thomas Wei Yuki",
@@ -30,6 +31,8 @@ _FILLERS = {
     "thing": "Act Bank City Company Edition Foundation Group License Museum Prize Project Report Server University",
     "sort": "Central Free General Grand National New Open Public Royal United {word} {word} {word} {word}",
 }
+_STYLES = {"upper": str.upper, "lower": str.lower, "initial": lambda word: word[0]}
+_NAME_CUES = ("my name is ", "name: ", "signed, ", "patient ", "dear ")
 # For each kind: the words that may lead up to it, and its forms.
 _ENTITIES = (
     ("email", ("", "write to ", "email: "), ("{user}@{host}.{zone}", "{user}.##@{host}#.{host}.{zone}")),
@@ -42,6 +45,8 @@ _ENTITIES = (
     ("name", ("", "", "by ", "my name is ", "dear ", "contact "), ("{given} {family}",)),
     ("name", ("", "with "), ("{title}. {family}", "{title}. {given} {family}")),
     ("name", ("my name is ", "name: ", "signed, ", "patient "), ("{word} {family}",)),
+    ("name", _NAME_CUES, ("{given}", "{given:upper} {family:upper}", "{given:lower} {family:lower}")),
+    ("name", ("", "by ", *_NAME_CUES), ("{given}", "{given:initial}. {family}")),
     ("address", ("", "lives at ", "ship to ", "address: "), ("## {street} {way}", "### {street} {way}")),
     ("address", ("", "at "), ("# {street} {way}", "#### {street} {street} {way}", "#### {street} {way}")),
     ("birth_date", ("born ", "born on ", "DOB: ", "date of birth: "), ("19##-0#-1#", "1#/0#/19##", "2#.0#.200#")),
@@ -56,6 +61,11 @@ _LOOK_ALIKES = (
     "by {sort} {thing}",
     "{word} {word}",
     "is {word} {word}",
+    "{sort:upper} {thing:upper}",
+    "patient {word:lower} {word:lower}",
+    "the name is {word:lower}",
+    "signed {word:lower}",
+    "dear {thing:lower}",
     "{word} ##",
     "## {word}",
     "in 19##",
@@ -111,10 +121,12 @@ def _filled(template: str, words: list[str], chance: random.Random) -> str:
     def fill(slot: re.Match) -> str:
         if slot[0] == "#":
             return str(chance.randrange(10))
+        if slot[2]:
+            return _STYLES[slot[2]](_filled(f"{{{slot[1]}}}", words, chance))
         if slot[1] == "word":
             return chance.choice(words).capitalize()
         if slot[1] == "user":
             return _filled(chance.choice(("{given}", "{given}.{given}")), words, chance).lower()
         return _filled(chance.choice(_FILLERS[slot[1]].split()), words, chance)
 
-    return re.sub(r"#|\{(\w+)\}", fill, template)
+    return re.sub(r"#|\{(\w+)(?::(\w+))?\}", fill, template)

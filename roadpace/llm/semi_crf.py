@@ -42,6 +42,12 @@ class SemiCRF:
 
     def decode(self, segments: Sequence[Segment]) -> dict[int, int]:
         """The best labelling, by Viterbi's algorithm: the label of each chosen segment, by its position."""
+        if len(segments) == 1:
+            # Most candidates stand alone, between two stretches of `OUTSIDE`, and need no lattice.
+            scores = self.weights.take(self.rows_of(segments[0]), 0).sum(axis=0)
+            scores[OUTSIDE] = 0
+            label = int((scores + self.transitions[OUTSIDE] + self.transitions[:, OUTSIDE]).argmax())
+            return {} if label == OUTSIDE else {0: label}
         lattice = _Lattice(self, segments)
         ending, entering = lattice.forward(np.maximum)
         chosen, bound = {}, len(ending) - 1

@@ -107,6 +107,19 @@ def test_masking_covers_what_no_pattern_finds(spark, model):
     assert [row.masked_text for row in masked] == [expected or text for text, expected in cases.items()]
 
 
+def test_names_without_two_capitalised_words_are_found(spark, model):
+    # The names are made up for the test.
+    cases = {
+        "my name is Laura": "my name is [NAME]",
+        "name: JOHN SMITH": "name: [NAME]",
+        "patient john smith": "patient [NAME]",
+        "signed, J. Smith": "signed, [NAME]",
+        "The patient was sent home. Nothing is signed yet. READ THIS FIRST": None,
+    }
+    masked = find_personal_data(documents(spark, cases), model, mask=True).orderBy("doc_id").collect()
+    assert [row.masked_text for row in masked] == [expected or text for text, expected in cases.items()]
+
+
 def test_a_long_dense_list_is_decoded_to_its_end(spark, model):
     (row,) = find_personal_data(documents(spark, ["SSN 078-05-1120, " * 3_000]), model).collect()
     assert [span[:3] for span in row.spans] == [(17 * n + 4, 17 * n + 15, "national_id") for n in range(3_000)]
