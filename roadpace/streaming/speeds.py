@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpace.functions import clock
+from roadpace.operators.sizing import join_keys
 from roadpace.plans.batches import CLOSED_DAYS
 from roadpace.plans.extract import cleaned, extract
 from roadpace.plans.speeds import measure_original, sequenced, speed_rows
@@ -56,11 +57,13 @@ class AverageSpeedJob(CleanPassagesJob):
 
     def derive(self, touched: Cells) -> None:
         with materialized(self._neighbouring_minutes(touched)) as minutes:
-            needed = replace(touched, table=minutes.select(_PLATE, "slot"), start=datetime.min, end=datetime.max)
+            slots = minutes.select(_PLATE, "slot")
+            needed = replace(touched, table=slots, size=slots.count(), start=datetime.min, end=datetime.max)
             affected = replace(needed, table=minutes.where("affected").select(_PLATE, "slot"))
 
             def outdated(stored: DataFrame) -> DataFrame:
-                counts = stored.where(F.isnotnull("contador")).join(minutes, _PLATE_DAY, "left_semi")
+                plate_days = join_keys(minutes, needed.size)
+                counts = stored.where(F.isnotnull("contador")).join(plate_days, _PLATE_DAY, "left_semi")
                 return affected.select(stored, "data_hora").unionByName(counts)
 
             sequence = sequenced(needed.read(self.clean, "data_hora"), CLOSED_DAYS)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace.functions import clock
+from roadpace.operators.sizing import join_keys
 from roadpace.sources import schemas
 from roadpace.sources.folders import Folder, OwnFolder
 from roadpace.sources.partitioned import PartitionedTable, clustered, daily_table
@@ -21,10 +22,11 @@ _SIGN = "_sign"
 class Cells:
     """Time slots of plates or sites. `table` is stored, and has such a key and the number of a `slot` of `seconds`.
 
-    The slots lie on `days`, from `start` up to `end`.
+    It has at most `size` rows. The slots lie on `days`, from `start` up to `end`.
     """
 
     table: DataFrame
+    size: int
     seconds: int
     days: frozenset[date]
     start: datetime
@@ -34,7 +36,7 @@ class Cells:
         """The rows in the cells. The range reaches the scan, and Spark broadcasts the cells while they are few."""
         in_range = rows.where((F.col(time) >= clock.moment(self.start)) & (F.col(time) < clock.moment(self.end)))
         slotted = in_range.withColumn("slot", clock.bucket_of(time, self.seconds))
-        return slotted.join(self.table, self.table.columns, "left_semi").select(*rows.columns)
+        return slotted.join(join_keys(self.table, self.size), self.table.columns, "left_semi").select(*rows.columns)
 
     def read(self, table: PartitionedTable, time: str) -> DataFrame:
         """The rows of a daily table that lie in the cells."""
@@ -46,7 +48,8 @@ class Cells:
         shifts = range(-bool(earlier), bool(later) + 1)
         days = frozenset(_shifted(day, shift * clock.DAY) for day in self.days for shift in shifts)
         start, end = _shifted(self.start, -earlier * self.seconds), _shifted(self.end, later * self.seconds)
-        return Cells(self.table.withColumn("slot", slots), self.seconds, days, start, end)
+        size = self.size * (earlier + 1 + later)
+        return Cells(self.table.withColumn("slot", slots), size, self.seconds, days, start, end)
 
 
 @contextmanager
@@ -56,7 +59,8 @@ def touched_cells(rows: DataFrame, key: str, time: str, seconds: int) -> Iterato
         per_day = table.groupBy(F.floor(F.col("slot") * seconds / clock.DAY)).agg(F.min("slot"), F.max("slot"))
         starts = [datetime.min + timedelta(seconds=slot * seconds) for _, *slots in per_day.collect() for slot in slots]
         first, last = min(starts, default=datetime.min), max(starts, default=datetime.min)
-        yield Cells(table, seconds, frozenset(start.date() for start in starts), first, _shifted(last, seconds))
+        days = frozenset(start.date() for start in starts)
+        yield Cells(table, table.count(), seconds, days, first, _shifted(last, seconds))
 
 
 def _shifted[Moment: date](moment: Moment, seconds: int) -> Moment:
