@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpace.operators.scans import Scan, running_sum
+from roadpace.operators.sizing import spread
 from roadpace.operators.slicing import SLICE, Split, split_oversized
 
 
@@ -17,6 +18,7 @@ class OrderedGroups:
 
     Ordinary groups take exactly that window, behind one shuffle for all steps. Oversized groups, such as the
     placeholder plate, are windowed slice by slice, and each slice is completed from one summary row per slice.
+    The number of tasks follows the number of rows, so the memory of a task does not.
 
         ordered_groups(rows, ["plate"], ["time"]).distinct().scan(before=previous("time")).rows()
     """
@@ -24,6 +26,7 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     split: Split
+    is_dealt: bool = False
 
     def matching(self, wanted: DataFrame | None) -> Self:
         """Keep the rows that match one of `wanted`, if given. It has the keys, and at most a row per group and day.
@@ -39,6 +42,10 @@ class OrderedGroups:
 
         return self._map(lambda rows: rows.join(wanted, wanted.columns, "left_semi"), keep_sliced)
 
+    def dealt(self) -> Self:
+        """Bring each ordinary group and each slice into one task, unless that is done. Steps that widen rows follow."""
+        return self if self.is_dealt else replace(self._map(self._deal_whole, self._deal_sliced), is_dealt=True)
+
     def distinct(self, *aggregates: Column) -> Self:
         """Collapse the rows that are equal in keys and order into one, with the `aggregates` of its copies.
 
@@ -48,14 +55,15 @@ class OrderedGroups:
         def collapse(rows: DataFrame, *identity: str) -> DataFrame:
             return rows.groupBy(*identity).agg(*aggregates) if aggregates else rows.select(*identity).distinct()
 
-        return self._map(
-            lambda rows: collapse(rows.repartition(*self.keys) if self.keys else rows, *self.keys, *self.order),
-            lambda rows: collapse(rows, *self.keys, SLICE, *self.order),
+        collapsed = self._map(
+            lambda rows: collapse(self._deal_whole(rows), *self.keys, *self.order),
+            lambda rows: self._deal_sliced(collapse(rows, *self.keys, SLICE, *self.order)),
         )
+        return replace(collapsed, is_dealt=True)
 
     def scan(self, **scans: Scan) -> Self:
         """Add a column for each window function. No two rows of a group may be equal in `order`."""
-        return self._map(
+        return self.dealt()._map(
             lambda rows: self._within(rows, self.keys, scans),
             lambda rows: self._completed(self._within(rows, [*self.keys, SLICE], scans), scans),
         )
@@ -81,6 +89,12 @@ class OrderedGroups:
         sliced = None if self.split.sliced is None else on_sliced(self.split.sliced)
         return replace(self, split=replace(self.split, whole=on_whole(self.split.whole), sliced=sliced))
 
+    def _deal_whole(self, rows: DataFrame) -> DataFrame:
+        return spread(rows, self.keys, self.split.estimated_rows) if self.keys else rows
+
+    def _deal_sliced(self, rows: DataFrame) -> DataFrame:
+        return spread(rows, [*self.keys, SLICE], self.split.sliced_rows)
+
     def _within(self, rows: DataFrame, keys: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
         window = Window.partitionBy(*keys).orderBy(*self.order)
         return rows.withColumns({name: scan.within(window) for name, scan in scans.items()})

@@ -1,10 +1,34 @@
 """Size joins and shuffles by their rows. Spark goes by compressed bytes, which say little about memory."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_BROADCAST_KEYS = 500_000
+# Session setting for the rows that an average task sorts or aggregates.
+TASK_ROWS_SETTING = "spark.roadpace.taskRows"
+TASK_ROWS = 400_000
 
 
 def join_keys(keys: DataFrame, count: int) -> DataFrame:
     """One side of a join, of at most `count` narrow rows. Many are never broadcast, however small their files."""
     return keys if count <= MAX_BROADCAST_KEYS else keys.hint("merge")
+
+
+def task_rows(spark: SparkSession) -> int:
+    """The rows that an average task should hold."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+
+
+def tasks_for(spark: SparkSession, count: int) -> int:
+    """How many tasks so many rows fill."""
+    return math.ceil(count / task_rows(spark))
+
+
+def spread(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Shuffle about `count` rows by `keys`. More rows make more tasks, not larger ones; few are left to Spark."""
+    spark = rows.sparkSession
+    tasks = tasks_for(spark, count)
+    anyway = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys) if tasks > anyway else rows.repartition(*keys)

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadpace.operators.sizing import task_rows, tasks_for
+
 SLICE = "_slice"
 
 # Session setting for the smallest slice worth a task. A group is cut from about twice this size.
@@ -32,12 +34,16 @@ _MAX_LISTED_KEYS = 10
 
 @dataclass(frozen=True)
 class Split:
-    """The `whole` rows of ordinary groups and, if any group is oversized, its keys and its `sliced` rows."""
+    """The `whole` rows of ordinary groups and, if any group is oversized, its keys and its `sliced` rows.
+
+    About `sliced_rows` of the `estimated_rows` are sliced.
+    """
 
     estimated_rows: int
     whole: DataFrame
     sliced: DataFrame | None = None
     sliced_keys: DataFrame | None = None
+    sliced_rows: int = 0
 
 
 def split_oversized(rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Split:
@@ -50,7 +56,7 @@ def split_oversized(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     source = rows if like is None else like
     position = F.struct(*takewhile(lambda name: name in source.columns, order[:_CUT_COLUMNS]))
     positions = source.select(*keys, position.alias("_cut"))
-    cuts, estimated_rows = _choose_cuts(positions, keys)
+    cuts, estimated_rows, slice_rows = _choose_cuts(positions, keys)
     if not cuts:
         return Split(estimated_rows, rows)
 
@@ -61,24 +67,28 @@ def split_oversized(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     else:
         whole, oversized = rows.where(F.lit(False)), rows.withColumn("_cuts", fixed.scalar())
     sliced = _with_slice(oversized, position, max(map(len, cuts["_cuts"])))
-    return Split(estimated_rows, whole, sliced, fixed.select(*keys))
+    slices = sum(map(len, cuts["_cuts"])) + len(cuts)
+    return Split(estimated_rows, whole, sliced, fixed.select(*keys), slices * slice_rows)
 
 
-def _choose_cuts(positions: DataFrame, keys: Sequence[str]) -> tuple[pa.Table | None, int]:
-    """The cuts of the oversized groups, of which there may be none, and the estimated number of rows."""
+def _choose_cuts(positions: DataFrame, keys: Sequence[str]) -> tuple[pa.Table | None, int, int]:
+    """The cuts of the oversized groups, of which there may be none, and the estimated rows in all and per slice."""
     settings = positions.sparkSession.conf
-    min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    max_slices = min(SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    min_rows = min(int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))), task_rows(positions.sparkSession))
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
     spacing = min(_SAMPLED_PER_SLICE, min_rows)
 
     sample = positions.sample(spacing / min_rows, seed=1).persist()
     try:
         sampled = sample.count()
+        estimated_rows = sampled * min_rows // spacing
+        tasks = max(partitions, tasks_for(positions.sparkSession, estimated_rows))
+        max_slices = min(SLICES_PER_PARTITION * tasks, MAX_SLICES)
         thinned = sample.sample(min(1.0, max_slices * spacing / max(sampled, 1)), seed=2)
         cuts = _every_nth(thinned, keys, spacing).toArrow() if sampled >= 2 * spacing else None
     finally:
         sample.unpersist()
-    return cuts, sampled * min_rows // spacing
+    return cuts, estimated_rows, max(min_rows, estimated_rows // max_slices)
 
 
 def _narrowing(key: str, oversized: pa.ChunkedArray) -> Column:

@@ -57,16 +57,16 @@ def top_routes(readings: DataFrame, top: int = TOP_ROUTES) -> DataFrame:
         unbroken = ~F.array_contains(F.slice("visits.starts_trip", 1, length - 1), True)
         return F.when(unbroken, F.reverse(F.slice("visits.to_site", 1, length)))
 
+    routes = F.explode(F.array(*map(route_ending_here, ROUTE_LENGTHS)))
     most_driven = Window.partitionBy("route_length").orderBy(F.desc("occurrences"), "sites")
     return (
         tracks(readings)
         .transform(lambda steps: steps.where(~continues_trip() | (F.col("from_site") != F.col("to_site"))))
         .scan(visits=recent(F.struct("to_site", (~continues_trip()).alias("starts_trip")), max(ROUTE_LENGTHS)))
-        .rows()
-        .select("plate", F.explode(F.array(*map(route_ending_here, ROUTE_LENGTHS))).alias("sites"))
-        .dropna(subset="sites")
+        .transform(lambda visits: visits.withColumn("sites", routes).dropna(subset="sites"))
+        .aggregate(["sites"], F.count("*").alias("occurrences"))
         .groupBy("sites")
-        .agg(F.count("*").alias("occurrences"), F.count_distinct("plate").alias("plates"))
+        .agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("plates"))
         .withColumn("route_length", F.size("sites"))
         # Spark applies the rank limit in every task before it shuffles, so no task sees all routes of a length.
         .withColumn("route_rank", F.row_number().over(most_driven))

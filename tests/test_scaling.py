@@ -1,10 +1,26 @@
 """How often the jobs shuffle their rows, and how many of them meet in one task or on the driver."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from roadpace.catalog import QUERIES
 from roadpace.functions import clock
 from roadpace.streaming.state import touched_cells
-from tests.city import at
+from tests.city import SITES, at, passage, write_tables
+from tests.usage import usage_of
+
+# Made up for the tests: on each of four days, 500 vehicles drive past all four sites.
+DRIVES = [
+    passage(f"P{number}", at(f"2023-05-0{day} 01:00:00", 150 * number + 40 * site), site)
+    for day in range(1, 5)
+    for number in range(500)
+    for site in SITES
+]
+
+
+@pytest.fixture(scope="module")
+def busy_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("busy"), passages=DRIVES)
 
 
 def test_cells_that_are_many_once_widened_are_not_broadcast(spark, capsys):
@@ -15,3 +31,22 @@ def test_cells_that_are_many_once_widened_are_not_broadcast(spark, capsys):
         assert counted.collect() == [(150_000,)]
         counted.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+@pytest.fixture
+def small_tasks(spark):
+    spark.conf.set("spark.roadpace.taskRows", "500")
+    yield
+    spark.conf.unset("spark.roadpace.taskRows")
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "frequent_routes",
+    ],
+)
+def test_more_rows_make_more_tasks_instead_of_larger_ones(spark, busy_dir, small_tasks, name):
+    with usage_of(spark) as usage:
+        QUERIES[name](spark, busy_dir).collect()
+    assert 0 < usage.largest_task <= len(DRIVES) / 2
