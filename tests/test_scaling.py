@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from roadpace.catalog import QUERIES
 from roadpace.functions import clock
+from roadpace.loading.prepared import ID_ORDER, prepared
+from roadpace.sources.tables import parquet_tables
 from roadpace.streaming.state import touched_cells
 from tests.city import SITES, at, passage, write_tables
+from tests.compare import assert_matches_definition
 from tests.usage import usage_of
 
 # Made up for the tests: on each of four days, 500 vehicles drive past all four sites.
@@ -50,3 +53,25 @@ def test_more_rows_make_more_tasks_instead_of_larger_ones(spark, busy_dir, small
     with usage_of(spark) as usage:
         QUERIES[name](spark, busy_dir).collect()
     assert 0 < usage.largest_task <= len(DRIVES) / 2
+
+
+def test_days_are_sequenced_and_numbered_behind_one_shuffle(spark, busy_dir):
+    with usage_of(spark) as usage, prepared(parquet_tables(spark, busy_dir), None) as computed:
+        assert len(computed.days()) == 4
+    assert len(DRIVES) <= usage.shuffled_rows < 1.1 * len(DRIVES)
+
+
+@pytest.mark.usefixtures("tiny_slices")
+class TestInSlices:
+    def test_ids_run_on_across_oversized_and_ordinary_plates(self, spark, tmp_path, small_tasks):
+        stuck = [
+            passage(plate, at("2023-05-02 02:00:00", 50 * step), SITES[step % 2])
+            for plate in ("0000000", "P250", "P251")
+            for step in range(60)
+        ]
+        data_dir = write_tables(tmp_path, passages=DRIVES + stuck)
+        with prepared(parquet_tables(spark, data_dir), None) as computed:
+            rows = computed.target_rows(10)
+            ids = [row.id for row in rows.orderBy(F.to_date("data_hora"), *ID_ORDER).collect()]
+            assert ids == list(range(11, 11 + len(ids)))
+            assert_matches_definition(rows.drop("id"), "average_speed_daily", data_dir)
