@@ -7,15 +7,17 @@ well its witnesses' durations fit that of the leg, so a leg that is too fast or
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpace.functions import clock, plates
+from roadpace.operators.ordered import ordered_groups
 from roadpace.plans.distances import with_road
 from roadpace.plans.readings import of_vehicles, read_readings
 from roadpace.plans.tracks import LEG_COLUMNS, MAX_GAP_SECONDS, MIN_LEG_SECONDS, is_leg, tracks
-from roadpace.sources.scratch import materialize
+from roadpace.sources.scratch import materialize, materialized
 from roadpace.sources.tables import Tables, parquet_tables
 
 MIN_CONFIDENCE = 0.5
@@ -39,53 +41,76 @@ def unread_odds(readings: DataFrame) -> DataFrame:
     return readings.groupBy("site_id").agg(((F.count("*") - read + 1) / (read + 1)).alias("odds"))
 
 
-def driven_routes(driven: DataFrame) -> DataFrame:
-    """Every run of two or more `legs` that would be one leg if its inner sites were unread, and repeats no site.
+def longest_runs(driven: DataFrame) -> DataFrame:
+    """From each leg on, the longest run of two or more that would be one leg if its inner sites were unread.
 
-    Only the duration of a leg limits a run. Legs are gathered by plate, unbroken `chain` and two adjacent half hours,
-    so a group has at most 3,600 of them whatever the plate.
+    A run repeats no site, and has the `sites`, `times` and `lengths` of its legs' ends. Only the duration of a leg
+    limits it. Legs are gathered by plate, unbroken `chain` and two adjacent half hours, so a group has at most 3,600
+    of them whatever the plate.
     """
     home = clock.bucket_of("from_time", MAX_GAP_SECONDS)
     leg = F.struct("from_time", "from_site", "to_time", "to_site", "metres")
     stretches = (
-        driven.withColumn("half_hour", F.explode(F.array(home, home - 1)))
-        .groupBy("plate", "chain", "half_hour")
-        .agg(F.sort_array(F.collect_list(leg)).alias("legs"))
+        ordered_groups(driven, ["plate"], ["from_time"])
+        .dealt()
+        .transform(lambda legs: legs.withColumn("half_hour", F.explode(F.array(home, home - 1))))
+        .aggregate(["chain", "half_hour"], F.sort_array(F.collect_list(leg)).alias("legs"))
+        .where(F.size("legs") > 1)
     )
     sites = F.array_prepend("legs.to_site", F.col("from_site"))
     # Up to the first repeated site, and never after it, a list agrees with its distinct values.
     new_sites = F.size(F.array_compact(F.zip_with(sites, F.array_distinct(sites), lambda a, b: F.when(a == b, 1))))
+    run = F.filter(
+        F.slice("legs", 1, new_sites - 1),
+        lambda one: one.to_time - F.col("from_time") <= clock.interval(MAX_GAP_SECONDS),
+    )
     return (
         stretches.select("*", F.posexplode("legs").alias("skipped", "first"))
         .select("plate", "half_hour", "first.from_time", "first.from_site", _without_first("legs", F.col("skipped")))
         .where(F.col("half_hour") == home)
-        .withColumn("length", F.explode(F.sequence(F.lit(1), new_sites - 1)))
-        .where(F.col("length") > 1)
-        .withColumn("legs", F.slice("legs", 1, "length"))
-        .withColumn("to_site", F.element_at("legs.to_site", -1))
-        .withColumn("route_seconds", clock.seconds_between("from_time", F.element_at("legs.to_time", -1)))
-        .where(F.col("route_seconds") <= MAX_GAP_SECONDS)
+        # The generator keeps Catalyst from computing the run once more for the filter.
+        .withColumn("run", F.explode(F.array(run)))
+        .where(F.size("run") > 1)
+        .select("plate", "from_time", "from_site", "run.to_site", "run.to_time", "run.metres")
+        .toDF("plate", "from_time", "from_site", "sites", "times", "lengths")
     )
 
 
-def witnessed_routes(driven: DataFrame, tables: Tables) -> DataFrame:
+def witnessed_routes(runs: DataFrame, tables: Tables) -> DataFrame:
     """One row per site on the way of each route that vehicles were seen to drive, with how long they take.
 
+    The routes are the beginnings, of two legs or more, of the stored `longest_runs`. Those are shuffled by their first
+    three sites, and only then unfolded into their routes and the sites of each, which are many times as many rows.
     `time_share` is the mean part of the whole route's duration after which the site at `position` of `via` is passed.
     """
-    route_metres = F.aggregate("legs.metres", F.lit(0.0), lambda total, metres: total + metres)
+
+    def passed_sites(rows: DataFrame, together: Sequence[str]) -> DataFrame:
+        length = F.col("length")
+        route_metres = F.aggregate(F.slice("lengths", 1, length), F.lit(0.0), lambda total, metres: total + metres)
+        same_witness = Window.partitionBy(*together, "plate", "to_site", "via").orderBy("from_time")
+        return (
+            rows.withColumn("length", F.explode(F.sequence(F.lit(2), F.size("sites"))))
+            .withColumn("to_site", F.element_at("sites", length))
+            .transform(with_road, tables["sites"], tables["site_distances"])
+            .where(F.coalesce(route_metres <= MAX_DETOUR * F.col("metres"), F.lit(True)))
+            .withColumn("via", F.slice("sites", 1, length - 1))
+            .withColumn("route_seconds", clock.seconds_between("from_time", F.element_at("times", length)))
+            .withColumn("new_witness", F.row_number().over(same_witness) == 1)
+            .select("*", F.posexplode(F.slice("times", 1, length - 1)).alias("position", "passed_at"))
+        )
+
+    opened = runs.withColumns({"second_site": F.get("sites", 0), "third_site": F.get("sites", 1)})
     return (
-        with_road(driven_routes(driven), tables["sites"], tables["site_distances"])
-        .where(F.coalesce(route_metres <= MAX_DETOUR * F.col("metres"), F.lit(True)))
-        .withColumn("via", F.slice("legs.to_site", 1, F.col("length") - 1))
-        .select("*", F.posexplode(F.slice("legs.to_time", 1, F.col("length") - 1)).alias("position", "passed_at"))
-        .groupBy(*_SEGMENT, "via", "position")
-        .agg(
+        ordered_groups(opened, ["from_site", "second_site", "third_site"], ["plate"])
+        .locally(passed_sites)
+        .aggregate(
+            ["to_site", "via", "position"],
             F.count("*").alias("times_driven"),
-            F.count_distinct("plate").alias("witnesses"),
+            F.count_if("new_witness").alias("witnesses"),
             F.avg(clock.seconds_between("from_time", "passed_at") / F.col("route_seconds")).alias("time_share"),
             _durations("route_seconds").alias("on_route"),
         )
+        .drop("second_site", "third_site")
         .where(F.col("witnesses") >= MIN_WITNESSES)
         .withColumn("site_id", F.get("via", "position"))
     )
@@ -127,7 +152,8 @@ def infer_missed_sites(readings: DataFrame, tables: Tables, min_confidence: floa
     """One row per leg and site that it likely passed unread, in order of `position`, with an estimated time."""
     chained = tracks(of_vehicles(readings)).number_runs("chain", is_leg()).rows().where(is_leg())
     driven = materialize(with_road(chained.select(*LEG_COLUMNS, "chain"), tables["sites"], tables["site_distances"]))
-    routes = materialize(witnessed_routes(driven, tables))
+    with materialized(longest_runs(driven)) as runs:
+        routes = materialize(witnessed_routes(runs, tables))
     likely = likeliest_routes(routes, driven, unread_odds(readings)).where(F.col("confidence") >= min_confidence)
     stops = materialize(likely.join(routes, [*_SEGMENT, "via"]))
     passed_at = F.col("from_time") + clock.interval(F.col("time_share") * F.col("travel_seconds"))

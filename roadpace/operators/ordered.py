@@ -78,6 +78,10 @@ class OrderedGroups:
         """Apply a filter, a lookup or any other row-wise step that keeps the existing columns."""
         return self._map(step, step)
 
+    def locally(self, step: Callable[[DataFrame, Sequence[str]], DataFrame]) -> Self:
+        """Apply a step that also gets the columns of a group or slice. A window that includes them needs no shuffle."""
+        return self.dealt()._map(lambda rows: step(rows, self._group), lambda rows: step(rows, self._slice))
+
     def aggregate(self, by: Sequence[str], *aggregates: Column) -> DataFrame:
         """Aggregate by the keys and the further columns `by`. Ordinary groups need no new shuffle for it."""
         return self.transform(lambda rows: rows.groupBy(*self.keys, *by).agg(*aggregates)).rows()

@@ -8,7 +8,7 @@ from roadpace.functions import clock
 from roadpace.loading.prepared import ID_ORDER, prepared
 from roadpace.sources.tables import parquet_tables
 from roadpace.streaming.state import touched_cells
-from tests.city import SITES, at, passage, write_tables
+from tests.city import SITES, at, dimensions, passage, write_tables
 from tests.compare import assert_matches_definition
 from tests.usage import usage_of
 
@@ -75,3 +75,11 @@ class TestInSlices:
             ids = [row.id for row in rows.orderBy(F.to_date("data_hora"), *ID_ORDER).collect()]
             assert ids == list(range(11, 11 + len(ids)))
             assert_matches_definition(rows.drop("id"), "average_speed_daily", data_dir)
+
+
+def test_routes_are_unfolded_only_after_their_shuffle(spark, tmp_path):
+    sites = range(1, 10)
+    drives = [passage(f"P{n}", at("01:00:00", 200 * n + 60 * site), site) for n in range(200) for site in sites]
+    with usage_of(spark) as usage:
+        QUERIES["missed_site_inference"](spark, write_tables(tmp_path, passages=drives, **dimensions(sites))).collect()
+    assert 0 < usage.shuffled_rows < 5 * len(drives)
