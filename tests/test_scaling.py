@@ -47,6 +47,7 @@ def small_tasks(spark):
     "name",
     [
         "frequent_routes",
+        "double_trigger_collapse",
     ],
 )
 def test_more_rows_make_more_tasks_instead_of_larger_ones(spark, busy_dir, small_tasks, name):
