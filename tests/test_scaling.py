@@ -49,6 +49,7 @@ def small_tasks(spark):
         "frequent_routes",
         "double_trigger_collapse",
         "batch_boundary_loss",
+        "vehicle_legs",
     ],
 )
 def test_more_rows_make_more_tasks_instead_of_larger_ones(spark, busy_dir, small_tasks, name):
