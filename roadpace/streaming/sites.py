@@ -48,7 +48,7 @@ class SiteTrafficJob(TimelyPassageJob):
         arrived = with_day(site_readings(passages, self.tables["lanes"]), "seen_at")
         overlap = STEPS_PER_WINDOW - 1
         with touched_cells(arrived, "site_id", "seen_at", STEP_SECONDS) as touched:
-            add_rows(self.detections, unseen(arrived, touched.read(self.detections, "seen_at")))
+            add_rows(self.detections, unseen(arrived, self.detections, touched, "seen_at"))
             fresh = _per_window(touched.widened(overlap, overlap).read(self.detections, "seen_at"))
             self.windows.refresh(touched.widened(overlap, 0), "window_start", with_day(fresh, "window_start"))
 

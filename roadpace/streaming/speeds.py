@@ -33,7 +33,7 @@ class CleanPassagesJob(TimelyPassageJob):
     def update(self, passages: DataFrame, batch_id: int) -> None:
         arrived = with_day(cleaned(extract(passages, self.tables)))
         with touched_cells(arrived, _PLATE, "data_hora", clock.MINUTE) as touched:
-            add_rows(self.clean, unseen(arrived, touched.read(self.clean, "data_hora")))
+            add_rows(self.clean, unseen(arrived, self.clean, touched, "data_hora"))
             self.derive(touched)
 
     def derive(self, touched: Cells) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace.functions import clock
+from roadpace.operators.ordered import groups_by_period, ordered_groups
 from roadpace.operators.sizing import join_keys
 from roadpace.sources import schemas
 from roadpace.sources.folders import Folder, OwnFolder
@@ -55,7 +56,8 @@ class Cells:
 @contextmanager
 def touched_cells(rows: DataFrame, key: str, time: str, seconds: int) -> Iterator[Cells]:
     """The cells that hold the rows. `seconds` must divide a day. One row per day is collected."""
-    with materialized(rows.select(key, clock.bucket_of(time, seconds).alias("slot")).distinct()) as table:
+    cells = rows.select(key, clock.bucket_of(time, seconds).alias("slot"))
+    with materialized(ordered_groups(cells, [key], ["slot"]).distinct().rows()) as table:
         per_day = table.groupBy(F.floor(F.col("slot") * seconds / clock.DAY)).agg(F.min("slot"), F.max("slot"))
         starts = [datetime.min + timedelta(seconds=slot * seconds) for _, *slots in per_day.collect() for slot in slots]
         first, last = min(starts, default=datetime.min), max(starts, default=datetime.min)
@@ -69,15 +71,17 @@ def _shifted[Moment: date](moment: Moment, seconds: int) -> Moment:
     return moment + max(kind.min - moment, min(kind.max - moment, timedelta(seconds=seconds)))
 
 
-def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows that are not among the stored ones, once each, nulls being equal."""
+def unseen(rows: DataFrame, table: PartitionedTable, cells: Cells, time: str) -> DataFrame:
+    """Those rows of the cells that a daily table lacks, once each, nulls being equal, and clustered by day."""
+    stored = cells.read(table, time)
     both = rows.select(*stored.columns, F.lit(True).alias("is_new")).union(stored.withColumn("is_new", F.lit(False)))
-    return both.groupBy(*stored.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
+    groups = groups_by_period(both, "day", time, [name for name in stored.columns if name not in ("day", time)], rows)
+    return groups.distinct(F.bool_and("is_new").alias("is_new")).rows().where("is_new").select(*stored.columns)
 
 
 def add_rows(table: PartitionedTable, rows: DataFrame) -> None:
-    """Append to a daily table, and merge its small pieces now and then."""
-    table.append(clustered(rows))
+    """Append rows that are clustered by day to a daily table, and merge its small pieces now and then."""
+    table.append(rows)
     table.compact()
 
 

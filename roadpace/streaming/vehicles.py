@@ -64,7 +64,7 @@ class SectionSpeedingJob(_SightingsJob):
     def update(self, passages: DataFrame, batch_id: int) -> None:
         arrived = with_day(of_vehicles(site_readings(passages, self.tables["lanes"])), "seen_at")
         with touched_cells(arrived, "plate", "seen_at", MAX_GAP_SECONDS) as touched:
-            add_rows(self.sightings, unseen(arrived, touched.read(self.sightings, "seen_at")))
+            add_rows(self.sightings, unseen(arrived, self.sightings, touched, "seen_at"))
             # A slot is as long as the longest leg, so a leg that changes starts in the sighting's or the one before.
             driven = legs(touched.widened(1, 1).read(self.sightings, "seen_at"))
             speeding = with_day(with_speed(driven, self.tables).where(is_speeding()), "from_time")
@@ -91,7 +91,7 @@ class VehicleTripsJob(_SightingsJob):
         arrived = with_day(with_plate(site_readings(passages, self.tables["lanes"])), "seen_at")
         with (
             touched_cells(arrived, "plate", "seen_at", MAX_GAP_SECONDS) as touched,
-            materialized(unseen(arrived, touched.read(self.sightings, "seen_at"))) as new,
+            materialized(unseen(arrived, self.sightings, touched, "seen_at")) as new,
         ):
             if self.trips.table.manifest().last_batch != batch_id:
                 nearby = self._trips_during(touched.widened(1, 1))

@@ -86,3 +86,15 @@ def test_routes_are_unfolded_only_after_their_shuffle(spark, tmp_path):
     with usage_of(spark) as usage:
         QUERIES["missed_site_inference"](spark, write_tables(tmp_path, passages=drives, **dimensions(sites))).collect()
     assert 0 < usage.shuffled_rows < 5 * len(drives)
+
+
+@pytest.mark.parametrize(
+    ("name", "times"),
+    [
+        ("stream_clean_passages", 2),
+    ],
+)
+def test_how_often_a_job_shuffles_its_passages(spark, busy_dir, name, times):
+    with usage_of(spark) as usage:
+        QUERIES[name](spark, busy_dir).collect()
+    assert 0 < usage.shuffled_rows < (times + 0.1) * len(DRIVES)
