@@ -132,14 +132,18 @@ def average_speed() -> Column:
     return speed.to_three_places(speed.kmh("metres", "tempo"))
 
 
-def speed_rows(measured: DataFrame, *further: str) -> DataFrame:
-    """The measured passages that yield a speed, in the columns of the speed table, after the `further` columns."""
-    derived = {
+def published_values() -> dict[str, Column]:
+    """The columns of the speed table that a measured passage still lacks. They exist only if it yields a speed."""
+    return {
         "distancia": speed.kilometres("metres"),
         "velocidade_media": average_speed(),
         "hora_minuto": clock.minute_label(clock.minute_of_day("data_hora")),
     }
-    return measured.where(yields_speed()).withColumns(derived).select(*further, *schemas.SPEEDS)
+
+
+def speed_rows(measured: DataFrame, *further: str) -> DataFrame:
+    """The measured passages that yield a speed, in the columns of the speed table, after the `further` columns."""
+    return measured.where(yields_speed()).withColumns(published_values()).select(*further, *schemas.SPEEDS)
 
 
 def speeds_of_plate_days(clean: DataFrame, plate_days: DataFrame, site_distances: DataFrame) -> DataFrame:

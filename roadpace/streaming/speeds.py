@@ -11,7 +11,7 @@ from roadpace.functions import clock
 from roadpace.operators.sizing import join_keys
 from roadpace.plans.batches import CLOSED_DAYS
 from roadpace.plans.extract import cleaned, extract
-from roadpace.plans.speeds import measure_original, sequenced, speed_rows
+from roadpace.plans.speeds import measure_original, published_values, sequenced, speed_rows, yields_speed
 from roadpace.sources import schemas
 from roadpace.sources.partitioned import PartitionedTable, with_day
 from roadpace.sources.scratch import materialized
@@ -47,15 +47,24 @@ class AverageSpeedJob(CleanPassagesJob):
     """Keeps the speed table. A new passage changes its two neighbours, and its plate's `contador` on that day.
 
     That count is stored once per plate and day, in a row of its own. In the speed rows themselves it would have the
-    placeholder plate's whole day rewritten by every batch.
+    placeholder plate's whole day rewritten by every batch. A day without stored speeds has nothing to correct and is
+    computed in one pass. Its speed rows do repeat the count, which saves readers a join until the day changes.
     """
 
     @cached_property
     def speeds(self) -> ChangeLog:
-        """The speed rows without `contador`, and a row with only the plate and `contador` for each repeated plate."""
-        return self.change_log("speeds", schemas.SPEEDS)
+        """The speed rows, and a row with only the plate and `contador` for each repeated plate."""
+        return ChangeLog(self.spark, f"{self.folder}/speeds", schemas.SPEEDS, _without_repeated_counts)
 
     def derive(self, touched: Cells) -> None:
+        begun = touched.days.intersection(self.speeds.table.partitions())
+        if new_days := touched.days - begun:
+            sequence = sequenced(self.clean.read(new_days), CLOSED_DAYS)
+            self.speeds.begin(_speeds_and_counts(measure_original(sequence, self.tables["site_distances"])))
+        if begun:
+            self._correct(replace(touched, days=begun))
+
+    def _correct(self, touched: Cells) -> None:
         with materialized(self._neighbouring_minutes(touched)) as minutes:
             slots = minutes.select(_PLATE, "slot")
             needed = replace(touched, table=slots, size=slots.count(), start=datetime.min, end=datetime.max)
@@ -63,7 +72,7 @@ class AverageSpeedJob(CleanPassagesJob):
 
             def outdated(stored: DataFrame) -> DataFrame:
                 plate_days = join_keys(minutes, needed.size)
-                counts = stored.where(F.isnotnull("contador")).join(plate_days, _PLATE_DAY, "left_semi")
+                counts = stored.where(F.isnull("data_hora")).join(plate_days, _PLATE_DAY, "left_semi")
                 return affected.select(stored, "data_hora").unionByName(counts)
 
             sequence = sequenced(needed.read(self.clean, "data_hora"), CLOSED_DAYS)
@@ -77,8 +86,9 @@ class AverageSpeedJob(CleanPassagesJob):
         plate_day = Window.partitionBy(*_PLATE_DAY)
         in_time = plate_day.orderBy("slot")
         day = F.date_add(F.lit("0001-01-01").cast("date"), (F.col("slot") * clock.MINUTE / clock.DAY).cast("int"))
-        marks = touched.table.select(_PLATE, day.alias("day"), "slot", F.lit(False).alias("stored"))
-        stored = self.clean.read(touched.days).join(marks, _PLATE_DAY, "left_semi")
+        cells = touched.table.where(day.isin(*touched.days))
+        marks = cells.select(_PLATE, day.alias("day"), "slot", F.lit(False).alias("stored"))
+        stored = self.clean.read(touched.days).join(join_keys(marks, touched.size), _PLATE_DAY, "left_semi")
         return (
             marks.union(stored.select(*_PLATE_DAY, clock.bucket_of("data_hora", clock.MINUTE), F.lit(True)))
             .groupBy(*_PLATE_DAY, "slot")
@@ -96,8 +106,28 @@ class AverageSpeedJob(CleanPassagesJob):
 
     def result(self) -> DataFrame:
         stored = self.speeds.read()
-        counts = stored.where(F.isnotnull("contador")).select(*_PLATE_DAY, "contador")
-        return stored.where(F.isnull("contador")).drop("contador").join(counts, _PLATE_DAY).select(*schemas.SPEEDS)
+        counts = stored.where(F.isnull("data_hora")).select(*_PLATE_DAY, "contador")
+        counted = stored.where(F.isnotnull("data_hora") & F.isnotnull("contador"))
+        uncounted = stored.where(F.isnull("contador")).drop("contador")
+        return counted.unionByName(uncounted.join(counts, _PLATE_DAY)).select(*schemas.SPEEDS)
+
+
+def _speeds_and_counts(measured: DataFrame) -> DataFrame:
+    """The rows of `AverageSpeedJob.speeds` for whole days. A repeated plate's first passage also gives its count."""
+    is_first = F.isnull("before") & (F.col("contador") > 1)
+    roles = F.array(F.when(yields_speed(), True), F.when(is_first, False))
+    of_speeds = [name for name in schemas.SPEEDS if name not in (_PLATE, "contador")]
+    values = {**{name: F.col(name) for name in of_speeds}, **published_values()}
+    return (
+        with_day(measured)
+        .withColumn("is_speed", F.explode(roles))
+        .where(F.isnotnull("is_speed"))
+        .withColumns({name: F.when(F.col("is_speed"), value) for name, value in values.items()})
+    )
+
+
+def _without_repeated_counts(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("contador", F.when(F.isnull("data_hora"), F.col("contador")))
 
 
 def stream_clean_passages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -89,12 +89,20 @@ class ChangeLog:
     """A daily table of distinct rows that stores each change as the rows it adds and the rows it withdraws.
 
     A withdrawn row cancels its earlier copy when the table is read, and for good when the two are compacted. Both
-    group by the whole row, so no plate or site is ever a hot key.
+    group by the whole row, so no plate or site is ever a hot key. Before rows are compared, `blank` takes out of them
+    any values that hold only until their day first changes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: schemas.Schema) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: schemas.Schema,
+        blank: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
         self.table = daily_table(spark, path, {**schema, _SIGN: "bigint"})
         self._columns = [*schema, "day"]
+        self._blank = blank
 
     def read(
         self, days: Collection[date] | None = None, select: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -105,6 +113,10 @@ class ChangeLog:
         changed = self.table.read_pieces({day: held for day, held in pieces.items() if len(held) > 1})
         return select(single).unionByName(self._net(select(changed))).drop(_SIGN)
 
+    def begin(self, rows: DataFrame) -> None:
+        """Store the distinct rows, clustered by day, of days that have none yet."""
+        self.table.append(rows.withColumn(_SIGN, F.lit(1).cast("bigint")))
+
     def exchange(self, old: DataFrame, new: DataFrame, batch_id: int | None = None) -> None:
         """Put the `new` rows in the place of the current rows `old`. Rows that are in both are not written."""
         signed = (rows.select(*self._columns, F.lit(sign).alias(_SIGN)) for rows, sign in ((old, -1), (new, 1)))
@@ -116,7 +128,7 @@ class ChangeLog:
         self.exchange(self.read(cells.days, lambda stored: cells.select(stored, time)), cells.select(rows, time))
 
     def _net(self, signed: DataFrame) -> DataFrame:
-        return signed.groupBy(*self._columns).agg(F.sum(_SIGN).alias(_SIGN)).where(F.col(_SIGN) != 0)
+        return self._blank(signed).groupBy(*self._columns).agg(F.sum(_SIGN).alias(_SIGN)).where(F.col(_SIGN) != 0)
 
 
 class BatchLog:
