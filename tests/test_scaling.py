@@ -1,12 +1,17 @@
 """How often the jobs shuffle their rows, and how many of them meet in one task or on the driver."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from roadpace.catalog import QUERIES
 from roadpace.functions import clock
+from roadpace.loading.incremental import LoadOptions, load_missing_days
 from roadpace.loading.prepared import ID_ORDER, prepared
+from roadpace.sources.snapshots import SnapshotFolder
 from roadpace.sources.tables import parquet_tables
+from roadpace.sources.target import ParquetTarget
 from roadpace.streaming.state import touched_cells
 from tests.city import SITES, at, dimensions, passage, write_tables
 from tests.compare import assert_matches_definition
@@ -99,3 +104,11 @@ def test_how_often_a_job_shuffles_its_passages(spark, busy_dir, name, times):
     with usage_of(spark) as usage:
         QUERIES[name](spark, busy_dir).collect()
     assert 0 < usage.shuffled_rows < (times + 0.1) * len(DRIVES)
+
+
+def test_a_load_in_several_passes_shuffles_each_passage_once(spark, busy_dir, tmp_path):
+    tables, options = parquet_tables(spark, busy_dir), LoadOptions(date(2023, 5, 1), date(2023, 5, 4), days_per_pass=2)
+    target, snapshots = ParquetTarget(spark, f"{tmp_path}/target"), SnapshotFolder(spark, f"{tmp_path}/snapshots")
+    with usage_of(spark) as usage:
+        load_missing_days(lambda _: tables, target, snapshots, options)
+    assert len(DRIVES) <= usage.shuffled_rows < 1.1 * len(DRIVES)
