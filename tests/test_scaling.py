@@ -54,6 +54,7 @@ def small_tasks(spark):
         "frequent_routes",
         "double_trigger_collapse",
         "batch_boundary_loss",
+        "vehicle_trips",
         "vehicle_legs",
     ],
 )
