@@ -55,6 +55,7 @@ def small_tasks(spark):
         "double_trigger_collapse",
         "batch_boundary_loss",
         "vehicle_trips",
+        "cloned_plate_suspects",
         "vehicle_legs",
     ],
 )
