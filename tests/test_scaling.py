@@ -101,6 +101,7 @@ def test_routes_are_unfolded_only_after_their_shuffle(spark, tmp_path):
         ("stream_clean_passages", 2),
         ("stream_average_speed", 3),
         ("csv_snapshot_export", 1),
+        ("daily_incremental_load", 1),
     ],
 )
 def test_how_often_a_job_shuffles_its_passages(spark, busy_dir, name, times):
