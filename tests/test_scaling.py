@@ -57,6 +57,7 @@ def small_tasks(spark):
         "vehicle_trips",
         "cloned_plate_suspects",
         "vehicle_legs",
+        "origin_destination_matrix",
     ],
 )
 def test_more_rows_make_more_tasks_instead_of_larger_ones(spark, busy_dir, small_tasks, name):
