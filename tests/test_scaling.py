@@ -117,3 +117,22 @@ def test_a_load_in_several_passes_shuffles_each_passage_once(spark, busy_dir, tm
     with usage_of(spark) as usage:
         load_missing_days(lambda _: tables, target, snapshots, options)
     assert len(DRIVES) <= usage.shuffled_rows < 1.1 * len(DRIVES)
+
+
+def test_a_late_passage_does_not_have_the_other_plates_shuffled_again(spark, tmp_path):
+    late = [passage("P1", f"2023-05-0{day} 01:03:20", SITES[2], arrival=at("00:00:00")) for day in range(1, 5)]
+    data_dir = write_tables(tmp_path, passages=DRIVES + late)
+    with usage_of(spark) as usage:
+        assert QUERIES["late_passage_merge"](spark, data_dir).collect()
+    assert usage.shuffled_rows < 1.1 * len(DRIVES)
+
+
+def test_late_passages_are_merged_in_passes_and_on_days_too_large_for_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roadpace.operators.sizing.MAX_BROADCAST_KEYS", 3)
+    late = [
+        passage(f"P{number}", f"2023-05-0{day} 01:03:20", SITES[2], arrival=at("00:00:00"))
+        for day in (1, 2, 4)
+        for number in range(day)
+    ]
+    data_dir = write_tables(tmp_path, passages=DRIVES + late)
+    assert_matches_definition(QUERIES["late_passage_merge"](spark, data_dir), "late_passage_merge", data_dir)
