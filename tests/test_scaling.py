@@ -58,6 +58,7 @@ def small_tasks(spark):
         "cloned_plate_suspects",
         "vehicle_legs",
         "origin_destination_matrix",
+        "section_speeding",
     ],
 )
 def test_more_rows_make_more_tasks_instead_of_larger_ones(spark, busy_dir, small_tasks, name):
