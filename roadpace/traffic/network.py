@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpace.operators.communities import improve_communities
+from roadpace.operators.ordered import ordered_groups
 from roadpace.operators.proportional_fit import fit_to_totals
 from roadpace.operators.random_walk import visit_shares
-from roadpace.plans.readings import of_vehicles, read_readings, sightings
+from roadpace.plans.readings import of_vehicles, read_readings
 from roadpace.plans.tracks import leg_counts
 from roadpace.sources.scratch import materialize
 from roadpace.sources.tables import read_table
@@ -44,8 +45,10 @@ def balance_flows(readings: DataFrame, iterations: int = BALANCING_ITERATIONS) -
     A site's departures and arrivals are scaled by its ratio of counted vehicles to sightings of readable plates.
     """
     network = observed_network(readings)
-    counted = readings.select("site_id", "lane_id", "seen_at").distinct().groupBy("site_id").count()
-    read = sightings(of_vehicles(readings)).groupBy("site_id").agg(F.count("*").alias("read"))
+    vehicles = ordered_groups(readings, ["lane_id", "seen_at"], ["site_id"]).distinct().rows()
+    sightings = ordered_groups(of_vehicles(readings), ["plate"], ["seen_at", "site_id"]).distinct().rows()
+    counted = vehicles.groupBy("site_id").count()
+    read = sightings.groupBy("site_id").agg(F.count("*").alias("read"))
     factor = F.col("count") / F.col("read")
     sites = materialize(site_degrees(network).join(counted, "site_id").join(read, "site_id"))
     cells = (

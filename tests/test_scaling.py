@@ -59,6 +59,7 @@ def small_tasks(spark):
         "vehicle_legs",
         "origin_destination_matrix",
         "section_speeding",
+        "flow_matrix_balancing",
     ],
 )
 def test_more_rows_make_more_tasks_instead_of_larger_ones(spark, busy_dir, small_tasks, name):
