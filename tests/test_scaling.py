@@ -60,6 +60,7 @@ def small_tasks(spark):
         "origin_destination_matrix",
         "section_speeding",
         "flow_matrix_balancing",
+        "site_flow_rank",
     ],
 )
 def test_more_rows_make_more_tasks_instead_of_larger_ones(spark, busy_dir, small_tasks, name):
