@@ -61,6 +61,7 @@ def small_tasks(spark):
         "section_speeding",
         "flow_matrix_balancing",
         "site_flow_rank",
+        "traffic_zones",
     ],
 )
 def test_more_rows_make_more_tasks_instead_of_larger_ones(spark, busy_dir, small_tasks, name):
