@@ -9,6 +9,8 @@ from roadpace.catalog import QUERIES
 from roadpace.functions import clock
 from roadpace.loading.incremental import LoadOptions, load_missing_days
 from roadpace.loading.prepared import ID_ORDER, prepared
+from roadpace.plans.readings import read_readings
+from roadpace.plans.tracks import legs
 from roadpace.sources.snapshots import SnapshotFolder
 from roadpace.sources.tables import parquet_tables
 from roadpace.sources.target import ParquetTarget
@@ -140,3 +142,10 @@ def test_late_passages_are_merged_in_passes_and_on_days_too_large_for_one(spark,
     ]
     data_dir = write_tables(tmp_path, passages=DRIVES + late)
     assert_matches_definition(QUERIES["late_passage_merge"](spark, data_dir), "late_passage_merge", data_dir)
+
+
+def test_legs_within_the_cells_of_a_large_batch_are_spread_over_tasks(spark, busy_dir, small_tasks):
+    readings = read_readings(spark, busy_dir)
+    with touched_cells(readings, "plate", "seen_at", 1800) as touched, usage_of(spark) as usage:
+        assert legs(touched.widened(1, 1).select(readings, "seen_at")).count() == 6_000
+    assert 0 < usage.largest_task <= len(DRIVES) / 2
