@@ -1,9 +1,10 @@
 """What may be personal data in a text: checked matches of fixed patterns, and candidate segments for the model."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from heapq import merge
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import regex
@@ -30,11 +31,14 @@ _CUE = re.compile(
     re.IGNORECASE,
 )
 _CAPITAL = regex.compile(r"\p{Lu}+")
-_TOKEN = re.compile(r"\(\d+\)|\+?\w+(?:[-.@/+%']\w+)*+")
+_TOKEN = re.compile(r"(\(\d+\)|\+?\w+(?:[-.@/+%']\w+)*+)")
 _SHAPE_RUN = re.compile(r"(\d+)|[^\W\d]+")
 _CONTEXT_CHARACTERS = 100
 _CONTEXT_TOKENS = 3
 _GROUP_SEGMENTS = 10_000
+_REMEMBERED_SEGMENTS, _REMEMBERED_CHARACTERS = 1 << 14, 40
+
+Group = tuple[list[Segment], list[tuple[int, int]]]
 
 
 class Span(NamedTuple):
@@ -68,7 +72,7 @@ def _is_octet(digits: str) -> bool:
     return int(digits.lstrip("0")[:4] or 0) <= 255
 
 
-def candidates(text: str) -> Iterator[tuple[list[Segment], list[tuple[int, int]]]]:
+def candidates(text: str, remembered: Callable | None = None) -> Iterator[Group]:
     """Groups of candidate segments with their places in the text, in order of their starts.
 
     A candidate has at most `MAX_ENTITY_TOKENS` tokens on one line. Either it holds an anchor, and starts and ends with
@@ -78,7 +82,7 @@ def candidates(text: str) -> Iterator[tuple[list[Segment], list[tuple[int, int]]
     """
     cued = {cue.end() for cue in _CUE.finditer(text)}
     for start, end in _surroundings(text, cued):
-        tokens = _Tokens(text, start, end)
+        tokens = _Tokens(text, start, end, remembered or _own_features)
         segments, places = [], []
         reach = 0
         for first, last in tokens.bounds(cued):
@@ -86,12 +90,17 @@ def candidates(text: str) -> Iterator[tuple[list[Segment], list[tuple[int, int]]
                 yield segments, places
                 segments, places = [], []
             segments.append(Segment(first, last + 1, tokens.features(first, last)))
-            places.append((tokens.places[first][0], tokens.places[last][1]))
+            places.append((tokens.starts[first], tokens.ends[last]))
             reach = max(reach, last + 1)
         if segments:
             yield segments, places
 
 
+def candidate_finder() -> Callable[[str], Iterator[Group]]:
+    """`candidates` for many texts. Most are common words that open a sentence, so their features are remembered."""
+    return partial(candidates, remembered=lru_cache(_REMEMBERED_SEGMENTS)(_own_features))
+
+
 def can_be(kind: str, candidate: str) -> bool:
     """Only a name can do without an anchor."""
     return kind == "name" or _ANCHOR.search(candidate) is not None
@@ -113,20 +122,23 @@ def _surroundings(text: str, cued: set[int]) -> Iterator[tuple[int, int]]:
 class _Tokens:
     """The tokens of a stretch of text. Gap `i` lies before token `i`."""
 
-    def __init__(self, text: str, start: int, end: int) -> None:
+    def __init__(self, text: str, start: int, end: int, remembered: Callable) -> None:
         self._text = text
-        self.places = [match.span() for match in _TOKEN.finditer(text, start, end)]
-        self._words = [text[a:b] for a, b in self.places]
-        edges = [start, *(edge for place in self.places for edge in place), end]
-        self._gaps = [text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)]
+        self._remembered = remembered
+        self._parts = _TOKEN.split(text[start:end])
+        self._words, self._gaps = self._parts[1::2], self._parts[::2]
+        edges = list(accumulate(map(len, self._parts), initial=start))
+        self.starts, self.ends = edges[1:-1:2], edges[2::2]
         self._anchored = _ANCHOR.search(text[start:end]) is not None
 
     def bounds(self, cued: set[int]) -> Iterator[tuple[int, int]]:
         """The first and last token of each candidate, in order. `cued` has the places at which a cue ends."""
+        if not self._anchored:
+            return self._name_bounds(cued)
         return (pair for pair, _ in groupby(merge(self._anchored_bounds(), self._name_bounds(cued))))
 
     def _anchored_bounds(self) -> Iterator[tuple[int, int]]:
-        marked = [i for i in range(len(self._words)) if self._stands_out(i)] if self._anchored else []
+        marked = [i for i in range(len(self._words)) if self._stands_out(i)]
         for position, first in enumerate(marked):
             for last in marked[position : position + MAX_ENTITY_TOKENS]:
                 if last - first >= MAX_ENTITY_TOKENS or "\n" in (covered := self._covered(first, last)):
@@ -135,9 +147,9 @@ class _Tokens:
                     yield first, last
 
     def _name_bounds(self, cued: set[int]) -> Iterator[tuple[int, int]]:
-        words, gaps = self._words, self._gaps
-        for first in [i for i, (at, _) in enumerate(self.places) if at in cued or self._text[at].isupper()]:
-            fits = str.isalpha if self.places[first][0] in cued else str.isupper
+        text, words, gaps = self._text, self._words, self._gaps
+        for first in [i for i, at in enumerate(self.starts) if text[at].isupper() or at in cued]:
+            fits = str.isalpha if self.starts[first] in cued else str.isupper
             for last in range(first, min(first + MAX_ENTITY_TOKENS, len(words))):
                 if not fits(words[last][0]):
                     break
@@ -148,32 +160,24 @@ class _Tokens:
 
     def features(self, first: int, last: int) -> list[str]:
         """What holds for the segment as a whole, for its ends, for its inside and for its neighbours."""
-        covered = self._covered(first, last)
-        words = [word.lower() for word in self._words[first : last + 1]]
-        shapes = [_shape(word) for word in self._words[first : last + 1]]
-        gaps = self._gaps[first + 1 : last + 1]
-        before = ["", *self._words[max(0, first - _CONTEXT_TOKENS) : first]]
-        after = "".join(self._words[last + 1 : last + 2])
+        is_short = self.ends[last] - self.starts[first] <= _REMEMBERED_CHARACTERS
+        own = self._remembered if is_short else _own_features
+        whole, checked, inside = own(*self._parts[2 * first + 1 : 2 * last + 2])
+        words = self._words
+        before, after = words[first - 1] if first else "", words[last + 1] if last + 1 < len(words) else ""
         return [
-            "any",
-            f"shape={_shape(covered)}",
-            f"tokens={len(words)}",
-            f"digits={len(_DIGIT.findall(covered))}",
-            f"ends={shapes[0]}|{shapes[-1]}",
-            f"first={words[0]}",
-            f"last={words[-1]}",
-            f"left={_shape(before[-1])}{self._gaps[first][-3:]}",
+            *whole,
+            f"left={_shape(before)}{self._gaps[first][-3:]}",
             f"right={self._gaps[last + 1][:3]}{_shape(after)}",
-            f"previous={before[-1].lower()}",
+            f"previous={before.lower()}",
             f"next={after.lower()}",
-            *(f"checked={span.kind}" for span in pattern_spans(covered) if span[:2] == (0, len(covered))),
-            *(f"near={word.lower()}" for word in before[1:]),
-            *(f"word={word}" for word in words if word.isalpha()),
-            *(f"joint={a}{gap[:3]}{b}" for a, gap, b in zip(shapes, gaps, shapes[1:], strict=False)),
+            *checked,
+            *[f"near={word.lower()}" for word in words[max(0, first - _CONTEXT_TOKENS) : first]],
+            *inside,
         ]
 
     def _covered(self, first: int, last: int) -> str:
-        return self._text[self.places[first][0] : self.places[last][1]]
+        return self._text[self.starts[first] : self.ends[last]]
 
     def _stands_out(self, i: int) -> bool:
         word = self._words[i]
@@ -181,6 +185,24 @@ class _Tokens:
         return word.istitle() or not word.isalpha() or beside_bracket
 
 
+def _own_features(*parts: str) -> tuple[list[str], list[str], list[str]]:
+    """The features of tokens and the gaps between them wherever they stand: as a whole, by pattern, and inside."""
+    covered, gaps = "".join(parts), parts[1::2]
+    words, shapes = [word.lower() for word in parts[::2]], [_shape(word) for word in parts[::2]]
+    whole = [
+        "any",
+        f"shape={' '.join(shapes) if gaps.count(' ') == len(gaps) else _shape(covered)}",
+        f"tokens={len(words)}",
+        f"digits={len(_DIGIT.findall(covered))}",
+        f"ends={shapes[0]}|{shapes[-1]}",
+        f"first={words[0]}",
+        f"last={words[-1]}",
+    ]
+    checked = [f"checked={span.kind}" for span in pattern_spans(covered) if span[:2] == (0, len(covered))]
+    joints = [f"joint={a}{gap[:3]}{b}" for a, gap, b in zip(shapes, gaps, shapes[1:], strict=False)]
+    return whole, checked, [f"word={word}" for word in words if word.isalpha()] + joints
+
+
 def _shape(text: str) -> str:
     """Each run of letters as `A` or `a`, by its first, and each run of digits as its length."""
     if text.isalpha():

@@ -9,12 +9,13 @@ import random
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 OUTSIDE = 0
+_ROUNDING = 1e-9
 
 
 class Segment(NamedTuple):
@@ -59,6 +60,21 @@ class SemiCRF:
             bound, label = arc.start, int(np.argmax(ending[arc.start] + self.transitions[:, label]))
         return chosen
 
+    def may_hold_entities(self, groups: Sequence[Sequence[Segment]]) -> np.ndarray:
+        """For each group of segments, whether `decode` could choose any. All of them are scored in one step.
+
+        A labelling can beat the empty one only if a segment gains even with the best transitions into and out of it.
+        """
+        rows = [self.rows_of(segment) for group in groups for segment in group]
+        if not rows or not all(rows) or self.transitions[OUTSIDE, OUTSIDE]:
+            return np.ones(len(groups), bool)
+        starts = list(accumulate(map(len, rows), initial=0))
+        weights = self.weights.take(np.fromiter(chain.from_iterable(rows), np.intp, starts.pop()), 0)
+        best_transitions = self.transitions.max(axis=0) + np.maximum(self.transitions[:, OUTSIDE], 0)
+        gains = (np.add.reduceat(weights, starts) + best_transitions)[:, OUTSIDE + 1 :].max(axis=1)
+        owners = np.repeat(np.arange(len(groups)), list(map(len, groups)))
+        return np.bincount(owners[gains > -_ROUNDING], minlength=len(groups)) > 0
+
     def marginals(self, segments: Sequence[Segment]) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each segment under each label, and the expected number of each transition."""
         lattice = _Lattice(self, segments)
@@ -76,7 +92,7 @@ class SemiCRF:
 
     def rows_of(self, segment: Segment) -> list[int]:
         """The rows of the segment's features. Those never seen in training have no weight."""
-        return [self.rows[name] for name in segment.features if name in self.rows]
+        return [row for row in map(self.rows.get, segment.features) if row is not None]
 
 
 class _Arc(NamedTuple):

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from roadpace.llm.corpus import read_corpus
 from roadpace.llm.pii import find_personal_data, personal_data_spans, train_pii_model
-from roadpace.llm.pii_spans import PATTERN_KINDS, pattern_spans
+from roadpace.llm.pii_spans import PATTERN_KINDS, candidates, pattern_spans
 from roadpace.llm.pii_training import weak_examples
 from roadpace.llm.semi_crf import OUTSIDE, Segment, SemiCRF
 from tests.llm.samples import ODD_ROWS, documents, in_any_order, table
@@ -133,3 +133,12 @@ def test_odd_rows_and_no_rows(spark, odd_docs, no_docs, model):
     assert find_personal_data(documents(spark, hostile), model).count() == 3
     assert len(weak_examples(odd_docs, count=50)) == 50
     assert find_personal_data(no_docs, train_pii_model(weak_examples(no_docs, count=50))).isEmpty()
+
+
+def test_groups_are_ruled_out_only_where_decoding_chooses_nothing(model):
+    # Made up for the test.
+    text = "The road was wet. Then it dried. My name is Laura Gomes, born 1984-03-12. It rained again. We left at noon."
+    groups = [segments for segments, _ in candidates(text)]
+    verdicts = list(zip(model.may_hold_entities(groups), map(model.decode, groups), strict=True))
+    assert all(possible for possible, chosen in verdicts if chosen)
+    assert {bool(possible) for possible, _ in verdicts} == {True, False}
