@@ -131,6 +131,24 @@ def test_a_stopped_load_resumes_to_the_same_state(spark, tmp_path, loaded, table
     assert_same_rows(city.snapshots.read(), loaded.snapshots.read())
 
 
+def test_a_resumed_load_writes_only_the_snapshots_that_differ(spark, tmp_path):
+    def files():
+        names = city.snapshots.read().inputFiles()
+        return {day: {name for name in names if f"snapshot_label=2023060{day}" in name} for day in range(1, 6)}
+
+    city = Deployment(spark, tmp_path)
+    with stopping_at_publish(1, "target"), pytest.raises(Stopped):
+        city.load()
+    before = files()
+    # The damage is made up for the test. A late passage changes the second day's rows, but not its label.
+    next(tmp_path.rglob("snapshot_label=20230603*/*.csv")).write_text("id\nbroken\n")
+    city.tables = city.with_late(2)
+
+    city.load()
+    assert [day for day, now in files().items() if now == before[day]] == [1, 4, 5]
+    assert_same_rows(city.snapshots.read().drop("snapshot_label", "id"), city.target.read().drop("id"))
+
+
 def test_a_strict_load_stops_on_non_numeric_coordinates_of_repeated_plates(spark, tmp_path):
     sites = [*dimensions([A, B])["sites"], (C, 1, "n/d", "-31,93"), (D, 1, "abc", "abc")]
     passages = [*PASSAGES, passage("P1", "09:00:00", C), passage("P9", "09:00:00", D)]
