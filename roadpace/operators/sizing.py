@@ -11,6 +11,7 @@ MAX_BROADCAST_KEYS = 500_000
 TASK_ROWS_SETTING = "spark.roadpace.taskRows"
 TASK_ROWS = 400_000
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 _SORTED_SPLIT = "16m"
 
@@ -37,12 +38,26 @@ def spread(rows: DataFrame, keys: Sequence[str], count: int, in_ranges: bool = F
     """
     spark = rows.sparkSession
     tasks = tasks_for(spark, count)
-    anyway = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    anyway = min(spark.sparkContext.defaultParallelism, int(spark.conf.get(_PARTITIONS_SETTING)))
     if tasks <= anyway:
         return rows.repartition(*keys)
     return rows.repartitionByRange(tasks, *keys) if in_ranges else rows.repartition(tasks, *keys)
 
 
+@contextmanager
+def shuffles_for(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the joins and aggregations that run in the block enough partitions for `count` rows.
+
+    Unlike `spread`, this leaves Spark free to split a skewed join.
+    """
+    usual, needed = spark.conf.get(_PARTITIONS_SETTING), tasks_for(spark, count)
+    with ExitStack() as restore:
+        if needed > int(usual):
+            spark.conf.set(_PARTITIONS_SETTING, str(needed))
+            restore.callback(spark.conf.set, _PARTITIONS_SETTING, usual)
+        yield
+
+
 @contextmanager
 def sortable_splits(spark: SparkSession) -> Iterator[None]:
     """Unless the session sets a size for them, read files in splits whose rows a task can sort in memory."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpace.functions import clock
+from roadpace.operators.sizing import shuffles_for
 from roadpace.sources import schemas
 from roadpace.sources.folders import Folder
 from roadpace.sources.partitioned import PartitionedTable, daily_table
@@ -87,7 +88,10 @@ class TimelyPassageJob(StreamJob):
         delay = F.col("datahorarecebimento") - F.col("datahorapassagem")
         is_late = F.coalesce(delay > clock.interval(self.late_after_hours * clock.HOUR), F.lit(False))
         self.late.add(batch.where(is_late), batch_id)
-        self.update(batch.where(~is_late), batch_id)
+        count = batch.count()
+        # A micro-batch has a session of its own, apart from the one that reads the stored tables.
+        with shuffles_for(self.spark, count), shuffles_for(batch.sparkSession, count):
+            self.update(batch.where(~is_late), batch_id)
 
     @abstractmethod
     def update(self, passages: DataFrame, batch_id: int) -> None:

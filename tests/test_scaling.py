@@ -149,3 +149,17 @@ def test_legs_within_the_cells_of_a_large_batch_are_spread_over_tasks(spark, bus
     with touched_cells(readings, "plate", "seen_at", 1800) as touched, usage_of(spark) as usage:
         assert legs(touched.widened(1, 1).select(readings, "seen_at")).count() == 6_000
     assert 0 < usage.largest_task <= len(DRIVES) / 2
+
+
+def test_a_large_micro_batch_is_joined_in_more_tasks(spark, busy_dir, small_tasks, monkeypatch, request):
+    monkeypatch.setattr("roadpace.operators.sizing.MAX_BROADCAST_KEYS", 3)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    request.addfinalizer(lambda: spark.conf.set("spark.sql.shuffle.partitions", usual))
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled"))
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with usage_of(spark) as usage:
+        alerts = QUERIES["stream_section_speeding"](spark, busy_dir)
+    assert 0 < usage.largest_task <= len(DRIVES) / 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    assert_matches_definition(alerts, "stream_section_speeding", busy_dir)
