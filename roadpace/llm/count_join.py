@@ -2,7 +2,8 @@
 
 The model's frequent grams, a bounded number, travel with the tasks and are summed on the map side, so no shard
 gets a hot key. Every other gram, a rare single word as well, is looked up in the shard that its key names. Shards
-answer with one partial sum per document. The folds take turns, so that only one fold's lookups are on disk at a time.
+answer with one partial sum per document. The folds take turns, and with a large model so do the halves of a fold's
+documents, so that only one turn's lookups are on disk at a time.
 
 There are one or two lookups per word of the corpus. As Spark rows they would take several times the space of the text,
 so the rows for one shard are shuffled together, as a compressed parcel of three integer columns.
@@ -11,6 +12,7 @@ so the rows for one shard are shuffled together, as a compressed parcel of three
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -29,6 +31,8 @@ from roadpace.sources.scratch import materialize
 FREQUENT_GRAMS_PER_ORDER = 1 << 20
 _GRAMS_PER_SHARD = 2_000_000
 _ROWS_AT_ONCE = 500_000
+# Every turn shuffles its fold's weights again, so the number of turns must not grow with the model.
+_SMALL_MODEL_TOKENS, _TURNS_PER_FOLD = 3_000_000, 2
 # What a parcel's columns hold: (gram, weight, 0), (document, gram, count) or (document, weight, tokens).
 _WEIGHTS, _COUNTS, _SUMS = range(3)
 _PARCELS = pa.schema([("shard", pa.int32()), ("kind", pa.int32()), ("size", pa.int64()), ("data", pa.binary())])
@@ -46,8 +50,11 @@ class Encoded:
 
 def log_probabilities(docs: DataFrame, model: KneserNey, encode: Callable[[pa.RecordBatch], Encoded]) -> DataFrame:
     """`n_tokens` and `log_probability`, in the model's units, for each `key` of rows with `key`, `text` and `fold`."""
-    first, second = (materialize(_fold_sums(docs, model, encode, fold)) for fold in (0, 1))
-    return first.union(second).groupBy("key").agg(*(F.sum(name).alias(name) for name in first.columns[1:]))
+    turns = 1 if model.n_tokens <= _SMALL_MODEL_TOKENS else _TURNS_PER_FOLD
+    shares = [docs.where(F.pmod(F.xxhash64("key"), F.lit(turns)) == turn) for turn in range(turns)]
+    parts = [materialize(_fold_sums(share, model, encode, fold)) for fold in (0, 1) for share in shares]
+    sums = (F.sum(name).alias(name) for name in parts[0].columns[1:])
+    return reduce(DataFrame.union, parts).groupBy("key").agg(*sums)
 
 
 def _fold_sums(docs: DataFrame, model: KneserNey, encode: Callable[[pa.RecordBatch], Encoded], fold: int) -> DataFrame:

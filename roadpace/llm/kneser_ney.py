@@ -175,6 +175,12 @@ def estimate(counts: DataFrame, code: GramCode, unseen: Mapping[int, int], min_c
         )
 
 
+def of_folds(first: KneserNey, second: KneserNey) -> KneserNey:
+    """The model of both folds, from one estimated on fold 0 alone and one on fold 1 alone."""
+    floors = tuple(both[n & 1] for n, both in enumerate(zip(first.floors, second.floors, strict=True)))
+    return KneserNey(first.code, first.weights.union(second.weights), floors, first.n_tokens + second.n_tokens)
+
+
 def _continuation_counts(longer: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How many different tokens precede each gram. Nothing precedes the start mark, so such grams keep their count."""
     return (

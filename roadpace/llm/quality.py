@@ -17,7 +17,16 @@ from xxhash import xxh3_64_intdigest
 from roadpace.llm.arrays import Words, owners, piece_sums, run_offsets, split_words, text_slices
 from roadpace.llm.corpus import broadcast_if_small, document_key, map_batches, read_corpus, whole_text, without
 from roadpace.llm.count_join import Encoded, log_probabilities
-from roadpace.llm.kneser_ney import FIRST_KIND, UNITS_PER_NAT, GramCode, KneserNey, estimate, suffix_keys, tokens_of
+from roadpace.llm.kneser_ney import (
+    FIRST_KIND,
+    UNITS_PER_NAT,
+    GramCode,
+    KneserNey,
+    estimate,
+    of_folds,
+    suffix_keys,
+    tokens_of,
+)
 from roadpace.sources.scratch import materialize
 
 # Every trusted word has its own counts. Any other word is taken for one of a million unseen words of its shape.
@@ -30,6 +39,8 @@ _STUCK_WORD_UNITS = round(-math.log(_UNSEEN_WORDS) * UNITS_PER_NAT)
 _MIN_MARGIN = math.log(2)
 # The quantile of trusted documents that bounds a margin, how many documents it takes, and the room left above it.
 _TRUSTED_QUANTILE, _MIN_TRUSTED, _TRUSTED_ROOM = 0.99, 100, 2
+# Counts take several times the space of their text, so with more text than this the folds are estimated in turn.
+_TEXT_BYTES_AT_ONCE = 16 << 20
 
 
 def train_language_model(trusted: DataFrame, order: int = 3, *, min_count: int = 1) -> KneserNey:
@@ -46,11 +57,16 @@ def train_language_model(trusted: DataFrame, order: int = 3, *, min_count: int =
             distinct = [column[by_gram[runs[:-1]]] for column in columns]
             yield pa.record_batch([*distinct, np.diff(runs)], names)
 
+    def model_of(some: DataFrame) -> KneserNey:
+        counts = map_batches(some, count_grams, ", ".join(f"{name} long" for name in names))
+        return estimate(counts, code, unseen, min_count)
+
     names = [*code.columns, "count"]
     texts = trusted.select("text", _fold().alias("fold"))
-    counts = map_batches(texts, count_grams, ", ".join(f"{name} long" for name in names))
     unseen = dict.fromkeys(range(FIRST_KIND, _STUCK), _UNSEEN_WORDS) | {_STUCK: 0}
-    return estimate(counts, code, unseen, min_count)
+    if (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= _TEXT_BYTES_AT_ONCE:
+        return model_of(texts)
+    return of_folds(*(model_of(texts.where(F.col("fold") == fold)) for fold in (0, 1)))
 
 
 def judge_quality(

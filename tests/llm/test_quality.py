@@ -8,10 +8,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from roadpace.llm import count_join, kneser_ney
+from roadpace.llm import count_join, kneser_ney, quality
 from roadpace.llm.corpus import read_corpus
 from roadpace.llm.quality import drop_low_quality, judge_quality, train_language_model, trusted_documents
 from tests.llm.samples import ODD_ROWS, documents, edited, frame, prose, removed_ids, table
+from tests.usage import usage_of
 
 SHAPES_AND_END = 8
 UNSEEN_WORDS = 1_000_000
@@ -96,6 +97,25 @@ def test_the_rarest_words_of_a_large_vocabulary_are_told_from_unseen_ones(spark)
     assert rare.perplexity < gibberish.perplexity / 5
 
 
+def test_a_large_corpus_takes_turns_with_smaller_shuffles_and_the_same_scores(spark, monkeypatch):
+    docs = documents(spark, [prose(seed, 500) for seed in range(600)])
+    texts = docs.select(F.col("doc_id").alias("key"), "text", (F.col("doc_id") % 2).alias("fold"))
+
+    def run():
+        with usage_of(spark) as training:
+            model = train_language_model(docs.where("doc_id < 100"))
+        with usage_of(spark) as scoring:
+            scores = sorted(count_join.log_probabilities(texts, model, quality.encode).collect())
+        return scores, training.largest_shuffle, scoring.largest_shuffle
+
+    expected, *at_once = run()
+    monkeypatch.setattr(quality, "_TEXT_BYTES_AT_ONCE", 0)
+    monkeypatch.setattr(count_join, "_SMALL_MODEL_TOKENS", 0)
+    scores, *in_turns = run()
+    assert scores == expected
+    assert all(0 < smaller < 0.75 * larger for smaller, larger in zip(in_turns, at_once, strict=True))
+
+
 def test_a_trigram_seen_once_has_its_own_weight(spark):
     model = train_language_model(documents(spark, ["one two three"]))
     grams_of_each_order, start_contexts = 4, 2

@@ -9,10 +9,11 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Usage:
-    """The rows written to shuffles, and the most rows that a single task read from one."""
+    """The rows written to shuffles, the most rows that a single task read from one, and the bytes of the largest."""
 
     shuffled_rows: int = 0
     largest_task: int = 0
+    largest_shuffle: int = 0
 
 
 @contextmanager
@@ -24,8 +25,10 @@ def usage_of(spark: SparkSession) -> Iterator[Usage]:
     context.listenerBus().waitUntilEmpty(60_000)
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
     for stage in {stage for job in jobs if job for stage in job.stageIds}:
-        tasks = context.statusStore().taskList(stage, 0, 10_000)
+        tasks, size = context.statusStore().taskList(stage, 0, 10_000), 0
         for metrics in (tasks.apply(number).taskMetrics() for number in range(tasks.size())):
             if metrics.isDefined():
                 usage.shuffled_rows += metrics.get().shuffleWriteMetrics().recordsWritten()
                 usage.largest_task = max(usage.largest_task, metrics.get().shuffleReadMetrics().recordsRead())
+                size += metrics.get().shuffleWriteMetrics().bytesWritten()
+        usage.largest_shuffle = max(usage.largest_shuffle, size)
