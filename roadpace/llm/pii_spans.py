@@ -1,15 +1,17 @@
 """What may be personal data in a text: checked matches of fixed patterns, and candidate segments for the model."""
 
 import re
-from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from heapq import merge
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, compress, groupby, repeat
 from typing import NamedTuple
 
+import numpy as np
 import regex
 
-from roadpace.llm.semi_crf import Segment
+from roadpace.llm.semi_crf import Segment, SemiCRF
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*PATTERN_KINDS, "name", "address", "birth_date", "national_id")
@@ -26,19 +28,22 @@ _DIGIT = re.compile("[0-9]")
 _ANCHOR = regex.compile(ANCHOR)
 # A name needs no anchor if it is capitalised or, however it is written, if it follows one of these.
 _CUE = re.compile(
-    r"\b(?:(?:sur)?name(?:d| is| was)?|called|i am|i'm|patient|client|customer|author|signed|dear|hello|hi|by|contact"
-    r"|regards|sincerely|mrs?|ms|dr|prof)[\s,:.=\"']++",
-    re.IGNORECASE,
+    r"\W(?:(?:sur)?name(?:d| is| was)?|called|i am|i'm|patient|client|customer|author|signed|dear|hello|hi|by|contact"
+    r"|regards|sincerely|mrs?|ms|dr|prof)(?=([\s,:.=\"']++))"
 )
-_CAPITAL = regex.compile(r"\p{Lu}+")
-_TOKEN = re.compile(r"(\(\d+\)|\+?\w+(?:[-.@/+%']\w+)*+)")
+_TOKEN = re.compile(r"(\(\d+\)|\+?+\w++(?:[-.@/+%']\w++)*+)")
 _SHAPE_RUN = re.compile(r"(\d+)|[^\W\d]+")
 _CONTEXT_CHARACTERS = 100
+# A run of capitals whose contexts touch.
+_CAPITALS = regex.compile(rf"\p{{Lu}}(?:\P{{Lu}}{{0,{2 * _CONTEXT_CHARACTERS}}}+\p{{Lu}}){{0,1000}}+")
 _CONTEXT_TOKENS = 3
 _GROUP_SEGMENTS = 10_000
-_REMEMBERED_SEGMENTS, _REMEMBERED_CHARACTERS = 1 << 14, 40
+_SCORED_AT_ONCE = 2_000
+_REMEMBERED_SEGMENTS, _REMEMBERED_CHARACTERS = 1 << 16, 40
 
 Group = tuple[list[Segment], list[tuple[int, int]]]
+# The first and last token of some candidates.
+_Bounds = list[tuple[int, int]]
 
 
 class Span(NamedTuple):
@@ -72,33 +77,64 @@ def _is_octet(digits: str) -> bool:
     return int(digits.lstrip("0")[:4] or 0) <= 255
 
 
-def candidates(text: str, remembered: Callable | None = None) -> Iterator[Group]:
+def candidates(text: str, screen: "Screen | None" = None) -> Iterator[Group]:
     """Groups of candidate segments with their places in the text, in order of their starts.
 
     A candidate has at most `MAX_ENTITY_TOKENS` tokens on one line. Either it holds an anchor, and starts and ends with
     a token that stands out from running text. Or it is one or more words in a row that follow a cue or all start with
     a capital. A group ends where no candidate touches the next. So that memory stays bounded in a long table of
-    numbers, it also ends at `_GROUP_SEGMENTS`, and the next group takes the rest.
+    numbers, it also ends at `_GROUP_SEGMENTS`, and the next group takes the rest. A `screen` leaves out the groups in
+    which its model would choose nothing.
     """
-    cued = {cue.end() for cue in _CUE.finditer(text)}
+    cued = _cue_ends(text)
     for start, end in _surroundings(text, cued):
-        tokens = _Tokens(text, start, end, remembered or _own_features)
-        segments, places = [], []
-        reach = 0
-        for first, last in tokens.bounds(cued):
-            if (segments and first > reach) or len(segments) == _GROUP_SEGMENTS:
-                yield segments, places
-                segments, places = [], []
-            segments.append(Segment(first, last + 1, tokens.features(first, last)))
-            places.append((tokens.starts[first], tokens.ends[last]))
-            reach = max(reach, last + 1)
-        if segments:
-            yield segments, places
+        tokens = _Tokens(text, start, end)
+        groups = _touching(tokens.bounds(cued))
+        for group in screen.promising(tokens, groups) if screen else groups:
+            segments = [Segment(first, last + 1, tokens.features(first, last)) for first, last in group]
+            yield segments, [(tokens.starts[first], tokens.ends[last]) for first, last in group]
 
 
-def candidate_finder() -> Callable[[str], Iterator[Group]]:
-    """`candidates` for many texts. Most are common words that open a sentence, so their features are remembered."""
-    return partial(candidates, remembered=lru_cache(_REMEMBERED_SEGMENTS)(_own_features))
+class Screen:
+    """Scores candidates without listing their features. Most are common words that open a sentence and cannot win.
+
+    A score is the sum of the candidate's own weights, which is remembered, and of the weights of its neighbours.
+    """
+
+    def __init__(self, model: SemiCRF) -> None:
+        self._model = model
+        # An unknown feature has row -1, where it finds these zeros.
+        self._weights = np.vstack([model.weights, np.zeros(len(model.transitions))])
+        self._rows: dict[str, dict[str, int]] = defaultdict(dict)
+        for feature, row in model.rows.items():
+            name, _, value = feature.partition("=")
+            self._rows[name][value] = row
+        self._remembered = lru_cache(_REMEMBERED_SEGMENTS)(self._own_scores)
+
+    def promising(self, tokens: "_Tokens", groups: Iterable[_Bounds]) -> Iterator[_Bounds]:
+        """The groups, without those whose best labelling is certain to be empty."""
+        waiting, bounds = [], []
+        for group in chain(groups, [None]):
+            if group:
+                waiting.append(group)
+                bounds += group
+            if bounds and (group is None or len(bounds) >= _SCORED_AT_ONCE):
+                yield from compress(waiting, self._model.may_hold_entities(waiting, self._scores(tokens, bounds)))
+                waiting, bounds = [], []
+
+    def _scores(self, tokens: "_Tokens", bounds: _Bounds) -> np.ndarray:
+        starts, ends, parts = tokens.starts, tokens.ends, tokens.parts
+        own = []
+        for first, last in bounds:
+            scores_of = self._remembered if ends[last] - starts[first] <= _REMEMBERED_CHARACTERS else self._own_scores
+            own.append(scores_of(*parts[2 * first + 1 : 2 * last + 2]))
+        found = (map(self._rows[name].get, values, repeat(-1)) for name, values in tokens.neighbours(bounds))
+        rows = np.fromiter(chain.from_iterable(found), np.intp).reshape(-1, len(bounds))
+        return np.frombuffer(b"".join(own)).reshape(len(bounds), -1) + self._weights.take(rows, 0).sum(axis=0)
+
+    def _own_scores(self, *parts: str) -> bytes:
+        rows = list(map(self._model.rows.get, chain(*_own_features(*parts)), repeat(-1)))
+        return self._weights.take(rows, 0).sum(axis=0).tobytes()
 
 
 def can_be(kind: str, candidate: str) -> bool:
@@ -106,9 +142,28 @@ def can_be(kind: str, candidate: str) -> bool:
     return kind == "name" or _ANCHOR.search(candidate) is not None
 
 
+def _cue_ends(text: str) -> set[int]:
+    """Lower-casing is much faster than ignoring case. Only these three letters would match differently."""
+    lowered = text.replace("İ", "i").replace("ı", "i").replace("ſ", "s").lower()
+    return {cue.end(1) - 1 for cue in _CUE.finditer(f" {lowered}")}
+
+
+def _touching(bounds: Iterable[tuple[int, int]]) -> Iterator[_Bounds]:
+    group, reach = [], 0
+    for first, last in bounds:
+        if (group and first > reach) or len(group) == _GROUP_SEGMENTS:
+            yield group
+            group = []
+        group.append((first, last))
+        if last >= reach:
+            reach = last + 1
+    if group:
+        yield group
+
+
 def _surroundings(text: str, cued: set[int]) -> Iterator[tuple[int, int]]:
     start = end = None
-    signs = ((match.span() for match in pattern.finditer(text)) for pattern in (_ANCHOR, _CAPITAL))
+    signs = ((match.span() for match in pattern.finditer(text)) for pattern in (_ANCHOR, _CAPITALS))
     for sign_start, sign_end in merge(*signs, ((at, at) for at in sorted(cued))):
         if end is None or sign_start - _CONTEXT_CHARACTERS > end:
             if end is not None:
@@ -122,12 +177,11 @@ def _surroundings(text: str, cued: set[int]) -> Iterator[tuple[int, int]]:
 class _Tokens:
     """The tokens of a stretch of text. Gap `i` lies before token `i`."""
 
-    def __init__(self, text: str, start: int, end: int, remembered: Callable) -> None:
+    def __init__(self, text: str, start: int, end: int) -> None:
         self._text = text
-        self._remembered = remembered
-        self._parts = _TOKEN.split(text[start:end])
-        self._words, self._gaps = self._parts[1::2], self._parts[::2]
-        edges = list(accumulate(map(len, self._parts), initial=start))
+        self.parts = _TOKEN.split(text[start:end])
+        self._words, self._gaps = self.parts[1::2], self.parts[::2]
+        edges = list(accumulate(map(len, self.parts), initial=start))
         self.starts, self.ends = edges[1:-1:2], edges[2::2]
         self._anchored = _ANCHOR.search(text[start:end]) is not None
 
@@ -138,7 +192,7 @@ class _Tokens:
         return (pair for pair, _ in groupby(merge(self._anchored_bounds(), self._name_bounds(cued))))
 
     def _anchored_bounds(self) -> Iterator[tuple[int, int]]:
-        marked = [i for i in range(len(self._words)) if self._stands_out(i)]
+        marked = self._standing_out()
         for position, first in enumerate(marked):
             for last in marked[position : position + MAX_ENTITY_TOKENS]:
                 if last - first >= MAX_ENTITY_TOKENS or "\n" in (covered := self._covered(first, last)):
@@ -160,29 +214,32 @@ class _Tokens:
 
     def features(self, first: int, last: int) -> list[str]:
         """What holds for the segment as a whole, for its ends, for its inside and for its neighbours."""
-        is_short = self.ends[last] - self.starts[first] <= _REMEMBERED_CHARACTERS
-        own = self._remembered if is_short else _own_features
-        whole, checked, inside = own(*self._parts[2 * first + 1 : 2 * last + 2])
-        words = self._words
-        before, after = words[first - 1] if first else "", words[last + 1] if last + 1 < len(words) else ""
-        return [
-            *whole,
-            f"left={_shape(before)}{self._gaps[first][-3:]}",
-            f"right={self._gaps[last + 1][:3]}{_shape(after)}",
-            f"previous={before.lower()}",
-            f"next={after.lower()}",
-            *checked,
-            *[f"near={word.lower()}" for word in words[max(0, first - _CONTEXT_TOKENS) : first]],
-            *inside,
-        ]
+        whole, checked, inside = _own_features(*self.parts[2 * first + 1 : 2 * last + 2])
+        around = (f"{name}={value}" for name, (value,) in self.neighbours([(first, last)]) if value is not None)
+        left, right, before, after, *near = around
+        return [*whole, left, right, before, after, *checked, *near, *inside]
+
+    def neighbours(self, bounds: _Bounds) -> Iterator[tuple[str, list[str | None]]]:
+        """Each feature of what surrounds a candidate, with its value for every candidate that has it."""
+        words, gaps, final = self._words, self._gaps, len(self._words) - 1
+        before = [(words[first - 1] if first else "", gaps[first]) for first, _ in bounds]
+        after = [(words[last + 1] if last < final else "", gaps[last + 1]) for _, last in bounds]
+        yield "left", [_shape(word) + gap[-3:] for word, gap in before]
+        yield "right", [gap[:3] + _shape(word) for word, gap in after]
+        yield "previous", [word.lower() for word, _ in before]
+        yield "next", [word.lower() for word, _ in after]
+        for back in range(_CONTEXT_TOKENS, 0, -1):
+            yield "near", [words[first - back].lower() if first >= back else None for first, _ in bounds]
 
     def _covered(self, first: int, last: int) -> str:
         return self._text[self.starts[first] : self.ends[last]]
 
-    def _stands_out(self, i: int) -> bool:
-        word = self._words[i]
-        beside_bracket = self._gaps[i].startswith((")", "]")) or self._gaps[i + 1].endswith(("(", "["))
-        return word.istitle() or not word.isalpha() or beside_bracket
+    def _standing_out(self) -> list[int]:
+        marked = {i for i, word in enumerate(self._words) if word.istitle() or not word.isalpha()}
+        unusual = [(i, gap) for i, gap in enumerate(self._gaps) if gap != " "]
+        marked.update(i for i, gap in unusual if gap.startswith((")", "]")))
+        marked.update(i - 1 for i, gap in unusual if gap.endswith(("(", "[")))
+        return sorted(marked - {-1, len(self._words)})
 
 
 def _own_features(*parts: str) -> tuple[list[str], list[str], list[str]]:

@@ -9,7 +9,7 @@ import random
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, chain, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -60,18 +60,19 @@ class SemiCRF:
             bound, label = arc.start, int(np.argmax(ending[arc.start] + self.transitions[:, label]))
         return chosen
 
-    def may_hold_entities(self, groups: Sequence[Sequence[Segment]]) -> np.ndarray:
-        """For each group of segments, whether `decode` could choose any. All of them are scored in one step.
+    def may_hold_entities(self, groups: Sequence[Sequence], scores: np.ndarray | None = None) -> np.ndarray:
+        """For each group of segments, whether `decode` could choose any.
 
         A labelling can beat the empty one only if a segment gains even with the best transitions into and out of it.
+        Given the `scores`, a row of summed weights per segment, only the sizes of the groups are used.
         """
-        rows = [self.rows_of(segment) for group in groups for segment in group]
-        if not rows or not all(rows) or self.transitions[OUTSIDE, OUTSIDE]:
+        if self.transitions[OUTSIDE, OUTSIDE]:
             return np.ones(len(groups), bool)
-        starts = list(accumulate(map(len, rows), initial=0))
-        weights = self.weights.take(np.fromiter(chain.from_iterable(rows), np.intp, starts.pop()), 0)
+        if scores is None:
+            sums = [self.weights[self.rows_of(segment)].sum(axis=0) for group in groups for segment in group]
+            scores = np.reshape(sums, (-1, len(self.transitions)))
         best_transitions = self.transitions.max(axis=0) + np.maximum(self.transitions[:, OUTSIDE], 0)
-        gains = (np.add.reduceat(weights, starts) + best_transitions)[:, OUTSIDE + 1 :].max(axis=1)
+        gains = (scores + best_transitions)[:, OUTSIDE + 1 :].max(axis=1)
         owners = np.repeat(np.arange(len(groups)), list(map(len, groups)))
         return np.bincount(owners[gains > -_ROUNDING], minlength=len(groups)) > 0
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from roadpace.llm.corpus import read_corpus
 from roadpace.llm.pii import find_personal_data, personal_data_spans, train_pii_model
-from roadpace.llm.pii_spans import PATTERN_KINDS, candidates, pattern_spans
+from roadpace.llm.pii_spans import PATTERN_KINDS, Screen, candidates, pattern_spans
 from roadpace.llm.pii_training import weak_examples
 from roadpace.llm.semi_crf import OUTSIDE, Segment, SemiCRF
 from tests.llm.samples import ODD_ROWS, documents, in_any_order, table
@@ -142,3 +142,15 @@ def test_groups_are_ruled_out_only_where_decoding_chooses_nothing(model):
     verdicts = list(zip(model.may_hold_entities(groups), map(model.decode, groups), strict=True))
     assert all(possible for possible, chosen in verdicts if chosen)
     assert {bool(possible) for possible, _ in verdicts} == {True, False}
+
+
+def test_the_screen_keeps_just_the_groups_that_their_listed_features_would(no_docs, model):
+    # Made up for the test.
+    plain = "The road was wet. Then it dried. It rained again. We left at noon. " * 5
+    examples = [example.text for example in weak_examples(no_docs, count=300, seed=2)]
+    screen = Screen(model)
+    for text in [*examples, plain.join(examples), "ſIGNED, john smith", "İİ Hİ laura"]:
+        groups = list(candidates(text))
+        possible = model.may_hold_entities([segments for segments, _ in groups])
+        assert list(candidates(text, screen)) == [group for group, keep in zip(groups, possible, strict=True) if keep]
+    assert len(list(candidates(plain, screen))) < len(list(candidates(plain)))
