@@ -85,7 +85,7 @@ def _sketches(texts: DataFrame, words: int) -> DataFrame:
 def _plausible_links(sets: DataFrame, threshold: float) -> DataFrame:
     """Links that connect every two sets that share a bucket and whose sketches allow the threshold.
 
-    The sets of a crowded bucket are not compared here. They are all linked with the bucket itself, and the exact
+    The sets of a crowded bucket are not compared here. They are all connected with the bucket itself, and the exact
     step, which spreads a crowd over many tasks, sorts them out.
     """
     width = band_width(threshold)
@@ -99,12 +99,27 @@ def _plausible_links(sets: DataFrame, threshold: float) -> DataFrame:
         .where(F.col("size") > 1)
         .groupBy("size", "members")
         .agg(F.min("bucket").alias("bucket"))
-        .select("bucket", (F.col("size") > CROWDED_BUCKET).alias("crowded"))
+        .select("bucket", "size")
     )
-    members = materialize(banded.join(broadcast_if_small(shared), "bucket")).join(sets, "text_hash")
-    cells = members.where(~F.col("crowded")).withColumns({"cell": F.col("bucket"), "side": F.lit(0)})
+    members = materialize(banded.join(broadcast_if_small(shared), "bucket"))
+    crowded = F.col("size") > CROWDED_BUCKET
+    cells = members.where(~crowded).join(sets, "text_hash").withColumns({"cell": F.col("bucket"), "side": F.lit(0)})
     estimated = link_cells(cells, ["registers", "n_shingles"], lambda rows: _sketch_test(rows, threshold))
-    return estimated.union(members.where("crowded").select("node", "bucket"))
+    return estimated.union(_crowd_links(members.where(crowded), sets))
+
+
+def _crowd_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Link each set, and each of its crowded buckets, with the largest of those buckets.
+
+    A near copy is in a crowded bucket in nearly every band. The links between these buckets repeat from set to set,
+    so a crowd has about one distinct link per member, and not one per member and band.
+    """
+    return (
+        members.groupBy("text_hash")
+        .agg(F.collect_list(F.struct("size", "bucket")).alias("buckets"))
+        .join(sets.select("text_hash", "node"), "text_hash")
+        .select(F.explode(F.array_append("buckets.bucket", F.col("node"))), F.array_max("buckets")["bucket"])
+    )
 
 
 def _sketch_test(rows: pa.RecordBatch, threshold: float) -> PairTest:

@@ -70,6 +70,21 @@ def test_large_crowds_are_settled_without_comparing_their_tiles(spark, monkeypat
     assert all(cells.isEmpty() for cells in crossed)
 
 
+def test_a_crowd_has_few_links_per_member_however_many_bands_it_shares(spark, monkeypatch):
+    links, plausible = [], near_dedup._plausible_links
+
+    def counted(*given):
+        rows = plausible(*given)
+        links.append(rows.distinct().count())
+        return rows
+
+    monkeypatch.setattr(near_dedup, "CROWDED_BUCKET", 50)
+    monkeypatch.setattr(near_dedup, "_plausible_links", counted)
+    copies = [f"{prose(1, 150)} ending{number}" for number in range(300)]
+    assert found(spark, copies) == all_pairs_result(copies)
+    assert len(copies) <= links[0] < 5 * len(copies)
+
+
 def test_odd_rows(odd_docs):
     rows = near_duplicates(odd_docs).collect()
     named = [(row.doc_id, row.component_id, row.kept) for row in rows if row.doc_id is not None]
