@@ -40,6 +40,31 @@ def piece_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(offsets_of(values)[offsets])
 
 
+class Groups:
+    """Rows grouped by an integer: the distinct `keys` in ascending order, their `sizes`, and a `member` row of each."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self._order = np.argsort(keys)
+        self._runs = run_offsets(keys[self._order])
+        self.member = self._order[self._runs[:-1]]
+        self.keys = keys[self.member]
+        self.sizes = np.diff(self._runs)
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Each group's exact sum of the rows' integers."""
+        return piece_sums(values[self._order], self._runs)
+
+    def maxima(self, values: np.ndarray) -> np.ndarray:
+        """Each group's largest value."""
+        return np.maximum.reduceat(values[self._order], self._runs[:-1])
+
+    def numbers(self) -> np.ndarray:
+        """The position of each row's group among the groups."""
+        numbers = np.empty_like(self._order)
+        numbers[self._order] = owners(self.sizes)
+        return numbers
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit integers evenly, one to one. The constants are those of SplitMix64."""
     values = values.view(np.uint64)

@@ -1,41 +1,35 @@
 """Join the n-gram counts of documents with a model that is too large for any one task.
 
 The model's frequent grams, a bounded number, travel with the tasks and are summed on the map side, so no shard
-gets a hot key. Every other gram, a rare single word as well, is looked up in the shard that its key names. Shards
-answer with one partial sum per document. The folds take turns, and with a large model so do the halves of a fold's
-documents, so that only one turn's lookups are on disk at a time.
+gets a hot key. Every other gram, a rare single word as well, is looked up in the shard that its key names. A shard's
+task reads that shard's file of the model, so the model is never shuffled, and answers with one partial sum per
+document.
 
-There are one or two lookups per word of the corpus. As Spark rows they would take several times the space of the text,
-so the rows for one shard are shuffled together, as a compressed parcel of three integer columns.
+There are one or two lookups per word of the corpus. The folds take turns, and with a large model so do shares of a
+fold's documents, so that only one turn's lookups are on disk at a time.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from roadpace.llm.arrays import batch_of, offsets_of, owners, piece_sums, run_offsets, scramble, text_slices
-from roadpace.llm.corpus import map_batches, shuffle_partitions
-from roadpace.llm.kneser_ney import CLASS_MASK, KneserNey, suffix_keys
+from roadpace.llm.arrays import Groups, offsets_of, owners, piece_sums, run_offsets, scramble, text_slices
+from roadpace.llm.corpus import Batches, map_batches
+from roadpace.llm.kneser_ney import CLASS_MASK, KneserNey, shards_of, suffix_keys
+from roadpace.llm.parcels import PARCELS, Parcel, by_kind, by_shard, cut, gathered, packed, read_file
 from roadpace.sources.scratch import materialize
 
 FREQUENT_GRAMS_PER_ORDER = 1 << 20
-_GRAMS_PER_SHARD = 2_000_000
-_ROWS_AT_ONCE = 500_000
-# Every turn shuffles its fold's weights again, so the number of turns must not grow with the model.
-_SMALL_MODEL_TOKENS, _TURNS_PER_FOLD = 3_000_000, 2
-# What a parcel's columns hold: (gram, weight, 0), (document, gram, count) or (document, weight, tokens).
-_WEIGHTS, _COUNTS, _SUMS = range(3)
-_PARCELS = pa.schema([("shard", pa.int32()), ("kind", pa.int32()), ("size", pa.int64()), ("data", pa.binary())])
+# Every turn reads the documents and its fold's weights again, so the number of turns is bounded.
+_SMALL_MODEL_TOKENS, _MAX_TURNS_PER_FOLD = 3_000_000, 5
+# What a parcel's columns hold: (document, gram, count) or (document, weight, tokens).
+_COUNTS, _SUMS = range(2)
 
 
 @dataclass(frozen=True)
@@ -50,64 +44,54 @@ class Encoded:
 
 def log_probabilities(docs: DataFrame, model: KneserNey, encode: Callable[[pa.RecordBatch], Encoded]) -> DataFrame:
     """`n_tokens` and `log_probability`, in the model's units, for each `key` of rows with `key`, `text` and `fold`."""
-    turns = 1 if model.n_tokens <= _SMALL_MODEL_TOKENS else _TURNS_PER_FOLD
+    turns = min(model.n_tokens // (_SMALL_MODEL_TOKENS + 1) + 1, _MAX_TURNS_PER_FOLD)
+    is_frequent = F.col("occurrences") > model.n_tokens // FREQUENT_GRAMS_PER_ORDER + 1
+    frequent = _columns(model.weights.where(is_frequent).select("gram", "weight").toArrow())
     shares = [docs.where(F.pmod(F.xxhash64("key"), F.lit(turns)) == turn) for turn in range(turns)]
-    parts = [materialize(_fold_sums(share, model, encode, fold)) for fold in (0, 1) for share in shares]
+    parts = [
+        materialize(_fold_sums(share, model, encode, fold, frequent[:, frequent[0] & 1 == fold]))
+        for fold in (0, 1)
+        for share in shares
+    ]
     sums = (F.sum(name).alias(name) for name in parts[0].columns[1:])
     return reduce(DataFrame.union, parts).groupBy("key").agg(*sums)
 
 
-def _fold_sums(docs: DataFrame, model: KneserNey, encode: Callable[[pa.RecordBatch], Encoded], fold: int) -> DataFrame:
-    code, floors = model.code, np.array(model.floors)
-    of_fold = model.weights.where(F.col("gram").bitwiseAND(1) == fold)
-    shards = max(shuffle_partitions(docs.sparkSession), math.ceil(of_fold.count() / _GRAMS_PER_SHARD))
-    is_frequent = F.col("occurrences") > model.n_tokens // FREQUENT_GRAMS_PER_ORDER + 1
-    frequent = np.stack([column.to_numpy() for column in of_fold.where(is_frequent).toArrow().columns[:2]])
-
-    def send_weights(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for grams, weights in _gathered(np.stack([column.to_numpy() for column in batch.columns]) for batch in batches):
-            order = np.argsort(grams)
-            yield _parcels(_WEIGHTS, _spread(grams[order], shards), grams[order], weights[order], 0 * weights)
+def _fold_sums(
+    docs: DataFrame, model: KneserNey, encode: Callable[[pa.RecordBatch], Encoded], fold: int, frequent: np.ndarray
+) -> DataFrame:
+    code, floors, files = model.code, np.array(model.floors), model.files[fold]
+    shards = len(files)
 
-    def send_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send_counts(batches: Batches) -> Batches:
         known = _Weights(frequent)
         for batch in text_slices(batches):
             keys, texts = batch["key"].to_numpy(), encode(batch)
             columns = code.of_texts(texts.tokens, texts.lengths, texts.folds)
-            offsets, owner = offsets_of(texts.lengths + 2), owners(texts.lengths + 2) << 32
+            offsets, owner = offsets_of(texts.lengths + 2), owners(texts.lengths + 2)
             local = texts.extra + piece_sums(floors[columns[0] & CLASS_MASK], offsets)
-            distinct, lookups = [], []
-            for suffixes in suffix_keys(columns):
-                ids, grams = pd.factorize(suffixes)
+            askers, asked = [], []
+            for grams in suffix_keys(columns):
                 weights, absent = known.look_up(grams)
-                local += piece_sums(weights[ids], offsets)
-                lookups.append((owner | ids + sum(map(len, distinct)))[absent[ids]])
-                distinct.append(grams)
-            yield _parcels(_SUMS, _spread(keys, shards), keys, local, texts.lengths)
-            pairs, counts = np.unique(np.concatenate(lookups), return_counts=True)
-            asked = np.concatenate(distinct)[pairs & 0xFFFFFFFF]
-            yield _parcels(_COUNTS, _spread(asked, shards), keys[pairs >> 32], asked, counts)
-
-    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = _Weights(np.empty((2, 0), np.int64))
-        for kind, parcels in groupby(_opened(batches), itemgetter(0)):
-            tables = map(itemgetter(1), parcels)
-            if kind == _WEIGHTS:
-                shard = _Weights(np.hstack(list(tables)))
-                continue
-            for table in _gathered(tables):
-                keys, weights, tokens = shard.sums(*table) if kind == _COUNTS else table
-                yield _parcels(_SUMS, _spread(keys, shards), keys, weights, tokens)
-
-    parcel_type = from_arrow_schema(_PARCELS)
+                local += piece_sums(weights, offsets)
+                askers.append(owner.compress(absent))
+                asked.append(grams.compress(absent))
+            own = Parcel(int(_spread(keys, shards)[0]), _SUMS, [keys, local, texts.lengths])
+            yield from packed([own, *_count_parcels(keys, np.concatenate(askers), np.concatenate(asked), shards)])
+
+    def answer(shard: int, parcels: Iterable[Parcel]) -> Batches:
+        stored = _columns(read_file(files[shard], ["gram", "weight"])) if files[shard] else np.empty((2, 0), np.int64)
+        part = _Weights(stored)
+        for kind, some in by_kind(parcels):
+            for table in gathered(parcel.columns for parcel in some):
+                sums = part.sums(*table) if kind == _COUNTS else table
+                homes = _spread(sums[0], shards)
+                order = np.argsort(homes, kind="stable")
+                yield from packed(cut(homes[order], _SUMS, [column[order] for column in sums]))
+
+    counts = map_batches(docs.where(F.col("fold") == fold), send_counts, PARCELS)
     return (
-        map_batches(docs.where(F.col("fold") == fold), send_counts, parcel_type)
-        .union(of_fold.where(~is_frequent).select("gram", "weight").mapInArrow(send_weights, parcel_type))
-        .repartitionById(shards, "shard")
-        .sortWithinPartitions("kind")
-        .mapInArrow(answer, parcel_type)
-        .repartitionById(shards, "shard")
-        .mapInArrow(_as_rows, "key long, weight long, tokens long")
+        by_shard(by_shard(counts, shards, answer, PARCELS), shards, _as_rows, "key long, weight long, tokens long")
         .groupBy("key")
         .agg(F.sum("tokens").alias("n_tokens"), F.sum("weight").alias("log_probability"))
     )
@@ -133,48 +117,32 @@ class _Weights:
         return keys[runs[:-1]], totals, 0 * totals
 
 
+def _columns(table: pa.Table) -> np.ndarray:
+    return np.stack([column.to_numpy() for column in table.columns])
+
+
 def _spread(values: np.ndarray, shards: int) -> np.ndarray:
     return (scramble(values) % np.uint64(shards)).view(np.int64)
 
 
-def _parcels(kind: int, shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """One parcel per shard. The first column is stored as differences, and all as planes of bytes of equal rank."""
-    order = np.sort(shards << 32 | np.arange(len(shards))) & 0xFFFFFFFF
-    shards = shards[order]
-    rows = []
-    for start, end in pairwise(run_offsets(shards).tolist()):
-        part = np.stack([column[order[start:end]] for column in columns])
-        part[0, 1:] = np.diff(part[0])
-        planes = part.view(np.uint8).reshape(3, -1, 8).transpose(0, 2, 1).tobytes()
-        rows.append((shards[start], kind, len(planes), pa.compress(planes, "zstd", asbytes=True)))
-    return batch_of(rows, _PARCELS)
-
-
-def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-    for batch in batches:
-        for kind, size, data in zip(batch["kind"].to_pylist(), batch["size"].to_pylist(), batch["data"], strict=True):
-            planes = np.frombuffer(pa.decompress(data.as_buffer(), size, "zstd"), np.uint8)
-            table = planes.reshape(3, 8, -1).transpose(0, 2, 1).copy().view(np.int64).reshape(3, -1)
-            table[0] = np.cumsum(table[0])
-            yield kind, table
-
-
-def _gathered(tables: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """Join small tables until they have `_ROWS_AT_ONCE` rows."""
-    waiting, rows = [], 0
-    for table in tables:
-        waiting.append(table)
-        rows += table.shape[1]
-        if rows >= _ROWS_AT_ONCE:
-            yield np.hstack(waiting)
-            waiting, rows = [], 0
-    if waiting:
-        yield np.hstack(waiting)
-
-
-def _as_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for keys, *partial_sums in _gathered(table for _, table in _opened(batches)):
-        order = np.argsort(keys)
-        runs = run_offsets(keys[order])
-        sums = (piece_sums(column[order], runs) for column in partial_sums)
-        yield pa.record_batch([keys[order[runs[:-1]]], *sums], ["key", "weight", "tokens"])
+def _count_parcels(keys: np.ndarray, askers: np.ndarray, grams: np.ndarray, shards: int) -> Iterator[Parcel]:
+    """How often each document, `keys[asker]`, has each of its grams, in a parcel per shard.
+
+    One integer is sorted per row: its shard, document, some bits of its gram, and its position. Where those bits of two
+    grams agree, a count may come in pieces, which add up alike.
+    """
+    position = (1 << len(grams).bit_length()) - 1
+    cells = shards_of(grams, shards) * len(keys) + askers
+    order = np.sort(cells << 32 | grams & 0xFFFFFFFF & ~position | np.arange(len(grams))) & position
+    askers, grams = askers[order], grams[order]
+    is_first = np.ones(len(grams), bool)
+    is_first[1:] = (grams[1:] != grams[:-1]) | (askers[1:] != askers[:-1])
+    starts = np.flatnonzero(is_first)
+    columns = [keys[askers[starts]], grams[starts], np.diff(starts, append=len(grams))]
+    return cut(shards_of(columns[1], shards), _COUNTS, columns)
+
+
+def _as_rows(shard: int, parcels: Iterable[Parcel]) -> Batches:
+    for keys, *partial_sums in gathered(parcel.columns for parcel in parcels):
+        documents = Groups(keys)
+        yield pa.record_batch([documents.keys, *map(documents.sums, partial_sums)], ["key", "weight", "tokens"])

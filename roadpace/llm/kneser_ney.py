@@ -1,4 +1,4 @@
-"""Estimate interpolated modified Kneser-Ney models (Chen and Goodman, 1998) with aggregations and joins.
+"""Estimate interpolated modified Kneser-Ney models (Chen and Goodman, 1998) in shards, with three shuffles.
 
 The result is a table of additive weights. An n-gram's weight is the log of how much its probability exceeds what
 backing off would give, plus the log of its own backoff as a context. Summed over all n-grams of a text these terms
@@ -6,20 +6,40 @@ telescope to the text's log-probability, so scoring is a join of n-gram counts w
 
 The vocabulary is open. Tokens and grams are 64-bit hashes, so no list of words is needed anywhere. The lowest bit of
 either is its fold; the two folds are separate models that are estimated side by side.
+
+Grams that end in the same two tokens share a shard, which therefore holds their suffixes too. The first shuffle counts
+the grams there. Only contexts and single tokens span shards: the second shuffle adds up their subtotals, at most one
+from each shard, and the third brings the totals back.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-
-from roadpace.llm.arrays import offsets_of, ranges
-from roadpace.sources.scratch import materialize, materialized
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from roadpace.llm.arrays import Groups, batch_of, offsets_of, ranges, scramble, text_slices
+from roadpace.llm.corpus import Batches, map_batches, shuffle_partitions
+from roadpace.llm.parcels import (
+    PARCELS,
+    Parcel,
+    by_kind,
+    by_shard,
+    cut,
+    gathered,
+    opened,
+    packed,
+    read_file,
+    write_file,
+)
+from roadpace.sources.folders import Folder, OwnFolder
+from roadpace.sources.scratch import materialized, shared_folder, work_folder
 
 # A token has one of 16 kinds. Those from `FIRST_KIND` up are the caller's to define.
 START, END, FIRST_KIND = range(3)
@@ -29,12 +49,23 @@ UNITS_PER_NAT = 4096
 _CLASS_BITS = 5
 CLASS_MASK = (1 << _CLASS_BITS) - 1
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-# A large model is joined part after part, so that only one part's shuffle files are on disk at a time.
+# A large model is finished part after part, and the counts of a part go as soon as its weights are known.
 _GRAMS_PER_PART, _MAX_PARTS = 6_000_000, 6
-_XXH_SEED = 42
-_XXH_PRIMES = np.array(
-    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
-)
+_TEXT_BYTES_PER_SHARD = 4 << 20
+# A key's high bits name its shard. They depend on no more than the gram's last two tokens.
+_SHARD_BITS = 16
+_SHARD_MASK = -1 << 64 - _SHARD_BITS
+_SEED = 0x1E3779B97F4A7C15
+# Other parcels have a length of grams as their kind. It is negated for the totals that a shard keeps for itself.
+_GRAMS = _CENSUS = 0
+# A census has, per length and class, the sum of the counts and the numbers of grams with count 1, 2, 3, 4 and more.
+_CENSUS_COLUMNS = 6
+_FILES = pa.schema({"shard": pa.int32(), "file": pa.string(), "grams": pa.int64()})
+_WEIGHTS = pa.schema({"gram": pa.int64(), "weight": pa.int64(), "occurrences": pa.int64()})
+_WEIGHT_ENCODINGS = {
+    "use_dictionary": ["occurrences"],
+    "column_encoding": dict.fromkeys(["gram", "weight"], "DELTA_BINARY_PACKED"),
+}
 
 
 def tokens_of(kinds: np.ndarray | int, hashes: np.ndarray | int = 0) -> np.ndarray | int:
@@ -48,11 +79,6 @@ class GramCode:
 
     order: int
 
-    @property
-    def columns(self) -> list[str]:
-        """The columns' names. The first `n` of them hold a gram's suffix of length `n`."""
-        return [f"token{back}" for back in range(self.order)]
-
     def of_texts(self, tokens: np.ndarray, lengths: np.ndarray, folds: np.ndarray) -> list[np.ndarray]:
         """`length + 2` grams per text: one of start marks only, one ending in each token, and one in the end mark."""
         offsets = offsets_of(lengths + self.order + 1)
@@ -65,32 +91,19 @@ class GramCode:
 
 
 def suffix_keys(grams: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
-    """The keys under which a model lists the suffixes of these grams, shortest first. They equal Spark's `_key`."""
-
-    def rotated(values: np.ndarray, bits: int) -> np.ndarray:
-        return values << np.uint64(bits) | values >> np.uint64(64 - bits)
-
-    p1, p2, p3, p4, p5 = _XXH_PRIMES
-    state, folds = np.full(len(grams[0]), _XXH_SEED, np.uint64), grams[0] & 1
-    for tokens in grams:
-        state = (state + (p5 + np.uint64(8))) ^ rotated(tokens.view(np.uint64) * p2, 31) * p1
-        state = rotated(state, 27) * p1 + p4
-        state = (state ^ state >> np.uint64(33)) * p2
-        state = (state ^ state >> np.uint64(29)) * p3
-        state ^= state >> np.uint64(32)
-        yield state.view(np.int64) << 1 | folds
-
-
-def _key(columns: Sequence[str]) -> Column:
-    return F.shiftleft(F.xxhash64(*columns), 1).bitwiseOR(_fold()) if columns else _fold()
-
-
-def _fold() -> Column:
-    return F.col("token0").bitwiseAND(1)
+    """The keys under which a model lists the suffixes of these grams, shortest first. A token is its own key."""
+    yield grams[0]
+    state, folds = scramble(grams[0] + _SEED).view(np.int64), grams[0] & 1
+    for length, tokens in enumerate(grams[1:], 2):
+        state = scramble(state + tokens).view(np.int64)
+        if length == 2:
+            shared = state & _SHARD_MASK | folds
+        yield state & ~(_SHARD_MASK | 1) | shared
 
 
-def _is_start(column: str) -> Column:
-    return F.shiftright(column, 1) == START
+def shards_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shard that lists each key. It ascends with the keys."""
+    return ((keys >> 64 - _SHARD_BITS) + (1 << _SHARD_BITS - 1)) * shards >> _SHARD_BITS
 
 
 @dataclass(frozen=True)
@@ -98,118 +111,277 @@ class KneserNey:
     """`weights` has each `gram` with its `weight` and its `occurrences` among the `n_tokens` of the training text.
 
     Besides the weights, each token adds the `floors` entry of its class. That of the start mark is 0.
+    `files` has, for each fold, the file of the weights in each of its shards, or None for an empty shard.
     """
 
     code: GramCode
     weights: DataFrame
     floors: tuple[int, ...]
     n_tokens: int
+    files: tuple[Sequence[str | None], Sequence[str | None]]
 
 
-def estimate(counts: DataFrame, code: GramCode, unseen: Mapping[int, int], min_count: int) -> KneserNey:
-    """The model of rows of the code's columns and `count`, which may repeat a gram.
+def estimate(
+    texts: DataFrame,
+    size: int,
+    grams_of: Callable[[pa.RecordBatch], Sequence[np.ndarray]],
+    code: GramCode,
+    unseen: Mapping[int, int],
+    min_count: int,
+) -> KneserNey:
+    """The model of rows with about `size` bytes of `text`, which `grams_of` turns into the code's columns.
 
     `unseen` has each kind of token with how many more of that kind are taken to exist than were counted. Grams of the
     highest order that occur less than `min_count` times give all their mass to the backoff. They still count in the
     discounts and in the lower orders.
     """
-    with ExitStack() as tables:
-
-        def store(rows: DataFrame, scope: ExitStack = tables) -> DataFrame:
-            return scope.enter_context(materialized(rows))
-
-        # Counts are the largest tables, so those of each order go as soon as its weights are known.
-        scopes = [tables.enter_context(ExitStack()) for _ in range(code.order)]
-        predicted = counts.where(~_is_start("token0"))
-        highest = store(predicted.groupBy(*code.columns).agg(F.sum("count").alias("count")), scopes[-1])
-        n_parts = min(highest.count() // _GRAMS_PER_PART + 1, _MAX_PARTS)
-        # A gram shares its second-last token with its context, and with its suffix unless that is a single token.
-        part = F.pmod(F.xxhash64("token1"), F.lit(n_parts))
-        levels = [highest.withColumn("occurrences", F.col("count"))]
-        for length in range(code.order - 1, 0, -1):
-            levels.insert(0, store(_continuation_counts(levels[0], code.columns[:length]), scopes[length - 1]))
-        base = _base_probabilities(levels[0], {END: 0, **unseen})
-
-        terms, grams = [], None
-        for length, level in enumerate(levels, 1):
-            is_highest = length == code.order
-            level = _discounted(level, min_count if is_highest and length > 1 else 1).withColumns(
-                {
-                    "gram": _key(code.columns[:length]),
-                    "context": _key(code.columns[1:length]),
-                    "suffix": _key(code.columns[: length - 1]),
-                    "part": part if length > 1 else F.lit(None).cast("long"),
-                }
-            )
-            if length == 1:
-                contexts = store(_contexts(level))
-                roots = {row.context: row for row in contexts.collect()}
-                lower = F.lit(base)[F.col("token0").bitwiseAND(CLASS_MASK).cast("int")]
-                pieces = [_with_context(level, contexts).withColumn("lower", lower)]
-            else:
-                pieces = []
-                for number in range(n_parts):
-                    in_part = F.coalesce(F.col("part") == number, F.lit(True))
-                    contexts = store(_contexts(level.where(in_part)))
-                    terms.append(contexts.select(F.col("context").alias("gram"), _units("backoff"), "occurrences"))
-                    shorter = grams.where(in_part).select("gram", "probability").toDF("suffix", "lower")
-                    piece = _with_context(level.where(in_part), contexts).join(shorter, "suffix")
-                    pieces.append(piece.withColumn("part", F.lit(number)))
-            if is_highest:
-                weights = [materialize(_interpolated(piece).drop("probability", "part")) for piece in pieces]
-            else:
-                grams = reduce(DataFrame.union, [store(_interpolated(piece)) for piece in pieces])
-                terms.append(grams.select("gram", "weight", "occurrences"))
-            scopes[length - 1].close()
-
-        if terms:
-            sums = F.sum("weight").alias("weight"), F.max("occurrences").alias("occurrences")
-            weights.append(materialize(reduce(DataFrame.union, terms).groupBy("gram").agg(*sums)))
-        backoffs = [roots[fold].backoff if fold in roots else 1 for fold in (0, 1)]
-        floors = [0 if n >> 1 == START else math.log(backoffs[n & 1] * chance) for n, chance in enumerate(base)]
-        return KneserNey(
-            code,
-            reduce(DataFrame.union, weights),
-            tuple(round(floor * UNITS_PER_NAT) for floor in floors),
-            sum(row.occurrences for row in roots.values()),
-        )
+    spark = texts.sparkSession
+    anyway = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    shards = min(max(anyway, math.ceil(size / _TEXT_BYTES_PER_SHARD)), 1 << _SHARD_BITS)
+    model_folder = Folder(spark, work_folder(spark, "model")).address()
+
+    def send_grams(batches: Batches) -> Batches:
+        for tokens in gathered(map(grams_of, text_slices(batches))):
+            yield from packed(_gram_parcels(tokens, shards))
+
+    def store_counts(shard: int, parcels: Iterable[Parcel]) -> Batches:
+        grams = np.empty((code.order + 1, 0), np.int64)
+        for more in gathered(_spelled_out(*parcel.columns) for parcel in parcels):
+            _, grams = _counted(np.hstack([grams, more]))
+        stored = pa.Table.from_batches(packed([Parcel(shard, _GRAMS, _abbreviated(grams))]))
+        file = write_file(f"{counts_folder}/{shard}", stored, use_dictionary=False, write_statistics=False)
+        yield batch_of([(shard, file, grams.shape[1])], _FILES)
+
+    def send_subtotals(batches: Batches) -> Batches:
+        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
+            yield from packed(_subtotals(shard, _levels(counts.get(shard), min_count), shards))
+
+    def send_totals(shard: int, parcels: Iterable[Parcel]) -> Batches:
+        return packed(_totals(shard, parcels, code.order))
+
+    def store_weights(shard: int, parcels: Iterable[Parcel]) -> Batches:
+        received = {kind: np.hstack([parcel.columns for parcel in some]) for kind, some in by_kind(parcels)}
+        keys, weights, occurrences = np.hstack([*_terms(_levels(counts.get(shard), min_count), received, smoothing)])
+        grams = Groups(keys)
+        stored = pa.table([grams.keys, grams.sums(weights), grams.maxima(occurrences)], schema=_WEIGHTS)
+        yield batch_of([(shard, write_file(model_folder, stored, **_WEIGHT_ENCODINGS), len(stored))], _FILES)
+
+    with ExitStack() as scratch:
+        own = OwnFolder(shared_folder(spark), "counts")
+        scratch.callback(own.remove)
+        counts_folder = own.address()
+        counted = _files(map_batches(texts, send_grams, PARCELS), shards, store_counts)
+        counts = {row.shard: row.file for row in counted}
+        subtotals = map_batches(spark.range(shards, numPartitions=shards), send_subtotals, PARCELS)
+        totals = scratch.enter_context(materialized(by_shard(subtotals, shards, send_totals, PARCELS)))
+        is_census = F.col("kind") == _CENSUS
+        smoothing = _Smoothing(opened(totals.where(is_census).toArrow().to_batches()), code.order, {END: 0, **unseen})
+        n_parts = min(sum(row.grams for row in counted) // _GRAMS_PER_PART + 1, _MAX_PARTS)
+        files = [None] * shards
+        for part in range(n_parts):
+            for row in _files(totals.where(~is_census & (F.col("shard") % n_parts == part)), shards, store_weights):
+                files[row.shard] = row.file
+            for shard in range(part, shards, n_parts):
+                own.remove_entry(str(shard))
+
+    weights = spark.read.schema(from_arrow_schema(_WEIGHTS)).parquet(*filter(None, files))
+    return KneserNey(code, weights, smoothing.floors(), smoothing.n_tokens, (files, files))
 
 
 def of_folds(first: KneserNey, second: KneserNey) -> KneserNey:
     """The model of both folds, from one estimated on fold 0 alone and one on fold 1 alone."""
     floors = tuple(both[n & 1] for n, both in enumerate(zip(first.floors, second.floors, strict=True)))
-    return KneserNey(first.code, first.weights.union(second.weights), floors, first.n_tokens + second.n_tokens)
+    files = first.files[0], second.files[1]
+    return KneserNey(first.code, first.weights.union(second.weights), floors, first.n_tokens + second.n_tokens, files)
+
+
+@dataclass(frozen=True)
+class _Level:
+    """A shard's grams of one length, by ascending key. Those that are `kept` keep some of their count."""
+
+    tokens: np.ndarray
+    keys: np.ndarray
+    counts: np.ndarray
+    occurrences: np.ndarray
+    kept: np.ndarray
+    by_suffix: Groups | None
+
+    def by_context(self) -> Groups:
+        return Groups(_keys(self.tokens[1:]))
+
+
+class _Smoothing:
+    """What follows from the census of all shards: the discounts, and what single tokens back off to."""
+
+    def __init__(self, censuses: Iterable[Parcel], order: int, unseen: Mapping[int, int]) -> None:
+        census = np.zeros((order, CLASS_MASK + 1, _CENSUS_COLUMNS), np.int64)
+        for parcel in censuses:
+            census += parcel.columns[0].reshape(census.shape)
+        by_fold = census.reshape(order, -1, 2, _CENSUS_COLUMNS).sum(axis=1)
+        self.n_tokens = int(by_fold[-1, :, 0].sum())
+        self._discounts = np.array([[_discounts(n[:5].tolist()) for n in level] for level in by_fold])
+        self._base = np.array(_base_probabilities(census[0, :, 1:].sum(axis=1).tolist(), unseen))
+        self._totals, once, twice, *more = by_fold[0].T
+        tallies = [np.maximum(self._totals, 1), 0, once, twice, sum(more)]
+        self._backoffs = np.where(self._totals > 0, self.backoffs(1, np.arange(2), tallies), 1)
+
+    def backoffs(self, length: int, contexts: np.ndarray, tallies: Sequence[np.ndarray]) -> np.ndarray:
+        """The share of each context's total that the discounts free, from the summed `_tallies` of its grams."""
+        total, pruned, *kept = tallies
+        return (pruned + sum(n * self._discounts[length - 1, :, k][contexts & 1] for k, n in enumerate(kept))) / total
+
+    def interpolated(
+        self,
+        length: int,
+        keys: np.ndarray,
+        counts: np.ndarray,
+        totals: np.ndarray,
+        backoffs: np.ndarray,
+        lower: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The probabilities and weights of grams: their own share of their context, mixed with the `lower` order."""
+        mixed = (counts - self._discounts[length - 1, keys & 1, np.minimum(counts, 3) - 1]) / totals / backoffs + lower
+        return backoffs * mixed, _units(mixed / lower)
+
+    def of_tokens(self, tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Single tokens, `interpolated`."""
+        folds, lower = tokens & 1, self._base[tokens & CLASS_MASK]
+        return self.interpolated(1, tokens, counts, self._totals[folds], self._backoffs[folds], lower)
 
+    def floors(self) -> tuple[int, ...]:
+        """The log-probability of an unseen token of each class."""
+        chances = (1 if n >> 1 == START else self._backoffs[n & 1] * chance for n, chance in enumerate(self._base))
+        return tuple(round(math.log(chance) * UNITS_PER_NAT) for chance in chances)
 
-def _continuation_counts(longer: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How many different tokens precede each gram. Nothing precedes the start mark, so such grams keep their count."""
-    return (
-        longer.groupBy(*columns)
-        .agg(F.count("*").alias("count"), F.sum("occurrences").alias("occurrences"))
-        .withColumn("count", F.when(_is_start(columns[-1]), F.col("occurrences")).otherwise(F.col("count")))
-    )
 
+def _files(parcels: DataFrame, shards: int, store: Callable[[int, Iterable[Parcel]], Batches]) -> list[Row]:
+    """Have each shard store a file. The list of them is materialized because that frees the shuffle's space."""
+    with materialized(by_shard(parcels, shards, store, from_arrow_schema(_FILES))) as files:
+        return files.collect()
 
-def _base_probabilities(unigrams: DataFrame, unseen: Mapping[int, int]) -> list[float]:
+
+def _keys(grams: Sequence[np.ndarray]) -> np.ndarray:
+    *_, keys = suffix_keys(grams)
+    return keys
+
+
+def _counted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For columns of tokens and one of counts: the ascending keys, and the same columns with each gram once."""
+    groups = Groups(_keys(grams[:-1]))
+    return groups.keys, np.vstack([grams[:-1].take(groups.member, axis=1), groups.sums(grams[-1])])
+
+
+def _gram_parcels(tokens: Sequence[np.ndarray], shards: int) -> Iterator[Parcel]:
+    """The grams, counted. The start mark is never predicted."""
+    keys, grams = _counted(np.stack([*tokens, np.ones_like(tokens[0])]).compress(tokens[0] >> 1 != START, axis=1))
+    for parcel in cut(shards_of(keys, shards), _GRAMS, grams):
+        yield parcel._replace(columns=_abbreviated(parcel.columns))
+
+
+def _abbreviated(grams: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Counted grams as their distinct tokens, the positions of their tokens among those, and their counts."""
+    positions, vocabulary = pd.factorize(np.concatenate(grams[:-1]), sort=True)
+    return [vocabulary, positions, grams[-1]]
+
+
+def _spelled_out(vocabulary: np.ndarray, positions: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.vstack([vocabulary[positions].reshape(-1, len(counts)), counts])
+
+
+def _levels(file: str | None, min_count: int) -> list[_Level]:
+    """The grams of a shard's counts and their suffixes, shortest first.
+
+    A suffix counts how many different tokens precede it. Nothing precedes the start mark, so such grams keep their
+    count. The counts of single tokens are only this shard's part.
+    """
+    if file is None:
+        return []
+    (stored,) = opened(read_file(file).to_batches())
+    grams = _spelled_out(*stored.columns)
+    tokens, counts = grams[:-1], grams[-1]
+    levels, keys, occurrences, kept = [], _keys(tokens), counts, counts >= min_count
+    while len(tokens) > 1:
+        suffixes = Groups(_keys(tokens[:-1]))
+        levels.insert(0, _Level(tokens, keys, counts, occurrences, kept, suffixes))
+        tokens, keys, occurrences = tokens[:-1].take(suffixes.member, axis=1), suffixes.keys, suffixes.sums(occurrences)
+        counts = np.where(tokens[-1] >> 1 == START, occurrences, suffixes.sizes)
+        kept = counts > 0
+    return [_Level(tokens, keys, counts, occurrences, kept, None), *levels]
+
+
+def _tallies(level: _Level) -> list[np.ndarray]:
+    """What a gram adds to its context: its count, that again if it is pruned, and which discount it takes if not."""
+    counts, kept = level.counts, level.kept
+    return [counts, counts * ~kept, kept & (counts == 1), kept & (counts == 2), kept & (counts > 2)]
+
+
+def _census(shard: int, order: int, length: int, last_tokens: np.ndarray, counts: np.ndarray) -> Parcel:
+    census = np.zeros((order, (CLASS_MASK + 1) * _CENSUS_COLUMNS), np.int64)
+    starts = (last_tokens & CLASS_MASK) * _CENSUS_COLUMNS
+    np.add.at(census[length - 1], starts, counts)
+    np.add.at(census[length - 1], starts + np.minimum(counts, _CENSUS_COLUMNS - 1), 1)
+    return Parcel(shard, _CENSUS, [census.ravel()])
+
+
+def _subtotals(shard: int, levels: Sequence[_Level], shards: int) -> Iterator[Parcel]:
+    """What a shard's grams add to each single token and each context, for the shard that lists it."""
+    for length, level in enumerate(levels, 1):
+        if length == 1:
+            columns = [level.keys, level.counts, level.occurrences]
+        else:
+            yield _census(shard, len(levels), length, level.tokens[0], level.counts)
+            contexts = level.by_context()
+            columns = [contexts.keys, *map(contexts.sums, _tallies(level))]
+        yield from cut(shards_of(columns[0], shards), length, columns, shard)
+
+
+def _totals(shard: int, subtotals: Iterable[Parcel], order: int) -> Iterator[Parcel]:
+    """Add up by key. Each sender gets the totals in the order of its keys, which need not travel again."""
+    for kind, parcels in by_kind(subtotals):
+        if kind == _CENSUS:
+            yield from parcels
+            continue
+        signed = [[np.full_like(parcel.columns[0], parcel.sender), *parcel.columns] for parcel in parcels]
+        senders, keys, *columns = np.hstack(signed)
+        groups = Groups(keys)
+        totals, numbers = [groups.sums(column) for column in columns], groups.numbers()
+        yield Parcel(shard, -kind, [groups.keys, *totals])
+        yield from cut(senders, kind, [total[numbers] for total in totals], shard)
+        if kind == 1:
+            yield _census(shard, order, 1, groups.keys, totals[0])
+
+
+def _terms(levels: Sequence[_Level], totals: Mapping[int, np.ndarray], smoothing: _Smoothing) -> Iterator[np.ndarray]:
+    """Columns of keys, weights and occurrences. A key comes once as a gram and once as a context, or as either."""
+    for length in (-kind for kind in totals if kind < 0):
+        keys, *sums = totals[-length]
+        if length == 1:
+            yield np.stack([keys, smoothing.of_tokens(keys, sums[0])[1], sums[1]])
+        else:
+            backoffs = smoothing.backoffs(length, keys, sums)
+            # A context's total is at most its occurrences, and equals them if it consists of start marks.
+            yield np.stack([keys, _units(backoffs), sums[0]]).compress(backoffs < 1, axis=1)
+    for length, level in enumerate(levels, 1):
+        if length == 1:
+            chances, _ = smoothing.of_tokens(level.keys, totals[1][0])
+            continue
+        contexts = level.by_context()
+        numbers, lower = contexts.numbers(), chances[level.by_suffix.numbers()]
+        total, backoffs = totals[length][0][numbers], smoothing.backoffs(length, contexts.keys, totals[length])[numbers]
+        chances, weights = smoothing.interpolated(length, level.keys, level.counts, total, backoffs, lower)
+        yield np.stack([level.keys, weights, level.occurrences]).compress(level.kept, axis=1)
+
+
+def _base_probabilities(distinct: Sequence[int], unseen: Mapping[int, int]) -> list[float]:
     """What single tokens back off to, by class. A kind's share of the distinct tokens is split among all its tokens."""
-    distinct = dict(unigrams.groupBy(F.col("token0").bitwiseAND(CLASS_MASK)).count().collect())
     base = [1.0] * (CLASS_MASK + 1)
     for fold in (0, 1):
-        seen = {kind: distinct.get(tokens_of(kind) | fold, 0) for kind in unseen}
+        seen = {kind: distinct[tokens_of(kind) | fold] for kind in unseen}
         for kind, n in seen.items():
             base[tokens_of(kind) | fold] = (n + 1) / (sum(seen.values()) + len(seen)) / max(n + unseen[kind], 1)
     return base
 
 
-def _discounted(level: DataFrame, min_count: int) -> DataFrame:
-    """Add the `discount`: in each fold, one each for counts of 1, 2 and more."""
-    count, fold = F.col("count"), _fold()
-    counts_of_counts = dict(level.groupBy(fold).agg(F.array(*(F.count_if(count == k) for k in range(5)))).collect())
-    discounts = F.lit([one for number in (0, 1) for one in _discounts(counts_of_counts.get(number, [0] * 5))])
-    regular = discounts[(3 * fold + F.least(count, F.lit(3)) - 1).cast("int")]
-    return level.withColumn("discount", F.when(count < min_count, count).otherwise(regular))
-
-
 def _discounts(n: list[int]) -> list[float]:
     """Chen and Goodman's estimates from the numbers `n[k]` of grams with count k, where those allow it."""
     if all(n[1:]):
@@ -219,31 +391,5 @@ def _discounts(n: list[int]) -> list[float]:
     return list(_FALLBACK_DISCOUNTS)
 
 
-def _contexts(discounted: DataFrame) -> DataFrame:
-    """The `total` count of each context, and the share of it that the discounts free for the `backoff`."""
-    return (
-        discounted.groupBy("context")
-        .agg(
-            F.sum("count").alias("total"),
-            (F.sum("discount") / F.sum("count")).alias("backoff"),
-            F.sum("occurrences").alias("occurrences"),
-        )
-        .where(F.col("backoff") < 1)
-    )
-
-
-def _with_context(level: DataFrame, contexts: DataFrame) -> DataFrame:
-    """The grams that keep some of their count, with that share of their context as a multiple of its `backoff`."""
-    kept = level.where(F.col("discount") < F.col("count")).join(contexts.drop("occurrences"), "context")
-    return kept.withColumn("own", (F.col("count") - F.col("discount")) / F.col("total") / F.col("backoff"))
-
-
-def _interpolated(grams: DataFrame) -> DataFrame:
-    """Mix each gram's `own` share with its `lower` probability."""
-    mixed = F.col("own") + F.col("lower")
-    probability = (F.col("backoff") * mixed).alias("probability")
-    return grams.select("gram", _units(mixed / F.col("lower")), "occurrences", probability, "part")
-
-
-def _units(ratio: Column | str) -> Column:
-    return F.rint(F.log(ratio) * UNITS_PER_NAT).cast("long").alias("weight")
+def _units(ratios: np.ndarray) -> np.ndarray:
+    return np.rint(np.log(ratios) * UNITS_PER_NAT).astype(np.int64)

@@ -5,7 +5,6 @@ therefore be part of the corpus without being scored by a model that has seen th
 """
 
 import math
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from roadpace.llm.arrays import Words, owners, piece_sums, run_offsets, split_words, text_slices
-from roadpace.llm.corpus import broadcast_if_small, document_key, map_batches, read_corpus, whole_text, without
+from roadpace.llm.arrays import Words, owners, piece_sums, run_offsets, split_words
+from roadpace.llm.corpus import broadcast_if_small, document_key, read_corpus, whole_text, without
 from roadpace.llm.count_join import Encoded, log_probabilities
-from roadpace.llm.kneser_ney import (
-    FIRST_KIND,
-    UNITS_PER_NAT,
-    GramCode,
-    KneserNey,
-    estimate,
-    of_folds,
-    suffix_keys,
-    tokens_of,
-)
+from roadpace.llm.kneser_ney import FIRST_KIND, UNITS_PER_NAT, GramCode, KneserNey, estimate, of_folds, tokens_of
 from roadpace.sources.scratch import materialize
 
 # Every trusted word has its own counts. Any other word is taken for one of a million unseen words of its shape.
@@ -47,26 +37,18 @@ def train_language_model(trusted: DataFrame, order: int = 3, *, min_count: int =
     """Count all of the trusted `text`, however rare a word or gram. Only a `min_count` above 1 prunes any."""
     code = GramCode(order)
 
-    def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            encoded = encode(batch)
-            columns = code.of_texts(encoded.tokens, encoded.lengths, encoded.folds)
-            *_, grams = suffix_keys(columns)
-            by_gram = np.argsort(grams)
-            runs = run_offsets(grams[by_gram])
-            distinct = [column[by_gram[runs[:-1]]] for column in columns]
-            yield pa.record_batch([*distinct, np.diff(runs)], names)
-
-    def model_of(some: DataFrame) -> KneserNey:
-        counts = map_batches(some, count_grams, ", ".join(f"{name} long" for name in names))
-        return estimate(counts, code, unseen, min_count)
-
-    names = [*code.columns, "count"]
+    def grams_of(batch: pa.RecordBatch) -> list[np.ndarray]:
+        encoded = encode(batch)
+        return code.of_texts(encoded.tokens, encoded.lengths, encoded.folds)
+
+    def model_of(*folds: int) -> KneserNey:
+        size = sum(sizes.get(fold, 0) for fold in folds)
+        return estimate(texts.where(F.col("fold").isin(*folds)), size, grams_of, code, unseen, min_count)
+
     texts = trusted.select("text", _fold().alias("fold"))
     unseen = dict.fromkeys(range(FIRST_KIND, _STUCK), _UNSEEN_WORDS) | {_STUCK: 0}
-    if (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= _TEXT_BYTES_AT_ONCE:
-        return model_of(texts)
-    return of_folds(*(model_of(texts.where(F.col("fold") == fold)) for fold in (0, 1)))
+    sizes = dict(texts.groupBy("fold").agg(F.sum(F.octet_length(whole_text()))).collect())
+    return model_of(0, 1) if sum(sizes.values()) <= _TEXT_BYTES_AT_ONCE else of_folds(model_of(0), model_of(1))
 
 
 def judge_quality(
@@ -178,7 +160,9 @@ def encode(batch: pa.RecordBatch) -> Encoded:
 def _tokenized(texts: pa.Array) -> Words:
     """Runs of letters and digits, and runs of other visible characters."""
     words = split_words(texts)
-    return words.respelled(pc.replace_substring_regex(words.vocabulary, r"[^\pL\pM\pN]+", r" \0 "))
+    mixed = pc.invert(pc.ascii_is_alnum(words.vocabulary))
+    spaced = pc.replace_substring_regex(words.vocabulary.filter(mixed), r"[^\pL\pM\pN]+", r" \0 ")
+    return words.respelled(pc.replace_with_mask(words.vocabulary, mixed, spaced))
 
 
 def _fold() -> Column:

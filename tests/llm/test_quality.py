@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roadpace.llm import count_join, kneser_ney, quality
 from roadpace.llm.corpus import read_corpus
 from roadpace.llm.quality import drop_low_quality, judge_quality, train_language_model, trusted_documents
+from roadpace.sources.folders import Folder
 from tests.llm.samples import ODD_ROWS, documents, edited, frame, prose, removed_ids, table
 from tests.usage import usage_of
 
@@ -116,6 +117,30 @@ def test_a_large_corpus_takes_turns_with_smaller_shuffles_and_the_same_scores(sp
     assert all(0 < smaller < 0.75 * larger for smaller, larger in zip(in_turns, at_once, strict=True))
 
 
+def test_grams_are_shuffled_in_bulk_and_stored_in_few_bytes(spark):
+    with usage_of(spark) as training:
+        model = train_language_model(documents(spark, [prose(seed, 1000) for seed in range(200)]))
+    assert 0 < training.shuffled_rows < model.n_tokens / 100
+    assert sum(Folder(spark, file).size() for file in model.weights.inputFiles()) < 9.5 * model.weights.count()
+
+
+def test_scoring_does_not_shuffle_the_model(spark, model):
+    texts = documents(spark, [prose(1, 20)]).select(F.col("doc_id").alias("key"), "text", F.lit(0).alias("fold"))
+    with usage_of(spark) as scoring:
+        assert count_join.log_probabilities(texts, model, quality.encode).first().n_tokens == 20
+    assert 0 < scoring.largest_shuffle < model.weights.count()
+
+
+@pytest.mark.parametrize("order", [1, 3])
+def test_weights_do_not_depend_on_the_number_of_shards(spark, monkeypatch, order):
+    docs = documents(spark, [None, "", *(prose(seed, 1 + seed) for seed in range(12))])
+    few = train_language_model(docs, order)
+    monkeypatch.setattr(kneser_ney, "_TEXT_BYTES_PER_SHARD", 25)
+    many = train_language_model(docs, order)
+    assert len(many.files[0]) > 2 * len(few.files[0])
+    assert (many.floors, sorted(many.weights.collect())) == (few.floors, sorted(few.weights.collect()))
+
+
 def test_a_trigram_seen_once_has_its_own_weight(spark):
     model = train_language_model(documents(spark, ["one two three"]))
     grams_of_each_order, start_contexts = 4, 2
