@@ -1,4 +1,4 @@
-"""How often the jobs shuffle their rows, and how many of them meet in one task or on the driver."""
+"""How often the jobs read and shuffle their rows, and how many of them meet in one task or on the driver."""
 
 from datetime import date
 
@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from roadpace.catalog import QUERIES
 from roadpace.functions import clock
 from roadpace.loading.incremental import LoadOptions, load_missing_days
+from roadpace.loading.late_arrivals import merge_late_passages, missed_its_load
 from roadpace.loading.prepared import ID_ORDER, prepared
 from roadpace.plans.readings import read_readings
 from roadpace.plans.tracks import legs
+from roadpace.sources import schemas
+from roadpace.sources.partitioned import daily_table
 from roadpace.sources.snapshots import SnapshotFolder
 from roadpace.sources.tables import parquet_tables
 from roadpace.sources.target import ParquetTarget
@@ -133,6 +136,22 @@ def test_a_late_passage_does_not_have_the_other_plates_shuffled_again(spark, tmp
     assert usage.shuffled_rows < 1.1 * len(DRIVES)
 
 
+def test_a_merge_scans_the_passages_once_for_the_late_ones_and_once_for_their_plates(spark, tmp_path):
+    # Made up for the test: a late passage that is sent twice, and late ones without a plate or a site.
+    late = [
+        passage(plate, "2023-05-02 01:03:20", site, arrival=at("00:00:00"))
+        for plate, site in (("P1", SITES[2]), ("P1", SITES[2]), (None, SITES[2]), ("", SITES[2]), ("P2", None))
+    ]
+    data_dir = write_tables(tmp_path / "data", passages=DRIVES + late)
+    speeds = daily_table(spark, f"{tmp_path}/speeds", schemas.SPEEDS)
+    with usage_of(spark) as usage:
+        merge_late_passages(speeds, parquet_tables(spark, data_dir), missed_its_load())
+    of_all = QUERIES["average_speed_daily"](spark, data_dir)
+    expected = of_all.where("placa_veiculo = 'P1' AND day(data_hora) = 2").collect()
+    assert sorted(speeds.read().drop("day").collect()) == sorted(expected) != []
+    assert 0 < usage.rows_read < 2.1 * len(DRIVES)
+
+
 def test_late_passages_are_merged_in_passes_and_on_days_too_large_for_one(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("roadpace.operators.sizing.MAX_BROADCAST_KEYS", 3)
     late = [

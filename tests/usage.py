@@ -1,4 +1,4 @@
-"""What the Spark stages of a piece of work shuffled, as the session itself has recorded it."""
+"""What the Spark stages of a piece of work read and shuffled, as the session itself has recorded it."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,11 +9,15 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Usage:
-    """The rows written to shuffles, the most rows that a single task read from one, and the bytes of the largest."""
+    """The rows written to shuffles, the most rows that a single task read from one, and the bytes of the largest.
+
+    `rows_read` are those that came from files.
+    """
 
     shuffled_rows: int = 0
     largest_task: int = 0
     largest_shuffle: int = 0
+    rows_read: int = 0
 
 
 @contextmanager
@@ -28,6 +32,7 @@ def usage_of(spark: SparkSession) -> Iterator[Usage]:
         tasks, size = context.statusStore().taskList(stage, 0, 10_000), 0
         for metrics in (tasks.apply(number).taskMetrics() for number in range(tasks.size())):
             if metrics.isDefined():
+                usage.rows_read += metrics.get().inputMetrics().recordsRead()
                 usage.shuffled_rows += metrics.get().shuffleWriteMetrics().recordsWritten()
                 usage.largest_task = max(usage.largest_task, metrics.get().shuffleReadMetrics().recordsRead())
                 size += metrics.get().shuffleWriteMetrics().bytesWritten()
