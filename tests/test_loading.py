@@ -160,6 +160,22 @@ def test_a_strict_load_stops_on_non_numeric_coordinates_of_repeated_plates(spark
     assert city.load()[0] == BatchReport(at("00:00:00"), 6, 1, 1, 4, [["n/d", "-31.93"]])
 
 
+@pytest.mark.usefixtures("tiny_slices")
+class TestInSlices:
+    def test_a_batch_of_many_slices_and_odd_rows_has_one_report_and_one_snapshot(self, spark, tmp_path):
+        # Made up for the test: a long track that is sent twice, a site without a position, and rows that lack values.
+        track = [passage("P2", at("08:00:00", 60 * step), (A, B)[step % 2]) for step in range(20)]
+        unplaced = [passage("P1", time, C) for time in ("07:00:00", "07:01:00")]
+        lacking = [passage(None, "09:00:00", A), passage("P2", None, A), passage("P2", "09:00:00", None)]
+        passages = [*track, *track, *unplaced, *lacking, passage("P3", "10:00:00", A)]
+        city = Deployment(spark, tmp_path, sites=[*dimensions([A, B])["sites"], (C, 1, "n/d", "")], passages=passages)
+        assert city.load() == [BatchReport(at("00:00:00"), 23, 1, 2, 20, [["n/d", ""]])]
+        assert city.snapshots.labels() == ["20230601T080000_20230601T081900"]
+        assert [row.id for row in city.snapshots.read().orderBy("data_hora").collect()] == list(range(2, 22))
+        assert [row.id for row in city.target.read().orderBy("data_hora").collect()] == list(range(1, 21))
+        assert city.load() == []
+
+
 def test_rows_are_recovered_from_the_snapshots_of_a_failed_append(spark, tmp_path, loaded):
     city = Deployment(spark, tmp_path, **LOADED)
     for _ in range(2):

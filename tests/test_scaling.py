@@ -81,6 +81,13 @@ def test_days_are_sequenced_and_numbered_behind_one_shuffle(spark, busy_dir):
     assert len(DRIVES) <= usage.shuffled_rows < 1.1 * len(DRIVES)
 
 
+def test_prepared_days_are_summed_up_in_one_scan(spark, busy_dir):
+    with usage_of(spark) as usage, prepared(parquet_tables(spark, busy_dir), None) as computed:
+        assert sum(report.cleaned for report in computed.reports) == len(DRIVES)
+    # Sequencing takes the other two: its sample and its shuffle.
+    assert 0 < usage.rows_read < 3.1 * len(DRIVES)
+
+
 @pytest.mark.usefixtures("tiny_slices")
 class TestInSlices:
     def test_ids_run_on_across_oversized_and_ordinary_plates(self, spark, tmp_path, small_tasks):
