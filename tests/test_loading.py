@@ -30,6 +30,7 @@ from tests.awkward import BAD_LINES, OK_LINES
 from tests.city import A, B, C, D, at, dimensions, passage, speed_row, write_tables
 from tests.compare import assert_same_rows
 from tests.faults import Stopped, stopping_at_publish
+from tests.usage import usage_of
 
 JUNE = LoadOptions(date(2023, 6, 1), date(2023, 6, 6))
 # Two vehicles drive from A to B on each of the first five days. On the sixth, one is seen only once.
@@ -195,6 +196,14 @@ def test_the_last_id_need_not_be_on_the_latest_day(spark, tmp_path):
     assert Deployment(spark, tmp_path, loaded_speeds=rows).target.last_id() == 9
 
 
+def test_the_last_id_after_a_backfill_is_found_without_reading_the_backfill(spark, tmp_path):
+    city = Deployment(spark, tmp_path, loaded_speeds=[speed_row(7, "2023-06-30 08:00:00")] * 2)
+    city.load()
+    with usage_of(spark) as usage:
+        assert city.target.last_id() == 7 + 20
+    assert usage.rows_read == city.target.read([date(2023, 6, 5), date(2023, 6, 30)]).count()
+
+
 def test_an_import_writes_a_typed_table_and_a_quarantine(spark, awkward_dir, tmp_path):
     snapshot_import(spark, awkward_dir, str(tmp_path))
     assert spark.read.parquet(str(tmp_path / "rows")).count() == len(OK_LINES)
