@@ -1,10 +1,11 @@
 """The nightly load's two layers, kept up continuously: clean passages and average speeds."""
 
+from collections.abc import Collection
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpace.functions import clock
@@ -32,12 +33,14 @@ class CleanPassagesJob(TimelyPassageJob):
 
     def update(self, passages: DataFrame, batch_id: int) -> None:
         arrived = with_day(cleaned(extract(passages, self.tables)))
-        with touched_cells(arrived, _PLATE, "data_hora", clock.MINUTE) as touched:
+        stored_days = set(self.clean.partitions())
+        # Cells serve to find stored rows, so a day that has none yet needs no cells.
+        with touched_cells(arrived.where(_is_among(stored_days)), _PLATE, "data_hora", clock.MINUTE) as touched:
             add_rows(self.clean, unseen(arrived, self.clean, touched, "data_hora"))
-            self.derive(touched)
+            self.derive(touched, set(self.clean.partitions()) - stored_days)
 
-    def derive(self, touched: Cells) -> None:
-        """Update what is built on the clean passages of the touched minutes. This job builds nothing on them."""
+    def derive(self, touched: Cells, added_days: set[date]) -> None:
+        """Update what is built on the clean passages of touched minutes and added days. This job builds nothing."""
 
     def result(self) -> DataFrame:
         return self.clean.read().drop("day")
@@ -56,9 +59,9 @@ class AverageSpeedJob(CleanPassagesJob):
         """The speed rows, and a row with only the plate and `contador` for each repeated plate."""
         return ChangeLog(self.spark, f"{self.folder}/speeds", schemas.SPEEDS, _without_repeated_counts)
 
-    def derive(self, touched: Cells) -> None:
+    def derive(self, touched: Cells, added_days: set[date]) -> None:
         begun = touched.days.intersection(self.speeds.table.partitions())
-        if new_days := touched.days - begun:
+        if new_days := added_days | (touched.days - begun):
             sequence = sequenced(self.clean.read(new_days), CLOSED_DAYS)
             self.speeds.begin(_speeds_and_counts(measure_original(sequence, self.tables["site_distances"])))
         if begun:
@@ -112,6 +115,10 @@ class AverageSpeedJob(CleanPassagesJob):
         return counted.unionByName(uncounted.join(counts, _PLATE_DAY)).select(*schemas.SPEEDS)
 
 
+def _is_among(days: Collection[date]) -> Column:
+    return F.col("day").isin([day.isoformat() for day in days])
+
+
 def _speeds_and_counts(measured: DataFrame) -> DataFrame:
     """The rows of `AverageSpeedJob.speeds` for whole days. A repeated plate's first passage also gives its count."""
     is_first = F.isnull("before") & (F.col("contador") > 1)

@@ -115,8 +115,8 @@ def test_routes_are_unfolded_only_after_their_shuffle(spark, tmp_path):
 @pytest.mark.parametrize(
     ("name", "times"),
     [
-        ("stream_clean_passages", 2),
-        ("stream_average_speed", 3),
+        ("stream_clean_passages", 1),
+        ("stream_average_speed", 2),
         ("csv_snapshot_export", 1),
         ("daily_incremental_load", 1),
     ],

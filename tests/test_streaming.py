@@ -95,6 +95,27 @@ def test_an_alert_is_withdrawn_when_a_delayed_sighting_splits_its_leg(spark, tmp
     assert run(spark, "section_speeding", tmp_path).result().isEmpty()
 
 
+def test_one_batch_corrects_a_day_completes_another_and_adds_a_third(spark, tmp_path):
+    # Made up for the test. The second delivery repeats the first, rows that lack values included.
+    lacking = [passage(None, "08:00:10", A), passage("P", None, A), passage("P", "08:00:20", None)]
+    first = [passage("P", "08:00:00", A), passage("P", "08:01:00", B), passage("P", "2023-06-02 08:00:00", A), *lacking]
+    third_day = [passage("P", "2023-06-03 08:00:00", A), passage("P", "2023-06-03 08:01:00", B)]
+    second = [*first, passage("P", "08:05:00", C), passage("P", "2023-06-02 08:01:00", B), *third_day, *third_day]
+    data_dir = write_tables(tmp_path / "data", passages=first)
+    run(spark, "average_speed", tmp_path)
+    add_file(data_dir, "passages", second)
+    job = run(spark, "average_speed", tmp_path)
+    assert job.clean.read().count() == 7
+    assert_matches_definition(job.result(), "stream_average_speed", data_dir)
+
+
+def test_a_day_that_was_cleaned_just_before_a_stop_gets_its_speeds(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", passages=[passage("P", "08:00:00", A), passage("P", "08:01:00", B)])
+    with stopping_at_publish(1, "speeds"), pytest.raises(StreamingQueryException, match="Stopped"):
+        run(spark, "average_speed", tmp_path)
+    assert_matches_definition(run(spark, "average_speed", tmp_path).result(), "stream_average_speed", data_dir)
+
+
 def test_a_delayed_passage_bridges_two_trips_that_last_for_days(spark, tmp_path):
     every_half_hour = [passage("P", at("12:00:00", 1800 * step), A) for step in range(200)]
     bridge = every_half_hour.pop(119)
