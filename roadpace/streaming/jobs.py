stream_average_speed: count a batch while setting late rows aside

Symptom: Each micro-batch was scanned for its late rows and then again only to count it.
Evidence: On 6 million passages (the profiler) the two steps read 12,000,000 rows.
Fix: The count is observed during the write of the late rows. A replayed batch skips that write and is counted as before. All streams that set late rows aside share this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2216 -> 1645 s, shuffle 6.32 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 10.08 -> 6.37 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 642 -> 642 MB; at 6 GB of input CPU 11646 -> 10110 s, shuffle 41.41 -> 38.93 GB, spill 16.68 -> 16.45 GB, read 65.72 -> 43.58 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 2003 -> 2082 s, shuffle 6.42 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 10.20 -> 6.49 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 709 -> 709 MB.

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -87,8 +87,9 @@ class TimelyPassageJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         delay = F.col("datahorarecebimento") - F.col("datahorapassagem")
         is_late = F.coalesce(delay > clock.interval(self.late_after_hours * clock.HOUR), F.lit(False))
-        self.late.add(batch.where(is_late), batch_id)
-        count = batch.count()
+        size = Observation()
+        scanned = self.late.add(batch.observe(size, F.count("*").alias("rows")).where(is_late), batch_id)
+        count = size.get["rows"] if scanned else batch.count()
         # A micro-batch has a session of its own, apart from the one that reads the stored tables.
         with shuffles_for(self.spark, count), shuffles_for(batch.sparkSession, count):
             self.update(batch.where(~is_late), batch_id)

@@ -138,13 +138,15 @@ class BatchLog:
         self._root = Folder(spark, path)
         self._schema = schema
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Append the batch's rows, all at once, unless they are there already."""
+    def add(self, rows: DataFrame, batch_id: int) -> bool:
+        """Append the batch's rows, all at once, unless they are there already. Returns whether it wrote them."""
         home = self._root / f"batch_id={batch_id}"
-        if not home.exists():
-            staged = OwnFolder(self._root / "_pending", "write")
-            rows.select(*self._schema).write.parquet(staged.path, mode="append")
-            staged.move_to(home)
+        if home.exists():
+            return False
+        staged = OwnFolder(self._root / "_pending", "write")
+        rows.select(*self._schema).write.parquet(staged.path, mode="append")
+        staged.move_to(home)
+        return True
 
     def read(self) -> DataFrame:
         """The rows of all batches."""

@@ -127,6 +127,13 @@ def test_how_often_a_job_shuffles_its_passages(spark, busy_dir, name, times):
     assert 0 < usage.shuffled_rows < (times + 0.1) * len(DRIVES)
 
 
+def test_a_micro_batch_is_counted_while_its_late_rows_are_set_aside(spark, busy_dir):
+    with usage_of(spark) as usage:
+        QUERIES["stream_clean_passages"](spark, busy_dir)
+    # Removing repeats takes the other two scans: its sample and its shuffle.
+    assert 0 < usage.rows_read < 3.1 * len(DRIVES)
+
+
 def test_a_load_in_several_passes_shuffles_each_passage_once(spark, busy_dir, tmp_path):
     tables, options = parquet_tables(spark, busy_dir), LoadOptions(date(2023, 5, 1), date(2023, 5, 4), days_per_pass=2)
     target, snapshots = ParquetTarget(spark, f"{tmp_path}/target"), SnapshotFolder(spark, f"{tmp_path}/snapshots")
