stream_average_speed: join counts only on corrected days

Symptom: Reading the result scanned the whole speed table a second time for the counts per plate and day, although only corrected days need them.
Evidence: On 6 million passages (the profiler) that scan read 5,008,869 rows and shuffled 551,298 counts into a join whose other side was empty.
Fix: The join is limited to days that are stored in several pieces or whose rows lack the count. Parquet's statistics rule out the other days without reading their rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2216 -> 1645 s, shuffle 6.32 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 10.08 -> 6.37 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 642 -> 642 MB; at 6 GB of input CPU 11646 -> 10110 s, shuffle 41.41 -> 38.93 GB, spill 16.68 -> 16.45 GB, read 65.72 -> 43.58 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 2003 -> 2082 s, shuffle 6.42 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 10.20 -> 6.49 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 709 -> 709 MB.

@@ -14,7 +14,7 @@ from roadpace.plans.batches import CLOSED_DAYS
 from roadpace.plans.extract import cleaned, extract
 from roadpace.plans.speeds import measure_original, published_values, sequenced, speed_rows, yields_speed
 from roadpace.sources import schemas
-from roadpace.sources.partitioned import PartitionedTable, with_day
+from roadpace.sources.partitioned import PartitionedTable, distinct_values, with_day
 from roadpace.sources.scratch import materialized
 from roadpace.streaming.jobs import TimelyPassageJob
 from roadpace.streaming.state import Cells, ChangeLog, add_rows, touched_cells, unseen
@@ -109,11 +109,17 @@ class AverageSpeedJob(CleanPassagesJob):
 
     def result(self) -> DataFrame:
         stored = self.speeds.read()
-        counts = stored.where(F.isnull("data_hora")).select(*_PLATE_DAY, "contador")
+        corrected = stored.where(_is_among(self._corrected_days(stored)))
+        counts = corrected.where(F.isnull("data_hora")).select(*_PLATE_DAY, "contador")
         counted = stored.where(F.isnotnull("data_hora") & F.isnotnull("contador"))
-        uncounted = stored.where(F.isnull("contador")).drop("contador")
+        uncounted = corrected.where(F.isnull("contador")).drop("contador")
         return counted.unionByName(uncounted.join(counts, _PLATE_DAY)).select(*schemas.SPEEDS)
 
+    def _corrected_days(self, stored: DataFrame) -> set[date]:
+        """The days whose speeds lack their count. Among days in one piece, Parquet's statistics skip the others."""
+        in_pieces = {day for day, held in self.speeds.table.pieces().items() if len(held) > 1}
+        return in_pieces | distinct_values(stored.where(~_is_among(in_pieces) & F.isnull("contador")))
+
 
 def _is_among(days: Collection[date]) -> Column:
     return F.col("day").isin([day.isoformat() for day in days])

@@ -134,6 +134,14 @@ def test_a_micro_batch_is_counted_while_its_late_rows_are_set_aside(spark, busy_
     assert 0 < usage.rows_read < 3.1 * len(DRIVES)
 
 
+def test_streamed_speeds_that_were_never_corrected_are_read_once_and_not_joined(spark, busy_dir):
+    speeds = QUERIES["stream_average_speed"](spark, busy_dir)
+    with usage_of(spark) as usage:
+        count = speeds.toArrow().num_rows
+    # Besides the speeds, the table has a row for each of the 2,000 plate days.
+    assert (usage.rows_read, usage.shuffled_rows) == (count + 2_000, 0)
+
+
 def test_a_load_in_several_passes_shuffles_each_passage_once(spark, busy_dir, tmp_path):
     tables, options = parquet_tables(spark, busy_dir), LoadOptions(date(2023, 5, 1), date(2023, 5, 4), days_per_pass=2)
     target, snapshots = ParquetTarget(spark, f"{tmp_path}/target"), SnapshotFolder(spark, f"{tmp_path}/snapshots")

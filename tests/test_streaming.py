@@ -116,6 +116,17 @@ def test_a_day_that_was_cleaned_just_before_a_stop_gets_its_speeds(spark, tmp_pa
     assert_matches_definition(run(spark, "average_speed", tmp_path).result(), "stream_average_speed", data_dir)
 
 
+def test_a_corrected_day_keeps_its_counts_once_its_pieces_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "MAX_PIECES", 1)
+    drives = [passage("P", f"2023-06-0{day} 08:0{site}:00", site) for day in (1, 2) for site in (A, B)]
+    data_dir = write_tables(tmp_path / "data", passages=drives)
+    run(spark, "average_speed", tmp_path)
+    add_file(data_dir, "passages", [passage("P", "08:05:00", C)])
+    job = run(spark, "average_speed", tmp_path)
+    assert [len(held) for held in job.speeds.table.pieces().values()] == [1, 1]
+    assert_matches_definition(job.result(), "stream_average_speed", data_dir)
+
+
 def test_a_delayed_passage_bridges_two_trips_that_last_for_days(spark, tmp_path):
     every_half_hour = [passage("P", at("12:00:00", 1800 * step), A) for step in range(200)]
     bridge = every_half_hour.pop(119)
