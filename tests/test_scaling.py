@@ -177,10 +177,10 @@ def test_a_merge_scans_the_passages_once_for_the_late_ones_and_once_for_their_pl
 def test_a_merge_does_not_read_its_changes_back_to_learn_their_days(spark, busy_dir, tmp_path):
     speeds = daily_table(spark, f"{tmp_path}/speeds", schemas.SPEEDS)
     with usage_of(spark) as usage:
-        changes = merge_late_passages(speeds, parquet_tables(spark, busy_dir), is_late=F.lit(True))
-    assert len(speeds.partitions()) == 4
-    # The passages, those picked out and their speeds are each read twice, and the 2,000 plate days up to five times.
-    assert 0 < usage.rows_read < 4.1 * len(DRIVES) + 2 * changes.count() + 5 * 2_000
+        changes = merge_late_passages(speeds, parquet_tables(spark, busy_dir), F.day("datahorapassagem") == 2)
+    assert speeds.partitions() == [date(2023, 5, 2)]
+    # All passages, the day's 2,000 and its speeds are each read twice, and its 500 plates up to five times.
+    assert 0 < usage.rows_read < 2 * (len(DRIVES) + 2_000 + changes.count()) + 5.5 * 500
 
 
 def test_late_passages_are_merged_in_passes_and_on_days_too_large_for_one(spark, tmp_path, monkeypatch):
